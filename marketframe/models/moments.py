@@ -1,0 +1,51 @@
+"""Means and covariances: all that a linear model needs to know about any number of rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketframe.functions.names import quoted
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The row count, means and population covariances of some columns."""
+
+    n: int
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @property
+    def std(self) -> np.ndarray:
+        """Population standard deviations, exactly zero for constant columns."""
+        return np.sqrt(np.diag(self.covariance))
+
+
+def measure_moments(
+    df: DataFrame, columns: Sequence[str], by: str | None = None
+) -> dict[object, Moments]:
+    """The moments of complete rows, in one pass, for each of the few values of ``by``.
+
+    Without ``by`` the only key is ``None``. An empty table gives no entry.
+    """
+    names = [quoted(name) for name in columns]
+
+    def array(expressions: Sequence[str]) -> str:
+        return f"array({', '.join(expressions)})"
+
+    def covariance(a: str, b: str) -> str:
+        return f"var_pop({a})" if a == b else f"covar_pop({min(a, b)}, {max(a, b)})"
+
+    summary = df.groupBy(F.lit(None) if by is None else by).agg(
+        F.count("*"),
+        F.expr(array([f"avg({name})" for name in names])),
+        F.expr(array([array([covariance(a, b) for b in names]) for a in names])),
+        F.expr(array([f"min({name}) < max({name})" for name in names])),
+    )
+    return {
+        key: Moments(n, np.array(mean), np.array(covariances) * np.outer(varies, varies))
+        for key, n, mean, covariances, varies in summary.collect()
+    }

@@ -1,0 +1,23 @@
+"""Compare two states of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def label_changes(
+    before: DataFrame, after: DataFrame, key: Sequence[str], values: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``after``, each with its ``outcome``: inserted, updated or unchanged.
+
+    A row is updated if any of ``values``, by default any column, differs. Null equals null.
+    """
+    row = F.struct(*(values or [name for name in after.columns if name not in key]))
+    outcome = (
+        F.when(F.isnull("_before"), "inserted")
+        .when(row.eqNullSafe(F.col("_before")), "unchanged")
+        .otherwise("updated")
+    )
+    compared = after.join(before.select(*key, row.alias("_before")), list(key), "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))
