@@ -100,4 +100,6 @@ def trailing_pe(spark: SparkSession, data_dir: str) -> DataFrame:
 def commodity_period_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's mean price over each company's earnings periods, as an input cost."""
     periods = events.earnings_periods(read_events(spark, data_dir))
-    return events.period_average(periods, read_peer_bars(spark, data_dir), COMMODITIES, "commodity")
+    peer_bars = read_peer_bars(spark, data_dir)
+    means = events.period_average(periods, peer_bars, COMMODITIES, "commodity")
+    return means.select("symbol", "period_end", "commodity", "period_start", "n", "mean_close")
