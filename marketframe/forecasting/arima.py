@@ -20,7 +20,9 @@ from marketframe.operators.resample import regularize, weekday_series
 from marketframe.panel import STOCKS, Panel
 
 _MAX_ITERATIONS = 20
-_CONVERGED = 1e-5
+
+# A step that adds less than this to the log-likelihood ends the search.
+_CONVERGED = 0.01
 
 # Roots are kept this far inside the unit circle, so that old shocks and values die away.
 _MAX_ROOT = 0.99
@@ -170,7 +172,7 @@ def _estimate(
             damping *= 10
             continue
         best, shocks, damping = trial, trial_shocks, damping / 10
-        if gain < _CONVERGED:
+        if gain * len(shocks) / 2 < _CONVERGED:
             break
 
     ar, ma = best[1 : p + 1], best[p + 1 :]
@@ -186,7 +188,8 @@ def _delayed(series: np.ndarray, count: int) -> np.ndarray:
 
 
 def _dies_away(coefficients: np.ndarray) -> bool:
-    return bool(np.all(np.abs(np.roots([1, *coefficients])) < _MAX_ROOT))
+    roots = np.roots([1, *coefficients]) if len(coefficients) > 1 else -coefficients
+    return all(abs(root) < _MAX_ROOT for root in roots)
 
 
 def _undo_moving_average(series: np.ndarray, ma: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.aggregates import mae, rmse
 from marketframe.functions.numeric import ColumnOrName, as_column
 from marketframe.operators.columns import melt
+from marketframe.operators.trailing import trailing_moments
 from marketframe.panel import STOCKS, Panel
 
 
@@ -48,28 +49,28 @@ def retraining_backtest(
     would have made.
     """
     usable = df.withColumn("previous", panel.lag("returns")).dropna(subset=["returns", "previous"])
-    frames = {"all": panel.before(), "recent": panel.before(recent_rows)}
-    fits = usable.withColumns(
-        {
-            "earlier_rows": panel.position() - 1,
-            **{history: _line("returns", "previous", frame) for history, frame in frames.items()},
-        }
+    usable = usable.withColumn(
+        "all", F.when(panel.position() > min_rows, _line("returns", "previous", panel.before()))
     )
-    rows = fits.where("split != 'train'").withColumn("step", panel.position() - 1)
-
-    schedules = []
-    for every in refit_every:
-        for history in frames:
-            limit = F.lit(recent_rows if history == "recent" else None)
-            enough = F.least("earlier_rows", limit) >= min_rows
-            refit = F.when(F.col("step") % every == 0, F.array(F.when(enough, F.col(history))))
-            schedules.append(
-                F.struct(
-                    F.lit(every).alias("refit_every"),
-                    F.lit(history).alias("history"),
-                    F.last(refit, ignorenulls=True).over(panel.so_far)[0].alias("line"),
-                )
-            )
+    recent_line = F.expr(f"""
+        CASE WHEN past.n >= {min_rows} AND past.xx > 0 THEN struct(
+            past.mean_y - past.xy / past.xx * past.mean_x AS intercept, past.xy / past.xx AS slope)
+        END
+    """)
+    earlier = panel.lag("previous"), panel.lag("returns")
+    rows = (
+        trailing_moments(usable, recent_rows, *earlier, name="past", panel=panel)
+        .where("split != 'train'")
+        .withColumns({"recent": recent_line, "step": panel.position() - 1})
+    )
+
+    def schedule(every: int, history: str) -> Column:
+        # The array keeps a refit that gave no line from being skipped over as null.
+        refit = F.when(F.col("step") % every == 0, F.array(history))
+        line = F.last(refit, ignorenulls=True).over(panel.so_far)[0].alias("line")
+        return F.struct(F.lit(every).alias("refit_every"), F.lit(history).alias("history"), line)
+
+    schedules = [schedule(every, history) for every in refit_every for history in ("all", "recent")]
     predictions = (
         rows.withColumn("schedules", F.array(*schedules))
         .select(*panel.by, "returns", "previous", F.inline("schedules"))

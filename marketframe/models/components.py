@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models.moments import measure_moments
 from marketframe.sources.frames import small_frame
+from marketframe.stats.moments import ALL_ROWS, measure_moments
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def principal_components(df: DataFrame, columns: Sequence[str]) -> PrincipalComp
 
     Each component is signed so that its largest loading is positive.
     """
-    moments = measure_moments(df, columns).get(None)
+    moments = measure_moments(df.select(*columns)).get(ALL_ROWS)
     if moments is None or not moments.std.any():
         return PrincipalComponents((), np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0))
 
@@ -55,7 +55,7 @@ def principal_components(df: DataFrame, columns: Sequence[str]) -> PrincipalComp
     loadings = vectors.T[::-1]
     largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
     return PrincipalComponents(
-        features=tuple(columns[index] for index in kept),
+        features=tuple(moments.names[index] for index in kept),
         means=moments.mean[kept],
         stds=stds * np.sqrt(moments.n / (moments.n - 1)),
         loadings=loadings * np.sign(largest),

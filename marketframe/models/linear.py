@@ -1,100 +1,97 @@
 """Explainable linear models over rows that carry a ``split``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.aggregates import rmse
-from marketframe.models.moments import Moments, measure_moments
+from marketframe.functions.names import quoted
 from marketframe.panel import STOCKS, Panel
 from marketframe.sources.frames import small_frame
 from marketframe.stats.least_squares import fitted, least_squares
+from marketframe.stats.moments import Moments
 from marketframe.storage import Database
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 
+_MODEL_SCHEMA = """
+    target STRING, penalty DOUBLE, intercept DOUBLE,
+    features ARRAY<STRING>, means ARRAY<DOUBLE>, stds ARRAY<DOUBLE>, weights ARRAY<DOUBLE>
+"""
+
 
 @dataclass(frozen=True)
 class RidgeModel:
     """An intercept plus ``weights`` on features standardised by ``means`` and ``stds``."""
 
-    features: tuple[str, ...]
-    means: tuple[float, ...]
-    stds: tuple[float, ...]
-    weights: tuple[float, ...]
-    intercept: float
+    target: str
     penalty: float
+    intercept: float
+    features: list[str]
+    means: list[float]
+    stds: list[float]
+    weights: list[float]
 
     @property
-    def slopes(self) -> np.ndarray:
+    def slopes(self) -> list[float]:
         """The weights in the features' own units. A constant feature has none."""
-        return np.array([w / std if std else 0.0 for w, std in zip(self.weights, self.stds)])
-
-    def prediction(self) -> Column:
-        """The model as an expression over its features."""
-        terms = zip(self.slopes.tolist(), self.features, self.means)
-        return sum((slope * (F.col(name) - mean) for slope, name, mean in terms), F.lit(self.intercept))
+        return [weight / std if std else 0.0 for weight, std in zip(self.weights, self.stds)]
+
+    def sql(self) -> str:
+        """The prediction as a SQL expression. A missing feature stands at its mean."""
+        terms = (
+            f"nvl({slope!r}D * ({quoted(name)} - {mean!r}D), 0)"
+            for slope, name, mean in zip(self.slopes, self.features, self.means)
+            if slope
+        )
+        return " + ".join([f"{self.intercept!r}D", *terms])
 
     def rmse(self, rows: Moments | None) -> float | None:
-        """The root mean squared error on rows with these moments, the target last."""
+        """The root mean squared error on the rows that have these moments, if there are any."""
         if rows is None:
             return None
-        bias = self.intercept + self.slopes @ (rows.mean[:-1] - self.means) - rows.mean[-1]
-        contrast = np.append(self.slopes, -1.0)
-        return float(np.sqrt(bias**2 + max(contrast @ rows.covariance @ contrast, 0.0)))
+        centre = dict(zip(self.features, self.means)) | {self.target: self.intercept}
+        slope = dict(zip(self.features, self.slopes)) | {self.target: -1.0}
+        products = rows.products_about(np.array([centre[name] for name in rows.names]))
+        contrast = np.array([slope[name] for name in rows.names])
+        return float(np.sqrt(max(contrast @ products @ contrast, 0.0)))
 
     def save(self, database: Database, table: str) -> None:
         """Store the model as a table of one row."""
-        schema = """
-            features ARRAY<STRING>, means ARRAY<DOUBLE>, stds ARRAY<DOUBLE>,
-            weights ARRAY<DOUBLE>, intercept DOUBLE, penalty DOUBLE
-        """
-        row = small_frame(database.spark, [tuple(vars(self).values())], schema)
+        row = small_frame(database.spark, [astuple(self)], _MODEL_SCHEMA)
         database.save(table, row, "Ridge regression: weights on standardised features.")
 
     @classmethod
     def load(cls, database: Database, table: str) -> "RidgeModel":
         """Read a model that ``save`` stored."""
-        *arrays, intercept, penalty = database.versioned(table).read().first()
-        return cls(*map(tuple, arrays), intercept, penalty)
+        return cls(*database.versioned(table).read().first())
 
 
-@dataclass(frozen=True)
-class RidgeTrial:
-    """A fitted model and its errors, which are ``None`` for an empty split."""
+def fit_ridge(train: Moments, target: str, penalty: float) -> RidgeModel:
+    """Minimise the mean squared error plus ``penalty`` times the sum of squared weights.
 
-    model: RidgeModel
-    val_rmse: float | None
-    test_rmse: float | None
-
-
-def ridge_trials(
-    df: DataFrame, features: Sequence[str], target: str, penalties: Sequence[float] = PENALTIES
-) -> list[RidgeTrial]:
-    """Minimise the training rows' mean squared error plus each penalty times the squared weights.
-
-    Fits and errors all follow from the moments of the three splits, so the rows are read once
-    however many penalties are tried. Without training rows there are no trials.
+    Fits and errors follow from moments alone, so the rows are read once however many penalties
+    are tried. The intercept is not penalised.
     """
-    splits = measure_moments(df, [*features, target], "split")
-    if "train" not in splits:
-        return []
-    train = splits["train"]
-    stds = train.std[:-1]
-    divisors = np.where(stds > 0, stds, 1.0)
-    correlations = train.covariance[:-1, :-1] / np.outer(divisors, divisors)
-    with_target = train.covariance[:-1, -1] / divisors
-
-    trials = []
-    for penalty in penalties:
-        weights = np.linalg.solve(correlations + penalty * np.eye(len(features)), with_target)
-        numbers = (tuple(array.tolist()) for array in (train.mean[:-1], stds, weights))
-        model = RidgeModel(tuple(features), *numbers, float(train.mean[-1]), float(penalty))
-        trials.append(RidgeTrial(model, model.rmse(splits.get("val")), model.rmse(splits.get("test"))))
-    return trials
+    y = train.names.index(target)
+    x = [index for index in range(len(train.names)) if index != y]
+    divisors = np.where(train.std[x] > 0, train.std[x], 1.0)
+    correlations = train.covariance[np.ix_(x, x)] / np.outer(divisors, divisors)
+    weights = np.linalg.solve(
+        correlations + penalty * np.eye(len(x)), train.covariance[x, y] / divisors
+    )
+    return RidgeModel(
+        target=target,
+        penalty=float(penalty),
+        intercept=float(train.mean[y]),
+        features=[train.names[index] for index in x],
+        means=train.mean[x].tolist(),
+        stds=train.std[x].tolist(),
+        weights=weights.tolist(),
+    )
 
 
 def pooled_vs_single(

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from marketframe.functions.names import quoted
 from marketframe.functions.numeric import finite
-from marketframe.operators.kernels import packed
+from marketframe.operators.matrix import packed
 from marketframe.panel import STOCKS, Panel
 from marketframe.sources.schemas import BAR_VALUES
 

@@ -8,120 +8,143 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.aggregates import rmse
 from marketframe.functions.names import quoted
+from marketframe.models.linear import fit_ridge
+from marketframe.operators.matrix import FeatureMatrix
 from marketframe.sources.frames import small_frame
+from marketframe.stats.moments import Moments, measure_moments
 
-FAMILIES = {
-    "linear": LinearRegression,
+TREE_FAMILIES = {
     "tree": DecisionTreeRegressor,
     "forest": RandomForestRegressor,
     "boosting": GBTRegressor,
 }
 
+_PARALLEL_FITS = 4
+
+Settings = Mapping[str, object]
+
 
 @dataclass(frozen=True)
-class Candidate:
-    """One of the ``FAMILIES`` with settings under their MLlib names."""
+class SearchSpace:
+    """What to try. Daily returns are mostly noise, so the defaults are strongly regularised.
 
-    family: str
-    settings: Mapping[str, object]
+    Ridge regressions use all features. The ``trees`` are families with settings under their MLlib
+    names, and use the ``tree_features`` features that correlate best with the target in training.
+    """
 
-    def estimator(self, target: str) -> Estimator:
-        """The unfitted MLlib estimator."""
-        return FAMILIES[self.family](
-            featuresCol="_features", labelCol=target, predictionCol="predictions", **self.settings
-        )
+    penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
+    trees: Sequence[tuple[str, Settings]] = (
+        ("tree", {"maxDepth": 2, "minInstancesPerNode": 200}),
+        ("tree", {"maxDepth": 4, "minInstancesPerNode": 200}),
+        ("forest", {"numTrees": 10, "maxDepth": 4, "minInstancesPerNode": 200}),
+        ("boosting", {"maxIter": 5, "maxDepth": 2, "minInstancesPerNode": 200}),
+    )
+    tree_features: int = 12
 
 
-# Daily returns are mostly noise, so every default is strongly regularised.
-DEFAULT_CANDIDATES = (
-    Candidate("linear", {"regParam": 0.01, "elasticNetParam": 0.0}),
-    Candidate("linear", {"regParam": 1.0, "elasticNetParam": 0.0}),
-    Candidate("linear", {"regParam": 0.0005, "elasticNetParam": 1.0}),
-    Candidate("tree", {"maxDepth": 2, "minInstancesPerNode": 200, "seed": 0}),
-    Candidate("forest", {"numTrees": 10, "maxDepth": 4, "minInstancesPerNode": 200, "featureSubsetStrategy": "sqrt", "seed": 0}),
-)
+DEFAULT_SPACE = SearchSpace()
 
 
 @dataclass(frozen=True)
-class SearchResult:
-    """Every trial's validation error, and the winner as a pipeline that adds ``predictions``."""
+class Trial:
+    """A fitted pipeline that adds ``predictions``, and its error if there were validation rows."""
 
-    leaderboard: DataFrame
-    model: PipelineModel | None
+    family: str
+    settings: str
+    val_rmse: float | None
+    model: PipelineModel
 
 
 def search_models(
     df: DataFrame,
-    features: Sequence[str],
     target: str,
-    candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
+    space: SearchSpace = DEFAULT_SPACE,
     *,
-    parallelism: int = 4,
-) -> SearchResult:
-    """Fit the candidates on the training rows, ``parallelism`` at a time, and rank them.
+    matrix: FeatureMatrix | None = None,
+) -> list[Trial]:
+    """Fit ``target`` to the other numeric columns of the training rows; best trial first.
 
-    Missing features take their training mean. One pass over the validation rows scores all
-    candidates, and test rows are never read. Without training rows there is no model.
+    Missing features stand at their training mean, and test rows are never used. Without training
+    rows there are no trials. Pass the same rows as ``matrix`` if they are already packed.
     """
-    labelled = df.where(F.isnotnull(target) & (F.col("split") != "test"))
-    preparation = _fit_preparation(labelled.where("split = 'train'"), features)
-    schema = "trial INT, family STRING, settings STRING, val_rmse DOUBLE, is_best BOOLEAN"
-    if preparation is None:
-        return SearchResult(small_frame(df.sparkSession, [], schema), None)
+    usable = F.isnotnull(target) & (F.col("split") != "test")
+    matrix = matrix or FeatureMatrix.of(df)
+    splits = measure_moments(matrix.where(usable), "split")
+    if "train" not in splits:
+        return []
+
+    trials = []
+    for penalty in space.penalties:
+        ridge = fit_ridge(splits["train"], target, penalty)
+        stage = SQLTransformer(statement=f"SELECT *, {ridge.sql()} AS predictions FROM __THIS__")
+        settings = json.dumps({"penalty": penalty})
+        trials.append(Trial("ridge", settings, ridge.rmse(splits.get("val")), PipelineModel([stage])))
+
+    means = _strongest_features(splits["train"], target, space.tree_features)
+    if means and space.trees:
+        trials += _tree_trials(df.where(usable), target, means, space.trees)
+    return sorted(trials, key=lambda trial: trial.val_rmse or 0.0)
+
+
+def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """The trials as a table, numbered by ``place``."""
+    rows = [
+        (place, trial.family, trial.settings, trial.val_rmse)
+        for place, trial in enumerate(trials, start=1)
+    ]
+    return small_frame(spark, rows, "place INT, family STRING, settings STRING, val_rmse DOUBLE")
 
-    vectors = preparation.transform(labelled).select("_features", target, "split").persist()
-    try:
-        train = vectors.where("split = 'train'")
-        estimators = [candidate.estimator(target) for candidate in candidates]
-        with ThreadPoolExecutor(parallelism) as pool:
-            models = list(pool.map(lambda estimator: estimator.fit(train), estimators))
-        errors = _validation_errors(vectors.where("split = 'val'"), models, target)
-    finally:
-        vectors.unpersist()
 
-    best = min(range(len(models)), key=lambda index: errors[index] or 0.0)
-    trials = [
-        (index + 1, candidate.family, json.dumps(dict(candidate.settings)), error, index == best)
-        for index, (candidate, error) in enumerate(zip(candidates, errors))
-    ]
-    winner = PipelineModel([*preparation.stages, models[best]])
-    return SearchResult(small_frame(df.sparkSession, trials, schema), winner)
+def _strongest_features(train: Moments, target: str, count: int) -> dict[str, float]:
+    """The features that correlate best with the target, each with its mean."""
+    with_target = train.covariance[train.names.index(target)]
+    varying = [index for index in np.flatnonzero(train.std) if train.names[index] != target]
+    strongest = sorted(varying, key=lambda index: -abs(with_target[index]) / train.std[index])
+    return {train.names[index]: float(train.mean[index]) for index in strongest[:count]}
 
 
-def _fit_preparation(train: DataFrame, features: Sequence[str]) -> PipelineModel | None:
-    """Stages that fill and assemble the features. MLlib's imputer fails on an all-null column."""
-    means = train.selectExpr(*(f"avg({quoted(name)})" for name in features)).first()
+def _tree_trials(
+    rows: DataFrame, target: str, means: Mapping[str, float], trees: Sequence[tuple[str, Settings]]
+) -> list[Trial]:
+    """Fit the tree models side by side, then score them all in one pass."""
     filled = {
-        f"_filled_{index}": f"coalesce(double({quoted(name)}), {mean!r}D)"
-        for index, (name, mean) in enumerate(zip(features, means))
-        if mean is not None
+        f"_filled{index}": f"coalesce(double({quoted(name)}), {mean!r}D)"
+        for index, (name, mean) in enumerate(means.items())
     }
-    if not filled:
-        return None
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in filled.items())
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=list(filled), outputCol="_features"),
-        ]
-    )
+    columns = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
+    preparation = [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=list(filled), outputCol="_features"),
+    ]
+    shared = {"featuresCol": "_features", "labelCol": target, "predictionCol": "predictions", "seed": 0}
+    estimators = [TREE_FAMILIES[family](**shared, **settings) for family, settings in trees]
 
+    vectors = PipelineModel(preparation).transform(rows).select("_features", target, "split")
+    vectors.persist()
+    try:
+        train, validation = (vectors.where(F.col("split") == split) for split in ("train", "val"))
+        in_this_job_group = inheritable_thread_target(rows.sparkSession)
+        with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
+            fits = [pool.submit(in_this_job_group(estimator.fit), train) for estimator in estimators]
+        models = [fit.result() for fit in fits]
+        names = [f"_trial{index}" for index in range(len(models))]
+        for name, model in zip(names, models):
+            validation = model.transform(validation).withColumnRenamed("predictions", name)
+        errors = validation.agg(*(rmse(name, target) for name in names)).first()
+    finally:
+        vectors.unpersist()
 
-def _validation_errors(rows: DataFrame, models: Sequence[Model], target: str) -> list[float | None]:
-    names = [f"_trial{index}" for index in range(len(models))]
-    for name, model in zip(names, models):
-        rows = model.transform(rows).withColumnRenamed("predictions", name)
-    return list(rows.agg(*(rmse(name, target) for name in names)).first())
+    return [
+        Trial(family, json.dumps(dict(settings)), error, PipelineModel([*preparation, model]))
+        for (family, settings), error, model in zip(trees, errors, models)
+    ]

@@ -27,6 +27,8 @@ def asof_fill(
 ) -> DataFrame:
     """Like ``asof_join``, but each right column brings its own latest non-null value.
 
+    Right rows may share a day as long as they fill different columns.
+
     Both sides are merged into one timeline per series, which takes one shuffle and one sort. A
     join on an inequality would pair each left row with every earlier right row instead.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import midnight, season
-from marketframe.operators.daily import DAY, DaySpan
+from marketframe.operators.daily import DAY, DailyTable, DaySpan
 from marketframe.panel import Panel
 
 _HOLIDAYS = Panel(("country",), "holiday")
@@ -58,5 +58,5 @@ def holiday_features(df: DataFrame, holidays: DataFrame, time: str = "date") ->
         "days_since_holiday": F.datediff(time, earlier),
         "days_until_holiday": F.datediff("_next", time),
     }
-    joined = span.join_as_of(df, daily, time, on=("country",))
+    joined = DailyTable(daily, span, open_ended=True).attach(df, time, on=("country",))
     return joined.withColumns(features).drop("_latest", "_previous", "_next")

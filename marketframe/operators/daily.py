@@ -8,13 +8,14 @@ stocks, and that table is then joined on the date. The bars are not shuffled for
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import require_distinct
-from marketframe.operators.columns import select_columns
+from marketframe.operators.columns import numeric_columns, select_columns
+from marketframe.operators.matrix import FeatureMatrix, missing_bytes, packed_bytes
 from marketframe.panel import Panel
 
 DAY = "_day"
@@ -42,6 +43,11 @@ class DaySpan:
         first, last, rows_per_day = df.agg(F.min(number), F.max(number), groups).first()
         return cls(0, 0) if first is None else cls(first - 1, last, rows_per_day)
 
+    @property
+    def max_rows(self) -> int:
+        """How many rows a daily table of this extent can have."""
+        return (self.last - self.first + 1) * self.rows_per_day
+
     def spread(self, changes: DataFrame, panel: Panel) -> DataFrame:
         """Repeat each change for every ``DAY`` until its series' next change, or the span's end.
 
@@ -56,37 +62,44 @@ class DaySpan:
             .drop("_start", "_end")
         )
 
-    def join_same_day(
-        self, rows: DataFrame, daily: DataFrame, time: str, *, how: str = "left"
-    ) -> DataFrame:
-        """Add the ``daily`` rows whose ``DAY`` is the row's ``time``."""
-        return self._join(rows, daily, F.col(time), (), how)
-
-    def join_as_of(
-        self,
-        rows: DataFrame,
-        daily: DataFrame,
-        time: str,
-        *,
-        on: Sequence[str] = (),
-        how: str = "left",
-    ) -> DataFrame:
-        """Add the rows of a spread table. Times outside the span take its first or last day."""
-        nearest = F.least(F.greatest(time, _day(self.first)), _day(self.last))
-        return self._join(rows, daily, nearest, on, how)
 
-    def _join(
-        self, rows: DataFrame, daily: DataFrame, day: Column, on: Sequence[str], how: str
+@dataclass(frozen=True)
+class DailyTable:
+    """Rows keyed by ``DAY``, within a measured ``span``.
+
+    An ``open_ended`` table also stands for times outside its span, by its first or last day.
+    """
+
+    rows: DataFrame
+    span: DaySpan
+    open_ended: bool = False
+
+    def attach(
+        self, df: DataFrame, time: str = "date", *, on: Sequence[str] = (), how: str = "left"
     ) -> DataFrame:
-        added = [name for name in daily.columns if name not in (*on, DAY)]
-        names = require_distinct([*rows.columns, *added])
-        cells = (self.last - self.first + 1) * self.rows_per_day * len(daily.columns)
-        if cells <= MAX_BROADCAST_CELLS:
-            side = F.broadcast(daily)
+        """Add this table's columns to the rows of the same day and the same ``on`` columns."""
+        return self._join(df, time, on, how, width=len(self.rows.columns))
+
+    def extend(self, matrix: FeatureMatrix, time: str = "date") -> FeatureMatrix:
+        """Add this table's numeric columns to a matrix. They are packed once per day, not per row."""
+        names, block = numeric_columns(self.rows), f"_block{len(matrix.blocks)}"
+        packed = replace(self, rows=self.rows.select(DAY, packed_bytes(names).alias(block)))
+        joined = packed._join(matrix.rows, time, (), "left", width=len(names))
+        rows = joined.withColumn(block, F.coalesce(block, missing_bytes(len(names))))
+        return FeatureMatrix(rows, (*matrix.names, *names), (*matrix.blocks, block))
+
+    def _join(self, df: DataFrame, time: str, on: Sequence[str], how: str, width: int) -> DataFrame:
+        added = [name for name in self.rows.columns if name not in (*on, DAY)]
+        names = require_distinct([*df.columns, *added])
+        day = F.col(time)
+        if self.open_ended:
+            day = F.least(F.greatest(day, _day(self.span.first)), _day(self.span.last))
+        if self.span.max_rows * width <= MAX_BROADCAST_CELLS:
+            side = F.broadcast(self.rows)
         else:
             # With a shuffle of its own on this side, Spark can split a busy day on the other.
-            side = daily.hint("rebalance").hint("merge")
-        return select_columns(rows.withColumn(DAY, day).join(side, [*on, DAY], how), names)
+            side = self.rows.hint("rebalance").hint("merge")
+        return select_columns(df.withColumn(DAY, day).join(side, [*on, DAY], how), names)
 
 
 def _day(number: int) -> Column:

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketframe.functions.names import suffixed
-from marketframe.operators.macro import attach_macro
-from marketframe.operators.peers import attach_peer_return, attach_peers
+from marketframe.functions.numeric import growth
+from marketframe.operators.macro import attach_macro, macro_by_day
+from marketframe.operators.matrix import FeatureMatrix
+from marketframe.operators.peers import attach_peer_return, attach_peers, peers_by_day
 from marketframe.operators.returns import return_target, simple_returns
 from marketframe.operators.splits import chronological_split, shared_date_split
 from marketframe.operators.windows import lag_features
@@ -31,19 +33,31 @@ def point_in_time_features(
     return attach_macro(return_target(bars), releases, series)
 
 
-def feature_table(
-    bars: DataFrame,
-    releases: DataFrame,
-    peer_bars: DataFrame,
-    *,
-    series: Sequence[str] = MACRO_SERIES,
-    peers: Sequence[str] = PEERS,
-) -> DataFrame:
-    """The wide table: each bar, its next-day ``returns``, known figures and peers' same-day bars.
+class MarketContext:
+    """What the wide table adds to every stock's row: known figures and peers' same-day bars."""
 
-    Only the narrow bars are shuffled; the rows become wide afterwards.
-    """
-    return attach_peers(point_in_time_features(bars, releases, series), peer_bars, peers)
+    def __init__(
+        self,
+        releases: DataFrame,
+        peer_bars: DataFrame,
+        series: Sequence[str] = MACRO_SERIES,
+        peers: Sequence[str] = PEERS,
+    ) -> None:
+        self._macro = macro_by_day(releases, series)
+        self._peers = peers_by_day(peer_bars, peers)
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Add the context as columns. Do this last, so that only narrow rows are ever shuffled."""
+        return self._peers.attach(self._macro.attach(df))
+
+    def matrix(self, df: DataFrame) -> FeatureMatrix:
+        """The numeric columns of ``attach``, packed without ever making the rows wide."""
+        return self._peers.extend(self._macro.extend(FeatureMatrix.of(df)))
+
+
+def feature_table(bars: DataFrame, context: MarketContext) -> DataFrame:
+    """The wide table: each bar with the next day's ``returns`` and its market context."""
+    return context.attach(return_target(bars))
 
 
 def return_splits(bars: DataFrame) -> DataFrame:
@@ -59,9 +73,15 @@ def pooled_features(
     The splits divide the distinct dates of ``days``. A row whose target comes from the next split
     is dropped.
     """
-    own = return_target(simple_returns(closes, name="own_return"), name="target")
-    own = own.withColumn("previous_return", STOCKS.lag("own_return"))
-    rows = attach_peer_return(shared_date_split(own, days, gap=1), peer_bars, MARKET_INDEX, "market_return")
+    own = closes.withColumns(
+        {
+            "own_return": growth("close", STOCKS.lag("close")),
+            "previous_return": growth(STOCKS.lag("close"), STOCKS.lag("close", 2)),
+            "target": growth(STOCKS.lead("close"), "close"),
+        }
+    )
+    rows = shared_date_split(own, days, gap=1)
+    rows = attach_peer_return(rows, peer_bars, MARKET_INDEX, "market_return")
     rows = attach_macro(rows, releases, POOLED_SERIES).withColumnsRenamed(
         {suffixed("value", series): series.lower() for series in POOLED_SERIES}
     )

@@ -5,14 +5,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import suffixed
 from marketframe.functions.numeric import positive, ratio
 from marketframe.operators.asof import asof_fill, asof_join
-from marketframe.operators.columns import melt, widen
-from marketframe.operators.daily import DAY, DaySpan
+from marketframe.operators.columns import melt
+from marketframe.operators.peers import attach_peers
 from marketframe.operators.shards import STOCKS_PER_SHARD, assign_shards, copy_to_shards
 from marketframe.panel import STOCKS
 
@@ -48,37 +48,32 @@ def event_distance(
 ) -> DataFrame:
     """Add ``days_since_<kind>`` and ``days_until_<kind>``, in calendar days.
 
-    A coming event is seen only from the day it was announced. Both answers change only on the day
-    of an event or an announcement, so they are worked out for those days and carried forward.
+    A coming event is seen only from the day it was announced. Which one is next changes only on
+    the day of an event or an announcement, so it is worked out for those days and carried forward.
     """
-    turning_days = F.array_compact(F.array_union("events.date", "events.announced_on"))
-    timeline = (
+    turning_days = (
         events.where(F.col("kind").isin(*kinds))
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("kind", "date", "announced_on")).alias("events"))
-        .withColumn("date", F.explode(turning_days))
+        .groupBy("symbol", "kind")
+        .agg(F.collect_list(F.struct("date", "announced_on")).alias("events"))
+        .withColumn("date", F.explode(F.array_union("events.date", "events.announced_on")))
+        .where("date IS NOT NULL")
+        .selectExpr(
+            *STOCKS.key,
+            "kind",
+            "if(array_contains(events.date, date), date, NULL) AS happened",
+            "array_min(filter(events, e -> e.announced_on <= date AND date < e.date).date) AS due",
+        )
     )
-    nearest, distances = {}, {}
+    marks, distances = {}, {}
     for kind in kinds:
-        nearest[f"_last_{kind}"], nearest[f"_next_{kind}"] = _last_and_next(kind)
+        is_kind = F.col("kind") == kind
+        marks[f"_last_{kind}"] = F.when(is_kind, F.col("happened"))
+        # The struct lets "nothing is announced" replace an earlier answer.
+        marks[f"_next_{kind}"] = F.when(is_kind, F.struct("due"))
         distances[f"days_since_{kind}"] = F.datediff("date", f"_last_{kind}")
-        distances[f"days_until_{kind}"] = F.datediff(f"_next_{kind}", "date")
-    changes = timeline.withColumns(nearest).drop("events")
-    return asof_join(df, changes).withColumns(distances).drop(*nearest)
-
-
-def _last_and_next(kind: str) -> tuple[Column, Column]:
-    """The dates of the latest past and the earliest announced future event among ``events``."""
-    today = F.col("date")
-
-    def past(event: Column) -> Column:
-        return F.when((event["kind"] == kind) & (event["date"] <= today), event["date"])
-
-    def announced(event: Column) -> Column:
-        is_ahead = (event["date"] > today) & (event["announced_on"] <= today)
-        return F.when((event["kind"] == kind) & is_ahead, event["date"])
-
-    return F.array_max(F.transform("events", past)), F.array_min(F.transform("events", announced))
+        distances[f"days_until_{kind}"] = F.datediff(f"_next_{kind}.due", "date")
+    changes = turning_days.withColumns(marks).select(*STOCKS.key, *marks)
+    return asof_fill(df, changes).withColumns(distances).drop(*marks)
 
 
 def label_earnings_days(
@@ -131,8 +126,6 @@ def period_average(
 
     Periods are unrolled into days, which turns a range join into a join on the date.
     """
-    chosen = peer_bars.where(F.col("symbol").isin(*peers))
-    closes = widen(chosen.withColumnRenamed("date", DAY), DAY, "symbol", peers, ["close"])
     days = periods.withColumn("_date", F.explode(F.sequence("period_start", "period_end")))
 
     names = {peer: suffixed("close", peer) for peer in peers}
@@ -140,6 +133,6 @@ def period_average(
         F.struct(F.count(name).alias("n"), F.avg(name).alias("mean_close")).alias(name)
         for name in names.values()
     ]
-    priced = DaySpan.measure(chosen, "date").join_same_day(days, closes, "_date")
+    priced = attach_peers(days, peer_bars, peers, ["close"], time="_date")
     wide = priced.groupBy(*periods.columns).agg(*summaries)
     return melt(wide, periods.columns, names, label).select(*periods.columns, label, "value.*")

@@ -10,7 +10,7 @@ from marketframe.functions.names import suffixed
 from marketframe.functions.numeric import growth
 from marketframe.operators.asof import asof_join
 from marketframe.operators.daily import DaySpan
-from marketframe.operators.macro import FIGURES, attach_figures, known_figures
+from marketframe.operators.macro import FIGURES, figures_by_day, known_figures
 from marketframe.panel import Panel
 
 _PERIODS = Panel(("series_id",), "date")
@@ -28,7 +28,7 @@ def attach_spreads(
         name: F.col(values[first]) - F.col(values[second])
         for name, (first, second) in spreads.items()
     }
-    attached = attach_figures(df, figures, series, time=time)
+    attached = figures_by_day(figures, series, DaySpan.measure(figures, "since")).attach(df, time)
     return attached.withColumns(differences).drop(*values.values())
 
 
@@ -46,7 +46,7 @@ def attach_yearly_change(
         *FIGURES.key, growth("value", "base").alias("change")
     )
     span = DaySpan.measure(valued, published)
-    attached = attach_figures(df, changes, [series], span=span, time=time)
+    attached = figures_by_day(changes, [series], span).attach(df, time)
     return attached.withColumnRenamed(suffixed("change", series), name)
 
 
@@ -56,7 +56,8 @@ def attach_recession(
     """Add ``in_recession``: whether output had fallen twice in a row as of ``period_date``.
 
     Only first publications count, so a revision never rewrites the past. A period's verdict is
-    known once it and both of its predecessors are out.
+    known once it and both of its predecessors are out. Predecessors are the periods before it in
+    ``releases``, so one that is first published out of order delays the verdicts after it.
     """
     valued = releases.where((F.col("series_id") == series) & F.isnotnull("value"))
     first_prints = valued.groupBy(*_PERIODS.key).agg(
@@ -78,6 +79,7 @@ def attach_recession(
         .select(*FIGURES.key, "verdict.*")
     )
     span = DaySpan.measure(valued, day_as_written("realtime_start"))
-    return attach_figures(df, latest, [series], span=span, time=time).withColumnsRenamed(
+    attached = figures_by_day(latest, [series], span).attach(df, time)
+    return attached.withColumnsRenamed(
         {suffixed("date", series): "period_date", suffixed("fell", series): "in_recession"}
     )

@@ -6,13 +6,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import marketframe
-from marketframe.functions.names import quoted
 from marketframe.functions.numeric import ColumnOrName, as_column
 from marketframe.panel import Panel
 
@@ -42,7 +40,9 @@ def apply_per_series(
     by, time = panel.by, panel.time
 
     def run(series: pa.Table) -> pa.Table:
-        series = series.sort_by(time)
+        times = to_numpy(series[time])
+        if (times[1:] < times[:-1]).any():
+            series = series.sort_by(time)
         result = kernel(*(to_numpy(series[name]) for name in names))
         length = len(next(iter(result.values())))
         keys = {name: pa.repeat(series[name][0], length) for name in by}
@@ -52,20 +52,27 @@ def apply_per_series(
     return selected.groupBy(*by).applyInArrow(run, output)
 
 
-def packed(columns: Sequence[str]) -> Column:
-    """Numeric columns as one array of doubles, which a kernel receives as a matrix."""
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
-
-
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column as an array with NaN for null; a ``packed`` column as a matrix."""
+    """A column as an array with NaN for null. Packed columns, or a struct of them, give a matrix."""
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    if pa.types.is_struct(column.type):
+        return np.hstack([to_numpy(block) for block in column.flatten()])
     if pa.types.is_list(column.type):
         return to_numpy(column.flatten()).reshape(len(column), -1)
+    if column.type in (pa.binary(), pa.large_binary()):
+        fixed = column.cast(pa.binary(len(column[0].as_buffer())))
+        width = fixed.type.byte_width
+        data = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
+        return np.frombuffer(data).reshape(len(column), -1)
     return column.to_numpy(zero_copy_only=False)
 
 
+def transposed(rows: Sequence[Sequence[object]], names: Sequence[str]) -> Columns:
+    """Rows, which may be none, as named columns."""
+    return {name: [row[index] for row in rows] for index, name in enumerate(names)}
+
+
 def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Named arrays as Arrow rows with null for NaN."""
     arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in schema]

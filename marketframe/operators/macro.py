@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import day_as_written
 from marketframe.operators.asof import asof_join
 from marketframe.operators.columns import widen
-from marketframe.operators.daily import DAY, DaySpan
+from marketframe.operators.daily import DAY, DailyTable, DaySpan
 from marketframe.operators.releases import clean_releases
 from marketframe.operators.shards import STOCKS_PER_SHARD, assign_shards, share_with_members
 from marketframe.operators.windows import forward_fill
@@ -53,29 +53,25 @@ def attach_macro(
     Figures never expire, so releases from weekends or from before the first row count. With
     ``strict`` a release is visible only from the day after its publication.
     """
+    return macro_by_day(releases, series, strict=strict, latest_period=latest_period).attach(df, time)
+
+
+def macro_by_day(
+    releases: DataFrame, series: Sequence[str], *, strict: bool = False, latest_period: bool = False
+) -> DailyTable:
+    """The columns that ``attach_macro`` adds, for every day."""
     chosen = releases.where(F.col("series_id").isin(*series))
     figures = known_figures(chosen, latest_period=latest_period)
     if strict:
         figures = figures.withColumn("since", F.date_add("since", 1))
-    return attach_figures(df, figures, series, time=time)
+    return figures_by_day(figures, series, DaySpan.measure(figures, "since"))
 
 
-def attach_figures(
-    df: DataFrame,
-    figures: DataFrame,
-    series: Sequence[str],
-    *,
-    span: DaySpan | None = None,
-    time: str = "date",
-) -> DataFrame:
-    """Add, as ``<column>_<series>``, each series' row of ``figures`` that holds on the row's day.
-
-    Pass a ``span`` that covers the figures if one is cheaper to measure than they are.
-    """
-    span = span or DaySpan.measure(figures, FIGURES.time)
+def figures_by_day(figures: DataFrame, series: Sequence[str], span: DaySpan) -> DailyTable:
+    """For every day, each series' row of ``figures`` that holds then, as ``<column>_<series>``."""
     fields = [name for name in figures.columns if name not in FIGURES.key]
     in_force = span.spread(figures, FIGURES).where(F.col(DAY) >= F.col(FIGURES.time))
-    return span.join_as_of(df, widen(in_force, DAY, "series_id", series, fields), time)
+    return DailyTable(widen(in_force, DAY, "series_id", series, fields), span, open_ended=True)
 
 
 def join_releases(
@@ -86,7 +82,7 @@ def join_releases(
     span = DaySpan.measure(chosen, day_as_written("realtime_start"))
     published = clean_releases(chosen).withColumnRenamed("realtime_start", DAY)
     daily = widen(published, DAY, "series_id", series, ("date", "value"))
-    return span.join_same_day(df, daily, time)
+    return DailyTable(daily, span).attach(df, time)
 
 
 def attach_macro_exact(
@@ -163,7 +159,8 @@ def lookahead_audit(df: DataFrame, releases: DataFrame, *, panel: Panel = STOCKS
 
     days = panel.colocate(df.select(*panel.key))
     return (
-        span.join_as_of(days, daily, panel.time, how="inner")
+        DailyTable(daily, span, open_ended=True)
+        .attach(days, panel.time, how="inner")
         .groupBy(*panel.by, "series_id")
         .agg(
             F.count("*").alias("bars"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.names import suffixed
 from marketframe.operators.columns import widen
-from marketframe.operators.daily import DAY, DaySpan
+from marketframe.operators.daily import DAY, DailyTable, DaySpan
 from marketframe.operators.returns import simple_returns
 from marketframe.operators.shards import STOCKS_PER_SHARD, assign_shards, copy_to_shards
 from marketframe.panel import STOCKS
@@ -27,10 +27,17 @@ def attach_peers(
     Returns follow the peer's own calendar. Nothing is carried over a day on which the peer did
     not trade. However many peers there are, the rows are joined once.
     """
+    return peers_by_day(peer_bars, peers, columns).attach(df, time)
+
+
+def peers_by_day(
+    peer_bars: DataFrame, peers: Sequence[str], columns: Sequence[str] | None = None
+) -> DailyTable:
+    """The columns that ``attach_peers`` adds, for every day on which a peer traded."""
     chosen = simple_returns(peer_bars.where(F.col("symbol").isin(*peers)))
     columns = columns or [name for name in chosen.columns if name not in STOCKS.key]
     daily = widen(chosen.withColumnRenamed("date", DAY), DAY, "symbol", peers, columns)
-    return DaySpan.measure(chosen, "date").join_same_day(df, daily, time)
+    return DailyTable(daily, DaySpan.measure(chosen, "date"))
 
 
 def attach_peer_return(df: DataFrame, peer_bars: DataFrame, peer: str, name: str) -> DataFrame:

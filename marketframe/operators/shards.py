@@ -1,4 +1,4 @@
-"""Split large groups of stocks, such as an industry or a region, over several tasks."""
+"""Spread work over more tasks where Spark cannot see how large it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 STOCKS_PER_SHARD = 2_000
 
 
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan of few files over all cores, before work that costs far more than its bytes."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def assign_shards(members: DataFrame, group: str, size: int = STOCKS_PER_SHARD) -> DataFrame:
     """Each ``symbol`` with a ``group``, its ``shard``, and the group's number of ``shards``.
 

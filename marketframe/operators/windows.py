@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.names import quoted
 from marketframe.functions.numeric import ratio
+from marketframe.operators.trailing import trailing_moments
 from marketframe.panel import STOCKS, Panel
 
 
@@ -37,19 +38,15 @@ def rolling_stats(
     df: DataFrame, value: str = "close", rows: int = 20, *, panel: Panel = STOCKS
 ) -> DataFrame:
     """Add ``rolling_mean``, ``_std``, ``_min`` and ``_max``, where all ``rows`` values exist."""
-    recent = panel.trailing(rows)
     statistics = {
-        "rolling_mean": F.avg(value).over(recent),
-        "rolling_std": F.stddev_samp(value).over(recent),
-        "rolling_min": F.min(value).over(recent),
-        "rolling_max": F.max(value).over(recent),
+        "rolling_mean": "_recent.mean_x",
+        "rolling_std": "sqrt(try_divide(_recent.xx, _recent.n - 1))",
+        "rolling_min": "_recent.min_x",
+        "rolling_max": "_recent.max_x",
     }
-    complete = F.col("_values") == rows
-    return (
-        df.withColumns({**statistics, "_values": F.count(value).over(recent)})
-        .withColumns({name: F.when(complete, F.col(name)) for name in statistics})
-        .drop("_values")
-    )
+    complete = {name: F.expr(f"if(_recent.n = {rows}, {sql}, NULL)") for name, sql in statistics.items()}
+    moments = trailing_moments(df, rows, value, name="_recent", panel=panel)
+    return moments.withColumns(complete).drop("_recent")
 
 
 def expanding_stats(df: DataFrame, value: str = "close", *, panel: Panel = STOCKS) -> DataFrame:

@@ -16,6 +16,7 @@ from marketframe.operators.datasets import (
 )
 from marketframe.operators.splits import SPLITS, chronological_split
 from marketframe.panel import STOCKS
+from marketframe.sources.context import read_market_context
 from marketframe.sources.prices import (
     daily_bars,
     dated_downloads,
@@ -48,11 +49,8 @@ def curate_feature_table(
     spark: SparkSession, data_dir: str, *, start: date = START_DATE
 ) -> DataFrame:
     """The wide table: each bar, its next-day return, ten economic series and fifteen peers."""
-    return feature_table(
-        read_bars(spark, data_dir, start=start),
-        read_table(spark, data_dir, "macro_releases"),
-        read_peer_bars(spark, data_dir, start=start),
-    )
+    context = read_market_context(spark, data_dir, start=start)
+    return feature_table(read_bars(spark, data_dir, start=start), context)
 
 
 def save_return_splits(

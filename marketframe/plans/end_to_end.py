@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.forecasting.evaluation import forecast_vs_actual
 from marketframe.functions.aggregates import mae
 from marketframe.models.scoring import score_returns
-from marketframe.operators.datasets import feature_table, return_splits
+from marketframe.operators.datasets import MarketContext, feature_table, return_splits
 from marketframe.operators.splits import SPLITS
 from marketframe.plans.ingest import PRICE_TABLES, load_price_history
 from marketframe.sources.records import read_current_models, read_forecasts
@@ -46,7 +46,7 @@ def run_end_to_end(
     stocks, peers = (bars.where(F.col("source") == table).drop("source") for table in PRICE_TABLES)
     features = database.save(
         "features",
-        feature_table(stocks, releases, peers),
+        feature_table(stocks, MarketContext(releases, peers)),
         "Bars with known economic figures and peers' bars. Target: the next day's return.",
         tag=state_of(*PRICE_TABLES, "macro_releases"),
     )

@@ -1,5 +1,7 @@
 """Jobs that attach the economy, the market and company reports to each trading day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def attach_macro_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.attach_macro(days, releases, MACRO_SERIES, strict=True, latest_period=True)
 
 
+def join_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The economic figures that came out on each trading day itself, null on quiet days."""
+    releases = read_table(spark, data_dir, "macro_releases")
+    return macro.join_releases(read_trading_days(spark, data_dir), releases, MACRO_SERIES)
+
+
 def attach_macro_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economic figures matched on the exact publication day and filled forward per stock."""
     releases = read_table(spark, data_dir, "macro_releases")
@@ -65,6 +73,14 @@ def rate_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.attach_yearly_change(spreads, releases, "PRICEIDX", "inflation")
 
 
+def attach_peers(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] = COMMODITIES
+) -> DataFrame:
+    """The same-day close and return of other instruments, by default the commodities."""
+    days, peer_bars = read_trading_days(spark, data_dir), read_peer_bars(spark, data_dir)
+    return peers.attach_peers(days, peer_bars, symbols, ("close", "returns"))
+
+
 def relative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's daily return in excess of every index."""
     rows = read_returns(spark, data_dir).drop("close")

@@ -1,5 +1,6 @@
 """Jobs that train one model over all stocks."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,19 @@ from pyspark.sql import functions as F
 
 from marketframe.models.components import principal_components
 from marketframe.models.direction import fit_direction, label_direction, predict_direction
-from marketframe.models.linear import pooled_vs_single, ridge_trials
+from marketframe.models.linear import PENALTIES, fit_ridge, pooled_vs_single
 from marketframe.models.regimes import assign_regimes
-from marketframe.models.search import search_models
-from marketframe.operators.columns import numeric_columns
-from marketframe.operators.datasets import POOLED_FEATURES, POOLED_RETURNS, feature_table
-from marketframe.operators.splits import shared_date_split
+from marketframe.models.search import leaderboard, search_models
+from marketframe.operators.datasets import POOLED_FEATURES, POOLED_RETURNS
+from marketframe.operators.returns import return_target
+from marketframe.operators.splits import SPLITS, shared_date_split
 from marketframe.panel import STOCKS
 from marketframe.plans.datasets import pooled_dataset
+from marketframe.sources.context import read_market_context
 from marketframe.sources.frames import small_frame
-from marketframe.sources.prices import daily_bars, dated_downloads, read_peer_bars
+from marketframe.sources.prices import daily_bars, dated_downloads
 from marketframe.sources.tables import read_table
+from marketframe.stats.moments import measure_moments
 from marketframe.storage import Database, materialize
 from marketframe.universe import START_DATE
 
@@ -25,18 +28,24 @@ _POOLED_COLUMNS = (*POOLED_FEATURES, "target")
 
 
 def pooled_regression(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Weights and errors of a ridge regression per penalty; the best goes to ``pooled_ridge``."""
-    trials = ridge_trials(pooled_dataset(spark, data_dir), POOLED_FEATURES, "target")
-    best = min(trials, key=lambda trial: trial.val_rmse or 0.0, default=None)
+    splits = measure_moments(pooled_dataset(spark, data_dir), "split")
+    train, val, test = map(splits.get, SPLITS)
+    models = [fit_ridge(train, "target", penalty) for penalty in penalties] if train else []
+    best = min(models, key=lambda model: model.rmse(val) or 0.0, default=None)
     if best:
-        best.model.save(database or Database.scratch(spark), "pooled_ridge")
+        best.save(database or Database.scratch(spark), "pooled_ridge")
 
     rows = []
-    for number, trial in enumerate(trials, start=1):
-        fit = (trial.model.penalty, trial.model.intercept, *trial.model.weights)
-        rows.append((number, *fit, trial.val_rmse, trial.test_rmse, trial is best))
+    for trial, model in enumerate(models, start=1):
+        fit = (model.penalty, model.intercept, *model.weights)
+        rows.append((trial, *fit, model.rmse(val), model.rmse(test), model is best))
     weights = ", ".join(f"weight_{name} DOUBLE" for name in POOLED_FEATURES)
     schema = f"""
         trial INT, penalty DOUBLE, intercept DOUBLE, {weights},
@@ -91,24 +100,22 @@ def tuned_model_search(
     All trials go to table ``search_trials``, and the winner to model ``search_winner``.
     """
     downloads = read_table(spark, data_dir, "price_bars")
-    wide = feature_table(
-        daily_bars(downloads, start=start),
-        read_table(spark, data_dir, "macro_releases"),
-        read_peer_bars(spark, data_dir, start=start),
-    )
-    rows = materialize(shared_date_split(wide, dated_downloads(downloads, start), gap=1))
-    features = [name for name in numeric_columns(rows) if name != "returns"]
-    search = search_models(rows, features, "returns")
+    targets = return_target(daily_bars(downloads, start=start))
+    rows = materialize(shared_date_split(targets, dated_downloads(downloads, start), gap=1))
+    context = read_market_context(spark, data_dir, start=start)
+    wide = context.attach(rows)
+    trials = search_models(wide, "returns", matrix=context.matrix(rows))
 
     database = database or Database.scratch(spark)
-    database.save("search_trials", search.leaderboard, "Every model tried, and its validation error.")
-    test = rows.where("split = 'test'")
-    if search.model is None:
-        scored = test.withColumn("predictions", F.lit(None).cast("double"))
+    ranking = leaderboard(spark, trials)
+    database.save("search_trials", ranking, "Every model that was tried, by validation error.")
+    test = wide.where("split = 'test'")
+    if trials:
+        database.save_model("search_winner", trials[0].model)
+        scored = trials[0].model.transform(test)
     else:
-        database.save_model("search_winner", search.model)
-        scored = search.model.transform(test)
-    winner = search.leaderboard.where("is_best").select(F.struct("family", "settings", "val_rmse"))
+        scored = test.withColumn("predictions", F.lit(None).cast("double"))
+    winner = ranking.where("place = 1").select(F.struct("family", "settings", "val_rmse"))
     return scored.withColumn("winner", winner.scalar()).select(
         *STOCKS.key, F.col("returns").alias("actual"), "predictions", "winner.*"
     )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import season
 from marketframe.operators.columns import melt
-from marketframe.operators.datasets import feature_table
 from marketframe.operators.events import label_earnings_days
+from marketframe.operators.matrix import FeatureMatrix
 from marketframe.operators.peers import attach_peer_return
 from marketframe.operators.returns import log_returns, return_target, simple_returns
 from marketframe.operators.splits import chronological_split
 from marketframe.panel import STOCKS
-from marketframe.plans.datasets import curate_feature_table
+from marketframe.sources.context import read_market_context
 from marketframe.sources.prices import read_bars, read_closes, read_peer_bars, read_returns
 from marketframe.sources.records import read_events
 from marketframe.sources.tables import read_table
@@ -23,9 +23,11 @@ from marketframe.universe import MARKET_INDEX, START_DATE
 CONDITIONING_SERIES = ("JOBLESS", "REALOUTPUT", "INFLEXP")
 
 
-def describe_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_feature_table(
+    spark: SparkSession, data_dir: str, *, start: date = START_DATE
+) -> DataFrame:
     """Count, mean, spread and exact quartiles of each stock's numeric feature columns."""
-    return summaries.describe(curate_feature_table(spark, data_dir))
+    return summaries.describe(_feature_matrix(spark, data_dir, start))
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,21 +35,19 @@ def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.describe_approx(simple_returns(read_bars(spark, data_dir)))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, *, start: date = START_DATE
+) -> DataFrame:
     """The correlation of every two numeric feature columns, over all stocks together."""
-    return correlation.correlation_matrix(curate_feature_table(spark, data_dir))
+    return correlation.correlation_matrix(_feature_matrix(spark, data_dir, start))
 
 
 def feature_target_ranking(
     spark: SparkSession, data_dir: str, *, start: date = START_DATE
 ) -> DataFrame:
     """The ten features that follow each stock's next-day return most closely in training."""
-    rows = feature_table(
-        chronological_split(read_bars(spark, data_dir, start=start)),
-        read_table(spark, data_dir, "macro_releases"),
-        read_peer_bars(spark, data_dir, start=start),
-    )
-    return correlation.rank_features(rows.where("split = 'train'"))
+    train = _feature_matrix(spark, data_dir, start).where("split = 'train'")
+    return correlation.rank_features(train)
 
 
 def distribution_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,17 @@ def daily_return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     return quantiles.daily_quantiles(read_returns(spark, data_dir))
 
 
+def mean_return(spark: SparkSession, data_dir: str, *, start: date = START_DATE) -> DataFrame:
+    """The size, dates and mean return of each stock's splits: the mean is the forecast to beat."""
+    rows = chronological_split(read_returns(spark, data_dir, start=start))
+    return rows.groupBy("symbol", "split").agg(
+        F.count("*").alias("bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.avg("returns").alias("mean_return"),
+    )
+
+
 def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stock's validation and test returns differ from its training returns."""
     return drift.split_drift(chronological_split(read_returns(spark, data_dir)))
@@ -106,3 +117,9 @@ def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = attach_peer_return(read_returns(spark, data_dir), peer_bars, MARKET_INDEX, "market")
     rolled = correlation.rolling_correlation(rows, "market", "returns")
     return rolled.select(*STOCKS.key, "n", "correlation")
+
+
+def _feature_matrix(spark: SparkSession, data_dir: str, start: date) -> FeatureMatrix:
+    """The numeric columns of the wide feature table, with each row's ``split``."""
+    rows = chronological_split(return_target(read_bars(spark, data_dir, start=start)))
+    return read_market_context(spark, data_dir, start=start).matrix(rows)

@@ -1,5 +1,5 @@
--- uses: same_day_releases
+-- uses: join_releases
 SELECT symbol, date,
     last_value(COLUMNS('^(date|value)_.*') IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date)
         AS "\0"
-FROM same_day_releases
+FROM join_releases

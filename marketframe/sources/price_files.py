@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import finite
 from marketframe.operators.latest import latest_rows
+from marketframe.operators.shards import use_all_cores
 from marketframe.panel import STOCKS
 from marketframe.sources.schemas import BAR_VALUES
 
@@ -28,7 +29,7 @@ class ParsedFiles:
 
     ``bars`` has one row per symbol and day, from the last accepted line of the highest file.
     ``quarantine`` has a ``reason`` for each rejected line, and for each rejected file a single
-    row without ``line_number``.
+    row, that of its header.
     """
 
     bars: DataFrame
@@ -37,63 +38,61 @@ class ParsedFiles:
 
 def parse_price_files(files: DataFrame) -> ParsedFiles:
     """Parse the ``body`` of every file. A value that is not a number becomes null."""
-    files = _check_headers(files)
-    lines = _check_lines(files.where("reason IS NULL"))
-
+    lines = _check_lines(_check_headers(use_all_cores(files)))
     accepted = lines.where("reason IS NULL").select(
         *STOCKS.key, *(_number(name).alias(name) for name in BAR_VALUES), "file_id", "line_number"
     )
-    bars = latest_rows(accepted, STOCKS.key, ("file_id", "line_number")).drop("line_number")
-
-    bad_lines = lines.where("reason IS NOT NULL").select(
+    rejected = lines.where("reason IS NOT NULL").select(
         "file_id", "symbol", "line_number", "reason", F.array_join("fields", ",").alias("text")
     )
-    bad_files = files.where("reason IS NOT NULL").select(
-        "file_id", "symbol", "reason", F.col("header").alias("text")
-    )
-    return ParsedFiles(bars, bad_lines.unionByName(bad_files, allowMissingColumns=True))
+    bars = latest_rows(accepted, STOCKS.key, ("file_id", "line_number")).drop("line_number")
+    return ParsedFiles(bars, rejected)
 
 
 def _check_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``header``, its normalised ``names`` and any ``reason`` to reject it."""
-    header = F.regexp_extract("body", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
-    names = F.transform(
-        F.split("header", ","), lambda name: F.translate(F.lower(F.trim(name)), " ", "_")
-    )
+    """Each file's ``lines``, the place of each column in them, and any ``file_reason``."""
+    header_number = F.array_position(F.transform("lines", lambda line: line != ""), True)
+    header = F.get("lines", F.col("header_number") - 1)
+    names = F.transform(F.split(header, ","), lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
     reason = (
-        F.when(F.col("header").isNull() | (F.col("header") == ""), "empty file")
+        F.when(F.isnull("names"), "empty file")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "colliding column names")
         .when(~F.array_contains("names", "date"), "no date column")
         .when(~F.array_contains("names", "close"), "no close column")
     )
+    body = F.replace(F.coalesce("body", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    places = {f"{name}_at": F.array_position("names", name).cast("int") for name in _COLUMNS}
     return (
-        files.withColumn("header", header).withColumn("names", names).withColumn("reason", reason)
+        files.select("file_id", "symbol", F.split(body, "\n").alias("lines"))
+        .withColumn("header_number", header_number.cast("int"))
+        .withColumn("names", names)
+        .withColumns({"file_reason": reason, "width": F.size("names"), **places})
     )
 
 
 def _check_lines(files: DataFrame) -> DataFrame:
-    """One row per data line, with its ``fields``, its ``date`` and any ``reason`` to reject it."""
-    blank_start = F.regexp_extract("body", r"\A(?:\r?\n)*+", 0)
-    layouts = files.select(
-        "file_id",
-        "symbol",
-        "body",
-        F.regexp_count(blank_start, F.lit("\n")).alias("header_index"),
-        F.size("names").alias("width"),
-        *(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in _COLUMNS),
-    )
-    split_lines = F.transform(F.split("body", r"\r?\n"), lambda line: F.split(line, ","))
-    lines = layouts.select("*", F.posexplode(split_lines).alias("index", "fields")).where(
-        (F.col("index") > F.col("header_index")) & (F.col("fields") != F.lit([""]))
-    )
+    """Each data line's ``fields``, ``date`` and any ``reason``; a rejected file's header alone."""
+    number, header = F.col("line_number"), F.col("header_number")
+    is_wanted = F.when(
+        F.isnull("file_reason"), (number > header) & (F.col("line") != "")
+    ).otherwise(number == F.greatest(header, F.lit(1)))
 
     written = _field("date")
     day = F.when(written.rlike(_ZONED_TIME), F.substring(written, 1, 10).try_cast("date"))
-    reason = F.when(F.size("fields") != F.col("width"), "wrong number of fields").when(
-        F.col("date").isNull(), "invalid date"
+    reason = F.coalesce(
+        "file_reason",
+        F.when(F.size("fields") != F.col("width"), "wrong number of fields"),
+        F.when(F.isnull("date"), "invalid date"),
+    )
+    return (
+        files.select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .withColumn("line_number", F.col("index") + 1)
+        .where(is_wanted)
+        # Coming from a generator, the fields are split once and not again by every later filter.
+        .withColumn("fields", F.explode(F.array(F.split("line", ","))))
+        .withColumn("date", day)
+        .withColumn("reason", reason)
     )
-    dated = lines.withColumns({"line_number": F.col("index") + 1, "date": day})
-    return dated.withColumn("reason", reason)
 
 
 def _field(name: str) -> Column:

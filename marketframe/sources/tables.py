@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.functions.names import quoted
-from marketframe.functions.numeric import finite
 from marketframe.sources.schemas import TABLE_SCHEMAS
 from marketframe.storage.files import Location
 
@@ -85,4 +84,5 @@ def check_schema(found: StructType, declared: StructType, origin: str) -> None:
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Make null the only missing value. Spark counts NaN and lets it poison sums and means."""
     doubles = [name for name, data_type in df.dtypes if data_type == "double"]
-    return df.withColumns({name: finite(quoted(name)) for name in doubles})
+    template = "if(abs({0}) < double('inf'), {0}, NULL)"
+    return df.withColumns({name: F.expr(template.format(quoted(name))) for name in doubles})

@@ -101,7 +101,7 @@ def _autocorrelations(
 
 def _per_lag(series: DataFrame, array: str, name: str, panel: Panel) -> DataFrame:
     band = Z_95 / F.sqrt("n")
-    lags = series.select(*panel.by, "n", F.posexplode(array).alias("index", name))
+    lags = series.select(*panel.by, "n", F.posexplode_outer(array).alias("index", name))
     return lags.select(
         *panel.by,
         (F.col("index") + 1).alias("lag"),

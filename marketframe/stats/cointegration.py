@@ -5,82 +5,99 @@ residual keeps returning to zero.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.daily import DAY, DaySpan
+from marketframe.functions.names import suffixed
+from marketframe.operators.kernels import Columns, apply_per_series, transposed
+from marketframe.operators.matrix import packed
+from marketframe.operators.peers import attach_peers
 from marketframe.panel import STOCKS, Panel
-from marketframe.stats.least_squares import least_squares
+from marketframe.stats.least_squares import TOLERANCE
 
 # The large-sample 5% critical value of the test for two series (MacKinnon, 2010).
 ENGLE_GRANGER_CRITICAL = -3.34
 
-# Residuals of log prices that never exceed this are rounding noise: the fit is exact.
-EXACT_FIT = 1e-11
+# Residuals of log prices that never exceed this are rounding noise: the line fits exactly.
+_EXACT_FIT = 1e-11
 
 
-def engle_granger(
-    df: DataFrame, y: str, x: str, *, min_rows: int = 100, panel: Panel = STOCKS
-) -> DataFrame:
-    """Test each series' ``y`` against its ``x``, over the ``n`` rows that have both.
+class LongRunFit(NamedTuple):
+    """The line that ties one series to another, and the test statistic of its residuals."""
 
-    Returns the ``intercept`` and ``slope`` of the long-run line, the test's ``statistic`` and
-    whether the two are ``cointegrated``. All are null if either side is constant, and the last two
-    also if the line fits exactly.
-    """
-    whole = panel.whole
-    pairs = df.select(*panel.key, F.col(y).alias("y"), F.col(x).alias("x")).dropna()
-    windowed = pairs.withColumns(
-        {
-            "slope": F.regr_slope("y", "x").over(whole),
-            "y_varies": F.min("y").over(whole) < F.max("y").over(whole),
-            **{f"{side}_mean": F.avg(side).over(whole) for side in "yx"},
-            **{f"{side}{lag}": panel.lag(side, lag) for side in "yx" for lag in (1, 2)},
-        }
-    )
-    steps = windowed.selectExpr(
-        *panel.by,
-        "if(y_varies, slope, NULL) AS slope",
-        "if(y_varies, y_mean - slope * x_mean, NULL) AS intercept",
-        "y1 - y_mean - nvl(slope, 0) * (x1 - x_mean) AS residual",
-        "y - y1 - nvl(slope, 0) * (x - x1) AS change",
-        "y1 - y2 - nvl(slope, 0) * (x1 - x2) AS earlier_change",
-    )
-    line = [F.first(name).alias(name) for name in ("intercept", "slope")]
-    inexact = (F.max(F.abs("residual")) > EXACT_FIT).alias("inexact")
-    tests = least_squares(
-        steps,
-        "change",
-        ["residual", "earlier_change"],
-        panel.by,
-        intercept=False,
-        also=[*line, inexact],
-    )
-    statistic = F.when(F.isnotnull("slope") & F.col("inexact"), F.get("t_values", 0))
-    return tests.select(
-        *panel.by,
-        (F.col("n") + 2).alias("n"),
-        "intercept",
-        "slope",
-        statistic.alias("statistic"),
-        (statistic < ENGLE_GRANGER_CRITICAL).alias("cointegrated"),
-    ).where(F.col("n") >= min_rows)
+    intercept: float
+    slope: float
+    statistic: float
 
 
 def index_cointegration(
-    closes: DataFrame, peer_bars: DataFrame, indices: Sequence[str], *, min_rows: int = 100
+    closes: DataFrame,
+    peer_bars: DataFrame,
+    indices: Sequence[str],
+    *,
+    min_days: int = 100,
+    panel: Panel = STOCKS,
 ) -> DataFrame:
-    """Test every stock's log close against that of each index, named in ``index_symbol``."""
-    chosen = peer_bars.where(F.col("symbol").isin(*indices))
-    levels = chosen.where("close > 0").select(
-        F.col("date").alias(DAY),
-        F.col("symbol").alias("index_symbol"),
-        F.log("close").alias("index_level"),
-    )
-    stocks = closes.where("close > 0").select(*STOCKS.key, F.log("close").alias("level"))
-    span = DaySpan.measure(chosen, "date", "symbol")
-    pairs = span.join_same_day(STOCKS.colocate(stocks), levels, "date", how="inner")
-    return engle_granger(
-        pairs, "level", "index_level", min_rows=min_rows, panel=STOCKS.per("index_symbol")
+    """Test each stock's log close against each index's, on their ``n`` common days.
+
+    The index closes ride along on the stock's rows, so a stock is shuffled once and not once for
+    every index.
+    """
+    positive = panel.colocate(closes.select(*panel.key, "close").where("close > 0"))
+    tests = apply_per_series(
+        attach_peers(positive, peer_bars, indices, ["close"], time=panel.time),
+        partial(_against_indices, names=indices, min_days=min_days),
+        ("close", packed([suffixed("close", index) for index in indices])),
+        "index_symbol STRING, n BIGINT, intercept DOUBLE, slope DOUBLE, statistic DOUBLE",
+        panel,
     )
+    return tests.withColumn("cointegrated", F.col("statistic") < ENGLE_GRANGER_CRITICAL)
+
+
+def engle_granger(y: np.ndarray, x: np.ndarray) -> LongRunFit:
+    """Fit ``y`` to ``x``, then regress the residual's change on its level and previous change.
+
+    Everything is NaN if a side is constant, and the statistic also if either fit is exact.
+    """
+    if np.ptp(y) == 0 or np.ptp(x) == 0:
+        return LongRunFit(np.nan, np.nan, np.nan)
+    y_mean, x_mean = y.mean(), x.mean()
+    y, x = y - y_mean, x - x_mean
+    slope = (x @ y) / (x @ x)
+    return LongRunFit(y_mean - slope * x_mean, slope, _reversion_statistic(y - slope * x))
+
+
+def _against_indices(
+    closes: np.ndarray, index_closes: np.ndarray, names: Sequence[str], min_days: int
+) -> Columns:
+    levels, rows = np.log(closes), []
+    for name, index in zip(names, index_closes.T):
+        common = index > 0
+        if common.sum() >= min_days:
+            rows.append((name, common.sum(), *engle_granger(levels[common], np.log(index[common]))))
+    return transposed(rows, ("index_symbol", "n", *LongRunFit._fields))
+
+
+def _reversion_statistic(residuals: np.ndarray) -> float:
+    changes = np.diff(residuals)
+    level, change, earlier = residuals[1:-1], changes[1:], changes[:-1]
+    if np.abs(level).max() <= _EXACT_FIT or not earlier.any():
+        return np.nan
+
+    own_level = _without(level, earlier)
+    if own_level @ own_level <= TOLERANCE * (level @ level):
+        return np.nan
+    noise = _without(_without(change, earlier), own_level)
+    if noise @ noise <= TOLERANCE * (change @ change):
+        return np.nan
+    variance = noise @ noise / (len(change) - 2)
+    return own_level @ change / np.sqrt(variance * (own_level @ own_level))
+
+
+def _without(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What is left of ``y`` after its least-squares multiple of ``x``."""
+    return y - x * ((x @ y) / (x @ x))

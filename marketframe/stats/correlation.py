@@ -4,106 +4,58 @@ A correlation with a side that is constant on those rows is null. Spark's own ``
 error there, and dividends, splits and filled economic figures are often constant.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import partial
+from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketframe.operators.columns import numeric_columns
-from marketframe.operators.kernels import Columns, apply_per_series, packed, to_batch, to_numpy
+from marketframe.operators.kernels import Columns, apply_per_series
+from marketframe.operators.matrix import FeatureMatrix
+from marketframe.operators.trailing import trailing_moments
 from marketframe.panel import STOCKS, Panel
-from marketframe.stats.summaries import with_blank_row
-
-# Below this ratio of centred to raw squares, a one-pass sum has lost too many digits to trust.
-_TRUSTED_SHARE = 1e-5
-
-
-class _Moments(NamedTuple):
-    """For pairs (a, b): their rows, means, and sums of squared and multiplied deviations."""
-
-    n: np.ndarray
-    mean_a: np.ndarray
-    mean_b: np.ndarray
-    aa: np.ndarray
-    bb: np.ndarray
-    ab: np.ndarray
-
-    def merge(self, other: _Moments) -> _Moments:
-        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1983)."""
-        share = other.n / np.maximum(self.n + other.n, 1)
-        gap_a, gap_b, weight = other.mean_a - self.mean_a, other.mean_b - self.mean_b, self.n * share
-        return _Moments(
-            self.n + other.n,
-            np.where(self.n > 0, self.mean_a + gap_a * share, other.mean_a),
-            np.where(self.n > 0, self.mean_b + gap_b * share, other.mean_b),
-            self.aa + other.aa + weight * gap_a * gap_a,
-            self.bb + other.bb + weight * gap_b * gap_b,
-            self.ab + other.ab + weight * gap_a * gap_b,
-        )
+from marketframe.sources.frames import small_frame
+from marketframe.stats.moments import column_moments, pair_moments
 
 
-_PARTIAL = pa.schema({"a": pa.int32(), "b": pa.int32(), **dict.fromkeys(_Moments._fields, pa.float64())})
-
-
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``n`` and ``correlation`` over all rows, for each ``column_a`` and later ``column_b``.
-
-    Each task folds its rows into one set of moments with a few matrix products, batch by batch,
-    and only those moments are shuffled. The rows are read once and never multiplied.
-    """
-    columns = sorted(columns or numeric_columns(df))
-    rows = with_blank_row(df.select(packed(columns)), len(columns))
-    partials = rows.mapInArrow(_task_moments, from_arrow_schema(_PARTIAL))
-
-    # Measured from one task's mean, the means of a constant column are exactly zero.
-    pair = Window.partitionBy("a", "b")
-    shifted = partials.withColumns(
-        {
-            mean: F.col(mean) - F.max_by(mean, "n").over(pair) for mean in ("mean_a", "mean_b")
-        }
+def correlation_matrix(table: DataFrame | FeatureMatrix) -> DataFrame:
+    """``n`` and ``correlation`` over all rows, for every two numeric columns in order of name."""
+    matrix = FeatureMatrix.of(table)
+    pairs = small_frame(
+        matrix.rows.sparkSession,
+        [(a, b, *sorted((x, y))) for (a, x), (b, y) in combinations(enumerate(matrix.names), 2)],
+        "a INT, b INT, column_a STRING, column_b STRING",
     )
-
-    def pooled(x: str, y: str) -> Column:
-        between = f"sum(n * mean_{x} * mean_{y}) - try_divide(sum(n * mean_{x}) * sum(n * mean_{y}), sum(n))"
-        return F.expr(f"sum({x}{y}) + ({between})")
-
-    totals = shifted.groupBy("a", "b").agg(
-        F.sum("n").cast("bigint").alias("n"),
-        _pearson(pooled("a", "b"), pooled("a", "a"), pooled("b", "b")).alias("correlation"),
+    return pairs.join(pair_moments(matrix), ["a", "b"], "left").select(
+        "column_a",
+        "column_b",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        _pearson(F.col("ab"), F.col("aa"), F.col("bb")).alias("correlation"),
     )
-    names = F.lit(columns)
-    labels = (F.get(names, F.col(side)).alias(f"column_{side}") for side in "ab")
-    return totals.select(*labels, "n", "correlation")
 
 
 def rank_features(
-    df: DataFrame,
+    table: DataFrame | FeatureMatrix,
     target: str = "returns",
-    features: Sequence[str] | None = None,
     *,
     top: int = 10,
     min_rows: int = 30,
     panel: Panel = STOCKS,
 ) -> DataFrame:
-    """Each series' ``top`` features by the strength of their ``correlation`` with ``target``.
+    """Each series' ``top`` numeric columns by the strength of their correlation with ``target``.
 
     Strengths that agree to six decimals are a tie, which goes to the earlier name.
     """
-    features = list(features or (name for name in numeric_columns(df) if name != target))
+    matrix = FeatureMatrix.of(table)
     correlations = apply_per_series(
-        df,
-        partial(_target_correlations, names=features),
-        (packed(features), packed([target])),
+        matrix.rows,
+        partial(_target_correlations, names=matrix.names, target=matrix.names.index(target)),
+        [matrix.values],
         "feature STRING, n BIGINT, correlation DOUBLE",
         panel,
-    ).where((F.col("n") >= min_rows) & F.isnotnull("correlation"))
+    ).where((F.col("feature") != target) & (F.col("n") >= min_rows) & F.isnotnull("correlation"))
     strongest = Window.partitionBy(*panel.by).orderBy(
         F.desc(F.round(F.abs("correlation"), 6)), "feature"
     )
@@ -116,73 +68,18 @@ def rolling_correlation(
     df: DataFrame, x: str, y: str, rows: int = 60, *, min_rows: int = 30, panel: Panel = STOCKS
 ) -> DataFrame:
     """Add the ``correlation`` of the ``n`` complete pairs among the last ``rows`` rows."""
-    recent = panel.trailing(rows)
-    sums = df.withColumns(
-        {
-            "n": F.regr_count(y, x).over(recent),
-            "_xy": F.regr_sxy(y, x).over(recent),
-            "_xx": F.regr_sxx(y, x).over(recent),
-            "_yy": F.regr_syy(y, x).over(recent),
-        }
-    )
-    correlation = F.when(F.col("n") >= min_rows, _pearson(F.col("_xy"), F.col("_xx"), F.col("_yy")))
-    return sums.withColumn("correlation", correlation).drop("_xy", "_xx", "_yy")
+    n, *sums = (F.col(f"_recent.{field}") for field in ("n", "xy", "xx", "yy"))
+    moments = trailing_moments(df, rows, x, y, name="_recent", panel=panel)
+    correlation = F.when(n >= min_rows, _pearson(*sums))
+    return moments.withColumns({"n": n, "correlation": correlation}).drop("_recent")
 
 
 def _pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
     return F.when((squares_a > 0) & (squares_b > 0), products / F.sqrt(squares_a * squares_b))
 
 
-def _target_correlations(features: np.ndarray, target: np.ndarray, names: Sequence[str]) -> Columns:
-    moments = _exact_moments(features, target)
+def _target_correlations(matrix: np.ndarray, names: Sequence[str], target: int) -> Columns:
+    moments = column_moments(matrix, matrix[:, [target]])
     with np.errstate(invalid="ignore"):
         correlation = moments.ab / np.sqrt(moments.aa * moments.bb)
     return {"feature": names, "n": moments.n, "correlation": correlation}
-
-
-def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_matrix_moments(to_numpy(batch.column(0))) for batch in batches if batch.num_rows)
-    if (first := next(parts, None)) is not None:
-        total = reduce(_Moments.merge, parts, first)
-        a, b = np.triu_indices(len(total.n), k=1)
-        cells = {name: matrix[a, b] for name, matrix in total._asdict().items()}
-        yield to_batch({"a": a, "b": b, **cells}, _PARTIAL)
-
-
-def _matrix_moments(matrix: np.ndarray) -> _Moments:
-    """The moments of all pairs of columns, as square matrices."""
-    present = ~np.isnan(matrix)
-    anchor, shifted = _from_first_value(matrix, present)
-    weights = present.astype(float)
-    n, sums, squares = weights.T @ weights, shifted.T @ weights, (shifted * shifted).T @ weights
-    offset = sums / np.maximum(n, 1)
-    mean, aa, ab = anchor[:, None] + offset, squares - sums * offset, shifted.T @ shifted - sums * offset.T
-
-    doubtful = aa < _TRUSTED_SHARE * squares
-    doubtful |= doubtful.T
-    for a in np.flatnonzero(doubtful.any(axis=1)):
-        others = doubtful[a]
-        exact = _exact_moments(matrix[:, [a]], matrix[:, others])
-        mean[a, others], aa[a, others], ab[a, others] = exact.mean_a, exact.aa, exact.ab
-    return _Moments(n, mean, mean.T, aa, aa.T, ab)
-
-
-def _exact_moments(a: np.ndarray, b: np.ndarray) -> _Moments:
-    """The moments of each column of ``a`` with the matching, or the only, column of ``b``."""
-    a, b = np.broadcast_arrays(a, b)
-    both = ~(np.isnan(a) | np.isnan(b))
-    n = both.sum(axis=0)
-    means, deviations = [], []
-    for side in (a, b):
-        anchor, shifted = _from_first_value(side, both)
-        offset = shifted.sum(axis=0) / np.maximum(n, 1)
-        means.append(anchor + offset)
-        deviations.append((shifted - offset) * both)
-    x, y = deviations
-    return _Moments(n, *means, *(np.einsum("ij,ij->j", *pair) for pair in ((x, x), (y, y), (x, y))))
-
-
-def _from_first_value(matrix: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's first used value, and the distances from it, which are zero if constant."""
-    anchor = np.nan_to_num(matrix[used.argmax(axis=0), np.arange(matrix.shape[1])])
-    return anchor, np.where(used, matrix - anchor, 0.0)

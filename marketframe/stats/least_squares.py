@@ -19,22 +19,15 @@ TOLERANCE = 1e-11
 
 
 def least_squares(
-    df: DataFrame,
-    target: str,
-    regressors: Sequence[str],
-    by: Sequence[str] = (),
-    *,
-    intercept: bool = True,
-    also: Sequence[Column] = (),
+    df: DataFrame, target: str, regressors: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Regress ``target`` on ``regressors`` in each group, over the rows that have them all.
 
-    Returns ``by``, ``n``, ``coefficients``, ``t_values``, ``residual_std`` and the aggregates in
-    ``also``. The arrays follow ``regressors``, after the intercept if there is one. Estimates are
-    null if the fit is not unique, and t-values also if it is exact. Centre any regressor that
-    varies little compared with its mean.
+    Returns ``by``, ``n``, ``coefficients``, ``t_values`` and ``residual_std``. The arrays hold
+    the intercept and then follow ``regressors``. Estimates are null if the fit is not unique, and
+    t-values also if it is exact. Centre any regressor that varies little compared with its mean.
     """
-    terms = ["1D"] * intercept + [f"double({quoted(name)})" for name in (*regressors, target)]
+    terms = ["1D", *(f"double({quoted(name)})" for name in (*regressors, target))]
     k = len(terms) - 1
     sums = {
         (i, j): f"sum({terms[i]} * {terms[j]})"
@@ -63,7 +56,7 @@ def least_squares(
     return (
         df.dropna(subset=[*regressors, target])
         .groupBy(*by)
-        .agg(F.count("*").alias("n"), products.alias("_products"), *also)
+        .agg(F.count("*").alias("n"), products.alias("_products"))
         .withColumn("_swept", swept)
         .withColumns(
             {"coefficients": F.expr(f"slice(_swept[{k}], 1, {k})"), "residual_std": residual_std}
@@ -74,6 +67,6 @@ def least_squares(
 
 
 def fitted(coefficients: Column, regressors: Sequence[str]) -> Column:
-    """The prediction of a fit that has an intercept."""
+    """The prediction that a fit's ``coefficients`` make for a row."""
     terms = (coefficients[index] * F.col(name) for index, name in enumerate(regressors, start=1))
     return sum(terms, coefficients[0])

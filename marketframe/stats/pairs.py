@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketframe.operators.kernels import to_batch
+from marketframe.operators.kernels import to_batch, transposed
 from marketframe.operators.shards import assign_shards, copy_to_shards
-from marketframe.stats.cointegration import ENGLE_GRANGER_CRITICAL, EXACT_FIT
-from marketframe.stats.least_squares import TOLERANCE
+from marketframe.stats.cointegration import ENGLE_GRANGER_CRITICAL, engle_granger
 
 STOCKS_PER_TILE = 32
 
@@ -80,9 +79,9 @@ def _compare_tiles(stocks: pa.Table, min_days: int) -> pa.Table:
         a, b = levels[i][in_a], levels[j][in_b]
         if len(a) >= min_days and np.ptp(a) > 0 and np.ptp(b) > 0:
             correlations = _correlation(a, b), _correlation(np.diff(a), np.diff(b))
-            rows.append((symbols[i], symbols[j], len(a), *correlations, _engle_granger(a, b)))
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(_PAIR.names)}
-    return pa.Table.from_batches([to_batch(columns, _PAIR)])
+            statistic = engle_granger(a, b).statistic
+            rows.append((symbols[i], symbols[j], len(a), *correlations, statistic))
+    return pa.Table.from_batches([to_batch(transposed(rows, _PAIR.names), _PAIR)])
 
 
 def _correlation(a: np.ndarray, b: np.ndarray) -> float:
@@ -90,26 +89,3 @@ def _correlation(a: np.ndarray, b: np.ndarray) -> float:
         return np.nan
     a, b = a - a.mean(), b - b.mean()
     return (a @ b) / np.sqrt((a @ a) * (b @ b))
-
-
-def _engle_granger(a: np.ndarray, b: np.ndarray) -> float:
-    """The statistic of ``cointegration.engle_granger`` for one pair held in memory."""
-    residuals = _without(a - a.mean(), b - b.mean())
-    changes = np.diff(residuals)
-    level, change, earlier = residuals[1:-1], changes[1:], changes[:-1]
-    if np.abs(level).max() <= EXACT_FIT or not earlier.any():
-        return np.nan
-
-    own_level = _without(level, earlier)
-    if own_level @ own_level <= TOLERANCE * (level @ level):
-        return np.nan
-    noise = _without(_without(change, earlier), own_level)
-    if noise @ noise <= TOLERANCE * (change @ change):
-        return np.nan
-    variance = noise @ noise / (len(change) - 2)
-    return own_level @ change / np.sqrt(variance * (own_level @ own_level))
-
-
-def _without(y: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """What is left of ``y`` after its least-squares multiple of ``x``."""
-    return y - x * ((x @ y) / (x @ x))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.daily import DAY, DaySpan
+from marketframe.operators.daily import DAY, DailyTable, DaySpan
 
 
 def quantile_name(probability: float) -> str:
@@ -13,7 +13,9 @@ def quantile_name(probability: float) -> str:
     return f"p{round(probability * 100):02d}"
 
 
-def approximate_quantiles(value: str, probabilities: Sequence[float], accuracy: int) -> list[Column]:
+def approximate_quantiles(
+    value: Column | str, probabilities: Sequence[float], accuracy: int
+) -> list[Column]:
     """Aggregates from one shared sketch, each off by at most one part in ``accuracy`` by rank."""
     sketch = F.percentile_approx(value, list(probabilities), accuracy)
     return [sketch[index].alias(quantile_name(p)) for index, p in enumerate(probabilities)]
@@ -52,7 +54,8 @@ def attach_daily_median(
     )
     moved = F.least(F.greatest(value, F.get("_bracket", 0)), F.get("_bracket", 1))
     counts = (
-        span.join_same_day(values, brackets, time, how="inner")
+        DailyTable(brackets, span)
+        .attach(values, time, how="inner")
         .groupBy(F.col(time).alias(DAY), moved.alias("value"))
         .count()
     )
@@ -65,4 +68,4 @@ def attach_daily_median(
     medians = (
         counts.withColumn("past_half", past_half).groupBy(DAY).agg(((lower + upper) / 2).alias(name))
     )
-    return span.join_same_day(df, medians, time)
+    return DailyTable(medians, span).attach(df, time)

@@ -1,10 +1,11 @@
 """Test whether series are stationary, and difference those that are not."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.columns import melt
-from marketframe.operators.windows import difference, long_series
+from marketframe.operators.windows import difference
 from marketframe.panel import STOCKS, Panel
 from marketframe.stats.least_squares import least_squares
 
@@ -21,17 +22,7 @@ def adf_test(
     A series is ``stationary`` if a high level clearly pulls the next change down. Both are null if
     the regression is not unique or fits exactly.
     """
-    levels = [F.col(value), *(panel.lag(value, lag) for lag in range(1, lags + 2))]
-    changes = {f"_change{lag}": levels[lag] - levels[lag + 1] for lag in range(lags + 1)}
-    centred = levels[1] - F.avg(value).over(panel.whole)
-    rows = df.where(F.isnotnull(value)).withColumns({**changes, "_level": centred})
-
-    change, *earlier = changes
-    fits = least_squares(rows, change, ["_level", *earlier], panel.by)
-    statistic = F.get("t_values", 1)
-    return fits.where(F.col("n") + lags + 1 >= min_values).select(
-        *panel.by, "n", statistic.alias("statistic"), (statistic < ADF_CRITICAL).alias("stationary")
-    )
+    return _test_differences(df, value, lags, 0, min_values, panel).drop("differences")
 
 
 def difference_until_stationary(
@@ -39,31 +30,56 @@ def difference_until_stationary(
     value: str = "close",
     max_order: int = 2,
     *,
+    lags: int = 5,
     min_values: int = 50,
     panel: Panel = STOCKS,
 ) -> DataFrame:
     """Each series as ``value``, after the fewest ``differences`` that make it ``stationary``.
 
     A series that never passes is differenced ``max_order`` times. All orders are tested side by
-    side, which takes one job instead of one for each.
+    side, which takes one pass instead of one for each.
     """
-    series = long_series(df.where(F.isnotnull(value)), min_values, panel=panel)
-    names = {order: f"_order{order}" for order in range(max_order + 1)}
-    orders = series.select(
-        *panel.key,
-        *(difference(value, order=order, panel=panel).alias(name) for order, name in names.items()),
-    )
-    tests = adf_test(
-        melt(orders, panel.key, names, "order"), "value", min_values=0, panel=panel.per("order")
-    )
-    lowest = F.min(F.when(F.col("stationary"), F.col("order")))
+    tests = _test_differences(df, value, lags, max_order, min_values, panel)
+    lowest = F.min(F.when(F.col("stationary"), F.col("differences")))
     chosen = tests.groupBy(*panel.by).agg(
         F.coalesce(lowest, F.lit(max_order)).alias("differences"),
         F.isnotnull(lowest).alias("stationary"),
     )
-    result = F.get(F.array(*names.values()), F.col("differences"))
+    orders = (difference(value, order=order, panel=panel) for order in range(max_order + 1))
     return (
-        orders.join(chosen, list(panel.by))
-        .select(*panel.key, "differences", "stationary", result.alias("value"))
+        df.where(F.isnotnull(value))
+        .select(*panel.key, F.array(*orders).alias("orders"))
+        .join(chosen, list(panel.by))
+        .select(*panel.key, "differences", "stationary", F.expr("orders[differences] AS value"))
         .where("value IS NOT NULL")
     )
+
+
+def _test_differences(
+    df: DataFrame, value: str, lags: int, max_order: int, min_values: int, panel: Panel
+) -> DataFrame:
+    """Test each series after 0 to ``max_order`` ``differences``, all from one set of lags."""
+    history = {f"_back{lag}": panel.lag(value, lag) for lag in range(lags + max_order + 2)}
+    rows = df.where(F.isnotnull(value)).withColumns(
+        {**history, "_mean": F.avg(value).over(panel.whole)}
+    )
+
+    change_names = [f"change{lag}" for lag in range(lags + 1)]
+    levels, centre, regressions = list(history), "_mean", []
+    for order in range(max_order + 1):
+        changes = [f"({later} - {earlier})" for later, earlier in pairwise(levels)]
+        terms = ", ".join(f"{change} AS {name}" for change, name in zip(changes, change_names))
+        regressions.append(f"struct({order} AS differences, {levels[1]} - {centre} AS level, {terms})")
+        levels, centre = changes, "0"
+
+    stacked = rows.select(*panel.by, F.inline(F.array(*map(F.expr, regressions))))
+    change, *earlier_changes = change_names
+    fits = least_squares(stacked, change, ["level", *earlier_changes], [*panel.by, "differences"])
+    statistic = F.get("t_values", 1)
+    return fits.where(F.col("n") + F.col("differences") + lags + 1 >= min_values).select(
+        *panel.by,
+        "differences",
+        "n",
+        statistic.alias("statistic"),
+        (statistic < ADF_CRITICAL).alias("stationary"),
+    )

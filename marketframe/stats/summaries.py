@@ -4,62 +4,55 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.aggregates import varies
+from marketframe.functions.names import quoted
 from marketframe.operators.columns import numeric_columns
-from marketframe.operators.kernels import Columns, apply_per_series, packed
+from marketframe.operators.kernels import Columns, apply_per_series
+from marketframe.operators.matrix import FeatureMatrix
 from marketframe.panel import STOCKS, Panel
 from marketframe.stats.quantiles import approximate_quantiles, quantile_name
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Sketches of 2**14 registers count distinct values with a standard error below 1%.
-_DISTINCT_SKETCH_BITS = 14
+_SKETCH_BITS = 14
 
 
-def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, *, panel: Panel = STOCKS
-) -> DataFrame:
+def describe(table: DataFrame | FeatureMatrix, *, panel: Panel = STOCKS) -> DataFrame:
     """Per series and numeric column: ``n``, ``mean``, ``std``, ``min``, exact quartiles, ``max``.
 
     A series' columns are sorted together as one matrix. Turning a wide table into one row per
     cell for Spark's ``percentile`` would multiply its rows by its width.
     """
-    columns = list(columns or numeric_columns(df))
+    matrix = FeatureMatrix.of(table)
     measures = ("mean", "std", "min", *map(quantile_name, QUARTILES), "max")
     schema = "column_name STRING, n BIGINT, " + ", ".join(f"{name} DOUBLE" for name in measures)
-    return apply_per_series(df, partial(_describe, names=columns), [packed(columns)], schema, panel)
+    kernel = partial(_describe, names=matrix.names)
+    return apply_per_series(matrix.rows, kernel, [matrix.values], schema, panel)
 
 
-def describe_approx(
-    df: DataFrame, columns: Sequence[str] | None = None, *, accuracy: int = 2_500
-) -> DataFrame:
+def describe_approx(df: DataFrame, *, accuracy: int = 2_500) -> DataFrame:
     """Like ``describe``, but over all rows together, with sketched quartiles and ``n_distinct``."""
-    names = F.lit(list(columns := columns or numeric_columns(df)))
-    cells = with_blank_row(df.select(packed(columns).alias("row")), len(columns)).select(
-        F.posexplode("row").alias("index", "value")
-    )
-    sketch = F.hll_sketch_agg(
-        F.when(F.isnotnull("value"), F.xxhash64("value")), _DISTINCT_SKETCH_BITS
-    )
-    profile = cells.groupBy("index").agg(
-        F.count("value").alias("n"),
-        F.hll_sketch_estimate(sketch).alias("n_distinct"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        *approximate_quantiles("value", QUARTILES, accuracy),
-        F.max("value").alias("max"),
-    )
-    return profile.select(F.get(names, F.col("index")).alias("column_name"), "*").drop("index")
-
-
-def with_blank_row(rows: DataFrame, width: int) -> DataFrame:
-    """Add a row of nulls to ``packed`` rows, so that an empty table still reports every column."""
-    blank = F.array_repeat(F.lit(None).cast("double"), width)
-    return rows.union(rows.sparkSession.range(0, 1, numPartitions=1).select(blank))
+    names = numeric_columns(df)
+
+    def profile(name: str) -> Column:
+        exact, value = F.col(quoted(name)), F.col(quoted(name)).cast("double")
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(exact), F.xxhash64(exact)), _SKETCH_BITS)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n"),
+            F.hll_sketch_estimate(sketch).alias("n_distinct"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min"),
+            *approximate_quantiles(value, QUARTILES, accuracy),
+            F.max(value).alias("max"),
+        )
+
+    return df.agg(F.array(*map(profile, names)).alias("profiles")).select(F.inline("profiles"))
 
 
 def distribution_moments(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where jobs keep their results. Nothing here ever changes or deletes a file."""
+"""Where jobs keep their results. A stored table's files are never changed or deleted."""
 
 from marketframe.storage.database import Database
 from marketframe.storage.scratch import materialize

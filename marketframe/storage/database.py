@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ class Database:
         self.name = _plain(name)
         if location is None:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.name])
-            location = spark.catalog.getDatabase(self.name).locationUri
+            location = unquote(spark.catalog.getDatabase(self.name).locationUri)
         else:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.name, location])
         self.location = location.rstrip("/")
@@ -69,7 +70,8 @@ class Database:
 
         If the current version already has ``tag`` it is kept, and ``df`` is never computed.
         """
-        self._register(table, *self._store(table, df, (), tag), description)
+        self._require_ours(table)
+        self._register(table, self._store(table, df, (), tag), df.schema, description)
         return self.table(table)
 
     def save_parts(
@@ -86,8 +88,10 @@ class Database:
         One pass writes all the tables, so they always come from the same run. A value without
         rows gets an empty table. Returns all rows as read back, with ``column`` last.
         """
-        folder, schema = self._store(prefix, df, (column,), tag)
-        part_schema = StructType([field for field in schema if field.name != column])
+        for value in descriptions:
+            self._require_ours(f"{prefix}_{value}")
+        folder = self._store(prefix, df, (column,), tag)
+        part_schema = StructType([field for field in df.schema if field.name != column])
         for value, description in descriptions.items():
             part = Location(self.spark, f"{folder}/{column}={value}")
             part.make_folder()
@@ -132,22 +136,24 @@ class Database:
         versions = VersionFolders(Location(self.spark, self.path(name)))
         return PipelineModel.load(versions.path(versions.get(version).number))
 
-    def _store(
-        self, table: str, df: DataFrame, partition_by: Sequence[str], tag: str | None
-    ) -> tuple[str, StructType]:
+    def _require_ours(self, table: str) -> None:
+        """Refuse a name that belongs to a view, or to a table whose files Spark would delete."""
+        name, catalog = self.qualified(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not saved by this library; refusing to replace it")
+
+    def _store(self, table: str, df: DataFrame, partitions: Sequence[str], tag: str | None) -> str:
+        """Save a new version unless the current one has tag, and return its folder."""
         stored = self.versioned(table)
         if tag is None or not stored.has_tag(tag):
-            stored.save(df, partition_by=partition_by, tag=tag)
-        return stored.versions.path(stored.versions.get().number), df.schema
+            stored.save(df, partition_by=partitions, tag=tag)
+        return stored.versions.path(stored.versions.get().number)
 
     def _register(self, table: str, folder: str, schema: StructType, description: str) -> None:
         """Point the catalog at a folder. The table is external, so dropping it removes no file."""
-        name, catalog = self.qualified(table), self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} was not saved by this library; refusing to replace it")
-            self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-        catalog.createTable(name, folder, "parquet", schema.toNullable(), description)
+        name = self.qualified(table)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+        self.spark.catalog.createTable(name, folder, "parquet", schema.toNullable(), description)
 
 
 def _plain(name: str) -> str:

@@ -31,6 +31,13 @@ class Location:
         """Create the folder unless it exists."""
         self._file_system.mkdirs(self._path)
 
+    def make_temporary_folder(self) -> None:
+        """Create a new folder, to be removed with its content when this application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._file_system.open(self._path)

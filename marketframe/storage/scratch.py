@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.storage.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,9 +31,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for plans that read it several times.
 
     Unlike a cache, the copy survives the loss of executors, and later passes read only the
-    columns they need.
+    columns they need. It is removed when the application ends.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{scratch_name()}"
+    folder = Location(spark, f"{shared_folder(spark)}/{scratch_name()}")
+    folder.make_temporary_folder()
+    path = f"{folder.path}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

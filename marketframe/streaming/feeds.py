@@ -10,6 +10,7 @@ from marketframe.storage.files import Location
 from marketframe.storage.versions import VersionFolders
 
 REPLAY_BATCHES = 3
+_STAGED_FILES_PER_BATCH = 3
 
 
 def stream_files(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -34,8 +35,8 @@ def replay_table(
         state = Location(spark, folder).fingerprint()
         copy = copies.current()
         if copy is None or copy.tag != state:
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            copy = copies.add(writer.parquet, tag=state)
+            rows_per_file = math.ceil(rows.count() / (batches * _STAGED_FILES_PER_BATCH))
+            copy = copies.add(rows.write.option("maxRecordsPerFile", rows_per_file).parquet, tag=state)
         names = Location(spark, copies.path(copy.number)).children()
         folder, files = f"{staging}/*", sum(name.endswith(".parquet") for name in names)
-    return stream_files(spark, folder, table, max(round(files / batches), 1))
+    return stream_files(spark, folder, table, math.ceil(files / batches))

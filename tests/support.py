@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -9,8 +11,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.cli import available_jobs
+from marketframe.operators.kernels import to_batch, transposed
 from marketframe.plans.sql import statement
 from marketframe.sources.frames import small_frame
 from marketframe.sources.schemas import TABLE_SCHEMAS
@@ -47,6 +52,44 @@ class Dataset:
         """The same in pandas, in order of symbol and date."""
         return self.expected(name).to_pandas().sort_values(["symbol", "date"], ignore_index=True)
 
+    def series(self, name: str, column: str) -> Iterator[tuple[str, list[date], np.ndarray]]:
+        """Each symbol with the days and values of a column's non-null rows."""
+        for symbol, rows in self.frame(name).dropna(subset=column).groupby("symbol"):
+            yield symbol, list(rows.date), rows[column].to_numpy()
+
+
+@contextmanager
+def running_jobs(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start the jobs that a module's selected tests name in their ``job`` parameter.
+
+    On small tables a job mostly waits for planning, so running a few at once saves minutes.
+    """
+    items = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["job"] for item in items)
+    jobs = available_jobs()
+
+    def run(name: str) -> pa.Table:
+        return jobs[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def least_squares_fit(regressors: Sequence[np.ndarray], target: np.ndarray) -> tuple:
+    """Coefficients, t-values and residual spread by textbook formulas; NaN if not unique."""
+    design = np.column_stack(regressors)
+    if np.linalg.matrix_rank(design) < design.shape[1]:
+        return np.full(design.shape[1], np.nan), np.full(design.shape[1], np.nan), np.nan
+    coefficients = np.linalg.lstsq(design, target)[0]
+    spread = np.sqrt(np.sum((target - design @ coefficients) ** 2) / np.subtract(*design.shape))
+    errors = spread * np.sqrt(np.diag(np.linalg.inv(design.T @ design)))
+    return coefficients, coefficients / errors if spread else errors * np.nan, spread
+
 
 def arrow_schema(table: str) -> pa.Schema:
     """An input table's declared schema, without needing a Spark session."""
@@ -63,6 +106,11 @@ def write_table(folder: Path, table: str, rows: Iterable[dict], part: str | None
     pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), path)
 
 
+def table_frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(table)))
+
+
 def weekdays(count: int, start: str = "2020-01-06") -> list[date]:
     """Consecutive Mondays to Fridays."""
     return list(pd.bdate_range(start, periods=count).date)
@@ -85,7 +133,7 @@ def values_of(df: DataFrame, column: str) -> list:
 
 def assert_same_rows(
     actual: DataFrame | pa.Table,
-    expected: DataFrame | pa.Table | list[dict],
+    expected: DataFrame | pa.Table | list[tuple],
     tolerance: float = 1e-9,
 ) -> None:
     """Check names, types and values, in any row order. NaN in a list of rows stands for null."""
@@ -93,13 +141,8 @@ def assert_same_rows(
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     elif isinstance(expected, list):
-        assert all(list(row) == actual.column_names for row in expected)
-        expected = pa.table(
-            {
-                field.name: pa.array([row[field.name] for row in expected], field.type, from_pandas=True)
-                for field in actual.schema
-            }
-        )
+        assert all(len(row) == actual.num_columns for row in expected)
+        expected = pa.table(to_batch(transposed(expected, actual.column_names), actual.schema))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
