@@ -46,10 +46,11 @@ def fit_calendar_models(history: DataFrame, value: str, *, panel: Panel = STOCKS
     slope = F.coalesce(F.when(has_trend, F.try_divide(F.sum("xy"), F.sum("xx"))), F.lit(0.0))
     unexplained = F.greatest(F.sum("yy") - slope * F.sum("xy"), F.lit(0.0))
     freedom = F.sum("n") - F.count("level") - has_trend.cast("int")
+    seen_type = F.when(F.col("n") > 0, F.struct("type", F.struct("day", "level")))
     model = F.struct(
         slope.alias("slope"),
-        F.expr("struct(try_divide(sum(n * day), sum(n)) AS day, try_divide(sum(n * level), sum(n)) AS level)").alias("centre"),
-        F.expr("map_from_entries(collect_list(struct(type, struct(day, level))) FILTER (WHERE n > 0))").alias("types"),
+        F.struct(*(_weighted_mean(name).alias(name) for name in ("day", "level"))).alias("centre"),
+        F.map_from_entries(F.collect_list(seen_type)).alias("types"),
         F.sqrt(F.try_divide(unexplained, freedom)).alias("spread"),
     )
     return types.groupBy(*panel.by, "model").agg(
@@ -79,13 +80,18 @@ def seasonal_forecast(
 
     Weekends are skipped unless asked for, since nothing trades on them.
     """
-    history = flag_holidays(df, holidays, country, panel.time).withColumn("model", F.lit("seasonal"))
+    assigned = df.withColumn("model", F.lit("seasonal"))
+    history = flag_holidays(assigned, holidays, country, panel.time)
     models = fit_calendar_models(history, value, panel=panel).where(F.col("n") >= min_values)
     days = future_days(models, "last_day", horizon, weekends=weekends, time=panel.time)
     bounds = with_bounds(value, calendar_prediction(panel.time), F.col("calendar.spread"), z)
     return flag_holidays(days, holidays, country, panel.time).select(*panel.key, "step", *bounds)
 
 
+def _weighted_mean(name: str) -> Column:
+    return F.expr(f"try_divide(sum(n * {name}), sum(n))")
+
+
 def _has(effect: str) -> Column:
     return F.col("model").isin([name for name, has in CALENDAR_MODELS.items() if effect in has])
 

@@ -45,12 +45,12 @@ def changepoint_forecast(
     The bounds cover noise, uncertain effects and further bends at the past rate. A day of the
     week that the history never shows gets no weekly effect, so weekends do not become peaks.
     """
-    is_last = F.isnull(panel.lead(panel.time))
+    days_to_add = F.when(F.isnull(panel.lead(panel.time)), horizon).otherwise(0)
     rows = (
         df.select(*panel.key, value)
-        .withColumns({"_is_last": is_last, "_values": F.count(value).over(panel.whole)})
+        .withColumns({"_to_add": days_to_add, "_values": F.count(value).over(panel.whole)})
         .where(F.col("_values") >= min_values)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("_is_last").cast("int") * horizon)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "_to_add")))
         .withColumns(
             {
                 panel.time: F.date_add(panel.time, "step"),

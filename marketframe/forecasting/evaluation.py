@@ -19,7 +19,7 @@ RUN = ("symbol", "run_id")
 
 def with_actuals(forecasts: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``actual`` to the forecasts that have a value; by default only where it exists."""
-    known = actuals.select(*STOCKS.key, F.col("returns").alias("actual")).where("actual IS NOT NULL")
+    known = actuals.select(*STOCKS.key, F.col("returns").alias("actual")).dropna(subset="actual")
     return forecasts.where("returns IS NOT NULL").join(known, STOCKS.key, how)
 
 

@@ -28,7 +28,7 @@ CANDIDATES = (*CALENDAR_MODELS, ARIMA)
 def mark_holdout(
     history: DataFrame, *, one_in: int = 5, min_values: int = 30, panel: Panel = STOCKS
 ) -> DataFrame:
-    """Mark the latest fifth of each series ``in_holdout``, leaving out series that are too short."""
+    """Mark the latest fifth of each series ``in_holdout``, leaving out short series."""
     length = F.col("_length")
     return (
         history.withColumns({"_position": panel.position(), "_length": panel.length()})

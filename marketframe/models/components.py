@@ -13,7 +13,7 @@ from marketframe.stats.moments import ALL_ROWS, measure_moments
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """``loadings`` has a row per component, by falling share of variance, and a column per feature."""
+    """``loadings`` has a row per component, the largest first, and a column per feature."""
 
     features: tuple[str, ...]
     means: np.ndarray
@@ -51,7 +51,8 @@ def principal_components(df: DataFrame, columns: Sequence[str]) -> PrincipalComp
 
     kept = np.flatnonzero(moments.std)
     stds = moments.std[kept]
-    variances, vectors = np.linalg.eigh(moments.covariance[np.ix_(kept, kept)] / np.outer(stds, stds))
+    correlations = moments.covariance[np.ix_(kept, kept)] / np.outer(stds, stds)
+    variances, vectors = np.linalg.eigh(correlations)
     loadings = vectors.T[::-1]
     largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
     return PrincipalComponents(

@@ -39,6 +39,7 @@ def predict_direction(df: DataFrame, model: PipelineModel | None) -> DataFrame:
         scored = df.withColumn("probability", F.lit(None).cast("double"))
     else:
         rise = vector_to_array(F.col("_probabilities"))[1]
-        bounded = F.least(F.greatest(rise, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+        least = F.lit(_LEAST_PROBABILITY)
+        bounded = F.least(F.greatest(rise, least), 1 - least)
         scored = model.transform(df).select(*df.columns, bounded.alias("probability"))
     return scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))

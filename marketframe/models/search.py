@@ -87,8 +87,8 @@ def search_models(
     for penalty in space.penalties:
         ridge = fit_ridge(splits["train"], target, penalty)
         stage = SQLTransformer(statement=f"SELECT *, {ridge.sql()} AS predictions FROM __THIS__")
-        settings = json.dumps({"penalty": penalty})
-        trials.append(Trial("ridge", settings, ridge.rmse(splits.get("val")), PipelineModel([stage])))
+        settings, error = json.dumps({"penalty": penalty}), ridge.rmse(splits.get("val"))
+        trials.append(Trial("ridge", settings, error, PipelineModel([stage])))
 
     means = _strongest_features(splits["train"], target, space.tree_features)
     if means and space.trees:
@@ -126,16 +126,18 @@ def _tree_trials(
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=list(filled), outputCol="_features"),
     ]
-    shared = {"featuresCol": "_features", "labelCol": target, "predictionCol": "predictions", "seed": 0}
-    estimators = [TREE_FAMILIES[family](**shared, **settings) for family, settings in trees]
+    shared = {"featuresCol": "_features", "labelCol": target, "predictionCol": "predictions"}
+    estimators = [
+        TREE_FAMILIES[family](**{"seed": 0, **settings, **shared}) for family, settings in trees
+    ]
 
     vectors = PipelineModel(preparation).transform(rows).select("_features", target, "split")
     vectors.persist()
     try:
         train, validation = (vectors.where(F.col("split") == split) for split in ("train", "val"))
-        in_this_job_group = inheritable_thread_target(rows.sparkSession)
+        in_job_group = inheritable_thread_target(rows.sparkSession)
         with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-            fits = [pool.submit(in_this_job_group(estimator.fit), train) for estimator in estimators]
+            fits = [pool.submit(in_job_group(estimator.fit), train) for estimator in estimators]
         models = [fit.result() for fit in fits]
         names = [f"_trial{index}" for index in range(len(models))]
         for name, model in zip(names, models):

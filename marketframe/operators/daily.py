@@ -81,7 +81,7 @@ class DailyTable:
         return self._join(df, time, on, how, width=len(self.rows.columns))
 
     def extend(self, matrix: FeatureMatrix, time: str = "date") -> FeatureMatrix:
-        """Add this table's numeric columns to a matrix. They are packed once per day, not per row."""
+        """Add this table's numeric columns to a matrix. They are packed only once per day."""
         names, block = numeric_columns(self.rows), f"_block{len(matrix.blocks)}"
         packed = replace(self, rows=self.rows.select(DAY, packed_bytes(names).alias(block)))
         joined = packed._join(matrix.rows, time, (), "left", width=len(names))

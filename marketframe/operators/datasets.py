@@ -13,7 +13,7 @@ from marketframe.functions.names import suffixed
 from marketframe.functions.numeric import growth
 from marketframe.operators.macro import attach_macro, macro_by_day
 from marketframe.operators.matrix import FeatureMatrix
-from marketframe.operators.peers import attach_peer_return, attach_peers, peers_by_day
+from marketframe.operators.peers import attach_peer_return, peers_by_day
 from marketframe.operators.returns import return_target, simple_returns
 from marketframe.operators.splits import chronological_split, shared_date_split
 from marketframe.operators.windows import lag_features

@@ -53,7 +53,7 @@ def apply_per_series(
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column as an array with NaN for null. Packed columns, or a struct of them, give a matrix."""
+    """A column as an array with NaN for null. Packed numbers give a matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
     if pa.types.is_struct(column.type):

@@ -53,7 +53,8 @@ def attach_macro(
     Figures never expire, so releases from weekends or from before the first row count. With
     ``strict`` a release is visible only from the day after its publication.
     """
-    return macro_by_day(releases, series, strict=strict, latest_period=latest_period).attach(df, time)
+    daily = macro_by_day(releases, series, strict=strict, latest_period=latest_period)
+    return daily.attach(df, time)
 
 
 def macro_by_day(
@@ -117,7 +118,8 @@ def attach_regional(
         F.col("date").alias("period_date"),
         "value",
     )
-    listed = asof_join(df, figures).join(instruments.select("symbol", "series_id"), "symbol", "left")
+    own_series = instruments.select("symbol", "series_id")
+    listed = asof_join(df, figures).join(own_series, "symbol", "left")
     age = F.datediff("date", "published").alias("age_days")
     return listed.select(*df.columns, "series_id", "published", "period_date", "value", age)
 

@@ -29,29 +29,8 @@ def trailing_moments(
     Its fields are ``n``, ``mean_x``, ``min_x``, ``max_x`` and the sum of squared deviations ``xx``,
     which is exactly zero for equal values. With ``y`` it has the same for that, and ``xy``.
     """
-    inputs = {side: as_column(value) for side, value in (("x", x), ("y", y)) if value is not None}
-    complete = " AND ".join(f"_{side} IS NOT NULL" for side in inputs)
-    value = {side: f"if({complete}, double(_{side}), NULL)" for side in inputs}
-
-    part, total = {"n": f"count({value['x']})"}, {"n": "nvl(_old.n, 0) + _new.n"}
-    for a in inputs:
-        part |= {f"{function}_{a}": f"{function}({value[a]})" for function in ("sum", "min", "max")}
-        total |= {
-            f"mean_{a}": f"try_divide(nvl(_old.sum_{a}, 0) + nvl(_new.sum_{a}, 0), {total['n']})",
-            f"min_{a}": f"least(_old.min_{a}, _new.min_{a})",
-            f"max_{a}": f"greatest(_old.max_{a}, _new.max_{a})",
-        }
-    for a, b in combinations_with_replacement(inputs, 2):
-        part[a + b] = f"covar_pop({value[a]}, {value[b]})"
-        within = f"nvl(_old.{a}{b} * _old.n, 0) + nvl(_new.{a}{b} * _new.n, 0)"
-        gaps = " * ".join(f"(_new.sum_{side} / _new.n - _old.sum_{side} / _old.n)" for side in a + b)
-        between = f"if(_old.n > 0 AND _new.n > 0, {gaps} * _old.n * _new.n / (_old.n + _new.n), 0)"
-        vary = " AND ".join(f"{total[f'min_{side}']} < {total[f'max_{side}']}" for side in a + b)
-        total[a + b] = f"if({vary}, {within} + {between}, 0)"
-
-    def running(frame: WindowSpec) -> Column:
-        return F.struct(*(F.expr(sql).over(frame).alias(field) for field, sql in part.items()))
-
+    sides = "x" if y is None else "xy"
+    inputs = {f"_{side}": as_column(value).cast("double") for side, value in zip(sides, (x, y))}
     blocks = panel.per("_block")
     rest_of_block = (
         Window.partitionBy(*blocks.by)
@@ -60,12 +39,42 @@ def trailing_moments(
     )
     # Ordering by block first changes no order, but lets Spark keep the previous window's sort.
     across_blocks = Window.partitionBy(*panel.by).orderBy("_block", panel.time)
-    prepared = {f"_{side}": column for side, column in inputs.items()}
     return (
-        df.withColumns({**prepared, "_block": F.floor((panel.position() - 1) / rows)})
-        .withColumn("_rest", running(rest_of_block))
-        .withColumn("_new", running(blocks.so_far))
+        df.withColumns({**inputs, "_block": F.floor((panel.position() - 1) / rows)})
+        .withColumn("_rest", _part(sides, rest_of_block))
+        .withColumn("_new", _part(sides, blocks.so_far))
         .withColumn("_old", F.lag("_rest", rows).over(across_blocks))
-        .withColumn(name, F.expr(f"struct({', '.join(f'{sql} AS {field}' for field, sql in total.items())})"))
-        .drop(*prepared, "_block", "_rest", "_new", "_old")
+        .withColumn(name, _both_parts(sides))
+        .drop(*inputs, "_block", "_rest", "_new", "_old")
     )
+
+
+def _part(sides: str, frame: WindowSpec) -> Column:
+    """The count, sums, extremes and covariances of a frame's complete rows."""
+    complete = " AND ".join(f"_{side} IS NOT NULL" for side in sides)
+    value = {side: f"if({complete}, _{side}, NULL)" for side in sides}
+    fields = {"n": f"count({value['x']})"}
+    for side in sides:
+        for function in ("sum", "min", "max"):
+            fields[f"{function}_{side}"] = f"{function}({value[side]})"
+    for a, b in combinations_with_replacement(sides, 2):
+        fields[a + b] = f"covar_pop({value[a]}, {value[b]})"
+    return F.struct(*(F.expr(sql).over(frame).alias(field) for field, sql in fields.items()))
+
+
+def _both_parts(sides: str) -> Column:
+    """The moments of the parts ``_old`` and ``_new`` together. Either may be empty."""
+    n = "nvl(_old.n, 0) + _new.n"
+    fields, gap, varies = {"n": n}, {}, {}
+    for side in sides:
+        old_sum, new_sum = f"_old.sum_{side}", f"_new.sum_{side}"
+        least = fields[f"min_{side}"] = f"least(_old.min_{side}, _new.min_{side})"
+        greatest = fields[f"max_{side}"] = f"greatest(_old.max_{side}, _new.max_{side})"
+        fields[f"mean_{side}"] = f"try_divide(nvl({old_sum}, 0) + nvl({new_sum}, 0), {n})"
+        gap[side] = f"({new_sum} / _new.n - {old_sum} / _old.n)"
+        varies[side] = f"{least} < {greatest}"
+    for a, b in combinations_with_replacement(sides, 2):
+        within = f"nvl(_old.{a}{b} * _old.n, 0) + nvl(_new.{a}{b} * _new.n, 0)"
+        between = f"if(_old.n * _new.n > 0, {gap[a]} * {gap[b]} * _old.n * _new.n / ({n}), 0)"
+        fields[a + b] = f"if({varies[a]} AND {varies[b]}, {within} + {between}, 0)"
+    return F.struct(*(F.expr(f"{sql} AS {field}") for field, sql in fields.items()))

@@ -44,7 +44,9 @@ def rolling_stats(
         "rolling_min": "_recent.min_x",
         "rolling_max": "_recent.max_x",
     }
-    complete = {name: F.expr(f"if(_recent.n = {rows}, {sql}, NULL)") for name, sql in statistics.items()}
+    complete = {
+        name: F.expr(f"if(_recent.n = {rows}, {sql}, NULL)") for name, sql in statistics.items()
+    }
     moments = trailing_moments(df, rows, value, name="_recent", panel=panel)
     return moments.withColumns(complete).drop("_recent")
 
@@ -90,9 +92,3 @@ def first_rows(df: DataFrame, rows: int, *, panel: Panel = STOCKS) -> DataFrame:
     """The earliest ``rows`` rows of each series, such as those within a model's horizon."""
     numbered = df.withColumn("_position", panel.position())
     return numbered.where(F.col("_position") <= rows).drop("_position")
-
-
-def long_series(df: DataFrame, min_rows: int, *, panel: Panel = STOCKS) -> DataFrame:
-    """The series that have at least ``min_rows`` rows."""
-    measured = df.withColumn("_length", panel.length())
-    return measured.where(F.col("_length") >= min_rows).drop("_length")

@@ -81,7 +81,7 @@ def dataset_versions(
     database: Database | None = None,
     fetched_before: datetime = datetime(2023, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Save the closes known at a past time, then a larger dataset, then roll back; list all three."""
+    """Save past closes, replace them with a larger dataset, roll back, and list each version."""
     downloads = read_table(spark, data_dir, "price_bars")
     earlier = daily_bars(downloads.where(F.col("fetched_at") < fetched_before))
 

@@ -36,6 +36,7 @@ def load_price_history(
     """Store one clean daily bar per instrument and day, from ``start`` on, as table ``bars``.
 
     It holds the stocks and their peers, or only ``symbols``; ``source`` names the input table.
+    A stored table that already carries ``tag`` is kept as it is.
     """
     downloads = drop_unknown_zones(read_tables(spark, data_dir, PRICE_TABLES))
     if symbols is not None:
@@ -100,7 +101,7 @@ def upsert_price_history(
 def price_quality_report(
     spark: SparkSession, data_dir: str, *, database: Database | None = None
 ) -> DataFrame:
-    """Count each stock's repeated, replaced and impossible rows; keep bad bars in ``failing_bars``."""
+    """Count each stock's repeated, replaced and impossible rows; store the ``failing_bars``."""
     downloads = read_table(spark, data_dir, "price_bars")
     failing = (database or Database.scratch(spark)).save(
         "failing_bars",

@@ -53,7 +53,9 @@ def _check_headers(files: DataFrame) -> DataFrame:
     """Each file's ``lines``, the place of each column in them, and any ``file_reason``."""
     header_number = F.array_position(F.transform("lines", lambda line: line != ""), True)
     header = F.get("lines", F.col("header_number") - 1)
-    names = F.transform(F.split(header, ","), lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
+    names = F.transform(
+        F.split(header, ","), lambda name: F.translate(F.lower(F.trim(name)), " ", "_")
+    )
     reason = (
         F.when(F.isnull("names"), "empty file")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "colliding column names")

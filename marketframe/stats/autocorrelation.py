@@ -51,7 +51,7 @@ def pacf(
     min_values: int = 50,
     panel: Panel = STOCKS,
 ) -> DataFrame:
-    """Like ``acf``, but without what shorter lags explain. Short or constant series are left out."""
+    """Like ``acf``, less what shorter lags explain. Short or constant series are left out."""
     correlations = _autocorrelations(df, value, max_lag, 0.0, panel)
     usable = correlations.where((F.col("n") >= min_values) & F.col("varies"))
     return _per_lag(usable.withColumn("pacfs", F.expr(_DURBIN_LEVINSON)), "pacfs", "pacf", panel)

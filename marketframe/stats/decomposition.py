@@ -22,10 +22,11 @@ def seasonal_decompose(
     def mean(first: int, last: int) -> Column:
         return F.avg(value).over(panel.ordered.rowsBetween(first, last))
 
-    # An even period has no middle row, so the two nearest windows are averaged.
-    centred = (
-        mean(-reach, reach) if period % 2 else (mean(-reach, reach - 1) + mean(1 - reach, reach)) / 2
-    )
+    if period % 2:
+        centred = mean(-reach, reach)
+    else:
+        # An even period has no middle row, so the two nearest windows are averaged.
+        centred = (mean(-reach, reach - 1) + mean(1 - reach, reach)) / 2
     position, length = F.col("_position"), F.col("_length")
     trends = (
         df.withColumns({"trend": centred, "_position": panel.position(), "_length": panel.length()})

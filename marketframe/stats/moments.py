@@ -116,10 +116,14 @@ def pair_moments(matrix: FeatureMatrix, by: str | None = None) -> DataFrame:
 
 
 def measure_moments(table: DataFrame | FeatureMatrix, by: str | None = None) -> dict[str, Moments]:
-    """The moments of the numeric columns, for each subset of ``pair_moments`` that has values."""
+    """The moments of the numeric columns, for each subset of ``pair_moments`` that has values.
+
+    What is collected is one row per subset and pair of columns, whatever the number of rows.
+    """
     matrix = FeatureMatrix.of(table)
     width, found = len(matrix.names), {}
-    for subset, cells in pair_moments(matrix, by).where("n > 0").toArrow().to_pandas().groupby("subset"):
+    pairs = pair_moments(matrix, by).where("n > 0").toArrow().to_pandas()
+    for subset, cells in pairs.groupby("subset"):
         n, mean, aa, ab = np.zeros((4, width, width))
         upper, lower = (cells.a, cells.b), (cells.b, cells.a)
         n[upper], mean[upper], aa[upper], ab[upper] = cells.n, cells.mean_a, cells.aa, cells.ab

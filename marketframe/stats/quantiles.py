@@ -65,7 +65,6 @@ def attach_daily_median(
     past_half = 2 * F.sum("count").over(ascending) - F.sum("count").over(whole)
     lower = F.min(F.when(F.col("past_half") >= 0, F.col("value")))
     upper = F.min(F.when(F.col("past_half") > 0, F.col("value")))
-    medians = (
-        counts.withColumn("past_half", past_half).groupBy(DAY).agg(((lower + upper) / 2).alias(name))
-    )
+    median = ((lower + upper) / 2).alias(name)
+    medians = counts.withColumn("past_half", past_half).groupBy(DAY).agg(median)
     return DailyTable(medians, span).attach(df, time)

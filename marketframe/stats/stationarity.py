@@ -68,8 +68,9 @@ def _test_differences(
     levels, centre, regressions = list(history), "_mean", []
     for order in range(max_order + 1):
         changes = [f"({later} - {earlier})" for later, earlier in pairwise(levels)]
-        terms = ", ".join(f"{change} AS {name}" for change, name in zip(changes, change_names))
-        regressions.append(f"struct({order} AS differences, {levels[1]} - {centre} AS level, {terms})")
+        fields = [f"{order} AS differences", f"{levels[1]} - {centre} AS level"]
+        fields += [f"{change} AS {name}" for change, name in zip(changes, change_names)]
+        regressions.append(f"struct({', '.join(fields)})")
         levels, centre = changes, "0"
 
     stacked = rows.select(*panel.by, F.inline(F.array(*map(F.expr, regressions))))

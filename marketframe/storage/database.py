@@ -30,11 +30,12 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         self.name = _plain(name)
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)"
         if location is None:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.name])
+            spark.sql(create, [self.name])
             location = unquote(spark.catalog.getDatabase(self.name).locationUri)
         else:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.name, location])
+            spark.sql(f"{create} LOCATION ?", [self.name, location])
         self.location = location.rstrip("/")
 
     @classmethod

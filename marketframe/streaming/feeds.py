@@ -36,7 +36,8 @@ def replay_table(
         copy = copies.current()
         if copy is None or copy.tag != state:
             rows_per_file = math.ceil(rows.count() / (batches * _STAGED_FILES_PER_BATCH))
-            copy = copies.add(rows.write.option("maxRecordsPerFile", rows_per_file).parquet, tag=state)
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            copy = copies.add(writer.parquet, tag=state)
         names = Location(spark, copies.path(copy.number)).children()
         folder, files = f"{staging}/*", sum(name.endswith(".parquet") for name in names)
     return stream_files(spark, folder, table, math.ceil(files / batches))

@@ -147,10 +147,11 @@ class LiveLatestReleases:
         """Merge in releases. Only those of a batch's newest period can ever matter."""
         newest_first = Window.partitionBy("series_id").orderBy(F.desc("date"))
         distinct = releases.where("value IS NOT NULL").dropDuplicates(list(RELEASE_KEY))
-        newest = distinct.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
-        touched = self.versions.upsert(newest)
+        aged = distinct.withColumn("age", F.rank().over(newest_first))
+        touched = self.versions.upsert(aged.where("age = 1").drop("age"))
 
-        versions = self.versions.resolve(self.versions.candidates().join(touched, "series_id", "semi"))
+        stored = self.versions.candidates()
+        versions = self.versions.resolve(stored.join(touched, "series_id", "semi"))
         periods = versions.groupBy("series_id", "date").agg(
             F.max_by("value", "realtime_start").alias("value"),
             day_as_written(F.max("realtime_start")).alias("published"),

@@ -1,4 +1,7 @@
-"""Small input tables full of edge cases. Every value, corrupted ones too, is made up for the tests."""
+"""Small input tables full of edge cases.
+
+Every value, the corrupted ones too, is made up for the tests.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -136,7 +139,10 @@ def _releases(random: Random, series: Sequence[str]) -> Iterator[dict]:
     for name in series:
         first = "2021-06-01" if name in ("PRICEIDX", "JOBLESS", "POLICYRATE") else "2022-10-01"
         for index, period in enumerate(pd.date_range(first, "2023-09-01", freq="MS")):
-            delays = {(random.choice((33, 34, 35, 64, 65, 130)), random.choice((0, 8.5, 23.5))) for _ in range(3)}
+            delays = {
+                (random.choice((33, 34, 35, 64, 65, 130)), random.choice((0, 8.5, 23.5)))
+                for _ in range(3)
+            }
             for days, hours in sorted(delays):
                 usable = name != "VOID" and random.random() > 0.15
                 value = round(50 - index + random.uniform(-2, 2), 1) if index != 7 else 0.0
@@ -168,7 +174,9 @@ def _events(random: Random, symbols: Sequence[str]) -> Iterator[dict]:
 
 def _forecasts(random: Random, symbols: Sequence[str]) -> Iterator[dict]:
     def number(mean: float) -> float | None:
-        return random.choice((*UNUSABLE, 0.0)) if random.random() < 0.1 else round(random.gauss(mean, 0.02), 3)
+        if random.random() < 0.1:
+            return random.choice((*UNUSABLE, 0.0))
+        return round(random.gauss(mean, 0.02), 3)
 
     for symbol in symbols:
         for run_id, trained_to in enumerate((date(2022, 8, 20), DAYS[195], DAYS[260])):
@@ -223,6 +231,7 @@ def _models(symbols: Sequence[str]) -> Iterator[dict]:
 
 
 def _price_files() -> Iterator[dict]:
+    # These bodies are made up for the tests, and most are corrupted on purpose.
     header = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"
     bodies = (
         f"{header}\n2024-01-04 00:00:00-05:00,1,2,0.5,1.5,100,0,0\n{header}\n"

@@ -39,7 +39,8 @@ def test_suffixes_spare_the_key(feed, ticker, options, name):
 
 
 def test_names_with_dots_can_be_selected(feed):
-    assert select_columns(suffix_columns(feed, "ACME.L"), ["Close_ACME.L", "date"]).first() == (2, 1)
+    dotted = suffix_columns(feed, "ACME.L")
+    assert select_columns(dotted, ["Close_ACME.L", "date"]).first() == (2, 1)
 
 
 def test_columns_can_swap_names(feed):

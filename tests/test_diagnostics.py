@@ -49,8 +49,8 @@ def test_adf_test(spark, data):
     for measure, column in (("close", "close"), ("returns", "r")):
         for symbol, _, values in data.series("stock_returns", column):
             if len(values) >= 50:
-                statistic = dickey_fuller(values)
-                expected.append((symbol, measure, len(values) - 6, statistic, below(statistic, -2.86)))
+                n, statistic = len(values) - 6, dickey_fuller(values)
+                expected.append((symbol, measure, n, statistic, below(statistic, -2.86)))
     assert_same_rows(diagnostics.adf_test(spark, data.path), expected)
 
 
@@ -122,7 +122,8 @@ def test_variance_change_periods(spark, data):
 
     def segments(days, values):
         cuts = range(60, len(values) - 59)
-        total, cut = min(((cost(values[:c]) + cost(values[c:]), c) for c in cuts), default=(np.inf, 0))
+        totals = ((cost(values[:cut]) + cost(values[cut:]), cut) for cut in cuts)
+        total, cut = min(totals, default=(np.inf, 0))
         if cost(values) - total > 30:
             return segments(days[:cut], values[:cut]) + segments(days[cut:], values[cut:])
         return [(days[0], days[-1], len(values), values.mean(), values.std())]
@@ -163,7 +164,8 @@ def test_least_squares_reports_exact_and_ambiguous_fits(spark):
     frame = small_frame(spark, rows, "label STRING, a DOUBLE, b DOUBLE, y DOUBLE")
     fits = {fit.label: fit for fit in least_squares(frame, "y", ["a", "b"], ["label"]).collect()}
     assert fits["exact"].coefficients == pytest.approx([1, 2, -1])
-    assert (fits["exact"].n, fits["exact"].residual_std, fits["exact"].t_values) == (5, 0, [None] * 3)
+    assert (fits["exact"].n, fits["exact"].residual_std) == (5, 0)
+    assert fits["exact"].t_values == [None] * 3
     assert fits["collinear"].coefficients is None
     assert fits["too few"].coefficients is None
 

@@ -1,6 +1,6 @@
 """Forecasters: their equations, their held-out accuracy, and what they may not see."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.forecasting import selection
-from marketframe.forecasting.arima import Order, arima_forecast, arma_prediction, fit_arima, fit_arma
+from marketframe.forecasting.arima import (
+    Order,
+    arima_forecast,
+    arma_prediction,
+    fit_arima,
+    fit_arma,
+)
 from marketframe.forecasting.calendar_models import seasonal_forecast
 from marketframe.forecasting.changepoint import PARTS, changepoint_forecast
 from marketframe.plans import features, forecasts
@@ -111,7 +117,9 @@ def test_a_stored_arma_model_predicts_what_the_recursion_does(spark):
 def test_seasonal_forecast_recovers_trend_weekdays_and_holidays(spark):
     days = weekdays(70)
     holidays = days[7::20]
-    truth = [0.001 * (day - days[0]).days + (9 if day in holidays else day.weekday()) for day in days]
+    truth = [
+        0.001 * (day - days[0]).days + (9 if day in holidays else day.weekday()) for day in days
+    ]
     history = series_frame(spark, "returns", A=truth[:60])
     forecast = seasonal_forecast(history, holiday_frame(spark, holidays), horizon=10)
     assert values_of(forecast, "date") == days[60:]
@@ -160,16 +168,18 @@ class TestBaselineRun:
     def test_the_lowest_holdout_error_wins(self, run, market):
         forecast = run[1].toPandas()
         splits = market.frame("save_return_splits")
-        trained = splits[splits.split == "train"].groupby("symbol").filter(lambda rows: rows.returns.count() >= 30)
+        stocks = splits[splits.split == "train"].groupby("symbol")
+        trained = stocks.filter(lambda rows: rows.returns.count() >= 30)
         assert set(forecast.symbol) == set(trained.symbol)
         for symbol, train in trained.groupby("symbol"):
             rows, returns = forecast[forecast.symbol == symbol], train.returns.dropna().to_numpy()
             fitting, holdout = np.split(returns, [len(returns) - len(returns) // 5])
             sizes = np.maximum(abs(fitting.mean()) + abs(holdout), 1e-300)
             smapes = rows.filter(like="smape_").drop_duplicates().squeeze()
-            assert smapes.smape_mean == pytest.approx(np.mean(2 * abs(fitting.mean() - holdout) / sizes))
+            errors = abs(fitting.mean() - holdout)
+            assert smapes.smape_mean == pytest.approx(np.mean(2 * errors / sizes))
             assert set(rows.model) == {smapes.idxmin().removeprefix("smape_")}
-            assert sorted(rows.date) == [train.date.max() + timedelta(step) for step in range(1, 101)]
+            assert sorted(rows.date - train.date.max()) == list(map(timedelta, range(1, 101)))
             assert np.allclose(rows[rows.model == "mean"].returns, returns.mean())
 
     def test_bounds_hold_most_later_returns(self, run, market):

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from marketframe.models.components import principal_components
 from marketframe.models.direction import fit_direction, label_direction, predict_direction
@@ -48,7 +47,7 @@ def test_pooled_regression(spark, data, database):
     result = modelling.pooled_regression(spark, data.path, database=database)
     assert_same_rows(result, [(*trial, trial is best) for trial in trials])
     saved = RidgeModel.load(database, "pooled_ridge")
-    scored = ingest_frame(spark, rows[val].reset_index(drop=True)).select(F.expr(saved.sql()), "target")
+    scored = ingest_frame(spark, rows[val]).selectExpr(saved.sql(), "target")
     assert rmse(*np.array(scored.collect()).T) == pytest.approx(best[-2], rel=1e-9)
 
 
@@ -110,7 +109,8 @@ def test_pca_regimes(spark, data):
 
 
 def test_regimes_do_not_depend_on_partitioning(spark):
-    points = ingest_frame(spark, pd.DataFrame(np.random.default_rng(0).normal(size=(3000, 3)), columns=SCORES))
+    cloud = np.random.default_rng(0).normal(size=(3000, 3))
+    points = ingest_frame(spark, pd.DataFrame(cloud, columns=SCORES))
     one, many = (assign_regimes(points.repartition(count), SCORES) for count in (1, 7))
     assert_same_rows(one, many)
 
@@ -143,7 +143,8 @@ def test_the_search_picks_the_family_that_made_the_data(spark, family, shape):
     split = np.repeat(["train", "val", "test"], 1000)
     # The test rows contradict the others, so using them would show in the error.
     y = np.where(split == "test", 100, shape(x) + 0.1 * noise)
-    rows = ingest_frame(spark, pd.DataFrame({"x": x, "other": np.where(other > 1, np.nan, other), "y": y, "split": split}))
+    other[other > 1] = np.nan
+    rows = ingest_frame(spark, pd.DataFrame({"x": x, "other": other, "y": y, "split": split}))
     space = SearchSpace(penalties=(0.001, 10), trees=[("tree", {"maxDepth": 2, "maxBins": 200})])
 
     trials = search_models(rows, "y", space)
@@ -163,7 +164,7 @@ def test_tuned_model_search_predicts_the_test_rows_with_the_saved_winner(spark,
     trials = database.table("search_trials").toPandas()
     assert set(trials.family) == {"ridge", "tree", "forest", "boosting"}
     assert set(result.val_rmse) == {trials.val_rmse.min()}
-    again = database.load_model("search_winner").transform(ingest_frame(spark, test.reset_index(drop=True)))
+    again = database.load_model("search_winner").transform(ingest_frame(spark, test))
     predicted = result[["symbol", "date", "actual", "predictions"]]
     assert_same_rows(
         again.select("symbol", "date", "returns", "predictions"), list(predicted.itertuples(False))

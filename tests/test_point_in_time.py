@@ -23,13 +23,16 @@ CLOSES = "symbol STRING, date DATE, close DOUBLE"
 TODAY = date(2023, 6, 14)
 
 
+def january_closes(spark, symbol, closes):
+    return small_frame(spark, [(symbol, date(2024, 1, day), closes[day]) for day in closes], CLOSES)
+
+
 class TestWorkedExample:
     """Five trading days, from Thursday 4 to Wednesday 10 January 2024."""
 
     @pytest.fixture
     def stock(self, spark):
-        closes = {4: 100.0, 5: 110.0, 8: 99.0, 9: 99.0, 10: 123.75}
-        return small_frame(spark, [("X", date(2024, 1, day), closes[day]) for day in closes], CLOSES)
+        return january_closes(spark, "X", {4: 100.0, 5: 110.0, 8: 99.0, 9: 99.0, 10: 123.75})
 
     @pytest.fixture
     def releases(self, spark):
@@ -61,8 +64,7 @@ class TestWorkedExample:
         assert values_of(attach(stock, releases, ["M"], **options), "value_m") == values
 
     def test_peer_returns_follow_the_peers_calendar(self, spark, stock):
-        closes = {3: 40.0, 4: 50.0, 5: 55.0, 9: 44.0, 10: 44.0}
-        peer = small_frame(spark, [("Y", date(2024, 1, day), closes[day]) for day in closes], CLOSES)
+        peer = january_closes(spark, "Y", {3: 40.0, 4: 50.0, 5: 55.0, 9: 44.0, 10: 44.0})
         attached = attach_peers(stock, peer, ["Y"])
         assert values_of(attached, "returns_y") == pytest.approx([0.25, 0.1, None, -0.2, 0])
 
@@ -84,14 +86,18 @@ KEYS = st.tuples(st.sampled_from("ABC"), st.integers(0, 12).map(lambda n: TODAY
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(KEYS, min_size=15), st.dictionaries(KEYS, st.none() | st.integers(0, 99), min_size=8), st.booleans())
+@given(
+    left=st.lists(KEYS, min_size=15),
+    right=st.dictionaries(KEYS, st.none() | st.integers(0, 99), min_size=8),
+    strict=st.booleans(),
+)
 def test_asof_join_equals_a_search_of_all_earlier_rows(spark, left, right, strict):
     expected = []
     for symbol, day in left:
         visible = [key for key in right if key[0] == symbol and key[1] <= day - timedelta(strict)]
         expected.append((symbol, day, right[max(visible)] if visible else None))
     rows = small_frame(spark, left, "symbol STRING, date DATE")
-    facts = small_frame(spark, [(*key, right[key]) for key in right], "symbol STRING, date DATE, x INT")
+    facts = small_frame(spark, [(*key, right[key]) for key in right], CLOSES)
     assert_same_rows(asof_join(rows, facts, strict=strict), expected)
 
 

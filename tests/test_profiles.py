@@ -35,7 +35,8 @@ def assert_near_rank(estimate, values, probability, slack):
 def test_correlation_matrix(spark, data):
     features = data.frame("curate_feature_table").select_dtypes("number")
     assert features.shape[1] == 138
-    assert_same_rows(profiling.correlation_matrix(spark, data.path), pairwise_correlations(features))
+    result = profiling.correlation_matrix(spark, data.path)
+    assert_same_rows(result, pairwise_correlations(features))
 
 
 def test_correlations_survive_huge_offsets_and_partly_constant_columns(spark):
@@ -61,7 +62,8 @@ def test_describe_approx(spark, data):
     for profile in profiles:
         values = bars[profile.column_name].dropna()
         exact = (profile.n, profile.mean, profile.std, profile.min, profile.max)
-        assert exact == pytest.approx(tuple(values.agg(["count", "mean", "std", "min", "max"])), 1e-9)
+        expected = tuple(values.agg(["count", "mean", "std", "min", "max"]))
+        assert exact == pytest.approx(expected, rel=1e-9)
         assert profile.n_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
         for estimate, probability in ((profile.p25, 0.25), (profile.p50, 0.5), (profile.p75, 0.75)):
             assert_near_rank(estimate, values, probability, 0.001)
@@ -93,7 +95,7 @@ def test_the_daily_median_is_exact_however_coarse_the_sketch(spark, accuracy):
 
 
 def test_describe_interpolates_quartiles_and_keeps_empty_columns(spark):
-    closes = series_frame(spark, "close", A=[4.0, 1.0, None, 3.0, 2.0], B=[None], C=[5.0], D=[0.1] * 3)
+    closes = series_frame(spark, "close", A=[4, 1, None, 3, 2], B=[None], C=[5], D=[0.1] * 3)
     assert_same_rows(
         describe(closes),
         [

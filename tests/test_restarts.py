@@ -21,6 +21,11 @@ from tests.support import assert_same_rows, table_frame, values_of, weekdays, wr
 STAGES = ("bars", "features", "returns", "forecast_comparison", "test_scores")
 
 
+def feed(spark, table, *batches):
+    """Update a live table with one list of rows for each of its inputs."""
+    table.update(*(table_frame(spark, name, rows) for name, rows in zip(table.inputs, batches)))
+
+
 def stop_once(monkeypatch, table, version):
     """Make the write of one version of a table fail after its files are written."""
     add = VersionFolders.add
@@ -47,7 +52,7 @@ def stop_once(monkeypatch, table, version):
         ("stream_forecast_errors", "live_errors"),
     ],
 )
-def test_a_stream_resumes_in_the_middle_of_a_batch(spark, awkward, database, monkeypatch, job, table):
+def test_a_stream_resumes_a_stopped_batch(spark, awkward, database, monkeypatch, job, table):
     stop_once(monkeypatch, table, version=2)
     run = available_jobs()[job]
     with pytest.raises(Exception, match="stopped on purpose"):
@@ -60,7 +65,8 @@ def test_a_later_run_reads_only_new_files(spark, tmp_path, database):
     for index, day in enumerate(weekdays(3)):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0)], part=f"day{index}")
     streams.stream_price_upsert(spark, str(tmp_path), database=database)
-    write_table(tmp_path, "price_bars", [download("A", weekdays(1)[0], 2.0, fetch_id=2)], part="fix")
+    correction = download("A", weekdays(1)[0], 2.0, fetch_id=2)
+    write_table(tmp_path, "price_bars", [correction], part="correction")
     bars = streams.stream_price_upsert(spark, str(tmp_path), database=database)
     assert values_of(bars, "close") == [2, 1, 1]
     assert database.versioned("live_bars").history() == [1, 2, 3, 4]
@@ -69,18 +75,19 @@ def test_a_later_run_reads_only_new_files(spark, tmp_path, database):
 def test_a_replaced_input_file_is_streamed_again(spark, tmp_path, database):
     for length in (2, 4):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0) for day in weekdays(length)])
-        assert streams.stream_price_upsert(spark, str(tmp_path), database=database).count() == length
+        bars = streams.stream_price_upsert(spark, str(tmp_path), database=database)
+        assert bars.count() == length
 
 
 def test_a_running_stream_picks_up_arriving_files(spark, tmp_path, database):
     bars, (monday, tuesday) = LiveBars(database, "bars"), weekdays(2)
     write_table(tmp_path, "price_bars", [download("A", monday, 1.0)], part="monday")
-    feed = stream_files(spark, str(tmp_path / "price_bars.parquet"), "price_bars", files_per_batch=10)
-    query = start_updates(bars, {"price_bars": feed}, database.path("checkpoint"), every="1 second")
+    folder = tmp_path / "price_bars.parquet"
+    stream = stream_files(spark, str(folder), "price_bars", files_per_batch=10)
+    query = start_updates(bars, {"price_bars": stream}, database.path("progress"), every="1 second")
     try:
         query.processAllAvailable()
         write_table(tmp_path, "price_bars", [download("A", tuesday, 2.0)], part="_hidden")
-        folder = tmp_path / "price_bars.parquet"
         (folder / "_hidden.parquet").rename(folder / "tuesday.parquet")
         query.processAllAvailable()
     finally:
@@ -92,7 +99,7 @@ def test_late_bars_and_releases_rewrite_only_the_rows_they_reach(spark, database
     days, features = weekdays(400), LiveFeatures(database, "features", ["M"])
 
     def update(bars=(), releases=()):
-        features.update(table_frame(spark, "price_bars", bars), table_frame(spark, "macro_releases", releases))
+        feed(spark, features, bars, releases)
         newest = features.table.history()[-1]
         return features.table.candidates().where(f"table_version = {newest}").count()
 
@@ -100,7 +107,8 @@ def test_late_bars_and_releases_rewrite_only_the_rows_they_reach(spark, database
     assert update([*halted, *(download("BUSY", day, 5.0) for day in days)]) == 403
     assert update([download("HALTED", days[-1], 15.0)]) == 2
     published = datetime.fromisoformat(str(days[-2]))
-    assert update(releases=[{"series_id": "M", "realtime_start": published, "date": days[0], "value": 7.0}]) == 3
+    release = {"series_id": "M", "realtime_start": published, "date": days[0], "value": 7.0}
+    assert update(releases=[release]) == 3
 
     rows = features.read().where("symbol = 'HALTED'").orderBy("date").select("returns", "value_m")
     assert rows.collect() == [(0, None), (0, None), (0.5, None), (None, 7)]
@@ -111,7 +119,7 @@ def test_a_correction_can_take_a_months_errors_away(spark, database):
     forecast = {"run_id": 1, "symbol": "A", "trained_to": eve, "date": day, "returns": 0.25}
 
     def update(forecasts=(), bars=()):
-        errors.update(table_frame(spark, "forecasts", forecasts), table_frame(spark, "price_bars", bars))
+        feed(spark, errors, forecasts, bars)
         return errors.read().collect()
 
     assert update([forecast], [download("A", day, 15.0)]) == []

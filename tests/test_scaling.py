@@ -73,7 +73,7 @@ def test_wide_rows_are_never_shuffled(spark, awkward, plan_of):
 
 
 @pytest.mark.parametrize("job", ["rate_spreads", "holiday_features", "feature_target_ranking"])
-def test_daily_tables_too_large_to_broadcast_are_shuffled(spark, awkward, plan_of, monkeypatch, job):
+def test_large_daily_tables_are_not_broadcast(spark, awkward, plan_of, monkeypatch, job):
     monkeypatch.setattr(daily, "MAX_BROADCAST_CELLS", 0)
     result = available_jobs()[job](spark, awkward.path)
     assert not re.search(r"BroadcastHashJoin.*_day", plan_of(result))

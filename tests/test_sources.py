@@ -27,7 +27,8 @@ def test_downloads_survive_a_round_trip_through_every_format(spark, market, tmp_
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
-    pq.write_table(pa.table({"country": ["US"], "date": ["2024-01-01"]}), tmp_path / "holidays.parquet")
+    holidays = pa.table({"country": ["US"], "date": ["2024-01-01"]})
+    pq.write_table(holidays, tmp_path / "holidays.parquet")
     with pytest.raises(SchemaError, match="date is string, not date; name is missing"):
         read_table(spark, str(tmp_path), "holidays")
 

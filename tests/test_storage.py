@@ -99,7 +99,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 def test_saving_splits_again_replaces_them_even_with_empty_tables(spark, tmp_path, database):
     for length, counts in ((20, [14, 3, 3]), (1, [0, 0, 1])):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0) for day in weekdays(length)])
-        assert datasets.save_return_splits(spark, str(tmp_path), database=database).count() == length
+        saved = datasets.save_return_splits(spark, str(tmp_path), database=database)
+        assert saved.count() == length
         tables = (f"{database.name}.Returns_{split}" for split in ("TRAIN", "val", "Test"))
         assert [spark.sql(f"SELECT * FROM {table}").count() for table in tables] == counts
 
@@ -107,9 +108,9 @@ def test_saving_splits_again_replaces_them_even_with_empty_tables(spark, tmp_pat
 def test_table_metadata(spark, data):
     types = {"symbol": "string", "date": "date", "volume": "bigint"}
     expected = [
-        (f"returns_{split}", name, ordinal, types.get(name, "double"), len(rows), rows[name].isna().sum())
+        (f"returns_{split}", name, ordinal, types.get(name, "double"), len(rows), nulls)
         for split, rows in data.frame("save_return_splits").groupby("split")
-        for ordinal, name in enumerate(rows.columns[:-1], start=1)
+        for ordinal, (name, nulls) in enumerate(rows.isna().sum().drop("split").items(), start=1)
     ]
     metadata = datasets.table_metadata(spark, data.path).toArrow()
     assert_same_rows(metadata.drop_columns("description"), expected)

@@ -39,7 +39,8 @@ def test_operators_work_on_any_panel(spark):
     rows = [("north", "tea", date(2024, 1, day), sales) for day, sales in ((5, 2.0), (8, 3.0))]
     sales = small_frame(spark, rows, "shop STRING, item STRING, day DATE, sales DOUBLE")
     panel = Panel(("shop", "item"), "day")
-    daily = simple_returns(regularize(sales, ["sales"], weekends=True, panel=panel), "sales", panel=panel)
+    grid = regularize(sales, ["sales"], weekends=True, panel=panel)
+    daily = simple_returns(grid, "sales", panel=panel)
     assert daily.orderBy("day").select("is_added", "returns").collect() == [
         (False, None),
         (True, 0),
@@ -58,7 +59,8 @@ def test_trailing_moments_equal_those_of_each_window(spark, series, length):
     ]
     frame = small_frame(spark, rows, "symbol INT, date DATE, place INT, x DOUBLE, y DOUBLE")
     for row in trailing_moments(frame, length, "x", "y").collect():
-        window = [pair for pair in series[row.symbol][: row.place + 1][-length:] if None not in pair]
+        so_far = series[row.symbol][: row.place + 1]
+        window = [pair for pair in so_far[-length:] if None not in pair]
         found = row.trailing
         assert found.n == len(window)
         if window:
