@@ -47,7 +47,7 @@ class LiveBars:
     def since(self, changes: DataFrame, all_from: date | None = None) -> DataFrame:
         """Each stock's bars from its earliest date in ``changes``, or from ``all_from`` if sooner.
 
-        That date is returned as ``start``. If it is a changed date, the last bar before it comes
+        That date is returned as ``start``. For a changed stock the last bar before it comes
         along, however long ago, because a return spans two bars. All earlier bars compete for that
         one place, so they are gone before the shuffle.
         """
@@ -56,7 +56,7 @@ class LiveBars:
             self.table.candidates()
             .join(earliest, "symbol", "left" if all_from else "inner")
             .withColumn("start", F.least("changed", F.lit(all_from)))
-            .where("date >= start OR start = changed")
+            .where("date >= start OR changed IS NOT NULL")
             .withColumn("place", F.greatest("date", F.date_sub("start", 1)))
         )
         bars = latest_rows(rows, ("symbol", "place"), ("date", *self.table.rank))

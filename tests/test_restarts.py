@@ -114,6 +114,15 @@ def test_late_bars_and_releases_rewrite_only_the_rows_they_reach(spark, database
     assert rows.collect() == [(0, None), (0, None), (0.5, None), (None, 7)]
 
 
+def test_a_release_between_two_bars_does_not_hide_the_earlier_one(spark, database):
+    (monday, tuesday, wednesday), features = weekdays(3), LiveFeatures(database, "features", ["M"])
+    feed(spark, features, [download("A", monday, 10.0)], [])
+    published = datetime.fromisoformat(str(tuesday))
+    release = {"series_id": "M", "realtime_start": published, "date": monday, "value": 7.0}
+    feed(spark, features, [download("A", wednesday, 15.0)], [release])
+    assert values_of(features.read(), "returns") == [0.5, None]
+
+
 def test_a_correction_can_take_a_months_errors_away(spark, database):
     errors, eve, day = LiveForecastErrors(database, "errors"), date(2024, 1, 31), date(2024, 2, 1)
     forecast = {"run_id": 1, "symbol": "A", "trained_to": eve, "date": day, "returns": 0.25}
