@@ -51,13 +51,17 @@ def fit_arima(
     *,
     horizon: int = HORIZON,
     min_values: int = 60,
+    stationary: bool = False,
     panel: Panel = STOCKS,
 ) -> DataFrame:
     """One row per regularly spaced series: its parameters and its forecast ``path``.
 
-    Any missing value stands at the series' mean.
+    Any missing value stands at the series' mean. An outlier at the very end of a series can make
+    the closest fit one that explodes; ``stationary`` rules such fits out.
     """
-    kernel = partial(_fit_series, order=Order(*order), horizon=horizon, min_values=min_values)
+    kernel = partial(
+        _fit_series, order=order, horizon=horizon, min_values=min_values, stationary=stationary
+    )
     return apply_per_series(grid, kernel, (panel.time, value), _FIT_SCHEMA, panel)
 
 
@@ -88,17 +92,19 @@ def arima_forecast(
 def fit_arma(
     history: DataFrame, value: str, *, min_values: int = 20, panel: Panel = STOCKS
 ) -> DataFrame:
-    """Fit ARIMA(1, 0, 1), the usual choice for returns, as the struct ``arma``.
+    """Fit a stationary ARIMA(1, 0, 1), the usual choice for returns, as the struct ``arma``.
 
-    Series are put on a weekday grid first. Those whose fit would not settle down get no row.
+    Series are put on a weekday grid first.
     """
-    grid = regularize(history.select(*panel.key, value), panel=panel)
-    fits = fit_arima(grid, value, Order(1, 0, 1), horizon=1, min_values=min_values, panel=panel)
+    grid, order = regularize(history.select(*panel.key, value), panel=panel), Order(1, 0, 1)
+    fits = fit_arima(
+        grid, value, order, horizon=1, min_values=min_values, stationary=True, panel=panel
+    )
     model = """
         struct(last_day, path[0] AS next_value, drift / (1 - ar[0]) AS mean,
                ar[0] AS phi, ma[0] AS theta, shock_std) AS arma
     """
-    return fits.where("abs(ar[0]) < 1").selectExpr(*panel.by, model)
+    return fits.selectExpr(*panel.by, model)
 
 
 def arma_prediction(time: str = "date") -> Column:
@@ -120,7 +126,12 @@ def _decay(time: str) -> Column:
 
 
 def _fit_series(
-    days: np.ndarray, values: np.ndarray, order: Order, horizon: int, min_values: int
+    days: np.ndarray,
+    values: np.ndarray,
+    order: Order,
+    horizon: int,
+    min_values: int,
+    stationary: bool,
 ) -> Columns:
     known = ~np.isnan(values)
     freedom = known.sum() - order.d - 2 * order.p - order.q - 1
@@ -129,7 +140,7 @@ def _fit_series(
 
     values = np.where(known, values, values[known].mean())
     changes = np.diff(values, order.d)
-    drift, ar, ma, shocks = _estimate(changes, order.p, order.q)
+    drift, ar, ma, shocks = _estimate(changes, order.p, order.q, stationary)
     path = _continue(changes, shocks, drift, ar, ma, horizon)
     for depth in reversed(range(order.d)):
         path = np.diff(values, depth)[-1] + np.cumsum(path)
@@ -144,12 +155,13 @@ def _fit_series(
 
 
 def _estimate(
-    series: np.ndarray, p: int, q: int
+    series: np.ndarray, p: int, q: int, stationary: bool
 ) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
     """Drift, AR and MA coefficients, and shocks.
 
     Starts at the best pure autoregression and takes damped Gauss-Newton steps, keeping only those
-    that shrink the shocks. So the result is never worse than that autoregression.
+    that shrink the shocks. So the result is never worse than that autoregression, unless it
+    explodes and a ``stationary`` fit has to start from plain noise instead.
     """
     centre, scale = series.mean(), np.abs(series).max() or 1.0
     scaled = (series - centre) / scale
@@ -160,6 +172,8 @@ def _estimate(
         return _undo_moving_average(target - parameters[: p + 1] @ design, parameters[p + 1 :])
 
     best = np.append(np.linalg.lstsq(design.T, target, rcond=1e-9)[0], np.zeros(q))
+    if stationary and not _dies_away(-best[1 : p + 1]):
+        best = np.zeros(len(best))
     shocks, damping = shocks_of(best), 1e-3
     for _ in range(_MAX_ITERATIONS if q and np.abs(shocks).max() > 1e-9 else 0):
         slopes = _undo_moving_average(np.vstack([design, _delayed(shocks, q)]), best[p + 1 :])

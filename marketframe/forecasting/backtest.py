@@ -49,17 +49,22 @@ def retraining_backtest(
     would have made.
     """
     usable = df.withColumn("previous", panel.lag("returns")).dropna(subset=["returns", "previous"])
-    usable = usable.withColumn(
-        "all", F.when(panel.position() > min_rows, _line("returns", "previous", panel.before()))
-    )
+    whole_line = _line("returns", "previous", panel.before())
+    within_reach = usable.withColumns(
+        {
+            "all": F.when(panel.position() > min_rows, whole_line),
+            "last_x": panel.lag("previous"),
+            "last_y": panel.lag("returns"),
+            "split_ahead": panel.lead("split", recent_rows),
+        }
+    ).where("split_ahead IS DISTINCT FROM 'train'")
     recent_line = F.expr(f"""
         CASE WHEN past.n >= {min_rows} AND past.xx > 0 THEN struct(
             past.mean_y - past.xy / past.xx * past.mean_x AS intercept, past.xy / past.xx AS slope)
         END
     """)
-    earlier = panel.lag("previous"), panel.lag("returns")
     rows = (
-        trailing_moments(usable, recent_rows, *earlier, name="past", panel=panel)
+        trailing_moments(within_reach, recent_rows, "last_x", "last_y", name="past", panel=panel)
         .where("split != 'train'")
         .withColumns({"recent": recent_line, "step": panel.position() - 1})
     )

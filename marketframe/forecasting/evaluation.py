@@ -1,8 +1,9 @@
 """Judge delivered forecasts against what happened.
 
 ``forecasts`` hold one row per symbol, run and day, with the prediction in ``returns``.
-``actuals`` hold one row per symbol and day, with the real return in ``returns``. They are joined
-on symbol and day, which spreads a much-forecast stock over many tasks.
+``actuals`` hold one row per symbol and day, with the real return in ``returns``. Both grow with the
+market, so neither is broadcast. They are shuffled by symbol and day, which spreads a much-forecast
+stock over many tasks, and adaptive execution splits any day that is still too large.
 """
 
 from fractions import Fraction
@@ -20,7 +21,7 @@ RUN = ("symbol", "run_id")
 def with_actuals(forecasts: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``actual`` to the forecasts that have a value; by default only where it exists."""
     known = actuals.select(*STOCKS.key, F.col("returns").alias("actual")).dropna(subset="actual")
-    return forecasts.where("returns IS NOT NULL").join(known, STOCKS.key, how)
+    return forecasts.where("returns IS NOT NULL").join(known.hint("merge"), STOCKS.key, how)
 
 
 def forecast_vs_actual(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def forecast_vs_actual(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         F.col("returns").alias("actual"),
         F.avg("returns").over(Window.partitionBy("symbol")).alias("mean_actual"),
     )
-    return forecasts.join(observed, STOCKS.key).select(
+    return forecasts.join(observed.hint("merge"), STOCKS.key).select(
         *RUN, "date", "returns", "returns_lower", "returns_upper", "actual", "mean_actual"
     )
 

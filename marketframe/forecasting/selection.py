@@ -63,7 +63,7 @@ def score_candidates(
     prediction, _ = _prediction_and_spread(models, panel.time)
     scores = (
         history.where("in_holdout")
-        .join(models, list(panel.by))
+        .join(models.hint("merge"), list(panel.by))
         .withColumn("_prediction", prediction)
         .groupBy(*panel.by, "model")
         .agg(F.count("*").alias("n"), *error_measures("_prediction", value))

@@ -1,6 +1,7 @@
 """Rename, select and reshape columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [name for name, data_type in df.dtypes if data_type in numeric]
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name, with null for columns that a frame lacks."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
 def melt(
     df: DataFrame,
     keep: Sequence[str],

@@ -1,13 +1,12 @@
 """Jobs that build, store and maintain the modelling datasets."""
 
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import midnight
-from marketframe.operators.changes import label_changes
+from marketframe.operators.columns import stack
 from marketframe.operators.datasets import (
     feature_table,
     point_in_time_features,
@@ -71,7 +70,7 @@ def table_metadata(
     """Store the three split tables and describe their columns from the catalog."""
     database = database or Database.scratch(spark)
     save_return_splits(spark, data_dir, database=database)
-    return reduce(DataFrame.union, (database.describe(split_table(split)) for split in SPLITS))
+    return stack(database.describe(split_table(split)) for split in SPLITS)
 
 
 def dataset_versions(
@@ -88,16 +87,14 @@ def dataset_versions(
     database = database or Database.scratch(spark)
     stored = database.versioned("closes")
     database.save("closes", earlier.select(*STOCKS.key, "close"), f"As of {fetched_before}.")
-    first = stored.history()[-1]
+    first = stored.current_version()
     database.save("closes", read_returns(spark, data_dir), "All closes with their daily returns.")
     database.restore("closes", first)
 
-    history = stored.history()
-    versions = (
-        stored.read(number).withColumn("version", F.lit(number)) for number in history
+    rows = stack(
+        stored.read(number).withColumn("version", F.lit(number)) for number in stored.history()
     )
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), versions)
-    is_current = (F.col("version") == history[-1]).alias("is_current")
+    is_current = (F.col("version") == stored.current_version()).alias("is_current")
     return rows.select("version", *STOCKS.key, "close", "returns", is_current)
 
 
@@ -121,9 +118,9 @@ def refresh_feature_table(
     features = LiveFeatures(database or Database.scratch(spark), "refreshed_features")
     if not features.table.exists():
         features.update(downloads.where(~is_new_download), releases.where(~is_new_release))
-    before = features.read()
+    before = features.table.current_version()
     features.update(downloads.where(is_new_download), releases.where(is_new_release))
-    return label_changes(before, features.read(), STOCKS.key)
+    return features.table.read_with_outcome(before)
 
 
 def pooled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import quality, releases
-from marketframe.operators.changes import label_changes
-from marketframe.panel import STOCKS, Panel
+from marketframe.panel import Panel
 from marketframe.sources.price_files import parse_price_files
 from marketframe.sources.prices import daily_bars, dated_downloads, drop_unknown_zones, trading_days
 from marketframe.sources.schemas import BAR_VALUES
@@ -93,9 +92,9 @@ def upsert_price_history(
     bars = LiveBars(database or Database.scratch(spark), "price_history")
     if not bars.table.exists():
         bars.update(downloads.where(is_earlier))
-    before = bars.read()
+    before = bars.table.current_version()
     bars.update(downloads.where(~is_earlier))
-    return label_changes(before, bars.read(), STOCKS.key, BAR_VALUES)
+    return bars.table.read_with_outcome(before, BAR_VALUES).drop("ts")
 
 
 def price_quality_report(

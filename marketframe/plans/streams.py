@@ -41,7 +41,8 @@ def stream_macro_features(
     spark: SparkSession, data_dir: str, *, database: Database | None = None
 ) -> DataFrame:
     """Arriving bars with the figures known on their day, corrected when a release comes late."""
-    return _catch_up(spark, data_dir, database, "live_features", live.LiveFeatures).drop("returns")
+    features = partial(live.LiveFeatures, with_target=False)
+    return _catch_up(spark, data_dir, database, "live_features", features)
 
 
 def stream_latest_releases(

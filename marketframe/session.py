@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Prices compress so well that a megabyte of them is already seconds of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs share their first stages, whose generated code the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,6 +16,9 @@ from marketframe.sources.tables import read_table
 # Of two rows for one day the later download wins, and within a download the later time.
 DOWNLOAD_RANK = ("fetch_id", "ts")
 
+# IANA names that Spark understands although Java does not list them.
+_UNLISTED_ZONES = ("EST", "MST", "HST")
+
 
 def dated_downloads(downloads: DataFrame, start: date | None = None) -> DataFrame:
     """Add ``date``, the trading day at the row's own exchange, and drop days before ``start``."""
@@ -61,7 +64,7 @@ def drop_unknown_zones(downloads: DataFrame) -> DataFrame:
     listing = downloads.sparkSession.sql(
         "SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')"
     ).first()[0]
-    zones = ", ".join(f"'{zone}'" for zone in listing.strip("[]").split(", "))
+    zones = ", ".join(f"'{zone}'" for zone in (*listing.strip("[]").split(", "), *_UNLISTED_ZONES))
     known = F.expr(f"CASE WHEN tz IN ({zones}) THEN tz END")
     return downloads.withColumn("tz", known).where("tz IS NOT NULL")
 

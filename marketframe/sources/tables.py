@@ -2,13 +2,13 @@
 
 import hashlib
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.functions.names import quoted
+from marketframe.operators.columns import stack
 from marketframe.sources.schemas import TABLE_SCHEMAS
 from marketframe.storage.files import Location
 
@@ -35,11 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
     """Stack input tables of one schema, naming each row's table in ``source``."""
-    labelled = (
+    return stack(
         read_table(spark, data_dir, table).select(F.lit(table).alias("source"), "*")
         for table in tables
     )
-    return reduce(DataFrame.unionByName, labelled)
 
 
 def input_fingerprint(

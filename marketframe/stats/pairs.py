@@ -51,7 +51,9 @@ def screen_pairs(
         .agg(F.collect_list(F.struct(F.unix_date("date"), F.log("close"))).alias("series"))
         .where(F.size("series") >= min_days)
     )
-    tiled = series.join(assign_shards(instruments, "industry_id", stocks_per_tile), "symbol")
+    # Spark takes a packed series for a small row, and would broadcast them if left to choose.
+    members = assign_shards(instruments, "industry_id", stocks_per_tile).hint("shuffle_hash")
+    tiled = series.join(members, "symbol")
     meetings = copy_to_shards(tiled, "other")
     pairs = meetings.groupBy(
         "industry_id", F.least("shard", "other"), F.greatest("shard", "other")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.functions.names import quoted
+from marketframe.operators.columns import stack
 from marketframe.storage.files import Location
 from marketframe.storage.scratch import scratch_name, shared_folder
 from marketframe.storage.tables import UpsertTable, VersionedTable
@@ -97,11 +97,10 @@ class Database:
             part = Location(self.spark, f"{folder}/{column}={value}")
             part.make_folder()
             self._register(f"{prefix}_{value}", part.path, part_schema, description)
-        parts = (
+        return stack(
             self.table(f"{prefix}_{value}").withColumn(column, F.lit(value))
             for value in descriptions
         )
-        return reduce(DataFrame.unionByName, parts)
 
     def restore(self, table: str, version: int) -> DataFrame:
         """Roll a table back by saving an earlier version as the newest."""
@@ -148,7 +147,7 @@ class Database:
         stored = self.versioned(table)
         if tag is None or not stored.has_tag(tag):
             stored.save(df, partition_by=partitions, tag=tag)
-        return stored.versions.path(stored.versions.get().number)
+        return stored.versions.path(stored.current_version())
 
     def _register(self, table: str, folder: str, schema: StructType, description: str) -> None:
         """Point the catalog at a folder. The table is external, so dropping it removes no file."""

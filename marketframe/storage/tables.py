@@ -3,7 +3,8 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.operators.latest import latest_rows
@@ -38,6 +39,10 @@ class VersionedTable:
         """Whether any version has been saved."""
         return self.versions.current() is not None
 
+    def current_version(self) -> int:
+        """The number of the newest version."""
+        return self.versions.get().number
+
     def history(self) -> list[int]:
         """The numbers of all versions, oldest first."""
         return sorted(version.number for version in self.versions.newest_first())
@@ -86,14 +91,32 @@ class UpsertTable(VersionedTable):
             return super().read(version)
         return self.resolve(self.candidates(version))
 
+    def read_with_outcome(self, since: int, compared: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, each with its ``outcome``: inserted, updated or unchanged.
+
+        A row is updated if any ``compared`` column, by default any at all, differs from version
+        ``since``. Null equals null. Both states are resolved together, in one shuffle.
+        """
+        rows = self._scan([*self._layers(), *self._layers(self.versions.get(since).number)])
+        columns = [name for name in rows.columns if name != VERSION_COLUMN]
+        values = F.struct(*(compared or [name for name in columns if name not in self.key]))
+
+        highest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.rank))
+        whole = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = F.first(F.when(F.col(VERSION_COLUMN) <= since, values), ignorenulls=True)
+        outcome = (
+            F.when(F.isnull("_before"), "inserted")
+            .when(values.eqNullSafe(F.col("_before")), "unchanged")
+            .otherwise("updated")
+        )
+        ranked = rows.withColumns(
+            {"_place": F.row_number().over(highest_first), "_before": before.over(whole)}
+        )
+        return ranked.where("_place = 1").select(*columns, outcome.alias("outcome"))
+
     def candidates(self, version: int | None = None) -> DataFrame:
         """All stored rows, replaced ones too. Narrow these by key, then ``resolve`` the rest."""
-        layers = self._layers(self.versions.get(version).number)
-        return (
-            self.spark.read.schema(_schema(layers[0]).add(VERSION_COLUMN, "integer"))
-            .option("basePath", self.versions.root.path)
-            .parquet(*(self.versions.path(layer.number) for layer in layers))
-        )
+        return self._scan(self._layers(self.versions.get(version).number))
 
     def resolve(self, candidates: DataFrame) -> DataFrame:
         """The row that counts for each key among ``candidates``."""
@@ -103,6 +126,14 @@ class UpsertTable(VersionedTable):
         """Save the table whole, so that it is read without a shuffle again."""
         return self.save(self.read())
 
+    def _scan(self, layers: Sequence[Version]) -> DataFrame:
+        """The rows in the folders of some versions, with the number of their version."""
+        return (
+            self.spark.read.schema(_schema(layers[0]).add(VERSION_COLUMN, "integer"))
+            .option("basePath", self.versions.root.path)
+            .parquet(*sorted({self.versions.path(layer.number) for layer in layers}))
+        )
+
     def _layers(self, version: int | None = None) -> list[Version]:
         """The versions from the given one back to the last snapshot."""
         layers = []

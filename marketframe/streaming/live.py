@@ -16,6 +16,7 @@ from marketframe.functions.dates import day_as_written, period_start
 from marketframe.models.scoring import score_linear
 from marketframe.operators.datasets import point_in_time_features
 from marketframe.operators.latest import latest_rows
+from marketframe.operators.macro import attach_macro
 from marketframe.operators.releases import RELEASE_KEY
 from marketframe.operators.resample import downsample
 from marketframe.operators.returns import return_target, simple_returns
@@ -44,6 +45,15 @@ class LiveBars:
         """Each bar with the ``fetch_id`` of its download."""
         return self.table.read().drop("ts")
 
+    def update_and_read_affected(
+        self, downloads: DataFrame, all_from: date | None = None
+    ) -> DataFrame:
+        """Merge in raw downloads, and return the bars ``since`` their changes."""
+        was_empty = not self.table.exists()
+        changes = self.update(downloads)
+        affected = changes if was_empty else self.since(changes, all_from)
+        return affected.select(*STOCKS.key, *self.values)
+
     def since(self, changes: DataFrame, all_from: date | None = None) -> DataFrame:
         """Each stock's bars from its earliest date in ``changes``, or from ``all_from`` if sooner.
 
@@ -98,7 +108,7 @@ class LiveScores:
 
     def update(self, downloads: DataFrame) -> None:
         """Merge in raw downloads."""
-        affected = return_target(self.bars.since(self.bars.update(downloads)), name="actual")
+        affected = return_target(self.bars.update_and_read_affected(downloads), name="actual")
         scored = score_linear(affected, self.models)
         self.table.upsert(scored.select(*STOCKS.key, "model_id", "actual", "predictions"))
 
@@ -108,26 +118,35 @@ class LiveScores:
 
 
 class LiveFeatures:
-    """Closes with the next day's ``returns`` and the economic figures known on their day.
+    """Closes with the economic figures known on their day, and perhaps the next day's ``returns``.
 
     Publication time decides which bars a release reaches, never the time of its arrival.
     """
 
     inputs = ("price_bars", "macro_releases")
 
-    def __init__(self, database: Database, name: str, series: Sequence[str] = MACRO_SERIES) -> None:
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        series: Sequence[str] = MACRO_SERIES,
+        *,
+        with_target: bool = True,
+    ) -> None:
         self.bars = LiveBars(database, f"{name}_bars", ("close",))
         self.releases = database.keyed(f"{name}_releases", RELEASE_KEY)
         self.table = database.keyed(name, STOCKS.key)
         self.series = series
+        self.with_target = with_target
 
     def update(self, downloads: DataFrame, releases: DataFrame) -> None:
         """Merge in raw downloads and releases."""
         wanted = releases.where(F.col("series_id").isin(*self.series) & F.isnotnull("value"))
         new_releases = self.releases.upsert(wanted.dropDuplicates(list(RELEASE_KEY)))
         first_published = new_releases.agg(day_as_written(F.min("realtime_start"))).first()[0]
-        affected = self.bars.since(self.bars.update(downloads), first_published).drop("start")
-        self.table.upsert(point_in_time_features(affected, self.releases.candidates(), self.series))
+        affected = self.bars.update_and_read_affected(downloads, first_published)
+        enrich = point_in_time_features if self.with_target else attach_macro
+        self.table.upsert(enrich(affected, self.releases.candidates(), self.series))
 
     def read(self) -> DataFrame:
         """One row per bar."""
@@ -185,7 +204,7 @@ class LiveForecastErrors:
         month = period_start("date", "month")
         bars = self.bars.since(changes.withColumn("date", month))
         actuals = simple_returns(bars, name="actual").where("date >= start")
-        matched = self.forecasts.read().join(actuals, STOCKS.key)
+        matched = self.forecasts.read().join(actuals.hint("merge"), STOCKS.key)
         self.table.upsert(
             matched.groupBy("symbol", month.alias("month_start")).agg(
                 F.count("actual").alias("n"),

@@ -1,13 +1,14 @@
 """Feed one or more streams into a live table."""
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.operators.columns import stack
+
 
 class LiveTable(Protocol):
     """A stored result that takes its input in batches, in any order.
@@ -40,8 +41,7 @@ def start_updates(
     There is no watermark. Prices are corrected years later, so no row is ever too late, and the
     state is kept in tables rather than in the executors' memory.
     """
-    packed = (streams[name].select(F.struct("*").alias(name)) for name in table.inputs)
-    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), packed)
+    merged = stack(streams[name].select(F.struct("*").alias(name)) for name in table.inputs)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         table.update(*(batch.where(F.isnotnull(name)).select(f"{name}.*") for name in table.inputs))

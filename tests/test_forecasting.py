@@ -114,6 +114,12 @@ def test_a_stored_arma_model_predicts_what_the_recursion_does(spark):
     assert values_of(both, "closed") == pytest.approx(values_of(both, "forecast"))
 
 
+def test_an_outlier_at_the_end_still_gives_a_stable_arma_model(spark):
+    returns = [*np.random.default_rng(0).normal(0, 0.01, 60), -0.99, 99.0]
+    model = fit_arma(series_frame(spark, "returns", A=returns), "returns").first().arma
+    assert max(abs(model.phi), abs(model.theta)) < 1
+
+
 def test_seasonal_forecast_recovers_trend_weekdays_and_holidays(spark):
     days = weekdays(70)
     holidays = days[7::20]

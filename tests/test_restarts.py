@@ -100,7 +100,7 @@ def test_late_bars_and_releases_rewrite_only_the_rows_they_reach(spark, database
 
     def update(bars=(), releases=()):
         feed(spark, features, bars, releases)
-        newest = features.table.history()[-1]
+        newest = features.table.current_version()
         return features.table.candidates().where(f"table_version = {newest}").count()
 
     halted = [download("HALTED", day, 10.0) for day in days[:3]]

@@ -87,6 +87,8 @@ def test_upserts_follow_rank_through_repeats_and_compactions(spark, tmp_path):
         assert sorted(table.read().select("key", "text").collect()) == list(expected.items())
     assert table.candidates().count() == 2
     assert table.read(2).count() == 2
+    outcomes = table.read_with_outcome(since=1).select("key", "outcome")
+    assert dict(outcomes.collect()) == {"a": "updated", "b": "inserted"}
     with pytest.raises(ValueError, match="do not match the schema"):
         table.upsert(spark.range(1))
 
