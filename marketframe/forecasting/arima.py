@@ -27,6 +27,9 @@ _CONVERGED = 0.01
 # Roots are kept this far inside the unit circle, so that old shocks and values die away.
 _MAX_ROOT = 0.99
 
+# Squares of larger values overflow. Such a series gets no model rather than failing the job.
+_LARGEST_VALUE = 1e150
+
 _FIT_SCHEMA = """
     last_day DATE, drift DOUBLE, ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, shock_std DOUBLE,
     path ARRAY<DOUBLE>
@@ -135,7 +138,7 @@ def _fit_series(
 ) -> Columns:
     known = ~np.isnan(values)
     freedom = known.sum() - order.d - 2 * order.p - order.q - 1
-    if known.sum() < min_values or freedom < 1:
+    if known.sum() < min_values or freedom < 1 or np.abs(values[known]).max() > _LARGEST_VALUE:
         return dict.fromkeys(("last_day", "drift", "ar", "ma", "shock_std", "path"), [])
 
     values = np.where(known, values, values[known].mean())

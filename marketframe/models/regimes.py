@@ -34,16 +34,16 @@ def assign_regimes(
     if centres is None:
         return df.withColumn("regime", F.lit(0))
 
+    # ``centres`` are always the means of the rows nearest to each of ``previous``.
     previous = None
     for _ in range(_MAX_PASSES):
         means, stayed = _lloyd_pass(points, centres, previous)
         if stayed >= settled:
             numbers = F.lit(np.argsort(np.argsort(centres[:, 0], kind="stable")).tolist())
             return df.withColumn("regime", F.get(numbers, _nearest(coordinates, previous)))
-        outsider = _farthest_point(points, means) if len(means) < regimes else None
-        if outsider is None:
-            previous, centres = centres if len(centres) == len(means) else None, means
-        else:
+        previous = centres if len(means) == len(centres) else None
+        centres = means
+        if len(means) < regimes and (outsider := _farthest_point(points, means)):
             previous, centres = None, np.vstack([means, outsider])
     raise RuntimeError(f"regimes did not settle within {_MAX_PASSES} passes")
 

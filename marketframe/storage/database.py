@@ -60,9 +60,11 @@ class Database:
         """All saved versions of a table."""
         return VersionedTable(self.spark, self.path(table))
 
-    def keyed(self, table: str, key: Sequence[str], rank: Sequence[str] = ()) -> UpsertTable:
+    def keyed(
+        self, table: str, key: Sequence[str], rank: Sequence[str] = (), *, time: str | None = None
+    ) -> UpsertTable:
         """A table in this database's folder that is updated by key."""
-        return UpsertTable(self.spark, self.path(table), key, rank)
+        return UpsertTable(self.spark, self.path(table), key, rank, time=time)
 
     def save(
         self, table: str, df: DataFrame, description: str, *, tag: str | None = None

@@ -8,12 +8,13 @@ from the batch alone, so a repeated batch repairs an update that stopped between
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.aggregates import mae
 from marketframe.functions.dates import day_as_written, period_start
 from marketframe.models.scoring import score_linear
+from marketframe.operators.columns import stack
 from marketframe.operators.datasets import point_in_time_features
 from marketframe.operators.latest import latest_rows
 from marketframe.operators.macro import attach_macro
@@ -24,9 +25,12 @@ from marketframe.panel import STOCKS
 from marketframe.sources.prices import DOWNLOAD_RANK, ranked_bars
 from marketframe.sources.records import FORECAST_KEY
 from marketframe.sources.schemas import BAR_VALUES
-from marketframe.storage import Database
+from marketframe.storage import Database, materialize
 from marketframe.universe import MACRO_SERIES
 
+# Longer than any weekend or run of holidays. It affects only how much is read, never a result.
+_USUAL_GAP_DAYS = 14
+
 
 class LiveBars:
     """Clean daily bars. A download that ranks below a stored bar never replaces it."""
@@ -34,7 +38,7 @@ class LiveBars:
     inputs = ("price_bars",)
 
     def __init__(self, database: Database, name: str, values: Sequence[str] = BAR_VALUES) -> None:
-        self.table = database.keyed(name, STOCKS.key, DOWNLOAD_RANK)
+        self.table = database.keyed(name, STOCKS.key, DOWNLOAD_RANK, time="date")
         self.values = values
 
     def update(self, downloads: DataFrame) -> DataFrame:
@@ -57,14 +61,25 @@ class LiveBars:
     def since(self, changes: DataFrame, all_from: date | None = None) -> DataFrame:
         """Each stock's bars from its earliest date in ``changes``, or from ``all_from`` if sooner.
 
-        That date is returned as ``start``. For a changed stock the last bar before it comes
-        along, however long ago, because a return spans two bars. All earlier bars compete for that
-        one place, so they are gone before the shuffle.
+        That date is returned as ``start``. A changed stock's last bar before it comes along,
+        because a return spans two bars. That bar is nearly always a recent one, so older history
+        is read only for stocks that resume after a halt, or are new.
         """
-        earliest = changes.groupBy("symbol").agg(F.min("date").alias("changed"))
+        cutoff = F.least(F.date_sub(_first_day(changes), _USUAL_GAP_DAYS), F.lit(all_from))
+        stored = self.table.candidates()
+        recent = stored.where(F.col("date") >= cutoff)
+        dates = stack([recent.select(*STOCKS.key), changes.selectExpr("symbol", "date AS changed")])
+        stocks = materialize(
+            dates.groupBy("symbol")
+            .agg(F.min("changed").alias("changed"), F.min("date").alias("first_recent"))
+            .where("changed IS NOT NULL")
+        )
+        resumed = stocks.where("first_recent IS NULL OR first_recent >= changed")
+
+        # All bars before the start compete for one place, so the rest never reach the shuffle.
         rows = (
-            self.table.candidates()
-            .join(earliest, "symbol", "left" if all_from else "inner")
+            recent.join(stocks, "symbol", "left" if all_from else "inner")
+            .unionByName(stored.where(F.col("date") < cutoff).join(resumed, "symbol"))
             .withColumn("start", F.least("changed", F.lit(all_from)))
             .where("date >= start OR changed IS NOT NULL")
             .withColumn("place", F.greatest("date", F.date_sub("start", 1)))
@@ -80,14 +95,16 @@ class LiveWeeklyBars:
 
     def __init__(self, database: Database, name: str) -> None:
         self.bars = LiveBars(database, f"{name}_bars")
-        self.table = database.keyed(name, ("symbol", "week_start"))
+        self.table = database.keyed(name, ("symbol", "week_start"), time="week_start")
 
     def update(self, downloads: DataFrame) -> None:
         """Merge in raw downloads."""
         week = period_start("date", "week")
-        touched = self.bars.update(downloads).select("symbol", week.alias("week")).distinct()
-        stored = self.bars.table.candidates().withColumn("week", week)
-        days = self.bars.table.resolve(stored.join(touched, ["symbol", "week"], "semi"))
+        changes = self.bars.update(downloads)
+        touched = changes.select("symbol", week.alias("week")).distinct()
+        recent = self.bars.table.candidates().where(F.col("date") >= _first_day(changes, week))
+        in_touched = recent.withColumn("week", week).join(touched, ["symbol", "week"], "semi")
+        days = self.bars.table.resolve(in_touched)
         weeks = downsample(days, ("week",)).withColumnRenamed("period_start", "week_start")
         self.table.upsert(weeks.drop("grain", "dividends"))
 
@@ -103,7 +120,7 @@ class LiveScores:
 
     def __init__(self, database: Database, name: str, models: DataFrame) -> None:
         self.bars = LiveBars(database, f"{name}_bars")
-        self.table = database.keyed(name, STOCKS.key)
+        self.table = database.keyed(name, STOCKS.key, time="date")
         self.models = models
 
     def update(self, downloads: DataFrame) -> None:
@@ -135,7 +152,7 @@ class LiveFeatures:
     ) -> None:
         self.bars = LiveBars(database, f"{name}_bars", ("close",))
         self.releases = database.keyed(f"{name}_releases", RELEASE_KEY)
-        self.table = database.keyed(name, STOCKS.key)
+        self.table = database.keyed(name, STOCKS.key, time="date")
         self.series = series
         self.with_target = with_target
 
@@ -190,8 +207,8 @@ class LiveForecastErrors:
 
     def __init__(self, database: Database, name: str) -> None:
         self.bars = LiveBars(database, f"{name}_bars", ("close",))
-        self.forecasts = database.keyed(f"{name}_forecasts", FORECAST_KEY)
-        self.table = database.keyed(name, ("symbol", "month_start"))
+        self.forecasts = database.keyed(f"{name}_forecasts", FORECAST_KEY, time="date")
+        self.table = database.keyed(name, ("symbol", "month_start"), time="month_start")
 
     def update(self, forecasts: DataFrame, downloads: DataFrame) -> None:
         """Merge in forecasts and raw downloads."""
@@ -204,7 +221,8 @@ class LiveForecastErrors:
         month = period_start("date", "month")
         bars = self.bars.since(changes.withColumn("date", month))
         actuals = simple_returns(bars, name="actual").where("date >= start")
-        matched = self.forecasts.read().join(actuals.hint("merge"), STOCKS.key)
+        recent = self.forecasts.read().where(F.col("date") >= _first_day(changes, month))
+        matched = recent.join(actuals.hint("merge"), STOCKS.key)
         self.table.upsert(
             matched.groupBy("symbol", month.alias("month_start")).agg(
                 F.count("actual").alias("n"),
@@ -216,3 +234,8 @@ class LiveForecastErrors:
     def read(self) -> DataFrame:
         """One row per stock and month. A month that lost its matches is stored but not shown."""
         return self.table.read().where("n > 0")
+
+
+def _first_day(changes: DataFrame, day: Column | str = "date") -> Column:
+    """The earliest ``day`` of a batch as a literal, which lets scans skip older files."""
+    return F.lit(changes.agg(F.min(day)).first()[0]).cast("date")

@@ -107,6 +107,12 @@ def test_arima_continues_a_straight_line(spark):
     assert values_of(forecast, "forecast") == pytest.approx([12.0, 12.1, 12.2])
 
 
+def test_one_overflowing_series_does_not_stop_the_others(spark):
+    closes = series_frame(spark, "close", broken=[1.7e308, -1.7e308] * 35, sound=[5.0] * 70)
+    forecast = arima_forecast(closes, horizon=1)
+    assert forecast.select("symbol", "forecast").collect() == [("sound", 5)]
+
+
 def test_a_stored_arma_model_predicts_what_the_recursion_does(spark):
     history = series_frame(spark, "returns", A=2 + simulate_arma([0.8], [0.2], 500))
     path = arima_forecast(history, "returns", Order(1, 0, 1), horizon=12)

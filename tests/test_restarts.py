@@ -1,19 +1,21 @@
 """Jobs that are stopped partway, or given more input later, end up with the unbroken result."""
 
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.cli import available_jobs
 from marketframe.plans import streams
 from marketframe.plans.end_to_end import run_end_to_end
-from marketframe.sources.tables import SchemaError
+from marketframe.sources.tables import SchemaError, read_table
 from marketframe.storage import Database
 from marketframe.storage.files import Location
 from marketframe.storage.scratch import scratch_name
 from marketframe.storage.versions import VersionFolders
 from marketframe.streaming.feeds import stream_files
-from marketframe.streaming.live import LiveBars, LiveFeatures, LiveForecastErrors
+from marketframe.streaming.live import LiveBars, LiveFeatures, LiveForecastErrors, LiveWeeklyBars
 from marketframe.streaming.runner import start_updates
 from tests.awkward import download, write_awkward_tables
 from tests.support import assert_same_rows, table_frame, values_of, weekdays, write_table
@@ -61,6 +63,29 @@ def test_a_stream_resumes_a_stopped_batch(spark, awkward, database, monkeypatch,
     assert database.versioned(table).history() == [1, 3, 4]
 
 
+@pytest.mark.parametrize(
+    ("live_table", "statement"),
+    [
+        (LiveFeatures, "point_in_time_dataset"),
+        (LiveWeeklyBars, "stream_weekly_bars"),
+        (LiveForecastErrors, "stream_forecast_errors"),
+    ],
+)
+def test_batches_in_time_order_give_the_batch_result(
+    spark, awkward, database, live_table, statement
+):
+    """Unlike shuffled batches, these leave most of the stored history out of each update."""
+    table = live_table(database, "live")
+    table.bars.table.compact_after = 2
+    times = {"price_bars": "ts", "macro_releases": "realtime_start", "forecasts": "trained_to"}
+    inputs = [(read_table(spark, awkward.path, name), F.col(times[name])) for name in table.inputs]
+    edges = ("2000-01-01", "2020-01-01", "2023-07-12", "2023-09-03", "2030-01-01")
+    for start, end in pairwise(edges):
+        table.update(*(rows.where((time >= start) & (time < end)) for rows, time in inputs))
+    result = table.read()
+    assert_same_rows(result, awkward.expected(statement).select(result.columns))
+
+
 def test_a_later_run_reads_only_new_files(spark, tmp_path, database):
     for index, day in enumerate(weekdays(3)):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0)], part=f"day{index}")

@@ -10,7 +10,7 @@ from marketframe.sources.frames import small_frame
 from marketframe.storage import Database, UpsertTable, VersionedTable, materialize
 from marketframe.storage.scratch import scratch_name, shared_folder
 from tests.awkward import download
-from tests.support import assert_same_rows, weekdays, write_table
+from tests.support import assert_same_rows, series_frame, values_of, weekdays, write_table
 
 
 def failing(df):
@@ -93,6 +93,18 @@ def test_upserts_follow_rank_through_repeats_and_compactions(spark, tmp_path):
         table.upsert(spark.range(1))
 
 
+def test_rows_older_than_every_update_bypass_the_merge(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), ["symbol", "date"], time="date")
+    table.upsert(series_frame(spark, "close", A=[1, 2, 3]))
+    table.upsert(series_frame(spark, "close", A=[None, 2, 9, 4]).dropna())
+    outcomes = table.read_with_outcome(since=1)
+    assert values_of(outcomes, "outcome") == ["unchanged", "unchanged", "updated", "inserted"]
+    assert values_of(table.read(), "close") == [1, 2, 9, 4]
+
+    table.read().explain("formatted")
+    assert f"GreaterThanOrEqual(date,{weekdays(2)[1]})" in capsys.readouterr().out
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(shared_folder(spark)).name
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
