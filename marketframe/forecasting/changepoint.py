@@ -26,7 +26,15 @@ _MAX_BENDS = 20
 _VALUES_PER_BEND = 30
 # The trend may not bend in the last fifth of the history, where too few values would follow.
 _BENDING_SHARE = 0.8
+# Values are pulled in to this many widths of their middle 90% from the median. Real moves stay;
+# the return of -100% that a wrongly zero price causes does not.
+_OUTLIER_WIDTHS = 3
 _PRIOR_UPDATES = 12
+# An effect survives only if its squared z-score is above this, the usual 5% level.
+_EVIDENCE_NEEDED = Z_95**2
+# At its widest, a prior expects an effect as large as the noise, or a slope of that much a year.
+# This keeps a few lucky weeks from being extended into a steep trend.
+_PENALTY_RANGE = (1.0, 1e9)
 
 
 def changepoint_forecast(
@@ -78,21 +86,22 @@ def _forecast_series(
     days: np.ndarray, weekdays: np.ndarray, is_holiday: np.ndarray, values: np.ndarray, horizon: int
 ) -> Columns:
     known = ~np.isnan(values)
-    first, last = days[known][[0, -1]]
-    blocks = _design((days - first) / max(last - first, 1), days, weekdays, is_holiday, known)
+    years = (days - days[known][-1]) / _YEAR
+    blocks = _design(years, weekdays, is_holiday, known)
     effect = np.repeat(list(blocks), [block.shape[1] for block in blocks.values()])
     design = np.hstack(list(blocks.values()))
     design -= design[known].mean(axis=0)
     design[np.ix_(~np.isin(weekdays, weekdays[known]), effect == "weekly")] = 0
 
-    mean = values[known].mean()
-    weights, covariance, noise = _fit(design[known], values[known] - mean, effect)
+    target = _without_outliers(values[known])
+    mean = target.mean()
+    weights, covariance, noise = _fit(design[known], target - mean, effect)
 
     future = design[-horizon:]
     parts = {name: future[:, effect == name] @ weights[effect == name] for name in blocks}
     # Future bends make the slope a random walk, so the trend's variance grows with time cubed.
-    bending = np.sum(weights[effect == "bends"] ** 2) / _BENDING_SHARE
-    ahead = (days[-horizon:] - last) / max(last - first, 1)
+    bending = np.sum(weights[effect == "bends"] ** 2) / (_BENDING_SHARE * np.ptp(years[known]))
+    ahead = years[-horizon:]
     variance = noise + np.sum(future @ covariance * future, axis=1) + bending * ahead**3 / 3
     return {
         "day": days[-horizon:],
@@ -103,22 +112,24 @@ def _forecast_series(
     }
 
 
+def _without_outliers(values: np.ndarray) -> np.ndarray:
+    low, median, high = np.quantile(values, (0.05, 0.5, 0.95))
+    reach = _OUTLIER_WIDTHS * (high - low) or np.inf
+    return np.clip(values, median - reach, median + reach)
+
+
 def _design(
-    progress: np.ndarray,
-    days: np.ndarray,
-    weekdays: np.ndarray,
-    is_holiday: np.ndarray,
-    known: np.ndarray,
+    years: np.ndarray, weekdays: np.ndarray, is_holiday: np.ndarray, known: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """The regressors of each effect. ``progress`` runs from 0 to 1 over the known values."""
+    """The regressors of each effect, for times counted in ``years`` from the last known value."""
     count = min(_MAX_BENDS, known.sum() // _VALUES_PER_BEND)
-    bends = np.quantile(progress[known], np.linspace(0, _BENDING_SHARE, count + 1)[1:])
+    bends = np.quantile(years[known], np.linspace(0, _BENDING_SHARE, count + 1)[1:])
     # With less than two years of history, a yearly season cannot be told from the trend.
-    waves = _YEARLY_WAVES if np.ptp(days[known]) >= 2 * _YEAR else 0
-    angles = 2 * np.pi / _YEAR * np.outer(days, np.arange(1, waves + 1))
+    waves = _YEARLY_WAVES if np.ptp(years[known]) >= 2 else 0
+    angles = 2 * np.pi * np.outer(years, np.arange(1, waves + 1))
     return {
-        "slope": progress[:, None],
-        "bends": np.maximum(progress[:, None] - bends, 0),
+        "slope": years[:, None],
+        "bends": np.maximum(years[:, None] - bends, 0),
         "weekly": weekdays[:, None] == np.unique(weekdays[known]),
         "yearly": np.hstack([np.sin(angles), np.cos(angles)]),
         "holiday": is_holiday[:, None],
@@ -140,7 +151,8 @@ def _fit(
         noise = residuals @ residuals / max(len(target) - 1 - determined.sum(), 1)
         size = np.bincount(group, weights**2) + np.finfo(float).tiny
         with np.errstate(over="ignore"):
-            penalties = np.clip(noise * np.bincount(group, determined) / size, 1e-6, 1e9)[group]
+            estimates = _EVIDENCE_NEEDED * noise * np.bincount(group, determined) / size
+        penalties = np.clip(estimates, *_PENALTY_RANGE)[group]
     # A regressor that never varied, such as a holiday without trading, says nothing either way.
     seen = np.diag(products) > 0
     return weights, noise * inverse * np.outer(seen, seen), noise

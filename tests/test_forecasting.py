@@ -19,6 +19,7 @@ from marketframe.forecasting.calendar_models import seasonal_forecast
 from marketframe.forecasting.changepoint import PARTS, changepoint_forecast
 from marketframe.plans import features, forecasts
 from marketframe.sources.frames import small_frame
+from marketframe.sources.prices import read_returns
 from marketframe.sources.tables import read_table
 from marketframe.storage import Database
 from tests.awkward import download
@@ -170,6 +171,14 @@ def test_changepoint_trend_forecast_covers_every_long_series(spark, data):
     assert np.allclose(forecast[list(PARTS)].sum(axis=1), forecast.returns)
 
 
+def test_changepoint_forecast_holds_up_on_later_returns(spark, market):
+    history = read_returns(spark, market.path).where("date < '2023-11-01'")
+    forecast = changepoint_forecast(history, read_table(spark, market.path, "holidays"))
+    rows = forecast.toPandas().merge(market.frame("stock_returns").dropna(subset="r"))
+    assert 0.9 <= rows.r.between(rows.returns_lower, rows.returns_upper).mean() <= 0.99
+    assert (rows.returns - rows.r).abs().mean() < 1.02 * rows.r.abs().mean()
+
+
 class TestBaselineRun:
     @pytest.fixture(scope="class")
     @staticmethod
