@@ -35,6 +35,8 @@ class Database:
             spark.sql(create, [self.name])
             location = unquote(spark.catalog.getDatabase(self.name).locationUri)
         else:
+            # The catalog would resolve a relative path against another folder than the writer does.
+            location = Location(spark, location).absolute()
             spark.sql(f"{create} LOCATION ?", [self.name, location])
         self.location = location.rstrip("/")
 

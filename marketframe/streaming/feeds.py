@@ -12,11 +12,15 @@ from marketframe.storage.versions import VersionFolders
 REPLAY_BATCHES = 3
 _STAGED_FILES_PER_BATCH = 3
 
+# By default Spark silently skips a file that was last modified a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def stream_files(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return null_non_finite(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
+    return null_non_finite(reader.parquet(folder))
 
 
 def replay_table(

@@ -1,5 +1,6 @@
 """Jobs that are stopped partway, or given more input later, end up with the unbroken result."""
 
+import os
 from datetime import date, datetime
 from itertools import pairwise
 
@@ -86,12 +87,14 @@ def test_batches_in_time_order_give_the_batch_result(
     assert_same_rows(result, awkward.expected(statement).select(result.columns))
 
 
-def test_a_later_run_reads_only_new_files(spark, tmp_path, database):
+def test_a_later_run_reads_only_unseen_files_however_old(spark, tmp_path, database):
     for index, day in enumerate(weekdays(3)):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0)], part=f"day{index}")
     streams.stream_price_upsert(spark, str(tmp_path), database=database)
     correction = download("A", weekdays(1)[0], 2.0, fetch_id=2)
     write_table(tmp_path, "price_bars", [correction], part="correction")
+    last_year = datetime.now().timestamp() - 365 * 86_400
+    os.utime(tmp_path / "price_bars.parquet" / "correction.parquet", (last_year, last_year))
     bars = streams.stream_price_upsert(spark, str(tmp_path), database=database)
     assert values_of(bars, "close") == [2, 1, 1]
     assert database.versioned("live_bars").history() == [1, 2, 3, 4]

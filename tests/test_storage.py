@@ -1,6 +1,8 @@
 """Saving, replacing, rolling back and merging tables."""
 
+import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,12 @@ def test_a_database_is_reopened_where_the_catalog_has_it(spark, tmp_path):
     assert reopened.versioned("prices").read().count() == reopened.table("prices").count() == 3
 
 
+def test_a_relative_location_is_where_the_catalog_looks_too(spark, tmp_path):
+    database = Database(spark, scratch_name(), os.path.relpath(tmp_path))
+    assert database.save("prices", spark.range(3), "First.").count() == 3
+    assert (tmp_path / "prices").is_dir()
+
+
 def test_upserts_follow_rank_through_repeats_and_compactions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], ["rank"], compact_after=2)
     steps = [
@@ -110,6 +118,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_saving_splits_again_replaces_them_even_with_empty_tables(spark, tmp_path, database):
     for length, counts in ((20, [14, 3, 3]), (1, [0, 0, 1])):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0) for day in weekdays(length)])
