@@ -13,6 +13,8 @@ from marketframe.operators.returns import simple_returns
 from marketframe.operators.shards import STOCKS_PER_SHARD, assign_shards, copy_to_shards
 from marketframe.panel import STOCKS
 
+_HUGE_RETURN = 1_000
+
 
 def attach_peers(
     df: DataFrame,
@@ -75,22 +77,19 @@ def competitor_returns(
     rows = df.withColumn("surviving", F.when(survives, F.col("returns"))).join(
         members, "symbol", "left"
     )
-    totals = (
-        rows.where("industry_id IS NOT NULL")
-        .groupBy("industry_id", "shards", "date")
-        .agg(
-            F.count("returns").alias("count_returns"),
-            F.sum("returns").alias("sum_returns"),
-            F.count("surviving").alias("count_surviving"),
-            F.sum("surviving").alias("sum_surviving"),
-        )
-    )
+    aggregates = []
+    for value in ("returns", "surviving"):
+        aggregates.append(F.count(value).alias(f"count_{value}"))
+        aggregates += [F.sum(part).alias(total) for total, part in _by_size(value).items()]
+    listed = rows.where("industry_id IS NOT NULL")
+    totals = listed.groupBy("industry_id", "shards", "date").agg(*aggregates)
 
     def others(value: str) -> Column:
         return F.col(f"count_{value}") - F.isnotnull(value).cast("int")
 
     def mean_of_others(value: str) -> Column:
-        return F.try_divide(F.col(f"sum_{value}") - F.coalesce(value, F.lit(0.0)), others(value))
+        usual, huge = (F.col(total) - part for total, part in _by_size(value).items())
+        return F.try_divide(usual + huge, others(value))
 
     return rows.join(copy_to_shards(totals), ["industry_id", "shard", "date"], "left").select(
         *df.columns,
@@ -98,3 +97,14 @@ def competitor_returns(
         mean_of_others("returns").alias("competitor_return"),
         mean_of_others("surviving").alias("survivor_return"),
     )
+
+
+def _by_size(value: str) -> dict[str, Column]:
+    """A row's part in the total of usual values and in that of huge ones.
+
+    In a single total, the return from one wrong price would wipe out the digits of all others.
+    """
+    return {
+        f"usual_{value}": F.expr(f"if(abs({value}) < {_HUGE_RETURN}, {value}, 0)"),
+        f"huge_{value}": F.expr(f"if(abs({value}) >= {_HUGE_RETURN}, {value}, 0)"),
+    }

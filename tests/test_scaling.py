@@ -12,12 +12,13 @@ from marketframe.operators.events import label_earnings_days
 from marketframe.operators.macro import attach_regional
 from marketframe.operators.peers import competitor_returns
 from marketframe.operators.shards import assign_shards
+from marketframe.sources.frames import small_frame
 from marketframe.sources.prices import read_bars, read_closes, read_returns, read_trading_days
 from marketframe.sources.records import read_events
 from marketframe.sources.tables import read_table
 from marketframe.stats.pairs import screen_pairs
 from tests.awkward import DAYS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, series_frame, values_of
 
 
 @pytest.fixture
@@ -102,6 +103,13 @@ def test_a_sharded_industry_gives_the_same_competitor_returns(spark, awkward, in
     assert_same_rows(result, awkward.expected("industry_peer_returns"))
 
 
+def test_a_huge_return_does_not_blur_its_own_competitors(spark):
+    returns = series_frame(spark, "returns", A=[1e15], B=[0.01], C=[0.02])
+    industry = small_frame(spark, [(name, 1) for name in "ABC"], "symbol STRING, industry_id INT")
+    result = competitor_returns(returns, industry, DAYS[-1])
+    assert values_of(result, "competitor_return") == pytest.approx([0.015, 5e14, 5e14], rel=1e-12)
+
+
 def test_a_sharded_industry_gives_the_same_earnings_days(spark, awkward, instruments):
     inputs = read_trading_days(spark, awkward.path), read_events(spark, awkward.path), instruments
     assert_same_rows(label_earnings_days(*inputs, stocks_per_shard=2), label_earnings_days(*inputs))
