@@ -34,23 +34,25 @@ def texts_by_id(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text(), *more)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Batches:
+    """The same rows in batches of at most ``batch_bytes``, or of one larger row."""
+    for batch in batches:
+        for start, end in slices(_row_bytes(batch), batch_bytes):
+            yield batch[start:end]
+
+
 def map_stream(
     df: DataFrame,
     kernel: Callable[[Batches], Iterable[Columns]],
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Give ``kernel`` a task's rows in batches of ``batch_bytes``, or of one larger row."""
+    """Give ``kernel`` a task's rows in small batches. It yields columns named as in ``schema``."""
     returned = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(returned)
 
     def run(batches: Batches) -> Batches:
-        pieces = (
-            batch[start:end]
-            for batch in batches
-            for start, end in slices(_row_bytes(batch), batch_bytes)
-        )
-        for columns in kernel(pieces):
+        for columns in kernel(small_batches(batches, batch_bytes)):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
     return df.mapInArrow(run, returned)

@@ -12,8 +12,15 @@ from marketframe.llm.arrays import from_lists
 from marketframe.llm.batches import Batches, Columns, map_stream, rows_of
 from marketframe.llm.bpe import Tokenizer, compile_lexicon, encode_texts
 from marketframe.llm.chat import ChatFormat, format_chats, read_chats
+from marketframe.llm.decontamination import contamination
+from marketframe.llm.licenses import scan_licenses, train_license_classifier
+from marketframe.llm.minhash import MinHash, near_duplicates
+from marketframe.llm.neighbours import build_index, nearest_neighbours
+from marketframe.llm.ngrams import train_and_score
+from marketframe.llm.pages import extract_main_text
 from marketframe.llm.secret_scan import DETECTORS, scan_secrets
 from marketframe.llm.tables import read_corpus
+from marketframe.llm.toxicity import score_toxicity, train_toxicity
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +79,48 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return map_stream(ordered, run, schema)
 
 
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates by word pairs, and whether it is the one kept."""
+    return near_duplicates(read_corpus(spark, data_dir, "documents"), MinHash(shingle_words=2))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its licence notices and the family that they confirm."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return scan_licenses(docs, train_license_classifier(docs))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds half or more of a benchmark item, and which."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten nearest of all others."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity by a network that never saw the labels of a held-out fifth."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), _fold(5) == 0
+    model = train_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def token_round_trip(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Encode documents through their own lexicon, decode the ids again, and digest both."""
     tokenizer = compile_lexicon(docs, Tokenizer.of(docs.sparkSession))
@@ -99,5 +148,17 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_round_trip(read_corpus(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a trigram model of all but a held-out seventh."""
+    held_out = _fold(7) == 2
+    scores = train_and_score(read_corpus(spark, data_dir, "documents"), learned=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, which is the same in every run and on every engine."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _sha256(data: bytes | memoryview) -> str:
     return hashlib.sha256(data).hexdigest()
