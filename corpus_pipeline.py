@@ -7,10 +7,10 @@ counts as empty and passes every filter; each operator says how it treats other
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.llm.bpe import Tokenizer, compile_lexicon, decode_ids, encode_texts
 from marketframe.llm.decontamination import drop_contaminated
 from marketframe.llm.joins import store
 from marketframe.llm.minhash import drop_near_duplicates
-from marketframe.llm.queries import token_round_trip
 from marketframe.llm.secret_scan import redact_secrets
 from marketframe.llm.tables import read_corpus
 from marketframe.llm.toxicity import drop_toxic, train_toxicity
@@ -37,8 +37,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's BPE ``ids``, their number, and digests of them and of their decoded text."""
-    return token_round_trip(docs, keep_ids=True)
+    """Each document's ``doc_id``, ``n_tokens``, BPE ``ids``, and the ``text`` they decode to."""
+    tokenizer = compile_lexicon(docs, Tokenizer.of(spark))
+    return decode_ids(encode_texts(docs, tokenizer), tokenizer, keep_ids=True)
 
 
 STAGES = [

@@ -1,10 +1,14 @@
 """NumPy helpers for many short lists held as one array of values and one of offsets."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# The odd number nearest to 2**64 over the golden ratio, by which hashes multiply.
+HASH_BASE = 0x9E3779B97F4A7C15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
@@ -80,6 +84,40 @@ def positions_in(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == wanted, places, -1)
 
 
+class KeyIndex(NamedTuple):
+    """An open-addressing hash table from distinct 64-bit keys to their positions."""
+
+    keys: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "KeyIndex":
+        """Index ``keys`` in a table that is at most a quarter full."""
+        index = cls(keys, np.full(4 << len(keys).bit_length(), -1, np.int32))
+        waiting, at = np.arange(len(keys)), index._home(keys)
+        while len(waiting):
+            is_free = index.slots[at] < 0
+            index.slots[at[is_free]] = waiting[is_free]
+            lost = index.slots[at] != waiting
+            waiting, at = waiting[lost], (at[lost] + 1) % len(index.slots)
+        return index
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted key, or -1."""
+        at = self._home(wanted)
+        places = self.slots.take(at)
+        unsure = np.flatnonzero(places >= 0)
+        while len(unsure := unsure[self.keys.take(places[unsure]) != wanted[unsure]]):
+            at[unsure] += 1
+            places[unsure] = self.slots.take(at[unsure], mode="wrap")
+            unsure = unsure[places[unsure] >= 0]
+        return places
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        shift = 65 - len(self.slots).bit_length()
+        return (keys.view(np.uint64) * HASH_BASE >> shift).view(np.int64)
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Values and offsets as an Arrow list column. Hashes become Spark's signed longs."""
     if isinstance(values, np.ndarray) and values.dtype == np.uint64:

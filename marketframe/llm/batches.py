@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,10 +20,34 @@ cloudpickle.register_pickle_by_value(marketframe)
 # Array code needs some tens of bytes per byte of text; this much stays near the CPU's caches.
 BATCH_BYTES = 1 << 20
 
+# Spark's own batch sizes suit narrow rows; with texts they make buffers of tens of megabytes.
+_TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+# Kernels allocate the same few megabytes for every batch. With these, a worker keeps and reuses
+# them in one heap, instead of having the system map and clear fresh pages each time.
+_WORKER_ENVIRONMENT = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(192 << 20),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+}
+
 Columns = Mapping[str, object]
 Batches = Iterator[pa.RecordBatch]
 
 
+def tune_for_texts(spark: SparkSession) -> None:
+    """Make a session frugal with memory on long rows. What it has set itself is left alone."""
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
+    for name, value in _TEXT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column as kernels take it: null is empty and a broken byte is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)

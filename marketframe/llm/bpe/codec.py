@@ -1,32 +1,28 @@
 """Encode and decode batches of texts with a byte-level BPE vocabulary."""
 
-import heapq
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketframe.llm.arrays import from_lists, to_lists
+from marketframe.llm.bpe.merging import Merger
 from marketframe.llm.bpe.splitter import WordSplitter
 from marketframe.llm.bpe.transducer import Transducer
 from marketframe.llm.text import cut_bytes, utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Longer words rarely come twice, so they are merged afresh instead of being compiled or cached.
-LONGEST_KEPT_WORD = 64
-_CACHED_WORDS = 1 << 16
-
 
 class Vocabulary(NamedTuple):
-    """Each id's bytes, each mergeable pair's rank and result, and the special strings' ids."""
+    """Each id's bytes, the merges as ``Merger`` takes them, and the special strings' ids."""
 
     pieces: list[bytes]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: np.ndarray
     specials: dict[bytes, int]
 
 
@@ -50,7 +46,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         if token not in pieces:
             pieces[token] = text.translate(hidden).encode("latin-1")
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-    merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+    merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3)
     return Vocabulary([pieces.get(i, b"") for i in range(max(pieces) + 1)], merges, specials)
 
 
@@ -58,12 +54,12 @@ class Codec:
     """Looks each distinct word of a batch up in the lexicon, and merges the others exactly."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Transducer | None = None) -> None:
-        self._vocabulary = vocabulary
+        byte_ids = {piece: token for token, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
+        self._merger = Merger(vocabulary.merges, np.int32([byte_ids[b] for b in sorted(byte_ids)]))
         self._lexicon = lexicon or Transducer.compile({})
+        self._specials = vocabulary.specials
         self._splitter = WordSplitter(vocabulary.specials)
         self._pieces = pa.array([*vocabulary.pieces, b""], pa.large_binary())
-        self._byte_ids = {p[0]: token for token, p in enumerate(vocabulary.pieces) if len(p) == 1}
-        self._merge_cached = lru_cache(_CACHED_WORDS)(self.merge)
 
     def words(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The words of all texts, and the offsets that part them by text."""
@@ -75,19 +71,23 @@ class Codec:
         """Each text's ids. A null text is empty."""
         words, word_offsets = self.words(texts)
         coded = words.dictionary_encode()
-        known_ids, known_offsets = self._lexicon.translate(*utf8(coded.dictionary))
-        unseen = np.flatnonzero(np.diff(known_offsets) == 0)
-        merged = [
-            self._merge_cached(word) if len(word) <= LONGEST_KEPT_WORD else self.merge(word)
-            for word in coded.dictionary.take(unseen).to_pylist()
-        ]
-        known = to_lists(known_ids, known_offsets)
-        entries = pa.concat_arrays([known, pa.array(merged, known.type)])
-        entry_of = np.arange(len(known))
-        entry_of[unseen] = np.arange(len(known), len(entries))
-        ids, id_offsets = from_lists(entries.take(entry_of[coded.indices.to_numpy()]))
+        ids, id_offsets = from_lists(self.encode_words(coded.dictionary).take(coded.indices))
         return to_lists(ids, id_offsets[word_offsets])
 
+    def encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of each word."""
+        known = to_lists(*self._lexicon.translate(*utf8(words)))
+        unseen = np.flatnonzero(known.value_lengths().to_numpy() == 0)
+        unseen_words = words.take(unseen)
+        merged = to_lists(*self._merger.merge(*utf8(unseen_words)))
+        specials = pa.array([[token] for token in self._specials.values()], known.type)
+        special = pc.index_in(unseen_words, pa.array(list(self._specials), words.type))
+
+        entry_of = np.arange(len(known))
+        own_entry = pc.coalesce(special, len(specials) + np.arange(len(unseen)))
+        entry_of[unseen] = len(known) + own_entry.to_numpy()
+        return pa.concat_arrays([known, specials, merged]).take(entry_of)
+
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Each list's text. Null and unknown ids are skipped, and broken bytes become U+FFFD."""
         tokens, offsets = from_lists(ids)
@@ -97,31 +97,6 @@ class Codec:
         texts = cut_bytes(data, piece_offsets[offsets])
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
-    def merge(self, word: bytes) -> list[int]:
-        """Merge the best-ranked, leftmost pair until none is left, in O(n log n)."""
-        _, merges, specials = self._vocabulary
-        if word in specials:
-            return [specials[word]]
-        # A linked list that ends in None, which is also what stands before its first item.
-        ids = [*map(self._byte_ids.__getitem__, word), None]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(word)))
-        pairs = enumerate(zip(ids, ids[1:]))
-        queue = [(rule, left) for left, pair in pairs if (rule := merges.get(pair))]
-        heapq.heapify(queue)
-        while queue:
-            rule, left = heapq.heappop(queue)
-            right = after[left]
-            if merges.get((ids[left], ids[right])) is not rule:
-                continue
-            ids[left], ids[right] = rule[1], None
-            after[left] = after[right]
-            before[after[left]] = left
-            if rule := merges.get((ids[before[left]], ids[left])):
-                heapq.heappush(queue, (rule, before[left]))
-            if rule := merges.get((ids[left], ids[after[left]])):
-                heapq.heappush(queue, (rule, left))
-        return [token for token in ids if token is not None]
-
 
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}

@@ -3,19 +3,26 @@
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketframe.llm.arrays import from_lists, to_lists
 from marketframe.llm.batches import Batches, Columns, map_stream, texts_by_id
-from marketframe.llm.bpe.codec import LONGEST_KEPT_WORD, Codec, Vocabulary, load_vocabulary
+from marketframe.llm.bpe.codec import Codec, Vocabulary, load_vocabulary
 from marketframe.llm.bpe.transducer import Transducer
 from marketframe.llm.mapped import map_arrays, model_folder, save_arrays
+from marketframe.llm.text import cut_bytes, utf8
 
 # Each distinct word of a batch is translated once, so larger batches than usual pay.
 _BATCH_BYTES = 3 << 20
-_COUNTS_PER_TASK = 1 << 19
+_COUNTS_PER_TASK = 1 << 21
+
+# Longer words rarely come twice, and are merged afresh instead of being compiled.
+_LONGEST_COMPILED_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -42,7 +49,7 @@ class Tokenizer:
 
 
 def compile_lexicon(
-    docs: DataFrame, tokenizer: Tokenizer, words: int = 200_000, folder: str | None = None
+    docs: DataFrame, tokenizer: Tokenizer, words: int = 100_000, folder: str | None = None
 ) -> Tokenizer:
     """Count the words of all texts and compile the most frequent into a file in ``folder``.
 
@@ -62,48 +69,63 @@ def compile_lexicon(
 
     frequent = (
         map_stream(texts_by_id(docs), count, "word binary, count long", _BATCH_BYTES)
-        .where(F.length("word") <= LONGEST_KEPT_WORD)
+        .where(F.length("word") <= _LONGEST_COMPILED_WORD)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 1)
         .orderBy(F.desc("count"), "word")
         .limit(words)
     )
-    merge = tokenizer.codec().merge
-    lexicon = Transducer.compile({w: merge(w) for w in frequent.toArrow()["word"].to_pylist()})
+    chosen = frequent.toArrow()["word"].combine_chunks().cast(pa.large_binary())
+    ids = tokenizer.codec().encode_words(chosen)
+    lexicon = Transducer.compile(dict(zip(chosen.to_pylist(), ids.to_pylist())))
     path = save_arrays(model_folder(docs.sparkSession, folder), lexicon._asdict())
     return replace(tokenizer, lexicon_path=path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each row's ``doc_id`` and the ``ids`` of its whole ``text``, without a shuffle.
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """Each row's ``doc_id``, and the ``ids`` of its whole ``text`` with their number ``n_tokens``.
 
     The ids are those of the tokenizers library with no tokens added; a special string in a text
-    gets its special id. A null or empty text has no ids. Rows are independent, so repeated rows and
-    null ids come back as they are, and no rows give no rows.
+    gets its special id. They are an array or, if ``packed``, little-endian 32-bit integers in one
+    binary value, which Spark moves much faster. Nothing is shuffled.
+
+    A null or empty text has no ids. Rows are independent, so repeated rows and null ids come back
+    as they are, and no rows give no rows.
     """
 
     def encode(batches: Batches) -> Iterator[Columns]:
         codec = tokenizer.codec()
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
+            ids = codec.encode(batch["text"])
+            values, offsets = from_lists(ids)
+            if packed:
+                ids = cut_bytes(values.astype("<u4").view(np.uint8), 4 * offsets)
+            yield {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": ids}
 
-    return map_stream(texts_by_id(docs), encode, "doc_id long, ids array<int>", _BATCH_BYTES)
+    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    return map_stream(texts_by_id(docs), encode, schema, _BATCH_BYTES)
 
 
-def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each row's ``doc_id`` and the ``text`` of its ``ids``, special strings included.
+def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, keep_ids: bool = False) -> DataFrame:
+    """The rows with the ``text`` of their ``ids``, packed or not, special strings included.
 
-    A null list is empty, null and unknown ids are skipped, and bytes that form no character
-    become U+FFFD.
+    Null ids are an empty text, null and unknown members are skipped, and bytes that form no
+    character become U+FFFD. An earlier column ``text`` is replaced.
     """
+    rows = encoded.drop("text")
+    kept = [field for field in rows.schema if keep_ids or field.name != "ids"]
 
     def decode(batches: Batches) -> Iterator[Columns]:
         codec = tokenizer.codec()
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])}
+            ids = batch["ids"]
+            if not pa.types.is_list(ids.type):
+                data, offsets = utf8(ids)
+                ids = to_lists(data.view("<u4"), offsets // 4)
+            yield {**dict(zip(batch.schema.names, batch.columns)), "text": codec.decode(ids)}
 
-    return map_stream(encoded.select("doc_id", "ids"), decode, "doc_id long, text string")
+    return map_stream(rows, decode, StructType(kept).add("text", "string").toDDL())
 
 
 def _summed(counts: list[pa.StructArray]) -> Columns:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marketframe.llm.arrays import offsets_of, positions_in, ranges
+from marketframe.llm.arrays import KeyIndex, offsets_of, ranges
 
 _LAST = 256
 _LABELS = 512
@@ -21,9 +21,10 @@ _Ids = tuple[int, ...]
 
 
 class Transducer(NamedTuple):
-    """Arcs in flat arrays, sorted by state and label. The last state is the start."""
+    """Arcs in flat arrays, indexed by their state and label. The last state is the start."""
 
     keys: np.ndarray
+    slots: np.ndarray
     targets: np.ndarray
     output_offsets: np.ndarray
     outputs: np.ndarray
@@ -49,8 +50,9 @@ class Transducer(NamedTuple):
             labelled = (((*w[:-1], w[-1] + _LAST), tuple(ids)) for w, ids in lexicon.items())
             build(sorted(labelled), 0)
         arcs = [(state, *arc) for own, state in states.items() for arc in own]
+        keys = np.array([state * _LABELS + label for state, label, _, _ in arcs], np.int64)
         return cls(
-            keys=np.array([state * _LABELS + label for state, label, _, _ in arcs], np.int64),
+            *KeyIndex.of(keys),
             targets=np.array([target for *_, target in arcs], np.int32),
             output_offsets=offsets_of([len(ids) for _, _, ids, _ in arcs]).astype(np.int32),
             outputs=np.array([token for _, _, ids, _ in arcs for token in ids], np.int32),
@@ -58,22 +60,24 @@ class Transducer(NamedTuple):
 
     def translate(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many non-empty words, and their offsets. An unknown word gets none."""
-        labels = data.astype(np.int64)
+        index, labels = KeyIndex(self.keys, self.slots), data.astype(np.int16)
         labels[offsets[1:] - 1] += _LAST
-        arc_of_byte = np.full(len(data), -1)
+        arc_of_byte = np.full(len(data), -1, np.int32)
         places = offsets[:-1]
         states = np.full(len(places), self.keys[-1] // _LABELS if len(self.keys) else 0)
         while len(places):
-            arcs = arc_of_byte[places] = positions_in(self.keys, states * _LABELS + labels[places])
-            goes_on = (arcs >= 0) & (labels[places] < _LAST)
-            places, states = places[goes_on] + 1, self.targets[arcs[goes_on]].astype(np.int64)
+            read = labels.take(places)
+            arcs = arc_of_byte[places] = index.find(states * _LABELS + read)
+            goes_on = np.flatnonzero((arcs >= 0) & (read < _LAST))
+            places, states = places[goes_on] + 1, self.targets.take(arcs[goes_on]).astype(np.int64)
 
         is_known = arc_of_byte[offsets[1:] - 1] >= 0
         arcs = arc_of_byte[np.repeat(is_known, np.diff(offsets))]
-        starts = self.output_offsets[arcs]
-        counts = self.output_offsets[arcs + 1] - starts
+        starts = self.output_offsets.take(arcs)
+        counts = self.output_offsets[1:].take(arcs) - starts
         word_offsets = offsets_of(counts)[offsets_of(np.diff(offsets) * is_known)]
-        return self.outputs[ranges(starts, counts)], word_offsets
+        writing = np.flatnonzero(counts)
+        return self.outputs.take(ranges(starts[writing], counts[writing])), word_offsets
 
 
 def _common_start(sequences: list[_Ids]) -> _Ids:

@@ -9,8 +9,17 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from marketframe.llm.arrays import changes, list_sums, mix, offsets_of, ranges, remaining, slices
-from marketframe.llm.text import HASH_BASE, spaced_words
+from marketframe.llm.arrays import (
+    HASH_BASE,
+    changes,
+    list_sums,
+    mix,
+    offsets_of,
+    ranges,
+    remaining,
+    slices,
+)
+from marketframe.llm.text import spaced_words
 
 _SKETCH_BITS = 4
 _SHINGLES_IN_CACHE = 1 << 15

@@ -8,9 +8,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import from_lists
 from marketframe.llm.batches import Batches, Columns, map_stream, rows_of
-from marketframe.llm.bpe import Tokenizer, compile_lexicon, encode_texts
+from marketframe.llm.bpe import Tokenizer, compile_lexicon, decode_ids, encode_texts
 from marketframe.llm.chat import ChatFormat, format_chats, read_chats
 from marketframe.llm.decontamination import contamination
 from marketframe.llm.licenses import scan_licenses, train_license_classifier
@@ -121,31 +120,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """Encode documents through their own lexicon, decode the ids again, and digest both."""
-    tokenizer = compile_lexicon(docs, Tokenizer.of(docs.sparkSession))
-
-    def digest(batches: Batches) -> Iterator[Columns]:
-        codec = tokenizer.codec()
-        for batch in batches:
-            ids, offsets = from_lists(batch["ids"])
-            ids, texts = ids.astype("<u4"), codec.decode(batch["ids"])
-            yield {
-                "doc_id": batch["doc_id"],
-                "n_tokens": offsets[1:] - offsets[:-1],
-                "ids_sha256": [_sha256(ids[a:b].data) for a, b in zip(offsets, offsets[1:])],
-                "decoded_sha256": [_sha256(text.encode()) for text in texts],
-                "ids": batch["ids"],
-            }
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    encoded = encode_texts(docs, tokenizer)
-    return map_stream(encoded, digest, f"{schema}, ids array<int>" if keep_ids else schema)
-
-
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens and digests of its ids and of their decoded text."""
-    return token_round_trip(read_corpus(spark, data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
+    tokenizer = compile_lexicon(docs, Tokenizer.of(spark))
+    encoded = encode_texts(docs, tokenizer, packed=True).withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = decode_ids(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +139,3 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold(folds: int) -> Column:
     """A document's fold, which is the same in every run and on every engine."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
-
-
-def _sha256(data: bytes | memoryview) -> str:
-    return hashlib.sha256(data).hexdigest()

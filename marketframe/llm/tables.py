@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.llm.batches import tune_for_texts
 from marketframe.sources.tables import SchemaError, table_path
 
 REQUIRED_COLUMNS = {
@@ -16,6 +17,7 @@ REQUIRED_COLUMNS = {
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with all its columns. Raises ``SchemaError`` if a required one is missing."""
+    tune_for_texts(spark)
     path = table_path(data_dir, table)
     rows = spark.read.parquet(path)
     found = {name.lower() for name in rows.columns}

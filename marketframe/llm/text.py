@@ -9,10 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketframe.llm.arrays import list_sums, mix, offsets_of, ranges
-
-# The odd number nearest to 2**64 over the golden ratio: the base of all polynomial hashes.
-HASH_BASE = 0x9E3779B97F4A7C15
+from marketframe.llm.arrays import HASH_BASE, list_sums, mix, offsets_of, ranges
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _UNCLASSIFIED = 255

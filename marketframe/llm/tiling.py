@@ -4,8 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marketframe.llm.arrays import offsets_of, positions_in
-from marketframe.llm.text import HASH_BASE
+from marketframe.llm.arrays import HASH_BASE, offsets_of, positions_in
 
 
 class Tile(NamedTuple):
