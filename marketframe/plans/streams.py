@@ -1,6 +1,7 @@
 """Jobs that stream the input tables into a live table and return it once they have caught up.
 
 Run again with the same ``database``, a job resumes from its checkpoint and reads only new files.
+Its ``feed`` says whether files are streamed where they lie, and how large a batch may be.
 """
 
 from collections.abc import Callable
@@ -10,67 +11,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.sources.records import read_current_models
 from marketframe.storage import Database
+from marketframe.storage.files import Location
 from marketframe.streaming import live
-from marketframe.streaming.feeds import replay_table
+from marketframe.streaming.feeds import REPLAY, Feed
 from marketframe.streaming.runner import LiveTable, start_updates
 
 
 def stream_price_upsert(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Clean daily bars, kept current from overlapping, late and repeated downloads."""
-    return _catch_up(spark, data_dir, database, "live_bars", live.LiveBars)
+    return _catch_up(spark, data_dir, database, feed, "live_bars", live.LiveBars)
 
 
 def stream_weekly_bars(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Weekly bars, kept current from daily downloads that correct one another."""
-    return _catch_up(spark, data_dir, database, "live_weeks", live.LiveWeeklyBars)
+    return _catch_up(spark, data_dir, database, feed, "live_weeks", live.LiveWeeklyBars)
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Next-day predictions for arriving bars, rescored when late or corrected bars come in."""
     scores = partial(live.LiveScores, models=read_current_models(spark, data_dir))
-    return _catch_up(spark, data_dir, database, "live_scores", scores)
+    return _catch_up(spark, data_dir, database, feed, "live_scores", scores)
 
 
 def stream_macro_features(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Arriving bars with the figures known on their day, corrected when a release comes late."""
     features = partial(live.LiveFeatures, with_target=False)
-    return _catch_up(spark, data_dir, database, "live_features", features)
+    return _catch_up(spark, data_dir, database, feed, "live_features", features)
 
 
 def stream_latest_releases(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """The newest figure of every regional series, kept current as releases and revisions arrive."""
-    return _catch_up(spark, data_dir, database, "live_releases", live.LiveLatestReleases)
+    return _catch_up(spark, data_dir, database, feed, "live_releases", live.LiveLatestReleases)
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Each stock's monthly forecast error, kept current as forecasts and prices arrive."""
-    return _catch_up(spark, data_dir, database, "live_errors", live.LiveForecastErrors)
+    return _catch_up(spark, data_dir, database, feed, "live_errors", live.LiveForecastErrors)
 
 
 def _catch_up(
     spark: SparkSession,
     data_dir: str,
     database: Database | None,
+    feed: Feed,
     name: str,
     open_table: Callable[[Database, str], LiveTable],
 ) -> DataFrame:
     database = database or Database.scratch(spark)
+    checkpoint = Location(spark, database.path(f"{name}_checkpoint"))
+    staging = Location(spark, database.path(f"{name}_staged"))
+    if checkpoint.exists() and staging.exists() != bool(feed.replay_batches):
+        raise ValueError(f"{name} was started with another kind of feed, and cannot change it")
     table = open_table(database, name)
-    streams = {
-        source: replay_table(spark, data_dir, source, database.path(f"{name}_staged_{source}"))
-        for source in table.inputs
-    }
-    start_updates(table, streams, database.path(f"{name}_checkpoint")).awaitTermination()
+    streams = {source: feed.open(spark, data_dir, source, staging.path) for source in table.inputs}
+    start_updates(table, streams, checkpoint.path).awaitTermination()
     return table.read()

@@ -1,7 +1,9 @@
 """Read files against a declared schema."""
 
 import hashlib
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from marketframe.functions.names import quoted
 from marketframe.operators.columns import stack
+from marketframe.sources.footers import schema_examples
 from marketframe.sources.schemas import TABLE_SCHEMAS
 from marketframe.storage.files import Location
 
@@ -54,18 +57,30 @@ def read_files(
 ) -> DataFrame:
     """Read Parquet, ORC, CSV or JSON files as ``schema``, with NaN and infinities as null.
 
-    Spark would read a missing Parquet or ORC column as all null; here it raises ``SchemaError``.
+    Spark would read a column that a Parquet or ORC file lacks as null; here any such file raises
+    ``SchemaError``.
     """
     reader = spark.read.format(file_format)
     declared = StructType.fromDDL(schema)
     if file_format in _TEXT_OPTIONS:
         rows = reader.schema(declared).options(**_TEXT_OPTIONS[file_format]).load(path)
     else:
-        check_schema(reader.load(path).schema, declared, path)
         rows = reader.schema(declared).load(path)
+        check_files(spark, rows.inputFiles(), schema, file_format)
     return null_non_finite(rows)
 
 
+def check_files(
+    spark: SparkSession, files: Sequence[str], schema: str, file_format: str = "parquet"
+) -> None:
+    """Raise ``SchemaError`` naming a file that does not fit ``schema``, if there is one."""
+    for file in map(unquote, schema_examples(spark, files, file_format)):
+        # Folders named like "symbol=A" hold columns too.
+        base = re.sub(r"(/[^/=]+=[^/]*)*/[^/]*$", "", file)
+        found = spark.read.format(file_format).option("basePath", base).load(file).schema
+        check_schema(found, StructType.fromDDL(schema), file)
+
+
 def check_schema(found: StructType, declared: StructType, origin: str) -> None:
     """Raise ``SchemaError`` naming every declared column that is missing or mistyped."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}

@@ -1,7 +1,8 @@
 """Where jobs keep their results. A stored table's files are never changed or deleted."""
 
 from marketframe.storage.database import Database
-from marketframe.storage.scratch import materialize
-from marketframe.storage.tables import UpsertTable, VersionedTable
+from marketframe.storage.keyed import UpsertTable
+from marketframe.storage.scratch import materialize, release
+from marketframe.storage.tables import VersionedTable
 
-__all__ = ["Database", "UpsertTable", "VersionedTable", "materialize"]
+__all__ = ["Database", "UpsertTable", "VersionedTable", "materialize", "release"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
@@ -14,17 +15,21 @@ from pyspark.sql.types import StructType
 from marketframe.functions.names import quoted
 from marketframe.operators.columns import stack
 from marketframe.storage.files import Location
+from marketframe.storage.keyed import UpsertTable
 from marketframe.storage.scratch import scratch_name, shared_folder
-from marketframe.storage.tables import UpsertTable, VersionedTable
+from marketframe.storage.tables import VersionedTable
 from marketframe.storage.versions import VersionFolders
 
+_PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+
 
 class Database:
     """Opens the database ``name``, creating it if it is absent.
 
     Each table is a ``VersionedTable`` in a folder under ``location``, by default the catalog's
     folder for the database. The catalog points at the current version, so SQL users see an
-    ordinary table that never shows a half-written state.
+    ordinary table that never shows a half-written state. Each version also records its catalog
+    entries, so opening a database restores any that a stopped job or a lost catalog left out.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -39,6 +44,8 @@ class Database:
             location = Location(spark, location).absolute()
             spark.sql(f"{create} LOCATION ?", [self.name, location])
         self.location = location.rstrip("/")
+        for folder in self._published():
+            self._publish(folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -75,8 +82,7 @@ class Database:
 
         If the current version already has ``tag`` it is kept, and ``df`` is never computed.
         """
-        self._require_ours(table)
-        self._register(table, self._store(table, df, (), tag), df.schema, description)
+        self._store(table, df, {"column": None, "descriptions": {_plain(table): description}}, tag)
         return self.table(table)
 
     def save_parts(
@@ -93,27 +99,31 @@ class Database:
         One pass writes all the tables, so they always come from the same run. A value without
         rows gets an empty table. Returns all rows as read back, with ``column`` last.
         """
-        for value in descriptions:
-            self._require_ours(f"{prefix}_{value}")
-        folder = self._store(prefix, df, (column,), tag)
-        part_schema = StructType([field for field in df.schema if field.name != column])
-        for value, description in descriptions.items():
-            part = Location(self.spark, f"{folder}/{column}={value}")
-            part.make_folder()
-            self._register(f"{prefix}_{value}", part.path, part_schema, description)
-        return stack(
-            self.table(f"{prefix}_{value}").withColumn(column, F.lit(value))
-            for value in descriptions
-        )
+        names = {_plain(f"{prefix}_{value}"): text for value, text in descriptions.items()}
+        entries = {"column": column, "values": list(descriptions), "descriptions": names}
+        self._store(prefix, df, entries, tag)
+        return self._read_back(entries)
 
     def restore(self, table: str, version: int) -> DataFrame:
-        """Roll a table back by saving an earlier version as the newest."""
-        rows = self.versioned(table).read(version)
-        return self.save(table, rows, f"Restored from version {version}.")
+        """Roll back to an earlier version's rows, schema and description, as a new version.
+
+        Tables that were saved together are rolled back together, whether one of them or their
+        prefix is named. Returns the rows of the named table, or of all for a prefix.
+        """
+        owners = (name for name, own in self._published().items() if _plain(table) in own)
+        folder = next(owners, table)
+        stored = self.versioned(folder)
+        earlier = stored.versions.get(version)
+        self._write(folder, stored.read(version), earlier.details, earlier.tag)
+        self._publish(folder)
+        return self._read_back(earlier.details) if folder == table else self.table(table)
+
+    def description(self, table: str) -> str:
+        """What the catalog says about a table."""
+        return self.spark.catalog.getTable(self.qualified(table)).description
 
     def describe(self, table: str) -> DataFrame:
         """One row per column: its type, the table's description, and counts of rows and nulls."""
-        description = self.spark.catalog.getTable(self.qualified(table)).description
         rows = self.table(table)
         columns = [
             F.struct(
@@ -128,7 +138,7 @@ class Database:
         return rows.agg(F.array(*columns).alias("columns")).select(
             F.lit(_plain(table)).alias("table_name"),
             F.inline("columns"),
-            F.lit(description).alias("description"),
+            F.lit(self.description(table)).alias("description"),
         )
 
     def save_model(self, name: str, model: PipelineModel) -> None:
@@ -146,22 +156,64 @@ class Database:
         if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} was not saved by this library; refusing to replace it")
 
-    def _store(self, table: str, df: DataFrame, partitions: Sequence[str], tag: str | None) -> str:
-        """Save a new version unless the current one has tag, and return its folder."""
-        stored = self.versioned(table)
-        if tag is None or not stored.has_tag(tag):
-            stored.save(df, partition_by=partitions, tag=tag)
-        return stored.versions.path(stored.current_version())
-
-    def _register(self, table: str, folder: str, schema: StructType, description: str) -> None:
-        """Point the catalog at a folder. The table is external, so dropping it removes no file."""
-        name = self.qualified(table)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-        self.spark.catalog.createTable(name, folder, "parquet", schema.toNullable(), description)
+    def _store(self, folder: str, df: DataFrame, entries: dict, tag: str | None) -> None:
+        """Save a new version unless the current one has ``tag``, and publish it."""
+        if tag is None or not self.versioned(folder).has_tag(tag):
+            self._write(folder, df, entries, tag)
+        self._publish(folder)
+
+    def _write(self, folder: str, df: DataFrame, entries: dict, tag: str | None) -> None:
+        for table in entries["descriptions"]:
+            self._require_ours(table)
+        partitions = [entries["column"]] if entries["column"] else []
+        self.versioned(folder).save(df, partition_by=partitions, tag=tag, details=entries)
+
+    def _published(self) -> dict[str, list[str]]:
+        """The folders whose current version belongs in the catalog, with their tables' names."""
+        names = filter(_PLAIN_NAME.fullmatch, Location(self.spark, self.location).children())
+        current = {name: self.versioned(name).versions.current() for name in names}
+        return {
+            name: list(version.details["descriptions"])
+            for name, version in current.items()
+            if version and "descriptions" in version.details
+        }
+
+    def _publish(self, folder: str) -> None:
+        """Point the catalog at the current version of a folder."""
+        stored = self.versioned(folder)
+        version = stored.versions.get()
+        path, column = stored.versions.path(version.number), version.details["column"]
+        schema = StructType([field for field in stored.schema() if field.name != column])
+        paths = [f"{path}/{column}={value}" for value in version.details.get("values", ())] or [path]
+        for (table, description), own in zip(version.details["descriptions"].items(), paths):
+            self._register(table, Location(self.spark, own), schema.toNullable(), description)
+
+    def _register(self, table: str, folder: Location, schema: StructType, description: str) -> None:
+        """Tables are external, so dropping one removes no file. Only a new schema needs that."""
+        name, sql = self.qualified(table), self.spark.sql
+        folder.make_folder()
+        if self.spark.catalog.tableExists(name):
+            entry = json.loads(sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+            if unquote(entry.get("location", "")) == folder.absolute():
+                return
+            self._require_ours(table)
+            if self.table(table).schema == schema:
+                sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, folder.path])
+                sql("COMMENT ON TABLE IDENTIFIER(?) IS ?", [name, description])
+                return
+            sql("DROP TABLE IDENTIFIER(?)", [name])
+        self.spark.catalog.createTable(name, folder.path, "parquet", schema, description)
+
+    def _read_back(self, entries: dict) -> DataFrame:
+        tables = map(self.table, entries["descriptions"])
+        if not entries["column"]:
+            return next(tables)
+        values = map(F.lit, entries["values"])
+        return stack(rows.withColumn(entries["column"], v) for rows, v in zip(tables, values))
 
 
 def _plain(name: str) -> str:
     """A name as the catalog stores it. It also names a folder, so it may hold no punctuation."""
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} may hold only letters, digits and underscores")
     return name.lower()

@@ -2,7 +2,8 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -13,6 +14,7 @@ class Location:
         self.path = path.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -41,6 +43,13 @@ class Location:
             raise FileExistsError(self.path)
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove, ahead of time, the folder that ``make_temporary_folder`` created here."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not created by this run")
+        self._file_system.delete(self._path, True)
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -61,8 +70,14 @@ class Location:
         if not self._file_system.rename(draft, self._path):
             raise OSError(f"could not create {self.path}")
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each data file here or below."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(self.path)
+        return listed.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
+
     def fingerprint(self) -> str:
-        """A text that changes when files here are added, removed or replaced."""
-        summary = self._file_system.getContentSummary(self._path)
-        modified = self._file_system.getFileStatus(self._path).getModificationTime()
-        return f"{self.path}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        """A text that changes when any file here is added, removed, or replaced at any size."""
+        digest = F.xxhash64("path", "length", "modificationTime")
+        count, combined = self.files().agg(F.count("*"), F.bit_xor(digest)).first()
+        return f"{self.path}:{count}:{combined}"

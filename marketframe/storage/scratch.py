@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,9 @@ from marketframe.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that ``materialize`` made for each of its results. No other may be released.
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -38,4 +42,11 @@ def materialize(df: DataFrame) -> DataFrame:
     folder.make_temporary_folder()
     path = f"{folder.path}/rows"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a result of ``materialize`` before the application ends. Nothing may read it again."""
+    _FOLDERS.pop(stored).remove_temporary_folder()

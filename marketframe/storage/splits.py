@@ -1,7 +1,12 @@
 """The three tables that hold the training, validation and test rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from marketframe.operators.datasets import return_splits
+from marketframe.sources.prices import read_bars
+from marketframe.sources.tables import input_fingerprint
 from marketframe.storage.database import Database
 
 _PREFIX = "returns"
@@ -21,6 +26,21 @@ def split_table(split: str) -> str:
     return f"{_PREFIX}_{split}"
 
 
-def save_splits(database: Database, rows: DataFrame, *, tag: str | None = None) -> DataFrame:
+def save_splits(
+    database: Database, rows: DataFrame, *, note: str = "", tag: str | None = None
+) -> DataFrame:
     """Replace the three tables with the output of ``return_splits``, and read them back."""
-    return database.save_parts(_PREFIX, rows, "split", _DESCRIPTIONS, tag=tag)
+    descriptions = {split: f"{text} {note}".strip() for split, text in _DESCRIPTIONS.items()}
+    return database.save_parts(_PREFIX, rows, "split", descriptions, tag=tag)
+
+
+def current_splits(database: Database, data_dir: str, start: date) -> DataFrame:
+    """The three tables' rows, which are saved first unless they were made from these very prices."""
+    rows = return_splits(read_bars(database.spark, data_dir, start=start))
+    tag = input_fingerprint(database.spark, data_dir, ["price_bars"], start)
+    return save_splits(database, rows, tag=tag)
+
+
+def splits_version(database: Database) -> int:
+    """The number of the three tables' current version, which ``Database.restore`` takes."""
+    return database.versioned(_PREFIX).current_version()

@@ -1,15 +1,13 @@
-"""Parquet tables that keep their history and can be updated by key."""
+"""Parquet tables that keep their history."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketframe.operators.latest import latest_rows
 from marketframe.storage.files import Location
-from marketframe.storage.versions import VERSION_COLUMN, Version, VersionFolders
+from marketframe.storage.versions import VersionFolders
 
 
 class VersionedTable:
@@ -20,16 +18,26 @@ class VersionedTable:
         self.versions = VersionFolders(Location(spark, path))
 
     def save(
-        self, df: DataFrame, *, partition_by: Sequence[str] = (), tag: str | None = None
+        self,
+        df: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        tag: str | None = None,
+        details: dict | None = None,
     ) -> int:
         """Make ``df`` the current version and return its number."""
         write = df.write.partitionBy(*partition_by).parquet
-        return self.versions.add(write, schema=df.schema.json(), tag=tag).number
+        marker = {"schema": df.schema.json(), "tag": tag, "describe": lambda _: details or {}}
+        return self.versions.add(write, **marker).number
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version's rows, by default the current one's. Later saves do not affect the result."""
-        found = self.versions.get(version)
-        return self.spark.read.schema(_schema(found)).parquet(self.versions.path(found.number))
+        number = self.versions.get(version).number
+        return self.spark.read.schema(self.schema(number)).parquet(self.versions.path(number))
+
+    def schema(self, version: int | None = None) -> StructType:
+        """A version's schema, by default the current one's."""
+        return StructType.fromJson(json.loads(self.versions.get(version).schema))
 
     def restore(self, version: int) -> int:
         """Roll back by copying an earlier version into a new one, whose number is returned."""
@@ -51,121 +59,3 @@ class VersionedTable:
         """Whether the current version was saved with ``tag``."""
         current = self.versions.current()
         return current is not None and current.tag == tag
-
-
-class UpsertTable(VersionedTable):
-    """A versioned table with one row per ``key``, updated by writing only the new rows.
-
-    Of the rows stored for a key, the one highest in ``rank`` counts, and among equals the one
-    written last. So an update costs as much as its own rows, and repeating one, as a restarted
-    stream does, changes nothing. After ``compact_after`` updates the table is saved whole again,
-    which keeps reads from growing with the number of updates.
-
-    ``time`` names a key column, never null, in which updates tend to be recent. Rows older than all
-    pending updates are read without a shuffle, and compaction orders the files by it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        rank: Sequence[str] = (),
-        *,
-        time: str | None = None,
-        compact_after: int = 30,
-    ) -> None:
-        if time is not None and time not in key:
-            raise ValueError(f"{time} is not part of the key")
-        super().__init__(spark, path)
-        self.key = tuple(key)
-        self.rank = (*rank, VERSION_COLUMN)
-        self.time = time
-        self.compact_after = compact_after
-
-    def upsert(self, df: DataFrame) -> DataFrame:
-        """Merge in rows that are unique by key. Returns them as stored, for cheap further use."""
-        layers = self._layers() if self.exists() else []
-        if layers and df.schema.simpleString() != _schema(layers[0]).simpleString():
-            raise ValueError(f"rows do not match the schema of {self.versions.root.path}")
-        added = self.versions.add(df.write.parquet, schema=df.schema.json(), is_snapshot=not layers)
-        if len(layers) >= self.compact_after:
-            self.compact()
-        return super().read(added.number)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stood at a version, by default the current one."""
-        layers = self._layers(version)
-        if len(layers) == 1:
-            return super().read(layers[0].number)
-        settled, contested = self._divide(layers)
-        return settled.unionByName(self.resolve(contested))
-
-    def read_with_outcome(self, since: int, compared: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, each with its ``outcome``: inserted, updated or unchanged.
-
-        A row is updated if any ``compared`` column, by default any at all, differs from version
-        ``since``. Null equals null. Both states are resolved together, in one shuffle.
-        """
-        layers = list(dict.fromkeys([*self._layers(), *self._layers(since)]))
-        settled, contested = self._divide(layers)
-        values = F.struct(*(compared or [name for name in settled.columns if name not in self.key]))
-
-        highest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.rank))
-        whole = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        before = F.first(F.when(F.col(VERSION_COLUMN) <= since, values), ignorenulls=True)
-        ranked = contested.withColumns(
-            {"_place": F.row_number().over(highest_first), "_before": before.over(whole)}
-        )
-        outcome = (
-            F.when(F.isnull("_before"), "inserted")
-            .when(values.eqNullSafe(F.col("_before")), "unchanged")
-            .otherwise("updated")
-        )
-        labelled = ranked.where("_place = 1").select(*settled.columns, outcome.alias("outcome"))
-        return settled.withColumn("outcome", F.lit("unchanged")).unionByName(labelled)
-
-    def candidates(self) -> DataFrame:
-        """All stored rows, replaced ones too. Narrow these by key, then ``resolve`` the rest."""
-        return self._scan(self._layers())
-
-    def resolve(self, candidates: DataFrame) -> DataFrame:
-        """The row that counts for each key among ``candidates``."""
-        return latest_rows(candidates, self.key, self.rank).drop(VERSION_COLUMN)
-
-    def compact(self) -> int:
-        """Save the table whole, so that all of it is read without a shuffle again."""
-        rows = self.read()
-        if self.time:
-            rows = rows.repartitionByRange(*dict.fromkeys((self.time, *self.key)))
-        return self.save(rows)
-
-    def _divide(self, layers: Sequence[Version]) -> tuple[DataFrame, DataFrame]:
-        """The rows of the oldest layer that no other can have replaced, and all the rest."""
-        is_settled = F.lit(False)
-        if self.time and len(layers) > 1:
-            earliest = self._scan(layers[:-1]).agg(F.min(self.time)).first()[0]
-            is_settled = F.lit(True) if earliest is None else F.col(self.time) < earliest
-        oldest = super().read(layers[-1].number)
-        return oldest.where(is_settled), self._scan(layers).where(~is_settled)
-
-    def _scan(self, layers: Sequence[Version]) -> DataFrame:
-        """The rows in the folders of some versions, with the number of their version."""
-        return (
-            self.spark.read.schema(_schema(layers[0]).add(VERSION_COLUMN, "integer"))
-            .option("basePath", self.versions.root.path)
-            .parquet(*sorted({self.versions.path(layer.number) for layer in layers}))
-        )
-
-    def _layers(self, version: int | None = None) -> list[Version]:
-        """The versions from the given one back to the last snapshot."""
-        layers = []
-        for layer in self.versions.newest_first(self.versions.get(version).number):
-            layers.append(layer)
-            if layer.is_snapshot:
-                break
-        return layers
-
-
-def _schema(version: Version) -> StructType:
-    return StructType.fromJson(json.loads(version.schema))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from marketframe.storage.files import Location
 
@@ -15,14 +15,14 @@ _MARKER = "_VERSION.json"
 class Version:
     """What a version's marker says about its folder.
 
-    A version that is not a snapshot holds only changes to those before it. ``tag`` is free text
-    by which a job recognises work it has already done.
+    ``tag`` is free text by which a job recognises work it has already done, and ``details`` is
+    whatever else the writer needs to read the version again.
     """
 
     number: int
     schema: str | None = None
-    is_snapshot: bool = True
     tag: str | None = None
+    details: dict = field(default_factory=dict)
 
 
 class VersionFolders:
@@ -45,12 +45,13 @@ class VersionFolders:
         write: Callable[[str], object],
         *,
         schema: str | None = None,
-        is_snapshot: bool = True,
         tag: str | None = None,
+        describe: Callable[[int], dict] = lambda number: {},
     ) -> Version:
-        """Let ``write`` fill a new folder, then mark it complete."""
-        version = Version(max(self._numbers(), default=0) + 1, schema, is_snapshot, tag)
-        write(self.path(version.number))
+        """Let ``write`` fill a new folder, then mark it complete with what ``describe`` says."""
+        number = max(self._numbers(), default=0) + 1
+        write(self.path(number))
+        version = Version(number, schema, tag, describe(number))
         self._marker(version.number).write_text(json.dumps(asdict(version)))
         self._markers[version.number] = version
         return version

@@ -1,47 +1,96 @@
 """Read input tables as streams of files."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.sources.schemas import TABLE_SCHEMAS
-from marketframe.sources.tables import null_non_finite, read_table, table_path
+from marketframe.sources.tables import check_files, null_non_finite, table_path
 from marketframe.storage.files import Location
 from marketframe.storage.versions import VersionFolders
 
-REPLAY_BATCHES = 3
+# A failure repeats at most this much input, or one file if that is larger.
+BATCH_BYTES = 8 << 30
+
+# The column in which a stream names the file of each row, for the check of its schema.
+FILE_COLUMN = "_file"
+
 _STAGED_FILES_PER_BATCH = 3
 
 # By default Spark silently skips a file that was last modified a week before the newest one.
 _ANY_AGE = "36500d"
 
 
-def stream_files(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
-    return null_non_finite(reader.parquet(folder))
+@dataclass(frozen=True)
+class Feed:
+    """How an input table becomes a stream of batches of at most ``batch_bytes``.
+
+    A folder of files is streamed where it lies. A batch cannot be smaller than a file, so to stream
+    a single file, or one that gets replaced, set ``replay_batches``: new and changed files are then
+    copied into smaller ones, enough for about that many batches, and the copies are streamed.
+    """
+
+    batch_bytes: int = BATCH_BYTES
+    replay_batches: int | None = None
+
+    def open(self, spark: SparkSession, data_dir: str, table: str, staging: str) -> DataFrame:
+        """The stream of a table. A replay keeps its copies under ``staging``."""
+        path = table_path(data_dir, table)
+        if not self.replay_batches:
+            return stream_files(spark, path, table, self.batch_bytes)
+        copies = VersionFolders(Location(spark, staging) / table)
+        _stage(spark, path, table, copies, self.replay_batches * _STAGED_FILES_PER_BATCH)
+        share = max(
+            copy.details["bytes"] // self.replay_batches + copy.details["largest_file"] - 1
+            for copy in copies.newest_first()
+        )
+        staged = stream_files(spark, f"{copies.root.path}/*", table, min(share, self.batch_bytes))
+        return staged.drop(FILE_COLUMN)
+
+
+REPLAY = Feed(replay_batches=3)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, staging: str, batches: int = REPLAY_BATCHES
+def stream_files(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stored input table as a stream of about ``batches`` batches, to catch up on its history.
+    """The Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_AGE}
+    rows = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).parquet(folder)
+    return null_non_finite(rows.withColumn(FILE_COLUMN, F.col("_metadata.file_path")))
 
-    A table of many files is streamed where it lies. A batch cannot be smaller than a file, so a
-    table of too few is first cut up under ``staging``, once for each state of the table.
-    """
-    folder = table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        copies = VersionFolders(Location(spark, staging))
-        state = Location(spark, folder).fingerprint()
-        copy = copies.current()
-        if copy is None or copy.tag != state:
-            rows_per_file = math.ceil(rows.count() / (batches * _STAGED_FILES_PER_BATCH))
-            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-            copy = copies.add(writer.parquet, tag=state)
-        names = Location(spark, copies.path(copy.number)).children()
-        folder, files = f"{staging}/*", sum(name.endswith(".parquet") for name in names)
-    return stream_files(spark, folder, table, math.ceil(files / batches))
+
+def checked_batch(rows: DataFrame, table: str) -> DataFrame:
+    """A batch of ``stream_files``. Raises ``SchemaError`` if one of its files does not fit."""
+    if FILE_COLUMN in rows.columns:
+        files = [file for (file,) in rows.select(FILE_COLUMN).distinct().collect()]
+        check_files(rows.sparkSession, files, TABLE_SCHEMAS[table])
+    return rows.drop(FILE_COLUMN)
+
+
+def _stage(spark: SparkSession, path: str, table: str, copies: VersionFolders, pieces: int) -> None:
+    """Check and copy the files that no earlier copy lists as its source."""
+    unseen = Location(spark, path).files()
+    if earlier := [f"{copies.path(copy.number)}/_sources/list" for copy in copies.newest_first()]:
+        unseen = unseen.exceptAll(spark.read.schema(unseen.schema).parquet(*earlier))
+    sources = unseen.toArrow()
+    if earlier and not sources.num_rows:
+        return
+    files = sources["path"].to_pylist()
+    check_files(spark, files, TABLE_SCHEMAS[table])
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    if earlier:
+        rows = rows.where(F.col("_metadata.file_path").isin(files))
+
+    def write(folder: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+        spark.createDataFrame(sources).coalesce(1).write.parquet(f"{folder}/_sources/list")
+
+    def measure(number: int) -> dict:
+        staged = Location(spark, copies.path(number)).files()
+        sizes = F.sum("length").alias("bytes"), F.max("length").alias("largest_file")
+        return staged.agg(*sizes).first().asDict()
+
+    copies.add(write, describe=measure)

@@ -8,14 +8,13 @@ from the batch alone, so a repeated batch repairs an update that stopped between
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.aggregates import mae
 from marketframe.functions.dates import day_as_written, period_start
 from marketframe.models.scoring import score_linear
 from marketframe.operators.columns import stack
-from marketframe.operators.datasets import point_in_time_features
 from marketframe.operators.latest import latest_rows
 from marketframe.operators.macro import attach_macro
 from marketframe.operators.releases import RELEASE_KEY
@@ -26,11 +25,9 @@ from marketframe.sources.prices import DOWNLOAD_RANK, ranked_bars
 from marketframe.sources.records import FORECAST_KEY
 from marketframe.sources.schemas import BAR_VALUES
 from marketframe.storage import Database, materialize
+from marketframe.storage.keyed import MONTH
 from marketframe.universe import MACRO_SERIES
 
-# Longer than any weekend or run of holidays. It affects only how much is read, never a result.
-_USUAL_GAP_DAYS = 14
-
 
 class LiveBars:
     """Clean daily bars. A download that ranks below a stored bar never replaces it."""
@@ -49,43 +46,86 @@ class LiveBars:
         """Each bar with the ``fetch_id`` of its download."""
         return self.table.read().drop("ts")
 
-    def update_and_read_affected(
-        self, downloads: DataFrame, all_from: date | None = None
+
+class LinkedBars:
+    """Clean daily bars for results in which a row depends on the bar before or after it.
+
+    Beside the bars lies one row per stock with the months in which it has any. So the neighbours of
+    a change are found without searching the history, however late it comes or long a halt was.
+    """
+
+    def __init__(self, database: Database, name: str, values: Sequence[str] = BAR_VALUES) -> None:
+        self._bars = LiveBars(database, name, values)
+        self._months = database.keyed(f"{name}_months", ("symbol",))
+        self.table = self._bars.table
+        self.columns = (*STOCKS.key, *values)
+
+    def update(
+        self,
+        downloads: DataFrame,
+        other_days: DataFrame | None = None,
+        all_from: date | None = None,
     ) -> DataFrame:
-        """Merge in raw downloads, and return the bars ``since`` their changes."""
-        was_empty = not self.table.exists()
-        changes = self.update(downloads)
-        affected = changes if was_empty else self.since(changes, all_from)
-        return affected.select(*STOCKS.key, *self.values)
-
-    def since(self, changes: DataFrame, all_from: date | None = None) -> DataFrame:
-        """Each stock's bars from its earliest date in ``changes``, or from ``all_from`` if sooner.
-
-        That date is returned as ``start``. A changed stock's last bar before it comes along,
-        because a return spans two bars. That bar is nearly always a recent one, so older history
-        is read only for stocks that resume after a halt, or are new.
+        """Merge in raw downloads. Returns the cells to read: touched months and those next to them.
+
+        A month is also touched by the symbols and dates of ``other_days``. A cell says whether it
+        ``is_touched`` or ``follows`` one that is, and has the ``first`` and ``last`` touched day of
+        its stock. Every stock's months from that of ``all_from`` on come along.
         """
-        cutoff = F.least(F.date_sub(_first_day(changes), _USUAL_GAP_DAYS), F.lit(all_from))
-        stored = self.table.candidates()
-        recent = stored.where(F.col("date") >= cutoff)
-        dates = stack([recent.select(*STOCKS.key), changes.selectExpr("symbol", "date AS changed")])
-        stocks = materialize(
-            dates.groupBy("symbol")
-            .agg(F.min("changed").alias("changed"), F.min("date").alias("first_recent"))
-            .where("changed IS NOT NULL")
+        days = [self._bars.update(downloads).select(*STOCKS.key, F.lit(True).alias("is_bar"))]
+        if other_days is not None:
+            days.append(other_days.select(*STOCKS.key))
+        month = period_start("date", "month")
+        stocks = stack(days).groupBy("symbol").agg(
+            F.sort_array(F.collect_set(F.when(F.col("is_bar"), month))).alias("months"),
+            F.collect_set(month).alias("touched"),
+            F.min("date").alias("first"),
+            F.max("date").alias("last"),
+        )
+        if self._months.exists():
+            known = self._months.read().select("symbol", F.col("months").alias("known"))
+            months = F.expr("sort_array(array_union(months, nvl(known, months)))")
+            stocks = stocks.join(known, "symbol", "left").withColumn("months", months).drop("known")
+
+        cells = (
+            self._months.upsert(stocks)
+            .select("*", F.posexplode("months").alias("index", MONTH))
+            .withColumn("is_touched", F.array_contains("touched", F.col(MONTH)))
+            .withColumn("follows", F.expr("array_contains(touched, get(months, index - 1))"))
+            .where("is_touched OR follows OR array_contains(touched, get(months, index + 1))")
+            .drop("months", "touched", "index")
         )
-        resumed = stocks.where("first_recent IS NULL OR first_recent >= changed")
-
-        # All bars before the start compete for one place, so the rest never reach the shuffle.
-        rows = (
-            recent.join(stocks, "symbol", "left" if all_from else "inner")
-            .unionByName(stored.where(F.col("date") < cutoff).join(resumed, "symbol"))
-            .withColumn("start", F.least("changed", F.lit(all_from)))
-            .where("date >= start OR changed IS NOT NULL")
-            .withColumn("place", F.greatest("date", F.date_sub("start", 1)))
+        if all_from:
+            later = self._cells(self._months.read()).where(F.col(MONTH) >= all_from.replace(day=1))
+            marks = (F.max(name).alias(name) for name in ("is_touched", "follows", "first", "last"))
+            cells = stack([cells, later]).groupBy("symbol", MONTH).agg(*marks)
+        return cells
+
+    def update_targets(
+        self, downloads: DataFrame, name: str, all_from: date | None = None
+    ) -> DataFrame:
+        """Merge in raw downloads. Returns the bars whose next return, ``name``, may have changed.
+
+        Every stock's bars from ``all_from`` on are returned too.
+        """
+        cells = self.update(downloads, all_from=all_from)
+        bars = return_target(self.table.read_cells(cells), name=name)
+        is_reached = (
+            (F.col("is_touched") | STOCKS.lead("is_touched"))
+            & (F.coalesce(STOCKS.lead("date"), "date") >= F.col("first"))
+            & (F.col("date") <= F.col("last"))
         )
-        bars = latest_rows(rows, ("symbol", "place"), ("date", *self.table.rank))
-        return bars.select(*STOCKS.key, *self.values, "start")
+        wanted = is_reached | (F.col("date") >= F.lit(all_from))
+        return bars.withColumn("wanted", wanted).where("wanted").select(*self.columns, name)
+
+    def history(self, symbols: DataFrame) -> DataFrame:
+        """All bars of some distinct stocks."""
+        cells = self._cells(self._months.read_cells(symbols))
+        return self.table.read_cells(cells).select(*self.columns)
+
+    @staticmethod
+    def _cells(stocks: DataFrame) -> DataFrame:
+        return stocks.select("symbol", F.explode("months").alias(MONTH))
 
 
 class LiveWeeklyBars:
@@ -100,11 +140,14 @@ class LiveWeeklyBars:
     def update(self, downloads: DataFrame) -> None:
         """Merge in raw downloads."""
         week = period_start("date", "week")
-        changes = self.bars.update(downloads)
-        touched = changes.select("symbol", week.alias("week")).distinct()
-        recent = self.bars.table.candidates().where(F.col("date") >= _first_day(changes, week))
-        in_touched = recent.withColumn("week", week).join(touched, ["symbol", "week"], "semi")
-        days = self.bars.table.resolve(in_touched)
+        months = F.array(*(period_start(day, "month") for day in (week, F.date_add(week, 6))))
+        cells = (
+            self.bars.update(downloads)
+            .select("symbol", week.alias("week"), F.explode(F.array_distinct(months)).alias(MONTH))
+            .groupBy("symbol", MONTH)
+            .agg(F.collect_set("week").alias("touched"))
+        )
+        days = self.bars.table.read_cells(cells).where(F.array_contains("touched", week))
         weeks = downsample(days, ("week",)).withColumnRenamed("period_start", "week_start")
         self.table.upsert(weeks.drop("grain", "dividends"))
 
@@ -114,25 +157,40 @@ class LiveWeeklyBars:
 
 
 class LiveScores:
-    """Each bar's predicted next-day return, beside the ``actual`` one once the next bar is in."""
+    """Each bar's predicted next-day return, beside the ``actual`` one once the next bar is in.
+
+    Opening the table rescores the stocks whose stored rows are not from their model in ``models``.
+    """
 
     inputs = ("price_bars",)
 
     def __init__(self, database: Database, name: str, models: DataFrame) -> None:
-        self.bars = LiveBars(database, f"{name}_bars")
+        self.bars = LinkedBars(database, f"{name}_bars")
         self.table = database.keyed(name, STOCKS.key, time="date")
         self.models = models
+        if self.table.exists():
+            self._rescore_stale()
 
     def update(self, downloads: DataFrame) -> None:
         """Merge in raw downloads."""
-        affected = return_target(self.bars.update_and_read_affected(downloads), name="actual")
-        scored = score_linear(affected, self.models)
-        self.table.upsert(scored.select(*STOCKS.key, "model_id", "actual", "predictions"))
+        self._score(self.bars.update_targets(downloads, "actual"))
 
     def read(self) -> DataFrame:
         """One row per bar."""
         return self.table.read()
 
+    def _rescore_stale(self) -> None:
+        current = self.models.select("symbol", F.col("model_id").alias("current_id"))
+        used = self.table.read().select("symbol", "model_id").distinct()
+        differing = used.join(current, "symbol", "left").where("NOT model_id <=> current_id")
+        stale = materialize(differing.select("symbol").distinct())
+        if not stale.isEmpty():
+            self._score(return_target(self.bars.history(stale), name="actual"))
+
+    def _score(self, bars: DataFrame) -> None:
+        scored = score_linear(bars, self.models)
+        self.table.upsert(scored.select(*STOCKS.key, "model_id", "actual", "predictions"))
+
 
 class LiveFeatures:
     """Closes with the economic figures known on their day, and perhaps the next day's ``returns``.
@@ -150,7 +208,7 @@ class LiveFeatures:
         *,
         with_target: bool = True,
     ) -> None:
-        self.bars = LiveBars(database, f"{name}_bars", ("close",))
+        self.bars = LinkedBars(database, f"{name}_bars", ("close",))
         self.releases = database.keyed(f"{name}_releases", RELEASE_KEY)
         self.table = database.keyed(name, STOCKS.key, time="date")
         self.series = series
@@ -161,9 +219,9 @@ class LiveFeatures:
         wanted = releases.where(F.col("series_id").isin(*self.series) & F.isnotnull("value"))
         new_releases = self.releases.upsert(wanted.dropDuplicates(list(RELEASE_KEY)))
         first_published = new_releases.agg(day_as_written(F.min("realtime_start"))).first()[0]
-        affected = self.bars.update_and_read_affected(downloads, first_published)
-        enrich = point_in_time_features if self.with_target else attach_macro
-        self.table.upsert(enrich(affected, self.releases.candidates(), self.series))
+        affected = self.bars.update_targets(downloads, "returns", first_published)
+        rows = attach_macro(affected, self.releases.candidates(), self.series)
+        self.table.upsert(rows if self.with_target else rows.drop("returns"))
 
     def read(self) -> DataFrame:
         """One row per bar."""
@@ -186,8 +244,7 @@ class LiveLatestReleases:
         aged = distinct.withColumn("age", F.rank().over(newest_first))
         touched = self.versions.upsert(aged.where("age = 1").drop("age"))
 
-        stored = self.versions.candidates()
-        versions = self.versions.resolve(stored.join(touched, "series_id", "semi"))
+        versions = self.versions.read_cells(touched.select("series_id").distinct())
         periods = versions.groupBy("series_id", "date").agg(
             F.max_by("value", "realtime_start").alias("value"),
             day_as_written(F.max("realtime_start")).alias("published"),
@@ -206,25 +263,21 @@ class LiveForecastErrors:
     inputs = ("forecasts", "price_bars")
 
     def __init__(self, database: Database, name: str) -> None:
-        self.bars = LiveBars(database, f"{name}_bars", ("close",))
+        self.bars = LinkedBars(database, f"{name}_bars", ("close",))
         self.forecasts = database.keyed(f"{name}_forecasts", FORECAST_KEY, time="date")
         self.table = database.keyed(name, ("symbol", "month_start"), time="month_start")
 
     def update(self, forecasts: DataFrame, downloads: DataFrame) -> None:
         """Merge in forecasts and raw downloads."""
         valued = forecasts.select(*FORECAST_KEY, "returns").dropna()
-        changes = (
-            self.forecasts.upsert(valued.dropDuplicates(list(FORECAST_KEY)))
-            .select(*STOCKS.key)
-            .union(self.bars.update(downloads).select(*STOCKS.key))
-        )
-        month = period_start("date", "month")
-        bars = self.bars.since(changes.withColumn("date", month))
-        actuals = simple_returns(bars, name="actual").where("date >= start")
-        recent = self.forecasts.read().where(F.col("date") >= _first_day(changes, month))
-        matched = recent.join(actuals.hint("merge"), STOCKS.key)
+        forecast_days = self.forecasts.upsert(valued.dropDuplicates(list(FORECAST_KEY)))
+        cells = self.bars.update(downloads, forecast_days)
+        actuals = simple_returns(self.bars.table.read_cells(cells), name="actual")
+        affected = cells.where("is_touched OR follows").select("symbol", MONTH)
+        predicted = self.forecasts.read_cells(affected)
+        matched = predicted.join(actuals.select(*STOCKS.key, "actual").hint("merge"), STOCKS.key)
         self.table.upsert(
-            matched.groupBy("symbol", month.alias("month_start")).agg(
+            matched.groupBy("symbol", F.col(MONTH).alias("month_start")).agg(
                 F.count("actual").alias("n"),
                 mae("returns", "actual").alias("mae"),
                 F.avg(F.col("returns") - F.col("actual")).alias("bias"),
@@ -234,8 +287,3 @@ class LiveForecastErrors:
     def read(self) -> DataFrame:
         """One row per stock and month. A month that lost its matches is stored but not shown."""
         return self.table.read().where("n > 0")
-
-
-def _first_day(changes: DataFrame, day: Column | str = "date") -> Column:
-    """The earliest ``day`` of a batch as a literal, which lets scans skip older files."""
-    return F.lit(changes.agg(F.min(day)).first()[0]).cast("date")

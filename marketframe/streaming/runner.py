@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.columns import stack
+from marketframe.streaming.feeds import checked_batch
 
 
 class LiveTable(Protocol):
@@ -44,7 +45,8 @@ def start_updates(
     merged = stack(streams[name].select(F.struct("*").alias(name)) for name in table.inputs)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        table.update(*(batch.where(F.isnotnull(name)).select(f"{name}.*") for name in table.inputs))
+        inputs = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in table.inputs)
+        table.update(*map(checked_batch, inputs, table.inputs))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = merged.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -17,7 +17,7 @@ from tests.support import Dataset
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone far from every exchange, since no result may depend on the zone."""
     session = build_session(
-        "local[*]",
+        os.environ.get("TEST_SPARK_MASTER", "local[*]"),
         {
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
@@ -38,6 +38,8 @@ def database(spark: SparkSession) -> Database:
 @pytest.fixture(scope="session")
 def market() -> Dataset:
     """The delivered tables: about sixty stocks over seven years."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,25 +1,34 @@
 """Jobs that are stopped partway, or given more input later, end up with the unbroken result."""
 
 import os
+import shutil
 from datetime import date, datetime
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.cli import available_jobs
-from marketframe.plans import streams
+from marketframe.plans import ingest, streams
 from marketframe.plans.end_to_end import run_end_to_end
 from marketframe.sources.tables import SchemaError, read_table
 from marketframe.storage import Database
 from marketframe.storage.files import Location
 from marketframe.storage.scratch import scratch_name
 from marketframe.storage.versions import VersionFolders
-from marketframe.streaming.feeds import stream_files
+from marketframe.streaming.feeds import Feed, stream_files
 from marketframe.streaming.live import LiveBars, LiveFeatures, LiveForecastErrors, LiveWeeklyBars
 from marketframe.streaming.runner import start_updates
 from tests.awkward import download, write_awkward_tables
-from tests.support import assert_same_rows, table_frame, values_of, weekdays, write_table
+from tests.support import (
+    Dataset,
+    assert_same_rows,
+    table_frame,
+    values_of,
+    weekdays,
+    write_table,
+)
 
 STAGES = ("bars", "features", "returns", "forecast_comparison", "test_scores")
 
@@ -55,12 +64,25 @@ def stop_once(monkeypatch, table, version):
         ("stream_forecast_errors", "live_errors"),
     ],
 )
-def test_a_stream_resumes_a_stopped_batch(spark, awkward, database, monkeypatch, job, table):
+def test_a_stream_resumes_a_stopped_batch_while_its_tables_grow(
+    spark, awkward, tmp_path, database, monkeypatch, job, table
+):
+    def deliver(*thirds):
+        for name in ("price_bars", "macro_releases", "regional_releases", "forecasts"):
+            rows = pq.read_table(f"{awkward.path}/{name}.parquet")
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            for third in thirds:
+                pq.write_table(rows[third::3], tmp_path / f"{name}.parquet" / f"{third}.parquet")
+
+    shutil.copy(f"{awkward.path}/saved_models.parquet", tmp_path)
+    deliver(0, 1)
     stop_once(monkeypatch, table, version=2)
     run = available_jobs()[job]
     with pytest.raises(Exception, match="stopped on purpose"):
-        run(spark, awkward.path, database=database)
-    assert_same_rows(run(spark, awkward.path, database=database), awkward.expected(job))
+        run(spark, str(tmp_path), database=database, feed=Feed(replay_batches=2))
+    deliver(2)
+    resumed = run(spark, str(tmp_path), database=database, feed=Feed(replay_batches=1))
+    assert_same_rows(resumed, awkward.expected(job))
     assert database.versioned(table).history() == [1, 3, 4]
 
 
@@ -90,14 +112,64 @@ def test_batches_in_time_order_give_the_batch_result(
 def test_a_later_run_reads_only_unseen_files_however_old(spark, tmp_path, database):
     for index, day in enumerate(weekdays(3)):
         write_table(tmp_path, "price_bars", [download("A", day, 1.0)], part=f"day{index}")
-    streams.stream_price_upsert(spark, str(tmp_path), database=database)
+    streams.stream_price_upsert(spark, str(tmp_path), database=database, feed=Feed(batch_bytes=1))
     correction = download("A", weekdays(1)[0], 2.0, fetch_id=2)
     write_table(tmp_path, "price_bars", [correction], part="correction")
     last_year = datetime.now().timestamp() - 365 * 86_400
     os.utime(tmp_path / "price_bars.parquet" / "correction.parquet", (last_year, last_year))
-    bars = streams.stream_price_upsert(spark, str(tmp_path), database=database)
+    bars = streams.stream_price_upsert(spark, str(tmp_path), database=database, feed=Feed())
     assert values_of(bars, "close") == [2, 1, 1]
     assert database.versioned("live_bars").history() == [1, 2, 3, 4]
+    with pytest.raises(ValueError, match="another kind of feed"):
+        streams.stream_price_upsert(spark, str(tmp_path), database=database)
+
+
+def test_a_resumed_stream_scores_every_row_with_the_newest_model(spark, tmp_path, database):
+    for model_id, days in enumerate((weekdays(60)[:58], weekdays(60)[58:]), start=1):
+        model = {"model_id": model_id, "symbol": "A", "intercept": model_id / 10, "terms": []}
+        write_table(tmp_path, "saved_models", [model], part=str(model_id))
+        write_table(tmp_path, "price_bars", [download("A", day, 1.0) for day in days], str(model_id))
+        scores = streams.stream_scoring(spark, str(tmp_path), database=database, feed=Feed())
+    assert scores.select("model_id", "predictions").collect() == [(2, 0.2)] * 60
+
+
+@pytest.mark.parametrize("job", ["score_test_split", "compare_forecast_to_actual", "run_end_to_end"])
+def test_a_correction_of_the_same_size_is_noticed(spark, awkward, tmp_path, database, job):
+    shutil.copytree(awkward.path, tmp_path / "data", ignore=lambda *_: ["price_bars.parquet"])
+    bars, folder = pq.read_table(f"{awkward.path}/price_bars.parquet"), tmp_path / "data"
+    file = folder / "price_bars.parquet" / "part.parquet"
+    file.parent.mkdir()
+
+    sizes, results = set(), []
+    for closes in (bars["close"], bars["close"][::-1]):
+        rows = bars.set_column(bars.schema.get_field_index("close"), "close", closes.fill_null(1))
+        pq.write_table(rows, file, compression="none", use_dictionary=False)
+        sizes.add(file.stat().st_size)
+        results.append(available_jobs()[job](spark, str(folder), database=database).toArrow())
+        assert_same_rows(results[-1], Dataset(folder).expected(job))
+    assert len(sizes) == 1 and results[0] != results[1]
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (ingest.load_price_history, {}),
+        (run_end_to_end, {}),
+        (streams.stream_price_upsert, {}),
+        (streams.stream_price_upsert, {"feed": Feed()}),
+    ],
+)
+def test_one_bad_file_among_many_stops_a_job_before_it_writes(spark, tmp_path, job, options):
+    for table in ("peer_bars", "macro_releases", "forecasts", "saved_models"):
+        write_table(tmp_path, table, [])
+    for part in ("a", "b", "d"):
+        write_table(tmp_path, "price_bars", [download("A", weekdays(1)[0], 1.0)], part=part)
+    folder = tmp_path / "price_bars.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns("close"), folder / "c late.parquet")
+    database = Database(spark, scratch_name(), str(tmp_path / "database"))
+    with pytest.raises(Exception, match=r"c late\.parquet: close is missing"):
+        job(spark, str(tmp_path), database=database, **options)
+    assert not list(tmp_path.glob("database/**/*.parquet"))
 
 
 def test_a_replaced_input_file_is_streamed_again(spark, tmp_path, database):
@@ -111,7 +183,7 @@ def test_a_running_stream_picks_up_arriving_files(spark, tmp_path, database):
     bars, (monday, tuesday) = LiveBars(database, "bars"), weekdays(2)
     write_table(tmp_path, "price_bars", [download("A", monday, 1.0)], part="monday")
     folder = tmp_path / "price_bars.parquet"
-    stream = stream_files(spark, str(folder), "price_bars", files_per_batch=10)
+    stream = stream_files(spark, str(folder), "price_bars")
     query = start_updates(bars, {"price_bars": stream}, database.path("progress"), every="1 second")
     try:
         query.processAllAvailable()
@@ -137,6 +209,7 @@ def test_late_bars_and_releases_rewrite_only_the_rows_they_reach(spark, database
     published = datetime.fromisoformat(str(days[-2]))
     release = {"series_id": "M", "realtime_start": published, "date": days[0], "value": 7.0}
     assert update(releases=[release]) == 3
+    assert update([download("BUSY", days[30], 6.0, fetch_id=2)]) == 2
 
     rows = features.read().where("symbol = 'HALTED'").orderBy("date").select("returns", "value_m")
     assert rows.collect() == [(0, None), (0, None), (0.5, None), (None, 7)]
