@@ -27,9 +27,6 @@ _CONVERGED = 0.01
 # Roots are kept this far inside the unit circle, so that old shocks and values die away.
 _MAX_ROOT = 0.99
 
-# Squares of larger values overflow. Such a series gets no model rather than failing the job.
-_LARGEST_VALUE = 1e150
-
 _FIT_SCHEMA = """
     last_day DATE, drift DOUBLE, ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, shock_std DOUBLE,
     path ARRAY<DOUBLE>
@@ -138,10 +135,12 @@ def _fit_series(
 ) -> Columns:
     known = ~np.isnan(values)
     freedom = known.sum() - order.d - 2 * order.p - order.q - 1
-    if known.sum() < min_values or freedom < 1 or np.abs(values[known]).max() > _LARGEST_VALUE:
+    if known.sum() < min_values or freedom < 1:
         return dict.fromkeys(("last_day", "drift", "ar", "ma", "shock_std", "path"), [])
 
-    values = np.where(known, values, values[known].mean())
+    # Counting in a power of two loses no digit, and keeps differences and squares from overflowing.
+    unit = np.ldexp(0.5, np.frexp(np.abs(values[known]).max())[1])
+    values = np.where(known, values / unit, np.mean(values[known] / unit))
     changes = np.diff(values, order.d)
     drift, ar, ma, shocks = _estimate(changes, order.p, order.q, stationary)
     path = _continue(changes, shocks, drift, ar, ma, horizon)
@@ -149,11 +148,11 @@ def _fit_series(
         path = np.diff(values, depth)[-1] + np.cumsum(path)
     return {
         "last_day": days[-1:],
-        "drift": [drift],
+        "drift": [drift * unit],
         "ar": [ar],
         "ma": [ma],
-        "shock_std": [np.sqrt(shocks @ shocks / freedom)],
-        "path": [path],
+        "shock_std": [np.sqrt(shocks @ shocks / freedom) * unit],
+        "path": [path * unit],
     }
 
 

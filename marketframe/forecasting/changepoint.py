@@ -3,146 +3,265 @@
 The model is of the kind described by Taylor and Letham (2018), with normal priors so that it has
 a closed-form fit. Each effect's prior is set from the series' own evidence (MacKay, 1992): an
 effect that the data does not support shrinks to nothing instead of being carried forward as noise.
+So every series gets every effect, however short it is, and its values are fitted as they are.
 """
 
-from functools import partial
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.forecasting.horizon import HORIZON, with_bounds
-from marketframe.functions.numeric import Z_95
-from marketframe.operators.calendars import flag_holidays
-from marketframe.operators.kernels import Columns, apply_per_series
+from marketframe.functions.aggregates import error_measures
+from marketframe.functions.numeric import Z_95, finite
+from marketframe.operators.kernels import Columns, apply_per_series, to_batch
 from marketframe.panel import STOCKS, Panel
 from marketframe.universe import HOME_COUNTRY
 
 PARTS = ("trend", "weekly", "yearly", "holiday")
 
 _YEAR = 365.25
-_YEARLY_WAVES = 5
-_MAX_BENDS = 20
-_VALUES_PER_BEND = 30
-# The trend may not bend in the last fifth of the history, where too few values would follow.
-_BENDING_SHARE = 0.8
-# Values are pulled in to this many widths of their middle 90% from the median. Real moves stay;
-# the return of -100% that a wrongly zero price causes does not.
-_OUTLIER_WIDTHS = 3
 _PRIOR_UPDATES = 12
+_LARGEST_PENALTY = 1e9
 # An effect survives only if its squared z-score is above this, the usual 5% level.
 _EVIDENCE_NEEDED = Z_95**2
-# At its widest, a prior expects an effect as large as the noise, or a slope of that much a year.
-# This keeps a few lucky weeks from being extended into a steep trend.
-_PENALTY_RANGE = (1.0, 1e9)
+
+_MODEL_SCHEMA = """STRUCT<
+    origin: INT, bends: ARRAY<DOUBLE>, weekdays: ARRAY<INT>, waves: INT, unit: DOUBLE, mean: DOUBLE,
+    centre: ARRAY<DOUBLE>, weights: ARRAY<DOUBLE>, covariance: ARRAY<DOUBLE>, noise: DOUBLE,
+    bending: DOUBLE>"""
+_OUTPUTS = ("spread", *PARTS)
+
+
+@dataclass(frozen=True)
+class TrendSettings:
+    """How freely a model may follow its series.
+
+    The trend may bend at ``bends`` evenly spaced values within the first ``bending_share`` of the
+    history. The yearly season has ``yearly_waves`` harmonics. At its widest, the trend's prior
+    expects slopes of ``flexibility`` times the noise per year.
+    """
+
+    bends: int = 20
+    bending_share: float = 0.8
+    yearly_waves: int = 5
+    flexibility: float = 1.0
+
+
+TREND_TRIALS = (
+    TrendSettings(bends=4, yearly_waves=2, flexibility=0.1),
+    TrendSettings(),
+    TrendSettings(bends=24, bending_share=0.9, yearly_waves=10, flexibility=10.0),
+    TrendSettings(bends=16, yearly_waves=3, flexibility=100.0),
+)
+
+
+class TrendModel(NamedTuple):
+    """A fitted series. Time counts in years from the day ``origin``, and values in ``unit``s."""
+
+    origin: int
+    bends: np.ndarray
+    weekdays: np.ndarray
+    waves: int
+    unit: float = 1.0
+    mean: float = 0.0
+    centre: np.ndarray | None = None
+    weights: np.ndarray | None = None
+    covariance: np.ndarray | None = None
+    noise: float | None = None
+    bending: float = 0.0
+
+    @classmethod
+    def fit(
+        cls, days: np.ndarray, values: np.ndarray, holidays: np.ndarray, settings: TrendSettings
+    ) -> "TrendModel":
+        """Fit one or more values. One alone says nothing about the noise."""
+        years = (days - days[-1]) / _YEAR
+        bends = np.quantile(years, np.linspace(0, settings.bending_share, settings.bends + 1)[1:])
+        shape = cls(days[-1], bends, np.unique(days % 7), settings.yearly_waves)
+        design, effect = shape._design(days, holidays)
+        unit = np.abs(values).max() or 1.0
+        mean, centre = np.mean(values / unit), design.mean(axis=0)
+        floors = np.where(np.isin(effect, ("slope", "bends")), settings.flexibility**-2, 1.0)
+        weights, covariance, noise = _ridge(design - centre, values / unit - mean, effect, floors)
+        bending_years = settings.bending_share * -years[0] or np.inf
+        # The level needs evidence like any other effect; for one weight that has a closed form.
+        chance = _EVIDENCE_NEEDED * noise / len(values)
+        return shape._replace(
+            unit=unit,
+            mean=mean - chance / mean if mean**2 > chance else 0.0,
+            centre=centre,
+            weights=weights,
+            covariance=covariance.ravel(),
+            noise=noise if len(values) > 1 else None,
+            bending=np.sum(weights[effect == "bends"] ** 2) / bending_years,
+        )
+
+    def predict(self, days: np.ndarray, holidays: np.ndarray) -> dict[str, np.ndarray]:
+        """The ``PARTS`` of the forecast for later days, and its standard error as ``spread``."""
+        design, effect = self._design(days, holidays)
+        design -= self.centre
+        design[np.ix_(~np.isin(days % 7, self.weekdays), effect == "weekly")] = 0
+        parts = {name: design @ (self.weights * (effect == name)) for name in PARTS[1:]}
+        parts["trend"] = self.mean + design @ (self.weights * np.isin(effect, ("slope", "bends")))
+
+        covariance = np.reshape(self.covariance, (len(effect), -1))
+        # Future bends make the slope a random walk, so the trend's variance grows with time cubed.
+        drift = self.bending * ((days - self.origin) / _YEAR) ** 3 / 3
+        noise = np.nan if self.noise is None else self.noise
+        parts["spread"] = np.sqrt(noise + np.sum(design @ covariance * design, axis=1) + drift)
+        return {name: part * self.unit for name, part in parts.items()}
+
+    def _design(self, days: np.ndarray, holidays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The regressors of some days, and the effect that each belongs to."""
+        years = (days[:, None] - self.origin) / _YEAR
+        angles = 2 * np.pi * years * np.arange(1, self.waves + 1)
+        blocks = {
+            "slope": years,
+            "bends": np.maximum(years - self.bends, 0),
+            "weekly": days[:, None] % 7 == self.weekdays,
+            "yearly": np.hstack([np.sin(angles), np.cos(angles)]),
+            "holiday": np.isin(days, holidays)[:, None],
+        }
+        effect = np.repeat(list(blocks), [block.shape[1] for block in blocks.values()])
+        return np.hstack(list(blocks.values())), effect
+
+
+class TrendForecaster:
+    """Fits, compares and applies bending-trend models under one country's holidays."""
+
+    def __init__(
+        self,
+        holidays: DataFrame,
+        value: str = "returns",
+        *,
+        country: str = HOME_COUNTRY,
+        panel: Panel = STOCKS,
+    ) -> None:
+        days = holidays.where(F.col("country") == country).select(F.unix_date("date")).distinct()
+        self._holidays = days.toArrow().column(0).to_numpy()
+        self._value = value
+        self._panel = panel
+
+    def fit(self, df: DataFrame, trials: Sequence[TrendSettings]) -> DataFrame:
+        """Fit each series with the settings that its rows number in ``trial``, from 1.
+
+        Returns the ``trial``, the last row's day as ``trained_to``, and the ``model``, which is
+        null for a series without values.
+        """
+        holidays = self._holidays
+
+        def fit_series(days: np.ndarray, values: np.ndarray, trial: np.ndarray) -> Columns:
+            known, model = ~np.isnan(values), None
+            if known.any():
+                model = TrendModel.fit(days[known], values[known], holidays, trials[trial[0] - 1])
+            return {"trial": trial[:1], "trained_to": days[-1:], "model": [model]}
+
+        inputs = F.unix_date(self._panel.time), self._value, "trial"
+        schema = f"trial INT, trained_to DATE, model {_MODEL_SCHEMA}"
+        return apply_per_series(df, fit_series, inputs, schema, self._panel)
+
+    def forecast(self, models: DataFrame, horizon: int = HORIZON, z: float = Z_95) -> DataFrame:
+        """What rows of ``fit`` predict for the next calendar days, with bounds and ``PARTS``.
+
+        The bounds cover noise, uncertain effects and further bends at the past rate. A day of the
+        week that the history never shows gets no weekly effect, so weekends do not become peaks.
+        """
+        holidays = self._holidays
+        schema = pa.schema(dict.fromkeys(_OUTPUTS, pa.list_(pa.float64())))
+
+        @F.arrow_udf(", ".join(f"{name} ARRAY<DOUBLE>" for name in _OUTPUTS))
+        def predict(last_days: pa.Array, fitted: pa.Array) -> pa.Array:
+            paths = [
+                TrendModel(**model).predict(day + np.arange(1, horizon + 1), holidays)
+                if model
+                else dict.fromkeys(_OUTPUTS, np.full(horizon, np.nan))
+                for day, model in zip(last_days.to_pylist(), fitted.to_pylist())
+            ]
+            columns = {name: [path[name] for path in paths] for name in _OUTPUTS}
+            return to_batch(columns, schema).to_struct_array()
+
+        step, parts = F.col("index") + 1, [finite(f"day.{part}").alias(part) for part in PARTS]
+        total = finite(F.expr(" + ".join(f"day.{part}" for part in PARTS)))
+        return (
+            models.withColumn("path", predict(F.unix_date("trained_to"), "model"))
+            .select(*self._panel.by, "trained_to", "path.*")
+            .select("*", F.posexplode(F.arrays_zip(*_OUTPUTS)).alias("index", "day"))
+            .select(
+                *self._panel.by,
+                F.date_add("trained_to", step).alias(self._panel.time),
+                step.alias("step"),
+                *with_bounds(self._value, total, finite("day.spread"), z),
+                *parts,
+            )
+        )
+
+    def compare(self, history: DataFrame, trials: Sequence[TrendSettings]) -> DataFrame:
+        """Fit every trial before the rows marked ``in_holdout``, and predict those.
+
+        One row per series, ``trial`` and holdout day, with the trial's ``settings`` and errors.
+        ``is_best`` marks the lowest SMAPE; trials that agree to nine decimals tie, and the first wins.
+        """
+        holidays, by, time = self._holidays, self._panel.by, self._panel.time
+
+        def try_all(days: np.ndarray, values: np.ndarray, held: np.ndarray) -> Columns:
+            models = (TrendModel.fit(days[~held], values[~held], holidays, own) for own in trials)
+            paths = (model.predict(days[held], holidays) for model in models)
+            return {
+                "trial": np.repeat(np.arange(1, len(trials) + 1), held.sum()),
+                time: np.tile(days[held], len(trials)),
+                "actual": np.tile(values[held], len(trials)),
+                "predictions": np.concatenate([sum(map(path.get, PARTS)) for path in paths]),
+            }
+
+        inputs = F.unix_date(time), self._value, "in_holdout"
+        schema = f"trial INT, {time} DATE, actual DOUBLE, predictions DOUBLE"
+        days = F.collect_list(F.struct(time, "actual", "predictions")).alias("days")
+        best_first = Window.partitionBy(*by).orderBy(F.round("smape", 9), "trial")
+        settings = F.lit([json.dumps(asdict(own)) for own in trials])[F.col("trial") - 1]
+        return (
+            apply_per_series(history, try_all, inputs, schema, self._panel)
+            .groupBy(*by, "trial")
+            .agg(days, *error_measures("predictions", "actual"))
+            .withColumns({"settings": settings, "is_best": F.row_number().over(best_first) == 1})
+            .select("*", F.inline("days"))
+            .select(
+                *(*by, "trial", time, "settings", "actual", "predictions"),
+                *("smape", "mae", "rmse", "is_best"),
+            )
+        )
 
 
 def changepoint_forecast(
     df: DataFrame,
     holidays: DataFrame,
     value: str = "returns",
+    settings: TrendSettings = TrendSettings(),
     *,
     horizon: int = HORIZON,
-    z: float = Z_95,
     country: str = HOME_COUNTRY,
-    min_values: int = 30,
     panel: Panel = STOCKS,
 ) -> DataFrame:
-    """Forecast ``value`` for the calendar days after each series' last row, with its ``PARTS``.
+    """Forecast ``value`` for the calendar days after the last row of every series.
 
-    The bounds cover noise, uncertain effects and further bends at the past rate. A day of the
-    week that the history never shows gets no weekly effect, so weekends do not become peaks.
+    A series with one value has no bounds, and one with none has only nulls.
     """
-    days_to_add = F.when(F.isnull(panel.lead(panel.time)), horizon).otherwise(0)
-    rows = (
-        df.select(*panel.key, value)
-        .withColumns({"_to_add": days_to_add, "_values": F.count(value).over(panel.whole)})
-        .where(F.col("_values") >= min_values)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "_to_add")))
-        .withColumns(
-            {
-                panel.time: F.date_add(panel.time, "step"),
-                value: F.when(F.col("step") == 0, F.col(value)),
-            }
-        )
-    )
-    parts = apply_per_series(
-        flag_holidays(rows, holidays, country, panel.time),
-        partial(_forecast_series, horizon=horizon),
-        (F.unix_date(panel.time), F.weekday(panel.time), "is_holiday", value),
-        "day INT, step INT, spread DOUBLE, " + ", ".join(f"{part} DOUBLE" for part in PARTS),
-        panel,
-    )
-    return parts.select(
-        *panel.by,
-        F.date_from_unix_date("day").alias(panel.time),
-        "step",
-        *with_bounds(value, F.expr(" + ".join(PARTS)), F.col("spread"), z),
-        *PARTS,
-    )
-
-
-def _forecast_series(
-    days: np.ndarray, weekdays: np.ndarray, is_holiday: np.ndarray, values: np.ndarray, horizon: int
-) -> Columns:
-    known = ~np.isnan(values)
-    years = (days - days[known][-1]) / _YEAR
-    blocks = _design(years, weekdays, is_holiday, known)
-    effect = np.repeat(list(blocks), [block.shape[1] for block in blocks.values()])
-    design = np.hstack(list(blocks.values()))
-    design -= design[known].mean(axis=0)
-    design[np.ix_(~np.isin(weekdays, weekdays[known]), effect == "weekly")] = 0
-
-    target = _without_outliers(values[known])
-    mean = target.mean()
-    weights, covariance, noise = _fit(design[known], target - mean, effect)
-
-    future = design[-horizon:]
-    parts = {name: future[:, effect == name] @ weights[effect == name] for name in blocks}
-    # Future bends make the slope a random walk, so the trend's variance grows with time cubed.
-    bending = np.sum(weights[effect == "bends"] ** 2) / (_BENDING_SHARE * np.ptp(years[known]))
-    ahead = years[-horizon:]
-    variance = noise + np.sum(future @ covariance * future, axis=1) + bending * ahead**3 / 3
-    return {
-        "day": days[-horizon:],
-        "step": np.arange(1, horizon + 1),
-        "spread": np.sqrt(variance),
-        "trend": mean + parts.pop("slope") + parts.pop("bends"),
-        **parts,
-    }
-
-
-def _without_outliers(values: np.ndarray) -> np.ndarray:
-    low, median, high = np.quantile(values, (0.05, 0.5, 0.95))
-    reach = _OUTLIER_WIDTHS * (high - low) or np.inf
-    return np.clip(values, median - reach, median + reach)
-
-
-def _design(
-    years: np.ndarray, weekdays: np.ndarray, is_holiday: np.ndarray, known: np.ndarray
-) -> dict[str, np.ndarray]:
-    """The regressors of each effect, for times counted in ``years`` from the last known value."""
-    count = min(_MAX_BENDS, known.sum() // _VALUES_PER_BEND)
-    bends = np.quantile(years[known], np.linspace(0, _BENDING_SHARE, count + 1)[1:])
-    # With less than two years of history, a yearly season cannot be told from the trend.
-    waves = _YEARLY_WAVES if np.ptp(years[known]) >= 2 else 0
-    angles = 2 * np.pi * np.outer(years, np.arange(1, waves + 1))
-    return {
-        "slope": years[:, None],
-        "bends": np.maximum(years[:, None] - bends, 0),
-        "weekly": weekdays[:, None] == np.unique(weekdays[known]),
-        "yearly": np.hstack([np.sin(angles), np.cos(angles)]),
-        "holiday": is_holiday[:, None],
-    }
-
-
-def _fit(
-    design: np.ndarray, target: np.ndarray, effect: np.ndarray
+    forecaster = TrendForecaster(holidays, value, country=country, panel=panel)
+    return forecaster.forecast(forecaster.fit(df.withColumn("trial", F.lit(1)), [settings]), horizon)
+
+
+def _ridge(
+    design: np.ndarray, target: np.ndarray, effect: np.ndarray, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Ridge regression with one penalty per effect: weights, their covariance, noise variance."""
+    """Regression with one penalty per effect: weights, their covariance, and noise variance."""
     _, group = np.unique(effect, return_inverse=True)
     products, moments = design.T @ design, design.T @ target
-    penalties = np.full(len(effect), 10.0)
+    penalties = 10 * floors
     for _ in range(_PRIOR_UPDATES):
         inverse = np.linalg.inv(products + np.diag(penalties))
         weights = inverse @ moments
@@ -152,7 +271,7 @@ def _fit(
         size = np.bincount(group, weights**2) + np.finfo(float).tiny
         with np.errstate(over="ignore"):
             estimates = _EVIDENCE_NEEDED * noise * np.bincount(group, determined) / size
-        penalties = np.clip(estimates, *_PENALTY_RANGE)[group]
+        penalties = np.clip(estimates[group], floors, _LARGEST_PENALTY)
     # A regressor that never varied, such as a holiday without trading, says nothing either way.
     seen = np.diag(products) > 0
     return weights, noise * inverse * np.outer(seen, seen), noise

@@ -97,9 +97,21 @@ def forecast(
 ) -> DataFrame:
     """What fitted models predict, with 95% bounds, for the calendar days after ``trained_to``."""
     days = future_days(models, "trained_to", horizon, weekends=True, time=panel.time)
-    bounds = with_bounds(value, *_prediction_and_spread(models, panel.time))
-    flagged = flag_holidays(days, holidays, country, panel.time)
-    return flagged.select(*panel.key, "step", "model", *bounds)
+    predicted = predict(days, holidays, value, country=country, time=panel.time)
+    return predicted.select(*panel.key, "step", "model", value, f"{value}_lower", f"{value}_upper")
+
+
+def predict(
+    rows: DataFrame,
+    holidays: DataFrame,
+    value: str = "returns",
+    *,
+    country: str = HOME_COUNTRY,
+    time: str = "date",
+) -> DataFrame:
+    """Add ``value`` and its 95% bounds to dated rows that were joined to their fitted models."""
+    bounds = with_bounds(value, *_prediction_and_spread(rows, time))
+    return flag_holidays(rows, holidays, country, time).select(*rows.columns, *bounds)
 
 
 def _prediction_and_spread(models: DataFrame, time: str) -> tuple[Column, Column]:

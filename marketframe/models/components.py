@@ -51,8 +51,8 @@ def principal_components(df: DataFrame, columns: Sequence[str]) -> PrincipalComp
 
     kept = np.flatnonzero(moments.std)
     stds = moments.std[kept]
-    correlations = moments.covariance[np.ix_(kept, kept)] / np.outer(stds, stds)
-    variances, vectors = np.linalg.eigh(correlations)
+    correlations = moments.covariance[np.ix_(kept, kept)] / stds / stds[:, None]
+    variances, vectors = np.linalg.eigh(correlations.astype(float))
     loadings = vectors.T[::-1]
     largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
     return PrincipalComponents(

@@ -55,12 +55,14 @@ class RidgeModel:
             return None
         centre = dict(zip(self.features, self.means)) | {self.target: self.intercept}
         slope = dict(zip(self.features, self.slopes)) | {self.target: -1.0}
-        products = rows.products_about(np.array([centre[name] for name in rows.names]))
-        contrast = np.array([slope[name] for name in rows.names])
+        products = rows.products_about(np.array([centre.get(name, 0.0) for name in rows.names]))
+        contrast = np.array([slope.get(name, 0.0) for name in rows.names])
         return float(np.sqrt(max(contrast @ products @ contrast, 0.0)))
 
     def save(self, database: Database, table: str) -> None:
-        """Store the model as a table of one row."""
+        """Store the model as a table of one row. Raises ``ValueError`` unless it is finite."""
+        if not np.isfinite([self.intercept, *self.means, *self.stds, *self.weights]).all():
+            raise ValueError(f"the model for {table} overflowed")
         row = small_frame(database.spark, [astuple(self)], _MODEL_SCHEMA)
         database.save(table, row, "Ridge regression: weights on standardised features.")
 
@@ -70,19 +72,20 @@ class RidgeModel:
         return cls(*database.versioned(table).read().first())
 
 
-def fit_ridge(train: Moments, target: str, penalty: float) -> RidgeModel:
+def fit_ridge(
+    train: Moments, target: str, penalty: float, features: Sequence[str] | None = None
+) -> RidgeModel:
     """Minimise the mean squared error plus ``penalty`` times the sum of squared weights.
 
     Fits and errors follow from moments alone, so the rows are read once however many penalties
-    are tried. The intercept is not penalised.
+    are tried. The intercept is not penalised. By default all other columns are ``features``.
     """
     y = train.names.index(target)
-    x = [index for index in range(len(train.names)) if index != y]
+    x = [train.names.index(name) for name in features or train.names if name != target]
     divisors = np.where(train.std[x] > 0, train.std[x], 1.0)
-    correlations = train.covariance[np.ix_(x, x)] / np.outer(divisors, divisors)
-    weights = np.linalg.solve(
-        correlations + penalty * np.eye(len(x)), train.covariance[x, y] / divisors
-    )
+    scaled = train.covariance[x] / divisors[:, None]
+    correlations, with_target = (scaled[:, x] / divisors).astype(float), scaled[:, y].astype(float)
+    weights = np.linalg.solve(correlations + penalty * np.eye(len(x)), with_target)
     return RidgeModel(
         target=target,
         penalty=float(penalty),

@@ -4,11 +4,11 @@ MLlib's own tuners draw random folds, which would train on the future of the row
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.aggregates import rmse
 from marketframe.functions.names import quoted
-from marketframe.models.linear import fit_ridge
+from marketframe.models.linear import RidgeModel, fit_ridge
 from marketframe.operators.matrix import FeatureMatrix
 from marketframe.sources.frames import small_frame
-from marketframe.stats.moments import Moments, measure_moments
+from marketframe.stats.moments import measure_moments
+from marketframe.storage import materialize
 
 TREE_FAMILIES = {
     "tree": DecisionTreeRegressor,
@@ -29,7 +30,7 @@ TREE_FAMILIES = {
     "boosting": GBTRegressor,
 }
 
-_PARALLEL_FITS = 4
+_FILLED = "_filled_"
 
 Settings = Mapping[str, object]
 
@@ -38,8 +39,8 @@ Settings = Mapping[str, object]
 class SearchSpace:
     """What to try. Daily returns are mostly noise, so the defaults are strongly regularised.
 
-    Ridge regressions use all features. The ``trees`` are families with settings under their MLlib
-    names, and use the ``tree_features`` features that correlate best with the target in training.
+    Every trial sees every feature. The ``trees`` are families with settings under their MLlib
+    names. ``parallel_fits`` of them are fitted at once, each caching its own binned copy of the rows.
     """
 
     penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
@@ -49,7 +50,7 @@ class SearchSpace:
         ("forest", {"numTrees": 10, "maxDepth": 4, "minInstancesPerNode": 200}),
         ("boosting", {"maxIter": 5, "maxDepth": 2, "minInstancesPerNode": 200}),
     )
-    tree_features: int = 12
+    parallel_fits: int = 1
 
 
 DEFAULT_SPACE = SearchSpace()
@@ -63,6 +64,7 @@ class Trial:
     settings: str
     val_rmse: float | None
     model: PipelineModel
+    ridge: RidgeModel | None = None
 
 
 def search_models(
@@ -75,11 +77,10 @@ def search_models(
     """Fit ``target`` to the other numeric columns of the training rows; best trial first.
 
     Missing features stand at their training mean, and test rows are never used. Without training
-    rows there are no trials. Pass the same rows as ``matrix`` if they are already packed.
+    rows there are no trials. ``matrix`` may give the rows with a target in condensed form.
     """
-    usable = F.isnotnull(target) & (F.col("split") != "test")
-    matrix = matrix or FeatureMatrix.of(df)
-    splits = measure_moments(matrix.where(usable), "split")
+    rows = df.where(F.isnotnull(target) & (F.col("split") != "test"))
+    splits = measure_moments(matrix or rows, "split")
     if "train" not in splits:
         return []
 
@@ -88,12 +89,34 @@ def search_models(
         ridge = fit_ridge(splits["train"], target, penalty)
         stage = SQLTransformer(statement=f"SELECT *, {ridge.sql()} AS predictions FROM __THIS__")
         settings, error = json.dumps({"penalty": penalty}), ridge.rmse(splits.get("val"))
-        trials.append(Trial("ridge", settings, error, PipelineModel([stage])))
+        trials.append(Trial("ridge", settings, error, PipelineModel([stage]), ridge))
 
-    means = _strongest_features(splits["train"], target, space.tree_features)
-    if means and space.trees:
-        trials += _tree_trials(df.where(usable), target, means, space.trees)
-    return sorted(trials, key=lambda trial: trial.val_rmse or 0.0)
+    means = dict(zip(splits["train"].names, splits["train"].mean.tolist()))
+    del means[target]
+    if space.trees:
+        trials += _tree_trials(rows, target, means, space)
+    return sorted(trials, key=lambda trial: (math.isnan(error := trial.val_rmse or 0.0), error))
+
+
+def explain(spark: SparkSession, model: RidgeModel | PipelineModel | None) -> DataFrame:
+    """Rank every feature of a trial's model by its share of ``importance``.
+
+    That is a tree model's gain from splitting on the feature, or the size of a ridge regression's
+    signed ``weight``: the change in prediction per standard deviation of the feature.
+    """
+    names, weights, sizes = [], [], []
+    if isinstance(model, RidgeModel):
+        names, weights, sizes = model.features, model.weights, list(map(abs, model.weights))
+    elif model:
+        _, assembler, trees = model.stages
+        names = [name.removeprefix(_FILLED) for name in assembler.getInputCols()]
+        weights, sizes = [None] * len(names), trees.featureImportances.toArray().tolist()
+    ranked = sorted(zip(names, weights, sizes), key=lambda row: (-row[2], row[0]))
+    rows = [
+        (place, name, weight, size / (sum(sizes) or 1))
+        for place, (name, weight, size) in enumerate(ranked, start=1)
+    ]
+    return small_frame(spark, rows, "place INT, feature STRING, weight DOUBLE, importance DOUBLE")
 
 
 def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
@@ -105,23 +128,16 @@ def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     return small_frame(spark, rows, "place INT, family STRING, settings STRING, val_rmse DOUBLE")
 
 
-def _strongest_features(train: Moments, target: str, count: int) -> dict[str, float]:
-    """The features that correlate best with the target, each with its mean."""
-    with_target = train.covariance[train.names.index(target)]
-    varying = [index for index in np.flatnonzero(train.std) if train.names[index] != target]
-    strongest = sorted(varying, key=lambda index: -abs(with_target[index]) / train.std[index])
-    return {train.names[index]: float(train.mean[index]) for index in strongest[:count]}
-
-
 def _tree_trials(
-    rows: DataFrame, target: str, means: Mapping[str, float], trees: Sequence[tuple[str, Settings]]
+    rows: DataFrame, target: str, means: Mapping[str, float], space: SearchSpace
 ) -> list[Trial]:
-    """Fit the tree models side by side, then score them all in one pass."""
+    """Write the full-width vectors once, fit the tree models, then score them all in one pass."""
+    trees = space.trees
     filled = {
-        f"_filled{index}": f"coalesce(double({quoted(name)}), {mean!r}D)"
-        for index, (name, mean) in enumerate(means.items())
+        f"{_FILLED}{name}": f"coalesce(double({quoted(name)}), {mean!r}D)"
+        for name, mean in means.items()
     }
-    columns = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
+    columns = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in filled.items())
     preparation = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=list(filled), outputCol="_features"),
@@ -131,20 +147,17 @@ def _tree_trials(
         TREE_FAMILIES[family](**{"seed": 0, **settings, **shared}) for family, settings in trees
     ]
 
-    vectors = PipelineModel(preparation).transform(rows).select("_features", target, "split")
-    vectors.persist()
-    try:
-        train, validation = (vectors.where(F.col("split") == split) for split in ("train", "val"))
-        in_job_group = inheritable_thread_target(rows.sparkSession)
-        with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-            fits = [pool.submit(in_job_group(estimator.fit), train) for estimator in estimators]
-        models = [fit.result() for fit in fits]
-        names = [f"_trial{index}" for index in range(len(models))]
-        for name, model in zip(names, models):
-            validation = model.transform(validation).withColumnRenamed("predictions", name)
-        errors = validation.agg(*(rmse(name, target) for name in names)).first()
-    finally:
-        vectors.unpersist()
+    prepared = PipelineModel(preparation).transform(rows)
+    vectors = materialize(prepared.select("_features", target, "split"))
+    train, validation = (vectors.where(F.col("split") == split) for split in ("train", "val"))
+    in_job_group = inheritable_thread_target(rows.sparkSession)
+    with ThreadPoolExecutor(space.parallel_fits) as pool:
+        fits = [pool.submit(in_job_group(estimator.fit), train) for estimator in estimators]
+    models = [fit.result() for fit in fits]
+    names = [f"_trial{index}" for index in range(len(models))]
+    for name, model in zip(names, models):
+        validation = model.transform(validation).withColumnRenamed("predictions", name)
+    errors = validation.agg(*(rmse(name, target) for name in names)).first()
 
     return [
         Trial(family, json.dumps(dict(settings)), error, PipelineModel([*preparation, model]))

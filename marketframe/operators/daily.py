@@ -23,6 +23,8 @@ DAY = "_day"
 # A daily table with more cells than this, 64 MB at eight bytes each, is joined by a shuffle.
 MAX_BROADCAST_CELLS = 8_000_000
 
+_EDGE_COPIES = 1021
+
 
 @dataclass(frozen=True)
 class DaySpan:
@@ -86,7 +88,9 @@ class DailyTable:
         packed = replace(self, rows=self.rows.select(DAY, packed_bytes(names).alias(block)))
         joined = packed._join(matrix.rows, time, (), "left", width=len(names))
         rows = joined.withColumn(block, F.coalesce(block, missing_bytes(len(names))))
-        return FeatureMatrix(rows, (*matrix.names, *names), (*matrix.blocks, block))
+        return replace(
+            matrix, rows=rows, names=(*matrix.names, *names), blocks=(*matrix.blocks, block)
+        )
 
     def _join(self, df: DataFrame, time: str, on: Sequence[str], how: str, width: int) -> DataFrame:
         added = [name for name in self.rows.columns if name not in (*on, DAY)]
@@ -94,12 +98,18 @@ class DailyTable:
         day = F.col(time)
         if self.open_ended:
             day = F.least(F.greatest(day, _day(self.span.first)), _day(self.span.last))
+        rows, keys = df.withColumn(DAY, day), [*on, DAY]
         if self.span.max_rows * width <= MAX_BROADCAST_CELLS:
-            side = F.broadcast(self.rows)
-        else:
-            # With a shuffle of its own on this side, Spark can split a busy day on the other.
-            side = self.rows.hint("rebalance").hint("merge")
-        return select_columns(df.withColumn(DAY, day).join(side, [*on, DAY], how), names)
+            return select_columns(rows.join(F.broadcast(self.rows), keys, how), names)
+
+        # The first and last day may stand for years of rows, which are dealt over copies of them.
+        is_edge = F.col(DAY).isin(_day(self.span.first), _day(self.span.last))
+        copies = F.when(is_edge, _EDGE_COPIES).otherwise(1)
+        rows = rows.withColumn("_copy", F.pmod(F.unix_date(time), copies))
+        side = self.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        # With a shuffle of its own on this side, Spark can split a busy day on the other.
+        side = side.hint("rebalance").hint("merge")
+        return select_columns(rows.join(side, [*keys, "_copy"], how), names)
 
 
 def _day(number: int) -> Column:

@@ -50,7 +50,7 @@ class MarketContext:
         """Add the context as columns. Do this last, so that only narrow rows are ever shuffled."""
         return self._peers.attach(self._macro.attach(df))
 
-    def matrix(self, df: DataFrame) -> FeatureMatrix:
+    def matrix(self, df: DataFrame | FeatureMatrix) -> FeatureMatrix:
         """The numeric columns of ``attach``, packed without ever making the rows wide."""
         return self._peers.extend(self._macro.extend(FeatureMatrix.of(df)))
 

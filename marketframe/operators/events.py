@@ -13,7 +13,7 @@ from marketframe.functions.numeric import positive, ratio
 from marketframe.operators.asof import asof_fill, asof_join
 from marketframe.operators.columns import melt
 from marketframe.operators.peers import attach_peers
-from marketframe.operators.shards import STOCKS_PER_SHARD, assign_shards, copy_to_shards
+from marketframe.operators.shards import STOCKS_PER_SHARD, assign_shards, share_with_members
 from marketframe.panel import STOCKS
 
 _QUARTERS_PER_YEAR = 4
@@ -83,30 +83,16 @@ def label_earnings_days(
     *,
     stocks_per_shard: int = STOCKS_PER_SHARD,
 ) -> DataFrame:
-    """Add ``day_kind``: the stock's ``own`` earnings day, a ``competitor``'s, or any ``other``.
-
-    Each stock is given two sets of days, neither larger than the calendar. They are joined on the
-    symbol alone, so rows that are already partitioned by stock stay where they are.
-    """
+    """Add ``day_kind``: the stock's ``own`` earnings day, a ``competitor``'s, or any ``other``."""
     reports = events.where("kind = 'earnings'").select(*STOCKS.key)
     members = assign_shards(instruments, "industry_id", stocks_per_shard)
-    own = reports.groupBy("symbol").agg(F.collect_set("date").alias("_own_days"))
-    industries = (
-        reports.join(members, "symbol")
-        .groupBy("industry_id", "shards")
-        .agg(F.collect_set("date").alias("_industry_days"))
-    )
-    shared = members.join(copy_to_shards(industries), ["industry_id", "shard"])
-    day_kind = (
-        F.when(F.array_contains("_own_days", F.col("date")), "own")
-        .when(F.array_contains("_industry_days", F.col("date")), "competitor")
-        .otherwise("other")
-    )
-    return (
-        df.join(own, "symbol", "left")
-        .join(shared.select("symbol", "_industry_days"), "symbol", "left")
-        .select(*df.columns, day_kind.alias("day_kind"))
-    )
+    industry_days = reports.join(members, "symbol").select("industry_id", "date").distinct()
+    shared = share_with_members(members, industry_days, "industry_id").select(*STOCKS.key)
+    days = shared.withColumn("day_kind", F.lit("competitor"))
+    days = days.union(reports.withColumn("day_kind", F.lit("own")))
+    kinds = days.groupBy(*STOCKS.key).agg(F.max("day_kind").alias("day_kind"))
+    labelled = df.join(kinds, STOCKS.key, "left").fillna({"day_kind": "other"})
+    return labelled.select(*df.columns, "day_kind")
 
 
 def earnings_periods(events: DataFrame) -> DataFrame:
@@ -124,9 +110,11 @@ def period_average(
 ) -> DataFrame:
     """One row per period and peer, with the number ``n`` of its closes and their ``mean_close``.
 
-    Periods are unrolled into days, which turns a range join into a join on the date.
+    Each distinct start and end is unrolled into days once, however many stocks share it. That turns
+    a range join into a join on the date.
     """
-    days = periods.withColumn("_date", F.explode(F.sequence("period_start", "period_end")))
+    bounds = ["period_start", "period_end"]
+    days = periods.select(*bounds).distinct().withColumn("_date", F.explode(F.sequence(*bounds)))
 
     names = {peer: suffixed("close", peer) for peer in peers}
     summaries = [
@@ -134,5 +122,6 @@ def period_average(
         for name in names.values()
     ]
     priced = attach_peers(days, peer_bars, peers, ["close"], time="_date")
-    wide = priced.groupBy(*periods.columns).agg(*summaries)
+    # With a shuffle of its own on this side, Spark can split a popular period on the other.
+    wide = periods.join(priced.groupBy(*bounds).agg(*summaries).hint("rebalance"), bounds)
     return melt(wide, periods.columns, names, label).select(*periods.columns, label, "value.*")

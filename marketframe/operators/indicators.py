@@ -55,28 +55,25 @@ def attach_recession(
 ) -> DataFrame:
     """Add ``in_recession``: whether output had fallen twice in a row as of ``period_date``.
 
-    Only first publications count, so a revision never rewrites the past. A period's verdict is
-    known once it and both of its predecessors are out. Predecessors are the periods before it in
-    ``releases``, so one that is first published out of order delays the verdicts after it.
+    Only first publications count, so a revision never rewrites the past. Each day compares the
+    three latest periods that were out by then, also if one came out of order.
     """
     valued = releases.where((F.col("series_id") == series) & F.isnotnull("value"))
     first_prints = valued.groupBy(*_PERIODS.key).agg(
-        day_as_written(F.min("realtime_start")).alias("published"),
+        day_as_written(F.min("realtime_start")).alias("since"),
         F.min_by("value", "realtime_start").alias("value"),
     )
-    previous, earlier = _PERIODS.lag("value"), _PERIODS.lag("value", 2)
-    fell_twice = (F.col("value") < previous) & (previous < earlier)
-    verdicts = first_prints.select(
-        "series_id",
-        F.max("published").over(_PERIODS.trailing(3)).alias("since"),
-        F.struct("date", fell_twice.alias("fell")).alias("verdict"),
-        _PERIODS.position().alias("position"),
-    ).where("position >= 3")
+    known = F.flatten(F.collect_list("prints").over(FIGURES.so_far))
     latest = (
-        verdicts.groupBy(*FIGURES.key)
-        .agg(F.max("verdict").alias("verdict"))
-        .withColumn("verdict", F.max("verdict").over(FIGURES.so_far))
-        .select(*FIGURES.key, "verdict.*")
+        first_prints.groupBy(*FIGURES.key)
+        .agg(F.collect_list(F.struct("date", "value")).alias("prints"))
+        .withColumn("known", F.sort_array(known, asc=False))
+        .where("size(known) >= 3")
+        .selectExpr(
+            *FIGURES.key,
+            "known[0].date AS date",
+            "known[0].value < known[1].value AND known[1].value < known[2].value AS fell",
+        )
     )
     span = DaySpan.measure(valued, day_as_written("realtime_start"))
     attached = figures_by_day(latest, [series], span).attach(df, time)

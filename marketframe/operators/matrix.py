@@ -21,11 +21,15 @@ from marketframe.operators.kernels import to_numpy
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """Rows whose ``blocks``, laid end to end, hold the numbers of the columns in ``names``."""
+    """Rows whose ``blocks``, laid end to end, hold the numbers of the columns in ``names``.
+
+    A ``condensed`` row stands for many, as ``stats.moments.condense`` describes.
+    """
 
     rows: DataFrame
     names: tuple[str, ...]
     blocks: tuple[str, ...]
+    condensed: bool = False
 
     @classmethod
     def of(cls, table: DataFrame | FeatureMatrix) -> FeatureMatrix:

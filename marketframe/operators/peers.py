@@ -91,6 +91,8 @@ def competitor_returns(
         usual, huge = (F.col(total) - part for total, part in _by_size(value).items())
         return F.try_divide(usual + huge, others(value))
 
+    # Stocks without an industry match nothing; a shard each keeps them from sharing one task.
+    rows = rows.withColumn("shard", F.coalesce("shard", F.hash("symbol")))
     return rows.join(copy_to_shards(totals), ["industry_id", "shard", "date"], "left").select(
         *df.columns,
         F.coalesce(others("returns"), F.lit(0)).alias("competitors"),

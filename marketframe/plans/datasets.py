@@ -13,6 +13,7 @@ from marketframe.operators.datasets import (
     pooled_features,
     return_splits,
 )
+from marketframe.operators.returns import log_returns
 from marketframe.operators.splits import SPLITS, chronological_split
 from marketframe.panel import STOCKS
 from marketframe.sources.context import read_market_context
@@ -26,7 +27,7 @@ from marketframe.sources.prices import (
 )
 from marketframe.sources.tables import read_table
 from marketframe.storage import Database
-from marketframe.storage.splits import save_splits, split_table
+from marketframe.storage.splits import save_splits, split_table, splits_version
 from marketframe.streaming.live import LiveFeatures
 from marketframe.universe import START_DATE
 
@@ -98,6 +99,47 @@ def dataset_versions(
     return rows.select("version", *STOCKS.key, "close", "returns", is_current)
 
 
+def rollback_return_splits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    start: date = START_DATE,
+    fetched_before: datetime = datetime(2023, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Save past splits, replace them with larger and wider ones, and roll all three tables back.
+
+    Returns what SQL finds in the three tables after each step, with their descriptions then.
+    """
+    downloads = read_table(spark, data_dir, "price_bars")
+    database = database or Database.scratch(spark)
+
+    def as_catalogued() -> DataFrame:
+        return stack(
+            spark.sql(
+                "SELECT :version AS version, *, :split AS split, :text AS description "
+                "FROM IDENTIFIER(:name)",
+                args={
+                    "version": splits_version(database),
+                    "split": split,
+                    "text": database.description(split_table(split)),
+                    "name": database.qualified(split_table(split)),
+                },
+            )
+            for split in SPLITS
+        )
+
+    earlier = daily_bars(downloads.where(F.col("fetched_at") < fetched_before), start=start)
+    save_splits(database, return_splits(earlier), note=f"As of {fetched_before:%Y-%m-%d}.")
+    first, first_version = as_catalogued(), splits_version(database)
+    grown = return_splits(log_returns(daily_bars(downloads, start=start), name="log_returns"))
+    save_splits(database, grown, note="All downloads, with the day's log return as another target.")
+    second = as_catalogued()
+    database.restore(split_table("train"), first_version)
+    states = stack([first, second, as_catalogued()])
+    return states.select(*first.columns[:-2], "log_returns", "split", "description")
+
+
 def refresh_feature_table(
     spark: SparkSession,
     data_dir: str,

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.forecasting import evaluation
+from marketframe.models.promotion import mark_promotions, validate_models
 from marketframe.models.scoring import score_returns
-from marketframe.operators.datasets import return_splits
-from marketframe.sources.prices import read_bars, read_returns
+from marketframe.sources.prices import read_returns
 from marketframe.sources.records import read_current_models, read_forecasts
-from marketframe.sources.tables import input_fingerprint
-from marketframe.storage import Database
-from marketframe.storage.splits import save_splits, split_table
+from marketframe.sources.tables import read_table
+from marketframe.storage import Database, materialize
+from marketframe.storage.splits import current_splits
 from marketframe.universe import START_DATE
 
 
@@ -24,8 +24,8 @@ def compare_forecast_to_actual(
 ) -> DataFrame:
     """Delivered forecasts beside the returns in the saved validation table, and their mean."""
     forecasts = read_forecasts(spark, data_dir)
-    validation = _saved_split(spark, data_dir, database, start, "val")
-    return evaluation.forecast_vs_actual(forecasts, validation)
+    splits = current_splits(database or Database.scratch(spark), data_dir, start)
+    return evaluation.forecast_vs_actual(forecasts, splits.where("split = 'val'"))
 
 
 def score_test_split(
@@ -37,7 +37,36 @@ def score_test_split(
 ) -> DataFrame:
     """What each stock's latest saved model predicts for the saved test table, and the actuals."""
     models = read_current_models(spark, data_dir)
-    return score_returns(_saved_split(spark, data_dir, database, start, "test"), models)
+    splits = current_splits(database or Database.scratch(spark), data_dir, start)
+    return score_returns(splits.where("split = 'test'"), models)
+
+
+def promote_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    start: date = START_DATE,
+) -> DataFrame:
+    """Every saved model's validation errors; each stock's best is promoted if it beats the mean.
+
+    The result is stored as ``model_metrics``, and the promoted models as ``promoted_models``.
+    """
+    models = read_table(spark, data_dir, "saved_models")
+    database = database or Database.scratch(spark)
+    splits = current_splits(database, data_dir, start)
+    errors = validate_models(models, splits.where("split = 'train'"), splits.where("split = 'val'"))
+    metrics = database.save(
+        "model_metrics",
+        mark_promotions(materialize(errors)),
+        "Each saved model's errors on its stock's validation rows, and whether it was promoted.",
+    )
+    database.save(
+        "promoted_models",
+        models.join(metrics.where("promoted"), "model_id", "semi"),
+        "Each stock's best saved model, if it beats the mean training return on validation.",
+    )
+    return metrics
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +90,3 @@ def conformal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """90% bounds for each run's later forecasts, from the run's own early errors."""
     forecasts = read_forecasts(spark, data_dir)
     return evaluation.conformal_intervals(forecasts, read_returns(spark, data_dir))
-
-
-def _saved_split(
-    spark: SparkSession, data_dir: str, database: Database | None, start: date, split: str
-) -> DataFrame:
-    """A split's table, which is saved first unless it was made from these very prices."""
-    database = database or Database.scratch(spark)
-    tag = input_fingerprint(spark, data_dir, ["price_bars"], start)
-    save_splits(database, return_splits(read_bars(spark, data_dir, start=start)), tag=tag)
-    return database.table(split_table(split))

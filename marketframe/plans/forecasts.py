@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.forecasting import arima, backtest, calendar_models, selection
-from marketframe.forecasting.changepoint import changepoint_forecast
+from marketframe.forecasting.changepoint import TREND_TRIALS, TrendForecaster, changepoint_forecast
 from marketframe.forecasting.horizon import HORIZON
 from marketframe.operators.calendars import flag_holidays
 from marketframe.operators.columns import widen
 from marketframe.operators.splits import chronological_split
 from marketframe.panel import STOCKS
 from marketframe.sources.prices import read_closes, read_returns
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import input_fingerprint, read_table
 from marketframe.storage import Database, materialize
+from marketframe.storage.splits import current_splits
 from marketframe.universe import HOME_COUNTRY, START_DATE
 
 BASELINE_CANDIDATES = ("mean", "seasonal", "arima")
@@ -35,7 +36,7 @@ def baseline_forecast_run(
     errors go to ``baseline_metrics``, the refitted winners to ``baseline_models``, and what those
     stored models predict for the next calendar days to ``baseline_forecast``.
     """
-    holidays = read_table(spark, data_dir, "holidays")
+    holidays, tag = read_table(spark, data_dir, "holidays"), _baseline_tag(spark, data_dir, start)
     train = (
         _split_returns(spark, data_dir, start)
         .where("split = 'train'")
@@ -56,6 +57,7 @@ def baseline_forecast_run(
         "baseline_models",
         selection.fit_models(assigned, BASELINE_CANDIDATES).join(last_days, "symbol"),
         "Each stock's best forecaster, refitted on all its training rows.",
+        tag=tag,
     )
     smapes = widen(metrics, "symbol", "model", BASELINE_CANDIDATES, ["smape"])
     return database.save(
@@ -65,6 +67,42 @@ def baseline_forecast_run(
     )
 
 
+def score_baseline_winner(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    start: date = START_DATE,
+) -> DataFrame:
+    """What each stock's stored baseline forecaster predicts for its saved val and test rows.
+
+    Nothing is fitted if the database holds ``baseline_models`` of these very inputs; otherwise
+    ``baseline_forecast_run`` stores them first. ``step`` counts the days since training ended.
+    """
+    database = database or Database.scratch(spark)
+    if not database.versioned("baseline_models").has_tag(_baseline_tag(spark, data_dir, start)):
+        baseline_forecast_run(spark, data_dir, database=database, start=start)
+    splits = current_splits(database, data_dir, start)
+    last_days = splits.where("split = 'train'").groupBy("symbol").agg(F.max("date").alias("last"))
+    rows = (
+        splits.where("split != 'train'")
+        .select(*STOCKS.key, "split", F.col("returns").alias("actual"))
+        .join(last_days, "symbol", "left")
+        .join(database.table("baseline_models"), "symbol", "left")
+    )
+    return selection.predict(rows, read_table(spark, data_dir, "holidays")).select(
+        *STOCKS.key,
+        "split",
+        F.datediff("date", "last").alias("step"),
+        "model",
+        "actual",
+        F.avg("actual").over(STOCKS.per("split").whole).alias("mean_actual"),
+        F.col("returns").alias("predictions"),
+        "returns_lower",
+        "returns_upper",
+    )
+
+
 def select_best_model(spark: SparkSession, data_dir: str, *, start: date = START_DATE) -> DataFrame:
     """Holdout errors of a mean, a trend and a weekday forecaster, with each stock's best marked."""
     train = _split_returns(spark, data_dir, start).where("split = 'train' AND returns IS NOT NULL")
@@ -97,6 +135,49 @@ def changepoint_trend_forecast(
     return changepoint_forecast(read_returns(spark, data_dir), holidays, horizon=horizon)
 
 
+def select_trend_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    start: date = START_DATE,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Four bending-trend forecasters' holdout predictions per stock, with the best one marked.
+
+    They are stored as ``trend_holdout``, each trial's settings and errors as ``trend_metrics``, the
+    winners refitted on all training rows as ``trend_models``, and their forecast as
+    ``trend_forecast``.
+    """
+    forecaster = TrendForecaster(read_table(spark, data_dir, "holidays"))
+    splits = _split_returns(spark, data_dir, start)
+    train = materialize(splits.where("split = 'train'").select(*STOCKS.key, "returns"))
+
+    database = database or Database.scratch(spark)
+    holdout = database.save(
+        "trend_holdout",
+        forecaster.compare(selection.mark_holdout(train.dropna()), TREND_TRIALS),
+        "What each bending-trend trial predicts for the latest fifth of a stock's training rows.",
+    )
+    metrics = database.save(
+        "trend_metrics",
+        holdout.drop("date", "actual", "predictions").distinct(),
+        "Each bending-trend trial's settings and holdout errors.",
+    )
+    winners = metrics.where("is_best").select("symbol", "trial")
+    models = database.save(
+        "trend_models",
+        forecaster.fit(train.join(winners, "symbol"), TREND_TRIALS),
+        "Each stock's best bending-trend forecaster, refitted on all its training rows.",
+    )
+    database.save(
+        "trend_forecast",
+        forecaster.forecast(models, horizon),
+        "Returns with 95% bounds for the days after training, from each stock's best trial.",
+    )
+    return holdout
+
+
 def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every validation and test day from all data up to the day before."""
     return backtest.walk_forward(_split_returns(spark, data_dir, None))
@@ -116,5 +197,9 @@ def simple_vs_log_target(
     return backtest.compare_targets(_split_returns(spark, data_dir, start))
 
 
+def _baseline_tag(spark: SparkSession, data_dir: str, start: date) -> str:
+    return input_fingerprint(spark, data_dir, ["price_bars", "holidays"], start)
+
+
 def _split_returns(spark: SparkSession, data_dir: str, start: date | None) -> DataFrame:
     return chronological_split(read_returns(spark, data_dir, start=start))

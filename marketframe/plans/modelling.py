@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.names import suffixed
 from marketframe.models.components import principal_components
 from marketframe.models.direction import fit_direction, label_direction, predict_direction
-from marketframe.models.linear import PENALTIES, fit_ridge, pooled_vs_single
+from marketframe.models.linear import PENALTIES, RidgeModel, fit_ridge, pooled_vs_single
+from marketframe.models.portfolio import backtest_portfolio
 from marketframe.models.regimes import assign_regimes
-from marketframe.models.search import leaderboard, search_models
+from marketframe.models.search import explain, leaderboard, search_models
 from marketframe.operators.datasets import POOLED_FEATURES, POOLED_RETURNS
+from marketframe.operators.matrix import FeatureMatrix
 from marketframe.operators.returns import return_target
 from marketframe.operators.splits import SPLITS, shared_date_split
 from marketframe.panel import STOCKS
@@ -19,12 +22,14 @@ from marketframe.plans.datasets import pooled_dataset
 from marketframe.sources.context import read_market_context
 from marketframe.sources.frames import small_frame
 from marketframe.sources.prices import daily_bars, dated_downloads
-from marketframe.sources.tables import read_table
-from marketframe.stats.moments import measure_moments
+from marketframe.sources.schemas import BAR_VALUES
+from marketframe.sources.tables import input_fingerprint, read_table
+from marketframe.stats.moments import condense, measure_moments
 from marketframe.storage import Database, materialize
-from marketframe.universe import START_DATE
+from marketframe.universe import EXCHANGE_RATES, INDICES, LARGE_STOCKS, MACRO_SERIES, START_DATE
 
 _POOLED_COLUMNS = (*POOLED_FEATURES, "target")
+_PEER_GROUPS = {"fx": EXCHANGE_RATES, "idx": INDICES, "tech": LARGE_STOCKS}
 
 
 def pooled_regression(
@@ -35,23 +40,19 @@ def pooled_regression(
     penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Weights and errors of a ridge regression per penalty; the best goes to ``pooled_ridge``."""
-    splits = measure_moments(pooled_dataset(spark, data_dir), "split")
-    train, val, test = map(splits.get, SPLITS)
-    models = [fit_ridge(train, "target", penalty) for penalty in penalties] if train else []
-    best = min(models, key=lambda model: model.rmse(val) or 0.0, default=None)
-    if best:
-        best.save(database or Database.scratch(spark), "pooled_ridge")
+    database = database or Database.scratch(spark)
+    return _tune_ridge(pooled_dataset(spark, data_dir), database, penalties)
 
-    rows = []
-    for trial, model in enumerate(models, start=1):
-        fit = (model.penalty, model.intercept, *model.weights)
-        rows.append((trial, *fit, model.rmse(val), model.rmse(test), model is best))
-    weights = ", ".join(f"weight_{name} DOUBLE" for name in POOLED_FEATURES)
-    schema = f"""
-        trial INT, penalty DOUBLE, intercept DOUBLE, {weights},
-        val_rmse DOUBLE, test_rmse DOUBLE, is_best BOOLEAN
-    """
-    return small_frame(spark, rows, schema)
+
+def portfolio_backtest(
+    spark: SparkSession, data_dir: str, *, database: Database | None = None
+) -> DataFrame:
+    """Daily results of betting on all stocks by the stored ``pooled_ridge``, and of holding them."""
+    rows, database = materialize(pooled_dataset(spark, data_dir)), database or Database.scratch(spark)
+    if _tune_ridge(rows, database, PENALTIES).isEmpty():
+        return backtest_portfolio(rows.limit(0).withColumn("predictions", F.lit(0.0)))
+    predictions = F.expr(RidgeModel.load(database, "pooled_ridge").sql())
+    return backtest_portfolio(rows.where("split != 'train'").withColumn("predictions", predictions))
 
 
 def pooled_vs_single_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,25 +98,119 @@ def tuned_model_search(
 ) -> DataFrame:
     """Predict the wide table's test rows with the model that does best on its validation rows.
 
-    All trials go to table ``search_trials``, and the winner to model ``search_winner``.
+    All trials go to table ``search_trials``, and the winner to model ``search_winner``. A winning
+    ridge regression's weights also go to table ``search_ridge``.
     """
-    downloads = read_table(spark, data_dir, "price_bars")
-    targets = return_target(daily_bars(downloads, start=start))
-    rows = materialize(shared_date_split(targets, dated_downloads(downloads, start), gap=1))
+    tag = _search_tag(spark, data_dir, start)
+    rows = materialize(_split_targets(spark, data_dir, start))
     context = read_market_context(spark, data_dir, start=start)
     wide = context.attach(rows)
-    trials = search_models(wide, "returns", matrix=context.matrix(rows))
+    trials = search_models(wide, "returns", matrix=context.matrix(_learning_days(rows)))
 
     database = database or Database.scratch(spark)
-    ranking = leaderboard(spark, trials)
-    database.save("search_trials", ranking, "Every model that was tried, by validation error.")
     test = wide.where("split = 'test'")
     if trials:
         database.save_model("search_winner", trials[0].model)
+        if trials[0].ridge:
+            trials[0].ridge.save(database, "search_ridge")
         scored = trials[0].model.transform(test)
     else:
         scored = test.withColumn("predictions", F.lit(None).cast("double"))
+    ranking = leaderboard(spark, trials)
+    database.save("search_trials", ranking, "Every model tried, by validation error.", tag=tag)
     winner = ranking.where("place = 1").select(F.struct("family", "settings", "val_rmse"))
     return scored.withColumn("winner", winner.scalar()).select(
         *STOCKS.key, F.col("returns").alias("actual"), "predictions", "winner.*"
     )
+
+
+def explain_search_winner(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    start: date = START_DATE,
+) -> DataFrame:
+    """All features of the wide table, ranked by their weight or importance in the stored winner.
+
+    ``tuned_model_search`` runs first unless the database holds its result for these very inputs.
+    """
+    database = database or Database.scratch(spark)
+    if not database.versioned("search_trials").has_tag(_search_tag(spark, data_dir, start)):
+        tuned_model_search(spark, data_dir, database=database, start=start)
+    winner = database.table("search_trials").where("place = 1").select("family", "settings")
+    family, settings = winner.first() or ("", "")
+    if family == "ridge":
+        model = RidgeModel.load(database, "search_ridge")
+    else:
+        model = database.load_model("search_winner") if family else None
+    return explain(spark, model).withColumns({"family": F.lit(family), "settings": F.lit(settings)})
+
+
+def feature_group_value(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = START_DATE,
+    penalties: Sequence[float] = PENALTIES,
+) -> DataFrame:
+    """The errors of ridge regressions on a stock's own bar, with each group of context, and with all.
+
+    The rows are read once, whatever the number of groups and penalties.
+    """
+    days = _learning_days(_split_targets(spark, data_dir, start))
+    splits = measure_moments(read_market_context(spark, data_dir, start=start).matrix(days), "split")
+    train, val = splits.get("train"), splits.get("val")
+
+    groups = {"own": [], "macro": [suffixed("value", series) for series in MACRO_SERIES]}
+    for group, peers in _PEER_GROUPS.items():
+        groups[group] = [suffixed(name, peer) for peer in peers for name in (*BAR_VALUES, "returns")]
+    groups["all"] = [name for added in groups.values() for name in added]
+
+    rows = []
+    for group, added in groups.items() if train else ():
+        for trial, penalty in enumerate(penalties, start=1):
+            model = fit_ridge(train, "returns", penalty, [*BAR_VALUES, *added])
+            mean = RidgeModel("returns", penalty, model.intercept, [], [], [], [])
+            sizes = len(model.features), train.n, val.n if val else 0
+            errors = model.rmse(train), model.rmse(val), mean.rmse(val)
+            rows.append((group, trial, model.penalty, *sizes, *errors))
+    schema = """
+        feature_set STRING, trial INT, penalty DOUBLE, features INT, n_train BIGINT, n_val BIGINT,
+        train_rmse DOUBLE, val_rmse DOUBLE, baseline_rmse DOUBLE
+    """
+    return small_frame(spark, rows, schema)
+
+
+def _tune_ridge(pooled: DataFrame, database: Database, penalties: Sequence[float]) -> DataFrame:
+    train, val, test = map(measure_moments(pooled, "split").get, SPLITS)
+    models = [fit_ridge(train, "target", penalty) for penalty in penalties] if train else []
+    best = min(models, key=lambda model: model.rmse(val) or 0.0, default=None)
+    if best:
+        best.save(database, "pooled_ridge")
+
+    rows = []
+    for trial, model in enumerate(models, start=1):
+        fit = (model.penalty, model.intercept, *model.weights)
+        rows.append((trial, *fit, model.rmse(val), model.rmse(test), model is best))
+    weights = ", ".join(f"weight_{name} DOUBLE" for name in POOLED_FEATURES)
+    schema = f"""
+        trial INT, penalty DOUBLE, intercept DOUBLE, {weights},
+        val_rmse DOUBLE, test_rmse DOUBLE, is_best BOOLEAN
+    """
+    return small_frame(database.spark, rows, schema)
+
+
+def _split_targets(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
+    """Bars with the next day's ``returns``, split on dates that all stocks share."""
+    downloads = read_table(spark, data_dir, "price_bars")
+    targets = return_target(daily_bars(downloads, start=start))
+    return shared_date_split(targets, dated_downloads(downloads, start), gap=1)
+
+
+def _learning_days(rows: DataFrame) -> FeatureMatrix:
+    return condense(rows.where("returns IS NOT NULL AND split != 'test'"), "split", "date")
+
+
+def _search_tag(spark: SparkSession, data_dir: str, start: date) -> str:
+    return input_fingerprint(spark, data_dir, ["price_bars", "macro_releases", "peer_bars"], start)

@@ -18,6 +18,7 @@ from marketframe.sources.prices import read_bars, read_closes, read_peer_bars, r
 from marketframe.sources.records import read_events
 from marketframe.sources.tables import read_table
 from marketframe.stats import breakdowns, correlation, drift, quantiles, summaries
+from marketframe.stats.moments import condense
 from marketframe.universe import MARKET_INDEX, START_DATE
 
 CONDITIONING_SERIES = ("JOBLESS", "REALOUTPUT", "INFLEXP")
@@ -39,7 +40,9 @@ def correlation_matrix(
     spark: SparkSession, data_dir: str, *, start: date = START_DATE
 ) -> DataFrame:
     """The correlation of every two numeric feature columns, over all stocks together."""
-    return correlation.correlation_matrix(_feature_matrix(spark, data_dir, start))
+    days = condense(return_target(read_bars(spark, data_dir, start=start)), "date")
+    context = read_market_context(spark, data_dir, start=start)
+    return correlation.correlation_matrix(context.matrix(days))
 
 
 def feature_target_ranking(

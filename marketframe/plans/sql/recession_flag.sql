@@ -2,11 +2,9 @@
 WITH first_prints AS (
     SELECT * FROM figures WHERE series_id = 'REALOUTPUT'
     QUALIFY row_number() OVER (PARTITION BY date ORDER BY realtime_start) = 1),
-verdicts AS (
-    SELECT date AS period_date,
-        value < lag(value) OVER w AND lag(value) OVER w < lag(value, 2) OVER w AS in_recession,
-        greatest(published, lag(published) OVER w, lag(published, 2) OVER w) AS known_from
-    FROM first_prints WINDOW w AS (ORDER BY date) QUALIFY row_number() OVER w > 2)
-SELECT symbol, date, period_date, in_recession
-FROM bars LEFT JOIN verdicts ON known_from <= date
-QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY period_date DESC) = 1
+known AS (
+    SELECT days.date, max(prints.date) AS period_date, list(value ORDER BY prints.date DESC) AS latest
+    FROM (SELECT DISTINCT date FROM bars) days JOIN first_prints prints ON published <= days.date
+    GROUP BY days.date HAVING count(*) >= 3)
+SELECT symbol, date, period_date, latest[1] < latest[2] AND latest[2] < latest[3] AS in_recession
+FROM bars LEFT JOIN known USING (date)

@@ -14,6 +14,7 @@ from marketframe.operators.latest import latest_rows
 from marketframe.operators.shards import use_all_cores
 from marketframe.panel import STOCKS
 from marketframe.sources.schemas import BAR_VALUES
+from marketframe.storage import materialize
 
 _HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
 _ZONED_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d {_HOUR_AND_MINUTE}:[0-5]\d[+-]{_HOUR_AND_MINUTE}\z"
@@ -37,13 +38,18 @@ class ParsedFiles:
 
 
 def parse_price_files(files: DataFrame) -> ParsedFiles:
-    """Parse the ``body`` of every file. A value that is not a number becomes null."""
-    lines = _check_lines(_check_headers(use_all_cores(files)))
-    accepted = lines.where("reason IS NULL").select(
-        *STOCKS.key, *(_number(name).alias(name) for name in BAR_VALUES), "file_id", "line_number"
+    """Parse the ``body`` of every file, once. A value that is not a number becomes null."""
+    lines = materialize(
+        _check_lines(_check_headers(use_all_cores(files))).select(
+            *STOCKS.key,
+            *(_number(name).alias(name) for name in BAR_VALUES),
+            *("file_id", "line_number", "reason"),
+            F.when(F.isnotnull("reason"), F.array_join("fields", ",")).alias("text"),
+        )
     )
+    accepted = lines.where("reason IS NULL").drop("reason", "text")
     rejected = lines.where("reason IS NOT NULL").select(
-        "file_id", "symbol", "line_number", "reason", F.array_join("fields", ",").alias("text")
+        "file_id", "symbol", "line_number", "reason", "text"
     )
     bars = latest_rows(accepted, STOCKS.key, ("file_id", "line_number")).drop("line_number")
     return ParsedFiles(bars, rejected)

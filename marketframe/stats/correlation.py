@@ -17,23 +17,23 @@ from marketframe.operators.matrix import FeatureMatrix
 from marketframe.operators.trailing import trailing_moments
 from marketframe.panel import STOCKS, Panel
 from marketframe.sources.frames import small_frame
-from marketframe.stats.moments import column_moments, pair_moments
+from marketframe.stats.moments import ALL_ROWS, column_moments, measure_moments
 
 
 def correlation_matrix(table: DataFrame | FeatureMatrix) -> DataFrame:
     """``n`` and ``correlation`` over all rows, for every two numeric columns in order of name."""
     matrix = FeatureMatrix.of(table)
-    pairs = small_frame(
-        matrix.rows.sparkSession,
-        [(a, b, *sorted((x, y))) for (a, x), (b, y) in combinations(enumerate(matrix.names), 2)],
-        "a INT, b INT, column_a STRING, column_b STRING",
-    )
-    return pairs.join(pair_moments(matrix), ["a", "b"], "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("n", F.lit(0)).alias("n"),
-        _pearson(F.col("ab"), F.col("aa"), F.col("bb")).alias("correlation"),
-    )
+    width = len(matrix.names)
+    moments = measure_moments(matrix).get(ALL_ROWS)
+    n, _, _, aa, bb, ab = moments.pairs if moments else np.zeros((6, width, width))
+    varies = (aa > 0) & (bb > 0)
+    correlations = (ab / np.sqrt(np.where(varies, aa * bb, 1))).astype(float)
+    rows = [
+        (*sorted((x, y)), int(n[a, b]), correlations[a, b] if varies[a, b] else None)
+        for (a, x), (b, y) in combinations(enumerate(matrix.names), 2)
+    ]
+    schema = "column_a STRING, column_b STRING, n BIGINT, correlation DOUBLE"
+    return small_frame(matrix.rows.sparkSession, rows, schema)
 
 
 def rank_features(

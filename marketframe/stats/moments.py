@@ -1,22 +1,27 @@
 """Means and co-moments of many columns over any number of rows, in one pass.
 
 Each pair of columns uses the rows where both have a value. Sums are always taken from a value of
-the sample itself, so they stay precise and a constant column's spread is exactly zero.
+the sample itself, so they stay precise and a constant column's spread is exactly zero. Moments
+are held in extended precision, in which the square of any double is finite.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketframe.functions.names import quoted
+from marketframe.operators.columns import numeric_columns
 from marketframe.operators.kernels import to_batch, to_numpy
 from marketframe.operators.matrix import FeatureMatrix
 
@@ -25,6 +30,12 @@ ALL_ROWS = "all"
 # Below this ratio of centred to raw squares, a one-pass sum has lost too many digits to trust.
 _TRUSTED_SHARE = 1e-5
 
+# Rows with a larger value are squared in extended precision, which is slow.
+_HUGE = 1e100
+
+# The tasks' moments are merged in this many lanes before they are collected.
+_LANES = 16
+
 
 class PairMoments(NamedTuple):
     """For pairs (a, b): their rows, means, and sums of squared and multiplied deviations."""
@@ -51,10 +62,7 @@ class PairMoments(NamedTuple):
         )
 
 
-_PARTIAL = pa.schema(
-    {"subset": pa.string(), "a": pa.int32(), "b": pa.int32()}
-    | dict.fromkeys(PairMoments._fields, pa.float64())
-)
+_PARTIAL = pa.schema({"subset": pa.string(), "moments": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,7 @@ class Moments:
     @property
     def mean(self) -> np.ndarray:
         """Each column's mean, or zero if it has no values."""
-        return np.diag(self.pairs.mean_a)
+        return np.diag(self.pairs.mean_a).astype(float)
 
     @cached_property
     def covariance(self) -> np.ndarray:
@@ -81,8 +89,8 @@ class Moments:
 
     @property
     def std(self) -> np.ndarray:
-        """Population standard deviations."""
-        return np.sqrt(np.diag(self.covariance))
+        """The population standard deviation of each column's values."""
+        return np.sqrt(np.diag(self.pairs.aa) / np.maximum(np.diag(self.pairs.n), 1)).astype(float)
 
     def products_about(self, centre: np.ndarray) -> np.ndarray:
         """The mean products of the distances from ``centre``, at which missing values stand."""
@@ -90,93 +98,128 @@ class Moments:
         return (ab + n * (mean_a - centre[:, None]) * (mean_b - centre)) / self.n
 
 
-def pair_moments(matrix: FeatureMatrix, by: str | None = None) -> DataFrame:
-    """The ``PairMoments`` of the columns at places ``a`` <= ``b``, for each ``subset`` of rows.
+def condense(df: DataFrame, *keys: str) -> FeatureMatrix:
+    """Reduce a few numeric columns, in the JVM, to all that their moments need.
 
-    The subsets are the few texts in column ``by``, or just ``ALL_ROWS``. Each task folds its rows
-    into moments with a few matrix products, batch by batch, and only those moments are shuffled.
+    Rows with equal ``keys`` and the same missing columns become one, with their means, ``_count``
+    and covariances ``_within``. Columns that depend on the keys alone can then be attached to the
+    few rows instead of the many.
     """
-    rows = matrix.rows.select(by or F.lit(ALL_ROWS), matrix.values)
-    pair = ("subset", "a", "b")
-    partials = rows.mapInArrow(_task_moments, from_arrow_schema(_PARTIAL)).withColumns(
-        {
-            f"anchor_{side}": F.max_by(f"mean_{side}", "n").over(Window.partitionBy(*pair))
-            for side in "ab"
-        }
+    names = numeric_columns(df)
+    values = [f"double({quoted(name)})" for name in names]
+    missing = ", ".join(f"int({value} IS NULL)" for value in values)
+    is_huge = " OR ".join(f"abs({value}) > {_HUGE}D" for value in values)
+    kind = f"if({is_huge}, string(array({', '.join(values)})), concat({missing}))"
+    means = (f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in values)
+    covariances = (
+        f"if(min({x}) < max({x}) AND min({y}) < max({y}), covar_pop({x}, {y}), 0)"
+        for x, y in combinations_with_replacement(values, 2)
     )
-
-    shift = {side: f"(mean_{side} - anchor_{side})" for side in "ab"}
-    offset = {side: f"try_divide(sum(n * {shift[side]}), sum(n))" for side in "ab"}
-    totals = ["bigint(sum(n)) AS n"]
-    totals += [f"first(anchor_{side}) + {offset[side]} AS mean_{side}" for side in "ab"]
-    for x, y in ("aa", "bb", "ab"):
-        from_anchor = f"sum({x}{y} + n * {shift[x]} * {shift[y]})"
-        totals.append(f"{from_anchor} - sum(n) * {offset[x]} * {offset[y]} AS {x}{y}")
-    return partials.groupBy(*pair).agg(*map(F.expr, totals))
+    rows = df.groupBy(*keys, F.expr(kind).alias("_kind")).agg(
+        F.expr(f"array({', '.join(means)})").alias("_block0"),
+        F.count("*").alias("_count"),
+        F.expr(f"array({', '.join(covariances)})").alias("_within"),
+    )
+    return FeatureMatrix(rows, tuple(names), ("_block0",), condensed=True)
 
 
 def measure_moments(table: DataFrame | FeatureMatrix, by: str | None = None) -> dict[str, Moments]:
-    """The moments of the numeric columns, for each subset of ``pair_moments`` that has values.
+    """The moments of the numeric columns, for each subset of rows that has values.
 
-    What is collected is one row per subset and pair of columns, whatever the number of rows.
+    The subsets are the few texts in column ``by``, or just ``ALL_ROWS``. Each task folds its rows
+    into moments with a few matrix products. What is collected does not grow with the rows.
     """
     matrix = FeatureMatrix.of(table)
-    width, found = len(matrix.names), {}
-    pairs = pair_moments(matrix, by).where("n > 0").toArrow().to_pandas()
-    for subset, cells in pairs.groupby("subset"):
-        n, mean, aa, ab = np.zeros((4, width, width))
-        upper, lower = (cells.a, cells.b), (cells.b, cells.a)
-        n[upper], mean[upper], aa[upper], ab[upper] = cells.n, cells.mean_a, cells.aa, cells.ab
-        n[lower], mean[lower], aa[lower], ab[lower] = cells.n, cells.mean_b, cells.bb, cells.ab
-        found[subset] = Moments(matrix.names, PairMoments(n, mean, mean.T, aa, aa.T, ab))
-    return found
-
-
-def column_moments(a: np.ndarray, b: np.ndarray) -> PairMoments:
+    shape = len(PairMoments._fields), len(matrix.names), len(matrix.names)
+
+    def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, PairMoments]]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            squares = np.frombuffer(row["moments"], np.longdouble).reshape(shape)
+            yield row["subset"], PairMoments(*squares)
+
+    extra = ("_count", "_within") if matrix.condensed else ()
+    schema = from_arrow_schema(_PARTIAL)
+    lanes = (
+        matrix.rows.select(by or F.lit(ALL_ROWS), matrix.values, *extra)
+        .mapInArrow(lambda batches: _sent(_merged(_batch_moments(batches))), schema)
+        .withColumn("lane", F.spark_partition_id() % _LANES)
+        .repartition("subset", "lane")
+        .mapInArrow(lambda batches: _sent(_merged(received(batches))), schema)
+    )
+    totals = _merged(received(lanes.toArrow().to_batches()))
+    return {name: Moments(matrix.names, pairs) for name, pairs in totals.items() if pairs.n.any()}
+
+
+def column_moments(a: np.ndarray, b: np.ndarray, counts: np.ndarray | None = None) -> PairMoments:
     """The moments of each column of ``a`` with the matching, or the only, column of ``b``."""
     a, b = np.broadcast_arrays(a, b)
     both = ~(np.isnan(a) | np.isnan(b))
-    n = both.sum(axis=0)
+    counts = np.ones(len(a)) if counts is None else counts.astype(float)
+    n = counts @ both
     means, deviations = [], []
     for side in (a, b):
         anchor, shifted = _from_first_value(side, both)
-        offset = shifted.sum(axis=0) / np.maximum(n, 1)
+        offset = counts @ shifted / np.maximum(n, 1)
         means.append(anchor + offset)
         deviations.append(np.subtract(shifted, offset, out=shifted, where=both))
     x, y = deviations
-    sums = (np.einsum("ij,ij->j", *pair) for pair in ((x, x), (y, y), (x, y)))
+    sums = (counts @ (u * v) for u, v in ((x, x), (y, y), (x, y)))
     return PairMoments(n, *means, *sums)
 
 
-def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged(parts: Iterable[tuple[str, PairMoments]]) -> dict[str, PairMoments]:
     totals: dict[str, PairMoments] = {}
-    for batch in filter(len, batches):
-        subsets, matrix = batch.column(0).dictionary_encode(), to_numpy(batch.column(1))
-        for index, subset in enumerate(subsets.dictionary.to_pylist()):
-            chosen = to_numpy(subsets.indices) == index
-            part = _matrix_moments(matrix if chosen.all() else matrix[chosen])
-            totals[subset] = totals[subset].merge(part) if subset in totals else part
+    for subset, part in parts:
+        totals[subset] = totals[subset].merge(part) if subset in totals else part
+    return totals
+
+
+def _sent(totals: dict[str, PairMoments]) -> Iterator[pa.RecordBatch]:
     for subset, total in totals.items():
-        a, b = np.triu_indices(len(total.n))
-        cells = {name: square[a, b] for name, square in total._asdict().items()}
-        yield to_batch({"subset": [subset] * len(a), "a": a, "b": b, **cells}, _PARTIAL)
+        squares = np.array(total, np.longdouble)
+        yield to_batch({"subset": [subset], "moments": [squares.tobytes()]}, _PARTIAL)
 
 
-def _matrix_moments(matrix: np.ndarray) -> PairMoments:
-    """The moments of all pairs of columns, as square matrices."""
+def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PairMoments]]:
+    for batch in filter(len, batches):
+        subsets, matrix = batch.column(0).dictionary_encode(), to_numpy(batch.column(1))
+        plain = np.ones(len(batch)), np.zeros((len(batch), 0))
+        counts, within = map(to_numpy, batch.columns[2:]) if batch.columns[2:] else plain
+        is_huge = (np.abs(matrix) > _HUGE).any(axis=1)
+        for index, subset in enumerate(subsets.dictionary.to_pylist()):
+            for size, precision in ((~is_huge, float), (is_huge, np.longdouble)):
+                if (rows := size & (to_numpy(subsets.indices) == index)).any():
+                    values = matrix[rows].astype(precision, copy=False)
+                    between = _matrix_moments(values, counts[rows])
+                    yield subset, _with_spread(between, values, counts[rows, None] * within[rows])
+
+
+def _with_spread(between: PairMoments, means: np.ndarray, within: np.ndarray) -> PairMoments:
+    """Add what varied ``within`` condensed rows, whose own columns come first."""
+    own = math.isqrt(2 * within.shape[1])
+    a, b = np.triu_indices(own)
+    aa, ab = between.aa.copy(), between.ab.copy()
+    aa[:own] += within[:, a == b].T @ ~np.isnan(means)
+    ab[a, b] += within.sum(axis=0)
+    ab[b, a] = ab[a, b]
+    return between._replace(aa=aa, bb=aa.T, ab=ab)
+
+
+def _matrix_moments(matrix: np.ndarray, counts: np.ndarray) -> PairMoments:
+    """The moments of all pairs of columns as square matrices, with each row taken ``counts`` times."""
     present = ~np.isnan(matrix)
     anchor, shifted = _from_first_value(matrix, present)
-    weights = present.astype(float)
-    n, sums, squares = weights.T @ weights, shifted.T @ weights, (shifted * shifted).T @ weights
+    weights = present * counts[:, None].astype(float)
+    n, sums, squares = present.T @ weights, shifted.T @ weights, (shifted * shifted).T @ weights
     offset = sums / np.maximum(n, 1)
     mean = anchor[:, None] + offset
-    aa, ab = squares - sums * offset, shifted.T @ shifted - sums * offset.T
+    aa, ab = squares - sums * offset, shifted.T @ (shifted * weights) - sums * offset.T
 
     doubtful = aa < _TRUSTED_SHARE * squares
     doubtful |= doubtful.T
     for a in np.flatnonzero(doubtful.any(axis=1)):
         others = doubtful[a]
-        exact = column_moments(matrix[:, [a]], matrix[:, others])
+        exact = column_moments(matrix[:, [a]], matrix[:, others], counts)
         mean[a, others], aa[a, others], ab[a, others] = exact.mean_a, exact.aa, exact.ab
     return PairMoments(n, mean, mean.T, aa, aa.T, ab)
 
@@ -184,4 +227,4 @@ def _matrix_moments(matrix: np.ndarray) -> PairMoments:
 def _from_first_value(matrix: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each column's first used value, and the distances from it; zero for unused cells."""
     anchor = np.nan_to_num(matrix[used.argmax(axis=0), np.arange(matrix.shape[1])])
-    return anchor, np.subtract(matrix, anchor, out=np.zeros(matrix.shape), where=used)
+    return anchor, np.subtract(matrix, anchor, out=np.zeros(matrix.shape, matrix.dtype), where=used)

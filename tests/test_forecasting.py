@@ -16,7 +16,7 @@ from marketframe.forecasting.arima import (
     fit_arma,
 )
 from marketframe.forecasting.calendar_models import seasonal_forecast
-from marketframe.forecasting.changepoint import PARTS, changepoint_forecast
+from marketframe.forecasting.changepoint import PARTS, TrendForecaster, changepoint_forecast
 from marketframe.plans import features, forecasts
 from marketframe.sources.frames import small_frame
 from marketframe.sources.prices import read_returns
@@ -108,10 +108,12 @@ def test_arima_continues_a_straight_line(spark):
     assert values_of(forecast, "forecast") == pytest.approx([12.0, 12.1, 12.2])
 
 
-def test_one_overflowing_series_does_not_stop_the_others(spark):
-    closes = series_frame(spark, "close", broken=[1.7e308, -1.7e308] * 35, sound=[5.0] * 70)
-    forecast = arima_forecast(closes, horizon=1)
-    assert forecast.select("symbol", "forecast").collect() == [("sound", 5)]
+def test_arima_keeps_series_with_huge_values(spark):
+    walk = 100 + np.cumsum(simulate_arma([0.5], [0.2], 70))
+    series = {"plain": walk, "scaled": walk * 2e300, "spiked": np.append(2e150, walk)}
+    forecast = arima_forecast(series_frame(spark, "close", **series), horizon=1)
+    plain, scaled, spiked = values_of(forecast, "forecast")
+    assert scaled == pytest.approx(plain * 2e300) and np.isfinite(spiked)
 
 
 def test_a_stored_arma_model_predicts_what_the_recursion_does(spark):
@@ -159,16 +161,59 @@ def test_changepoint_forecast_follows_a_bend_and_ignores_noise(spark):
     assert (forecast[pd.to_datetime(forecast.date).dt.weekday >= 5].weekly == 0).all()
 
 
-def test_changepoint_trend_forecast_covers_every_long_series(spark, data):
+def test_changepoint_trend_forecast_covers_every_stock(spark, data):
     forecast = forecasts.changepoint_trend_forecast(spark, data.path).toPandas()
     stocks = data.frame("stock_returns").groupby("symbol").agg({"r": "count", "date": "max"})
     assert sorted(zip(forecast.symbol, forecast.date, forecast.step)) == [
         (symbol, last + timedelta(step), step)
-        for symbol, last in stocks[stocks.r >= 30].date.items()
+        for symbol, last in stocks.date.items()
         for step in range(1, 101)
     ]
-    assert forecast.returns.between(forecast.returns_lower, forecast.returns_upper).all()
-    assert np.allclose(forecast[list(PARTS)].sum(axis=1), forecast.returns)
+    values = forecast.symbol.map(stocks.r)
+    assert (forecast.returns.notna() == (values >= 1)).all()
+    is_bounded = forecast.returns.between(forecast.returns_lower, forecast.returns_upper)
+    assert (is_bounded == (values >= 2)).all()
+    assert np.allclose(forecast[list(PARTS)].sum(axis=1), forecast.returns.fillna(0))
+
+
+def test_short_series_get_a_yearly_season_and_no_value_is_clipped(spark):
+    season = np.sin(2 * np.pi * np.arange(400) / 260.9)
+    spiked = np.where(np.arange(400) == 200, 400, 0.01 * (-1) ** np.arange(400))
+    history = series_frame(spark, "returns", seasonal=season, spiked=spiked)
+    rows = changepoint_forecast(history, holiday_frame(spark, [])).toPandas().set_index("symbol")
+    assert rows.yearly["seasonal"].abs().max() > 0.5
+    assert rows.returns_upper["spiked"].mean() == pytest.approx(1.96 * spiked.std(), rel=0.05)
+
+
+def test_a_bending_trend_wins_on_a_planted_bend(spark, tmp_path, database):
+    days = weekdays(750)
+    returns = 1e-5 * np.abs([(day - days[210]).days for day in days])
+    closes = {"A": np.cumprod(1 + returns), "B": np.cumprod(1 + returns * (np.arange(750) <= 420))}
+    rows = [download(name, *bar) for name, own in closes.items() for bar in zip(days, own)]
+    write_table(tmp_path, "price_bars", rows)
+    write_table(tmp_path, "holidays", [])
+    result = forecasts.select_trend_model(spark, str(tmp_path), database=database)
+    simple = forecasts.select_best_model(spark, str(tmp_path)).where("symbol = 'A'")
+    straight = simple.where("model = 'trend'").first()
+
+    a, b = (result.where(F.col("symbol") == symbol) for symbol in "AB")
+    assert_same_rows(*(own.select("trial", "date", "predictions") for own in (a, b)))
+    trials = database.table("trend_metrics").where("symbol = 'A'").toPandas()
+    assert a.count() == 4 * straight.n and trials.settings.nunique() == 4
+    assert trials.rmse.min() < 0.05 * straight.rmse
+    assert list(trials.smape[trials.is_best]) == [trials.smape.min()]
+
+    again = TrendForecaster(holiday_frame(spark, [])).forecast(database.table("trend_models"))
+    assert_same_rows(again, database.table("trend_forecast"))
+    assert again.count() == 200 and values_of(again, "date")[0] == days[524] + timedelta(1)
+
+
+def test_bending_trends_do_not_chase_noise(spark, market):
+    trials = forecasts.select_trend_model(spark, market.path).toPandas()
+    means = market.expected("select_best_model").to_pandas().query("model == 'mean'")
+    ratios = trials.groupby("symbol").rmse.min() / means.set_index("symbol").rmse
+    assert set(trials.symbol) == set(means.symbol) and np.isfinite(trials.predictions).all()
+    assert ratios.median() < 1.02
 
 
 def test_changepoint_forecast_holds_up_on_later_returns(spark, market):
@@ -217,6 +262,23 @@ class TestBaselineRun:
         tried = database.table("baseline_metrics").agg(F.collect_set("model")).first()[0]
         assert sorted(tried) == sorted(forecasts.BASELINE_CANDIDATES)
 
+    def test_the_stored_winner_is_scored_without_fitting(self, run, spark, market, monkeypatch):
+        database, forecast = run
+        monkeypatch.delattr(selection, "fit_models")
+        scores = forecasts.score_baseline_winner(spark, market.path, database=database).toPandas()
+        later = market.frame("save_return_splits").query("split != 'train'")
+        later = later.assign(mean=later.groupby(["symbol", "split"]).returns.transform("mean"))
+        both = scores.merge(later, validate="1:1")
+        assert len(both) == len(scores) == len(later)
+        assert np.allclose(both[["actual", "mean_actual"]], both[["returns", "mean"]], equal_nan=True)
+
+        near = scores.merge(forecast.toPandas(), on=["symbol", "date", "step", "model"])
+        assert len(near) == (scores.model.notna() & (scores.step <= 100)).sum()
+        assert np.allclose(near[["predictions", "returns_upper_x"]], near[["returns", "returns_upper_y"]])
+        assert (scores.returns_lower.notna() == scores.model.notna()).all()
+        known = scores.dropna()
+        assert 0.8 <= known.actual.between(known.returns_lower, known.returns_upper).mean() <= 0.995
+
     def test_prices_after_training_change_nothing(self, spark, tmp_path):
         closes = 100 + np.cumsum(np.random.default_rng(0).normal(size=100))
         altered = np.append(closes[:70], closes[70:] * np.arange(2, 32))

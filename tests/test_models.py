@@ -1,7 +1,11 @@
 """Pooled models against direct NumPy fits, and the search on data with a planted answer."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from marketframe.models.components import principal_components
@@ -9,7 +13,7 @@ from marketframe.models.direction import fit_direction, label_direction, predict
 from marketframe.models.linear import PENALTIES, RidgeModel, fit_ridge
 from marketframe.models.regimes import assign_regimes
 from marketframe.models.scoring import score_python_model
-from marketframe.models.search import SearchSpace, search_models
+from marketframe.models.search import SearchSpace, explain, search_models
 from marketframe.operators.datasets import POOLED_FEATURES, POOLED_RETURNS
 from marketframe.operators.windows import first_rows
 from marketframe.plans import modelling
@@ -172,6 +176,72 @@ def test_tuned_model_search_predicts_the_test_rows_with_the_saved_winner(spark,
     known = result.dropna(subset="actual")
     assert rmse(known.predictions, known.actual) < 1.05 * rmse(0, known.actual)
 
+    ranked = modelling.explain_search_winner(spark, market.path, database=database).toPandas()
+    assert database.versioned("search_trials").history() == [1]
+    assert set(ranked.feature) == set(wide.select_dtypes("number")) - {"returns"}
+    assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
+
+
+def test_trees_find_a_feature_that_no_correlation_shows(spark):
+    random = np.random.default_rng(0)
+    x = random.normal(size=3000)
+    decoys = {f"decoy{n}": np.abs(x) + random.normal(0, 3, 3000) for n in range(15)}
+    frame = pd.DataFrame({**decoys, "x": x, "y": np.abs(x), "split": ["train", "val"] * 1500})
+    space = SearchSpace(penalties=(0.01,), trees=[("tree", {"maxDepth": 4})])
+    tree, ridge = search_models(ingest_frame(spark, frame), "y", space)
+    assert tree.family == "tree" and explain(spark, tree.model).first().feature == "x"
+    assert explain(spark, ridge.ridge).collect()[-1].feature == "x"
+
+
+def test_feature_group_value(spark, data):
+    wide = data.frame("curate_feature_table")
+    days = sorted(set(wide.date))
+    cuts = [days[int(len(days) * 0.7)], days[int(len(days) * 0.7) + int(len(days) * 0.15)]]
+    split = pd.Series(np.searchsorted(cuts, wide.date, "right"))
+    is_kept = (split.groupby(wide.symbol).shift(-1) == split) & wide.returns.notna()
+    train, val = (wide[is_kept & (split == n)].select_dtypes("number").astype(float) for n in (0, 1))
+    spread = train.std(ddof=0).where(train.min() < train.max())
+    x, later = (((rows - train.mean()) / spread).fillna(0) for rows in (train, val))
+
+    expected, mean = [], train.returns.mean()
+    groups = {"own": "^$", "macro": "^value", "fx": "_fx", "idx": "_idx", "tech": "_tech", "all": "_"}
+    for group, pattern in groups.items():
+        names = x.columns[:7].union(x.filter(regex=pattern).columns)
+        for trial, penalty in enumerate(PENALTIES, start=1):
+            products = x[names].T @ x[names] / len(x) + penalty * np.eye(len(names))
+            weights = np.linalg.solve(products, x[names].T @ train.returns / len(x))
+            fits = rmse(mean + x[names] @ weights, train.returns), rmse(mean + later[names] @ weights, val.returns)
+            sizes = len(names), len(train), len(val)
+            expected.append((group, trial, penalty, *sizes, *fits, rmse(mean, val.returns)))
+    assert_same_rows(modelling.feature_group_value(spark, data.path), expected)
+
+
+def test_portfolio_backtest(spark, data, database):
+    result = modelling.portfolio_backtest(spark, data.path, database=database)
+    model = RidgeModel.load(database, "pooled_ridge")
+    expected = []
+    for split, rows in data.frame("pooled_dataset").query("split != 'train'").groupby("split"):
+        wealth = np.ones(2)
+        for day, own in rows.groupby("date"):
+            bets = model.intercept + (own[FEATURES] - model.means) @ model.slopes
+            returns = np.array([bets @ own.target / bets.abs().sum(), own.target.mean()])
+            wealth = wealth * (1 + returns)
+            expected.append((day, split, len(own), *returns, *(wealth - 1)))
+    assert_same_rows(result, expected)
+
+
+def test_one_extreme_close_does_not_break_the_pooled_models(spark, awkward, tmp_path, database):
+    shutil.copytree(awkward.path, tmp_path, dirs_exist_ok=True)
+    bars = pq.read_table(tmp_path / "price_bars.parquet")
+    chosen = awkward.frame("pooled_dataset").merge(awkward.frame("bars")).close[5]
+    closes = pc.if_else(pc.equal(bars["close"], chosen), 1e-160, bars["close"])
+    pq.write_table(bars.set_column(6, "close", closes), tmp_path / "price_bars.parquet")
+
+    fits = modelling.pooled_regression(spark, str(tmp_path), database=database).toPandas()
+    assert np.isfinite(fits.astype(float)).all(axis=None)
+    assert max(RidgeModel.load(database, "pooled_ridge").stds) > 1e155
+    assert np.isfinite(modelling.pca_loadings(spark, str(tmp_path)).toPandas().loading).all()
+
 
 def test_a_python_model_scores_the_first_rows_of_each_series(spark):
     def load():

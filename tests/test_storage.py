@@ -1,6 +1,7 @@
 """Saving, replacing, rolling back and merging tables."""
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketframe.plans import datasets, ingest
 from marketframe.sources.frames import small_frame
-from marketframe.storage import Database, UpsertTable, VersionedTable, materialize
+from marketframe.storage import Database, UpsertTable, VersionedTable, keyed, materialize, release
 from marketframe.storage.scratch import scratch_name, shared_folder
 from tests.awkward import download
 from tests.support import assert_same_rows, series_frame, values_of, weekdays, write_table
@@ -93,6 +94,8 @@ def test_upserts_follow_rank_through_repeats_and_compactions(spark, tmp_path):
     for rows, expected in steps:
         table.upsert(small_frame(spark, rows, "key STRING, rank INT, text STRING"))
         assert sorted(table.read().select("key", "text").collect()) == list(expected.items())
+    assert table.candidates().groupBy("key").count().agg(F.max("count")).first()[0] <= 2
+    table.compact()
     assert table.candidates().count() == 2
     assert table.read(2).count() == 2
     outcomes = table.read_with_outcome(since=1).select("key", "outcome")
@@ -101,16 +104,72 @@ def test_upserts_follow_rank_through_repeats_and_compactions(spark, tmp_path):
         table.upsert(spark.range(1))
 
 
-def test_rows_older_than_every_update_bypass_the_merge(spark, tmp_path, capsys):
+@pytest.mark.parametrize(("broadcast_keys", "shuffled"), [(1000, 2), (0, 21)])
+def test_an_old_correction_shuffles_and_compacts_only_its_own_part(
+    spark, tmp_path, monkeypatch, broadcast_keys, shuffled
+):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
+    table = UpsertTable(spark, str(tmp_path), ["symbol", "date"], time="date")
+    table.upsert(series_frame(spark, "close", A=[1] * 600, B=[1] * 600))
+    table.upsert(series_frame(spark, "close", A=[9]))
+    assert table.divide()[1].count() == shuffled
+
+    compacted = table.compact()
+    assert table.candidates().where(f"table_version = {compacted}").count() == 20
+    assert table.divide()[1].isEmpty()
+    assert values_of(table.read(), "close") == values_of(table.read(2), "close") == [9] + [1] * 1199
+    assert values_of(table.read_with_outcome(since=1), "outcome")[:2] == ["updated", "unchanged"]
+
+
+def test_rows_of_a_new_part_count_as_inserted(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["symbol", "date"], time="date")
     table.upsert(series_frame(spark, "close", A=[1, 2, 3]))
-    table.upsert(series_frame(spark, "close", A=[None, 2, 9, 4]).dropna())
-    outcomes = table.read_with_outcome(since=1)
-    assert values_of(outcomes, "outcome") == ["unchanged", "unchanged", "updated", "inserted"]
-    assert values_of(table.read(), "close") == [1, 2, 9, 4]
+    table.upsert(series_frame(spark, "close", A=[None, 2, 9, *[4] * 40]).dropna())
+    outcomes = values_of(table.read_with_outcome(since=1), "outcome")
+    assert outcomes == ["unchanged", "unchanged", "updated", *["inserted"] * 40]
+
 
-    table.read().explain("formatted")
-    assert f"GreaterThanOrEqual(date,{weekdays(2)[1]})" in capsys.readouterr().out
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(files[0])))
+    assert all(file.exists() for file in files)
+    release(stored)
+    assert not any(file.exists() for file in files)
+
+
+def test_a_stop_during_registration_leaves_a_readable_table(spark, database, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    database.save("prices", spark.range(3), "First.")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.catalog), "createTable", stop)
+        assert database.save("prices", spark.range(4), "It's the same schema.").count() == 4
+        assert database.description("prices") == "It's the same schema."
+        with pytest.raises(RuntimeError, match="stopped on purpose"):
+            database.save("prices", spark.range(5).toDF("other"), "Another schema.")
+    assert Database(spark, database.name).table("prices").select("other").count() == 5
+
+
+def test_the_split_tables_roll_back_together(spark, tmp_path, database):
+    days, cut = weekdays(20), datetime(2020, 6, 1, tzinfo=UTC)
+    fetched = [cut.replace(month=5)] * 10 + [cut] * 10
+    rows = [download("A", day, 1.0 + n) | {"fetched_at": fetched[n]} for n, day in enumerate(days)]
+    write_table(tmp_path, "price_bars", rows)
+    job = datasets.rollback_return_splits(spark, str(tmp_path), database=database, fetched_before=cut)
+    first, second, third = (job.where(f"version = {n}").drop("version") for n in (1, 2, 3))
+
+    assert_same_rows(third, first)
+    assert values_of(first, "split") == ["train"] * 7 + ["val"] + ["test"] * 2
+    assert values_of(second, "log_returns")[:2] == [None, pytest.approx(0.693147)]
+    assert job.select("description").distinct().count() == 6
+    for split, count in (("train", 7), ("val", 1), ("test", 2)):
+        table = spark.sql(f"SELECT * FROM {database.name}.returns_{split}")
+        assert table.count() == count and "log_returns" not in table.columns
+        assert database.description(f"returns_{split}").endswith("As of 2020-06-01.")
+    assert database.restore("returns", 2).count() == 20
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
