@@ -205,7 +205,7 @@ class TrendForecaster:
         """Fit every trial before the rows marked ``in_holdout``, and predict those.
 
         One row per series, ``trial`` and holdout day, with the trial's ``settings`` and errors.
-        ``is_best`` marks the lowest SMAPE; trials that agree to nine decimals tie, and the first wins.
+        ``is_best`` marks the lowest SMAPE to nine decimals, and of tied trials the first.
         """
         holidays, by, time = self._holidays, self._panel.by, self._panel.time
 
@@ -252,7 +252,8 @@ def changepoint_forecast(
     A series with one value has no bounds, and one with none has only nulls.
     """
     forecaster = TrendForecaster(holidays, value, country=country, panel=panel)
-    return forecaster.forecast(forecaster.fit(df.withColumn("trial", F.lit(1)), [settings]), horizon)
+    models = forecaster.fit(df.withColumn("trial", F.lit(1)), [settings])
+    return forecaster.forecast(models, horizon)
 
 
 def _ridge(

@@ -10,7 +10,7 @@ _SPLIT_DAYS = Panel(("split",))
 
 
 def backtest_portfolio(rows: DataFrame, target: str = "target") -> DataFrame:
-    """Per date, the return of weighting stocks by their ``predictions``, and of holding all equally.
+    """Per date, the return of weighting stocks by their ``predictions``, and of equal weights.
 
     A day's absolute weights sum to one, unless all predictions are zero; a negative weight bets on
     a fall. There are no costs. Returns compound within each ``split``.
@@ -21,7 +21,7 @@ def backtest_portfolio(rows: DataFrame, target: str = "target") -> DataFrame:
         F.coalesce(earned, F.lit(0.0)).alias("strategy_return"),
         F.avg(target).alias("hold_return"),
     )
-    growths = {name: F.product(1 + F.col(f"{name}_return")) for name in ("strategy", "hold")}
-    return daily.withColumns(
-        {f"{name}_cumulative": finite(g.over(_SPLIT_DAYS.so_far) - 1) for name, g in growths.items()}
-    )
+    for name in ("strategy", "hold"):
+        wealth = F.product(1 + F.col(f"{name}_return")).over(_SPLIT_DAYS.so_far)
+        daily = daily.withColumn(f"{name}_cumulative", finite(wealth - 1))
+    return daily

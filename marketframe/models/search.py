@@ -40,7 +40,7 @@ class SearchSpace:
     """What to try. Daily returns are mostly noise, so the defaults are strongly regularised.
 
     Every trial sees every feature. The ``trees`` are families with settings under their MLlib
-    names. ``parallel_fits`` of them are fitted at once, each caching its own binned copy of the rows.
+    names. ``parallel_fits`` of them are fitted at once, each with its own cache of binned rows.
     """
 
     penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)

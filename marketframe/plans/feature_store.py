@@ -92,7 +92,8 @@ def _economy(days: DataFrame, releases: DataFrame) -> DataFrame:
 
 
 def _market(days: DataFrame, peer_bars: DataFrame) -> DataFrame:
-    return attach_peers(days, peer_bars, PEERS).select("date", *_PEER_CLOSES, *_INDEX_RETURNS.values())
+    rows = attach_peers(days, peer_bars, PEERS)
+    return rows.select("date", *_PEER_CLOSES, *_INDEX_RETURNS.values())
 
 
 def _financials(bars: DataFrame, reports: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from marketframe.storage import Database, materialize
 from marketframe.universe import EXCHANGE_RATES, INDICES, LARGE_STOCKS, MACRO_SERIES, START_DATE
 
 _POOLED_COLUMNS = (*POOLED_FEATURES, "target")
+_PEER_VALUES = (*BAR_VALUES, "returns")
 _PEER_GROUPS = {"fx": EXCHANGE_RATES, "idx": INDICES, "tech": LARGE_STOCKS}
 
 
@@ -47,8 +48,9 @@ def pooled_regression(
 def portfolio_backtest(
     spark: SparkSession, data_dir: str, *, database: Database | None = None
 ) -> DataFrame:
-    """Daily results of betting on all stocks by the stored ``pooled_ridge``, and of holding them."""
-    rows, database = materialize(pooled_dataset(spark, data_dir)), database or Database.scratch(spark)
+    """Daily results of betting on all stocks by the stored ``pooled_ridge``, or of holding."""
+    rows = materialize(pooled_dataset(spark, data_dir))
+    database = database or Database.scratch(spark)
     if _tune_ridge(rows, database, PENALTIES).isEmpty():
         return backtest_portfolio(rows.limit(0).withColumn("predictions", F.lit(0.0)))
     predictions = F.expr(RidgeModel.load(database, "pooled_ridge").sql())
@@ -154,17 +156,18 @@ def feature_group_value(
     start: date = START_DATE,
     penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
-    """The errors of ridge regressions on a stock's own bar, with each group of context, and with all.
+    """Errors of ridge regressions on a stock's own bar, plus each group of context, and plus all.
 
     The rows are read once, whatever the number of groups and penalties.
     """
     days = _learning_days(_split_targets(spark, data_dir, start))
-    splits = measure_moments(read_market_context(spark, data_dir, start=start).matrix(days), "split")
+    context = read_market_context(spark, data_dir, start=start)
+    splits = measure_moments(context.matrix(days), "split")
     train, val = splits.get("train"), splits.get("val")
 
     groups = {"own": [], "macro": [suffixed("value", series) for series in MACRO_SERIES]}
     for group, peers in _PEER_GROUPS.items():
-        groups[group] = [suffixed(name, peer) for peer in peers for name in (*BAR_VALUES, "returns")]
+        groups[group] = [suffixed(name, peer) for peer in peers for name in _PEER_VALUES]
     groups["all"] = [name for added in groups.values() for name in added]
 
     rows = []

@@ -1,4 +1,4 @@
-"""Find out how many different schemas some Parquet or ORC files have, without reading their rows."""
+"""Find the different schemas of some Parquet or ORC files, without reading their rows."""
 
 import hashlib
 import re

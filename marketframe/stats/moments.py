@@ -206,7 +206,7 @@ def _with_spread(between: PairMoments, means: np.ndarray, within: np.ndarray) ->
 
 
 def _matrix_moments(matrix: np.ndarray, counts: np.ndarray) -> PairMoments:
-    """The moments of all pairs of columns as square matrices, with each row taken ``counts`` times."""
+    """The moments of all pairs of columns as square matrices. Each row counts ``counts`` times."""
     present = ~np.isnan(matrix)
     anchor, shifted = _from_first_value(matrix, present)
     weights = present * counts[:, None].astype(float)

@@ -73,8 +73,8 @@ class Location:
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of each data file here or below."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listed = reader.load(self.path)
-        return listed.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
+        path = F.col("_metadata.file_path").alias("path")
+        return reader.load(self.path).select(path, "length", "modificationTime")
 
     def fingerprint(self) -> str:
         """A text that changes when any file here is added, removed, or replaced at any size."""

@@ -89,8 +89,8 @@ class UpsertTable(VersionedTable):
         A row is updated if any ``compared`` column, by default any at all, differs from version
         ``since``. Null equals null. Both states are resolved together, in one shuffle.
         """
-        earlier = self._layers(since)
-        both = {part: sorted({*own, *earlier.get(part, ())}) for part, own in self._layers().items()}
+        current, earlier = self._layers(), self._layers(since)
+        both = {part: sorted({*own, *earlier.get(part, ())}) for part, own in current.items()}
         settled, contested = self.divide(both)
         columns = self.schema().names
         values = F.struct(*(compared or [name for name in columns if name not in self.key]))
@@ -118,7 +118,7 @@ class UpsertTable(VersionedTable):
         return self._scan(self._layers())
 
     def compact(self, parts: Collection[int] | None = None) -> int:
-        """Save some parts whole, by default all with pending updates. The others stay as they lie."""
+        """Save some parts whole, by default all with pending updates. Others are not touched."""
         layers = self._layers()
         parts = [part for part, own in layers.items() if own[1:]] if parts is None else parts
         rewritten = {part: layers.pop(part) for part in parts}
@@ -131,7 +131,8 @@ class UpsertTable(VersionedTable):
         layers = self._layers() if layers is None else layers
         updated = {part: own for part, own in layers.items() if own[1:]}
         settled = self._scan({part: own for part, own in layers.items() if not own[1:]}, version)
-        if not 0 < sum(rows for own in updated.values() for _, rows in own[1:]) <= MAX_BROADCAST_KEYS:
+        n_updates = sum(rows for own in updated.values() for _, rows in own[1:])
+        if not 0 < n_updates <= MAX_BROADCAST_KEYS:
             return settled, self._scan(updated, version)
 
         base = self._scan({part: own[:1] for part, own in updated.items()}, version)
@@ -161,8 +162,8 @@ class UpsertTable(VersionedTable):
             added = {part: [*below.get(part, ()), (number, rows)] for part, rows in counts}
             return {"buckets": self.buckets, "layers": list((below | added).items())}
 
-        write = placed.hint("rebalance", PART_COLUMN).sortWithinPartitions(PART_COLUMN).write.parquet
-        return self.versions.add(write, schema=df.schema.json(), describe=describe).number
+        writer = placed.hint("rebalance", PART_COLUMN).sortWithinPartitions(PART_COLUMN).write
+        return self.versions.add(writer.parquet, schema=df.schema.json(), describe=describe).number
 
     def _scan(self, layers: Layers, version: int | None = None) -> DataFrame:
         """Some layers' rows, with their version. Parquet's statistics skip all other parts."""

@@ -35,7 +35,7 @@ def save_splits(
 
 
 def current_splits(database: Database, data_dir: str, start: date) -> DataFrame:
-    """The three tables' rows, which are saved first unless they were made from these very prices."""
+    """The three tables' rows, saved first unless they were made from these very prices."""
     rows = return_splits(read_bars(database.spark, data_dir, start=start))
     tag = input_fingerprint(database.spark, data_dir, ["price_bars"], start)
     return save_splits(database, rows, tag=tag)

@@ -270,11 +270,13 @@ class TestBaselineRun:
         later = later.assign(mean=later.groupby(["symbol", "split"]).returns.transform("mean"))
         both = scores.merge(later, validate="1:1")
         assert len(both) == len(scores) == len(later)
-        assert np.allclose(both[["actual", "mean_actual"]], both[["returns", "mean"]], equal_nan=True)
+        assert np.allclose(both.actual, both.returns, equal_nan=True)
+        assert np.allclose(both.mean_actual, both["mean"], equal_nan=True)
 
         near = scores.merge(forecast.toPandas(), on=["symbol", "date", "step", "model"])
         assert len(near) == (scores.model.notna() & (scores.step <= 100)).sum()
-        assert np.allclose(near[["predictions", "returns_upper_x"]], near[["returns", "returns_upper_y"]])
+        assert np.allclose(near.predictions, near.returns)
+        assert np.allclose(near.returns_upper_x, near.returns_upper_y)
         assert (scores.returns_lower.notna() == scores.model.notna()).all()
         known = scores.dropna()
         assert 0.8 <= known.actual.between(known.returns_lower, known.returns_upper).mean() <= 0.995

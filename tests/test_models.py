@@ -199,18 +199,20 @@ def test_feature_group_value(spark, data):
     cuts = [days[int(len(days) * 0.7)], days[int(len(days) * 0.7) + int(len(days) * 0.15)]]
     split = pd.Series(np.searchsorted(cuts, wide.date, "right"))
     is_kept = (split.groupby(wide.symbol).shift(-1) == split) & wide.returns.notna()
-    train, val = (wide[is_kept & (split == n)].select_dtypes("number").astype(float) for n in (0, 1))
+    numbers = wide.select_dtypes("number").astype(float)
+    train, val = (numbers[is_kept & (split == n)] for n in (0, 1))
     spread = train.std(ddof=0).where(train.min() < train.max())
     x, later = (((rows - train.mean()) / spread).fillna(0) for rows in (train, val))
 
     expected, mean = [], train.returns.mean()
-    groups = {"own": "^$", "macro": "^value", "fx": "_fx", "idx": "_idx", "tech": "_tech", "all": "_"}
+    groups = dict(own="^$", macro="^value", fx="_fx", idx="_idx", tech="_tech", all="_")
     for group, pattern in groups.items():
         names = x.columns[:7].union(x.filter(regex=pattern).columns)
         for trial, penalty in enumerate(PENALTIES, start=1):
             products = x[names].T @ x[names] / len(x) + penalty * np.eye(len(names))
             weights = np.linalg.solve(products, x[names].T @ train.returns / len(x))
-            fits = rmse(mean + x[names] @ weights, train.returns), rmse(mean + later[names] @ weights, val.returns)
+            pairs = (x, train.returns), (later, val.returns)
+            fits = [rmse(mean + rows[names] @ weights, target) for rows, target in pairs]
             sizes = len(names), len(train), len(val)
             expected.append((group, trial, penalty, *sizes, *fits, rmse(mean, val.returns)))
     assert_same_rows(modelling.feature_group_value(spark, data.path), expected)

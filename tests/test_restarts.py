@@ -128,12 +128,15 @@ def test_a_resumed_stream_scores_every_row_with_the_newest_model(spark, tmp_path
     for model_id, days in enumerate((weekdays(60)[:58], weekdays(60)[58:]), start=1):
         model = {"model_id": model_id, "symbol": "A", "intercept": model_id / 10, "terms": []}
         write_table(tmp_path, "saved_models", [model], part=str(model_id))
-        write_table(tmp_path, "price_bars", [download("A", day, 1.0) for day in days], str(model_id))
+        bars = [download("A", day, 1.0) for day in days]
+        write_table(tmp_path, "price_bars", bars, part=str(model_id))
         scores = streams.stream_scoring(spark, str(tmp_path), database=database, feed=Feed())
     assert scores.select("model_id", "predictions").collect() == [(2, 0.2)] * 60
 
 
-@pytest.mark.parametrize("job", ["score_test_split", "compare_forecast_to_actual", "run_end_to_end"])
+@pytest.mark.parametrize(
+    "job", ["score_test_split", "compare_forecast_to_actual", "run_end_to_end"]
+)
 def test_a_correction_of_the_same_size_is_noticed(spark, awkward, tmp_path, database, job):
     shutil.copytree(awkward.path, tmp_path / "data", ignore=lambda *_: ["price_bars.parquet"])
     bars, folder = pq.read_table(f"{awkward.path}/price_bars.parquet"), tmp_path / "data"

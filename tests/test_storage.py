@@ -158,7 +158,9 @@ def test_the_split_tables_roll_back_together(spark, tmp_path, database):
     fetched = [cut.replace(month=5)] * 10 + [cut] * 10
     rows = [download("A", day, 1.0 + n) | {"fetched_at": fetched[n]} for n, day in enumerate(days)]
     write_table(tmp_path, "price_bars", rows)
-    job = datasets.rollback_return_splits(spark, str(tmp_path), database=database, fetched_before=cut)
+    job = datasets.rollback_return_splits(
+        spark, str(tmp_path), database=database, fetched_before=cut
+    )
     first, second, third = (job.where(f"version = {n}").drop("version") for n in (1, 2, 3))
 
     assert_same_rows(third, first)

@@ -29,7 +29,7 @@ def run(spark, tmp_path):
 
 
 def forecast(day, returns, run_id=1, trained_to=DAYS[0]):
-    return {"run_id": run_id, "symbol": "A", "trained_to": trained_to, "date": day, "returns": returns}
+    return dict(run_id=run_id, symbol="A", trained_to=trained_to, date=day, returns=returns)
 
 
 def model(model_id, symbol, intercept, *terms):
@@ -43,13 +43,14 @@ def release(series, published, period, value):
 
 
 def event(event_id, day, announced=None, kind="earnings"):
-    return {"event_id": event_id, "symbol": "A", "date": day, "kind": kind, "announced_on": announced}
+    return dict(event_id=event_id, symbol="A", date=day, kind=kind, announced_on=announced)
 
 
 def test_forecasts_meet_only_validation_bars_but_the_mean_covers_all(run):
     closes = [1.0] * 14 + [2.0, 3.0, None] + [9.0] * 3
     days = [DAYS[13], DAYS[14], DAYS[14], DAYS[14] + timedelta(1), DAYS[16], DAYS[17]]
-    rows = run("compare_forecast_to_actual", {"A": closes}, forecasts=[forecast(d, 0.1) for d in days])
+    forecasts = [forecast(day, 0.1) for day in days]
+    rows = run("compare_forecast_to_actual", {"A": closes}, forecasts=forecasts)
     expected = [("A", 1, DAYS[n], 0.1, None, None, r, 0.75) for n, r in ((14, 1.0), (16, None))]
     assert_same_rows(rows, expected)
 
@@ -78,7 +79,7 @@ def test_tied_forecasters_go_to_the_mean_and_short_stocks_are_left_out(run):
 
 def test_a_conformal_radius_needs_nine_errors(run):
     trained_to = DAYS[9] - timedelta(50)
-    returns = {DAYS[n]: n / 16 for n in range(10)} | {DAYS[10]: -9 / 16, DAYS[11]: 1.0, DAYS[12]: 0.0}
+    returns = dict(zip(DAYS, [*np.arange(10) / 16, -9 / 16, 1.0, 0.0]))
     forecasts = [forecast(day, r, 1, trained_to) for day, r in returns.items()]
     forecasts += [forecast(day, returns[day], 2, trained_to) for day in DAYS[2:11]]
     assert_same_rows(
@@ -121,8 +122,8 @@ def test_the_audit_counts_leaks_and_differences_apart(run):
 def test_equal_figures_share_a_quintile(run):
     releases = [release("JOBLESS", DAYS[n], DAYS[n], value) for n, value in ((1, 3.0), (5, 4.0))]
     rows = run("conditional_stats", {"A": [1.0, 1, 2, 2, 2, 2, 1]}, macro_releases=releases)
-    expected = [("JOBLESS", 1, 2020, 4, 0.25, 0.5, 0, 1), ("JOBLESS", 5, 2020, 1, -0.5, None, -0.5, -0.5)]
-    assert_same_rows(rows, expected)
+    buckets = [(1, 2020, 4, 0.25, 0.5, 0, 1), (5, 2020, 1, -0.5, None, -0.5, -0.5)]
+    assert_same_rows(rows, [("JOBLESS", *bucket) for bucket in buckets])
 
 
 def test_a_period_published_out_of_order_counts_only_from_then(run):
@@ -134,10 +135,10 @@ def test_a_period_published_out_of_order_counts_only_from_then(run):
 
 
 def test_only_a_best_model_that_beats_the_mean_is_promoted(run, database):
-    closes = [1.0] * 7 + [2.0] * 3
+    closes = dict.fromkeys("AB", [1.0] * 7 + [2.0] * 3)
     models = [model(1, "A", 3.0), model(2, "A", 1.0), model(3, "A", 1.0), model(4, "A", None)]
     models += [model(5, "B", -1.0), model(6, "no bars", 1.0)]
-    rows = run("promote_saved_models", {"A": closes, "B": closes}, DAYS, database, saved_models=models)
+    rows = run("promote_saved_models", closes, DAYS, database, saved_models=models)
     assert_same_rows(
         rows,
         [
@@ -155,7 +156,8 @@ def test_only_a_best_model_that_beats_the_mean_is_promoted(run, database):
 def test_blocks_of_models_do_not_change_promotions(spark):
     scores = np.random.default_rng(1).integers(0, 30, 60) / 20
     rows = [(n, "A", score if n % 7 else None, 1.0) for n, score in enumerate(scores)]
-    metrics = small_frame(spark, rows, "model_id LONG, symbol STRING, smape DOUBLE, baseline_smape DOUBLE")
+    schema = "model_id LONG, symbol STRING, smape DOUBLE, baseline_smape DOUBLE"
+    metrics = small_frame(spark, rows, schema)
     assert_same_rows(mark_promotions(metrics, ids_per_block=4), mark_promotions(metrics))
 
 
