@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from marketframe.storage import materialize
 
+# Ids up to this size are worth a broadcast, since it spares a shuffle of all texts.
+ID_BYTES = 16 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,16 +22,19 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table's files are within the session's limit for broadcasts."""
+def fits_broadcast(stored: DataFrame, at_least: int = 0) -> bool:
+    """Whether a stored table's files are within the session's limit for broadcasts.
+
+    ``at_least`` raises that limit, unless the session has turned broadcasts off.
+    """
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = stored.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and size <= max(limit, at_least)
 
 
 def hashed(stored: DataFrame) -> DataFrame:
     """Mark a stored table of ids as a join's hash side, so that the texts are never sorted."""
-    return stored.hint("broadcast" if fits_broadcast(stored) else "shuffle_hash")
+    return stored.hint("broadcast" if fits_broadcast(stored, ID_BYTES) else "shuffle_hash")
 
 
 def lookup(

@@ -12,16 +12,18 @@ small sketch instead. The lists are then merged twice:
 Lists and cells of any size are cut into bounded tiles, and a cell returns only a spanning forest.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import list_sums, mix, owners, run_offsets
-from marketframe.llm.batches import Columns, map_batches, map_groups, texts_by_id
+from marketframe.llm.arrays import owners, run_offsets
+from marketframe.llm.batches import Columns, map_groups, texts_by_id
 from marketframe.llm.components import connected_components
 from marketframe.llm.joins import hashed, lookup, store
-from marketframe.llm.minhash.prefixes import rare_prefixes
+from marketframe.llm.minhash.prefixes import rare_prefixes, signed_blocks
 from marketframe.llm.minhash.signatures import MinHash
 from marketframe.llm.text import utf8
 
@@ -40,11 +42,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 5
     linked through any of their texts. A row without an id has no links and no component, and is
     kept. No documents give no rows.
     """
-    signed = store(_sign(docs, minhash))
-    linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = store(_links_to_first_copy(linkable))
-    distinct = linkable.join(hashed(copies), ["doc_id", "set_hash"], "anti").drop("set_hash")
-    posted = store(rare_prefixes(distinct, signed.count(), minhash).distinct())
+    blocks = signed_blocks(docs, minhash)
+    signed = blocks.select(F.inline("documents"))
+    is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    copies = store(_links_to_first_copy(signed.where(is_linkable)))
+    prefixes = rare_prefixes(blocks, minhash).where(is_linkable)
+    posted = store(prefixes.join(copies, ["doc_id", "set_hash"], "anti").distinct().drop("set_hash"))
 
     cells = store(_cells(_leaders(posted, minhash, tile), tile))
     texts = store(texts_by_id(docs).join(hashed(cells.select("doc_id")), "doc_id", "semi").distinct())
@@ -88,21 +91,6 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return usual.to(docs.schema.toNullable())
 
 
-def _sign(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    def sign(batch: pa.RecordBatch) -> Columns:
-        shingles, offsets = minhash.shingle_sets(batch["text"])
-        sums = np.column_stack([list_sums(shingles, offsets), list_sums(mix(shingles), offsets)])
-        return {
-            "doc_id": batch["doc_id"],
-            "n_shingles": np.diff(offsets),
-            "set_hash": [row.tobytes() for row in sums],
-            "signature": [row.tobytes() for row in minhash.signatures(shingles, offsets)],
-        }
-
-    schema = "doc_id long, n_shingles long, set_hash binary, signature binary"
-    return map_batches(texts_by_id(docs), sign, schema)
-
-
 def _links_to_first_copy(signed: DataFrame) -> DataFrame:
     """Each document whose set a smaller id has too, with the ``first`` such id."""
     sets = signed.select("set_hash", "doc_id")
@@ -259,7 +247,9 @@ def _confirm(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     return map_groups(with_texts, ["cell"], ["doc_id"], link, "doc_id long, other long")
 
 
-def _collisions(rows: pa.RecordBatch, firsts: np.ndarray, counts: np.ndarray, minhash: MinHash):
+def _collisions(
+    rows: pa.RecordBatch, firsts: np.ndarray, counts: np.ndarray, minhash: MinHash
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sketches = utf8(rows["sketch"])[0].view(np.uint32).reshape(len(rows), -1)
     return minhash.candidates(sketches, rows["n_shingles"].to_numpy(), firsts, counts)
 

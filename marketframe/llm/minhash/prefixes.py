@@ -1,59 +1,94 @@
-"""Choose the tokens that each signature is posted under: its rarest, counted over the corpus.
-
-There are over a hundred tokens per document, so they do not travel as rows. A block of signatures
-sends each bucket one message with its distinct tokens and their counts, and gets the totals back
-in the same order. However frequent a token is, its bucket sees it once per block.
-"""
+"""Choose the tokens that each signature is posted under: its rarest, counted over the corpus."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import offsets_of, pack, run_offsets, to_lists, unpack
-from marketframe.llm.batches import Columns, map_cogroups, map_groups
+from marketframe.llm.arrays import list_sums, mix, offsets_of, pack, to_lists
+from marketframe.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_groups,
+    map_stream,
+    texts_by_id,
+)
 from marketframe.llm.joins import store
+from marketframe.llm.messages import MESSAGES, read_replies, sum_counts, to_messages
 from marketframe.llm.minhash.signatures import MinHash
 from marketframe.llm.text import utf8
 
-_TOKENS_PER_BLOCK = 1 << 20
+_TOKENS_PER_BLOCK = 1 << 17
+_BLOCKS_PER_BUCKET = 2
+
+
+def signed_blocks(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Store numbered blocks of ``documents`` with their ``signatures``.
+
+    A document has its ``doc_id``, ``n_shingles``, and a 128-bit ``set_hash`` of its shingles.
+    """
+
+    def signed(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
+        shingles, offsets = minhash.shingle_sets(batch["text"])
+        sums = np.column_stack([list_sums(shingles, offsets), list_sums(mix(shingles), offsets)])
+        fields = batch["doc_id"], np.diff(offsets), [row.tobytes() for row in sums]
+        documents = pa.StructArray.from_arrays(fields, ["doc_id", "n_shingles", "set_hash"])
+        return documents, minhash.signatures(shingles, offsets)
+
+    def block(parts: list[tuple[pa.StructArray, np.ndarray]]) -> Columns:
+        documents = pa.concat_arrays([own for own, _ in parts])
+        return {
+            "documents": to_lists(documents, offsets_of([len(documents)])),
+            "signatures": [b"".join(signatures.tobytes() for _, signatures in parts)],
+        }
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            held.append(signed(batch))
+            if sum(signatures.size for _, signatures in held) >= _TOKENS_PER_BLOCK:
+                yield block(held)
+                held = []
+        if held:
+            yield block(held)
+
+    schema = (
+        "documents array<struct<doc_id: long, n_shingles: long, set_hash: binary>>, "
+        "signatures binary"
+    )
+    blocks = map_stream(texts_by_id(docs), run, schema)
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def rare_prefixes(signed: DataFrame, n_signed: int, minhash: MinHash) -> DataFrame:
-    """From ``doc_id, n_shingles, signature`` to the rows that may have a near duplicate.
+def rare_prefixes(blocks: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents of ``signed_blocks`` that may have a near duplicate.
 
     Each has its ``sketch`` and, in ``prefix``, those of its rarest tokens that some other
-    signature holds too, with their ``frequency``. ``n_signed`` sizes the blocks.
+    signature holds too, with their ``frequency``.
     """
-    n_blocks = max(1, math.ceil(n_signed * minhash.coordinates / _TOKENS_PER_BLOCK))
+    n_buckets = max(1, math.ceil(blocks.count() / _BLOCKS_PER_BUCKET))
     prefix_length = minhash.prefix_length
 
-    def tokens_of(rows: pa.RecordBatch) -> np.ndarray:
-        return utf8(rows["signature"])[0].view(np.uint64)
+    def signatures_of(block: pa.RecordBatch) -> np.ndarray:
+        return utf8(block["signatures"])[0].view(np.uint64).reshape(-1, minhash.coordinates)
 
-    def ask(rows: pa.RecordBatch, blocks: np.ndarray) -> Columns:
-        messages = []
-        for start, end in zip(blocks, blocks[1:]):
-            tokens, counts = np.unique(tokens_of(rows[start:end]), return_counts=True)
-            buckets = ((tokens >> 32) * n_blocks >> 32).view(np.int64)
-            cuts, block = run_offsets(buckets), rows["block"][start].as_py()
-            for a, b in zip(cuts, cuts[1:]):
-                messages.append((block, buckets[a], tokens[a:b].tobytes(), pack(counts[a:b])))
-        return dict(zip(("block", "bucket", "tokens", "counts"), zip(*messages)))
+    def ask(block: pa.RecordBatch) -> Columns:
+        tokens, counts = np.unique(signatures_of(block), return_counts=True)
+        return to_messages(block["block"][0], tokens, counts, n_buckets)
 
     def answer(rows: pa.RecordBatch, _: np.ndarray) -> Columns:
-        data, offsets = utf8(rows["tokens"])
-        counts = np.concatenate([unpack(packed) for packed in rows["counts"].to_pylist()])
-        token_of = np.unique(data.view(np.uint64), return_inverse=True)[1]
-        totals = np.bincount(token_of, counts).astype(np.int64)[token_of]
-        packed = [pack(part) for part in np.split(totals, offsets[1:-1] // 8)]
+        _, totals, places = sum_counts(rows)
+        packed = [pack(totals[own]) for own in places]
         return {"block": rows["block"], "bucket": rows["bucket"], "totals": packed}
 
-    def choose(rows: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
-        totals = np.concatenate([unpack(t) for t in answers.sort_by("bucket")["totals"].to_pylist()])
-        signatures = tokens_of(rows).reshape(len(rows), -1)
+    def choose(block: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
+        totals = read_replies(answers, "totals")
+        signatures, documents = signatures_of(block), block["documents"].flatten()
         tokens, token_of = np.unique(signatures, return_inverse=True)
         by_rarity = np.sort(totals.astype(np.int64)[token_of] * len(tokens) + token_of, axis=1)
         frequencies, prefix = np.divmod(by_rarity[:, :prefix_length], len(tokens))
@@ -62,19 +97,18 @@ def rare_prefixes(signed: DataFrame, n_signed: int, minhash: MinHash) -> DataFra
             [tokens.view(np.int64)[prefix[is_shared]], frequencies[is_shared]],
             ["token", "frequency"],
         )
+        rows = np.flatnonzero(is_shared[:, -1])
         return {
-            "doc_id": rows["doc_id"],
-            "n_shingles": rows["n_shingles"],
-            "sketch": [sketch.tobytes() for sketch in minhash.sketches(signatures)],
-            "prefix": to_lists(postings, offsets_of(is_shared.sum(axis=1))),
+            **{field.name: documents.field(field.name).take(rows) for field in documents.type},
+            "sketch": [sketch.tobytes() for sketch in minhash.sketches(signatures[rows])],
+            "prefix": to_lists(postings, offsets_of(is_shared[rows].sum(axis=1))),
         }
 
-    blocks = signed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    address = "block long, bucket long"
-    questions = map_groups(blocks, ["block"], [], ask, f"{address}, tokens binary, counts binary")
-    answers = store(map_groups(questions, ["bucket"], [], answer, f"{address}, totals binary"))
+    questions = map_batches(blocks.drop("documents"), ask, MESSAGES, batch_bytes=1)
+    schema = "block long, bucket long, totals binary"
+    answers = store(map_groups(questions, ["bucket"], [], answer, schema))
     schema = (
-        "doc_id long, n_shingles long, sketch binary, "
+        "doc_id long, n_shingles long, set_hash binary, sketch binary, "
         "prefix array<struct<token: long, frequency: long>>"
     )
-    return map_cogroups(blocks, answers, ["block"], choose, schema).where(F.size("prefix") > 0)
+    return map_cogroups(blocks, answers, ["block"], choose, schema)
