@@ -4,11 +4,6 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from marketframe.llm.arrays import offsets_of
-
-# For each byte, the positions of its set bits in ascending order, before those of the others.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), kind="stable").ravel()
-
 _WIDEST_LOW = 56
 
 
@@ -28,46 +23,52 @@ def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
 
 
 class EliasFano:
-    """Reads a sequence from the arrays of ``encode``, many positions or values at a time."""
+    """Reads a sequence from the arrays of ``encode``, many positions or values at a time.
+
+    The low bits are read where they lie. Opening indexes the ones and zeros of the high bits, so
+    that selecting either is a single step.
+    """
 
     def __init__(self, arrays: Mapping[str, np.ndarray], name: str) -> None:
-        self.count, self._largest, self._width = arrays[f"{name}.shape"].tolist()
-        low, self._high = arrays[f"{name}.low"], arrays[f"{name}.high"]
+        _, self._largest, self._width = arrays[f"{name}.shape"].tolist()
+        low, high = arrays[f"{name}.low"], arrays[f"{name}.high"]
         self._low_words = np.ndarray(len(low) - 7, "<i8", low, strides=(1,))
-        self._ones_before = offsets_of(np.bitwise_count(self._high))
-        self._zeros_before = 8 * np.arange(len(self._ones_before)) - self._ones_before
+        bits = np.unpackbits(high, bitorder="little").view(bool)
+        self._highs, self._bucket_starts = _gaps_before(bits), np.insert(_gaps_before(~bits), 0, 0)
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The values at these positions."""
-        highs = self._select(positions, self._ones_before, 0x00) - positions
-        return highs << self._width | self._lows(positions)
+        return self._highs.take(positions).astype(np.int64) << self._width | self._lows(positions)
 
     def successors(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first element that is not below each value, and whether it is equal."""
+        """The position of the first element not below each value, and whether it is equal."""
         highs = np.minimum(values, self._largest) >> self._width
         lows = values - (highs << self._width)
-        # The elements with equal high bits stand between two zeros; bisect their low bits.
-        ends = self._select(highs, self._zeros_before, 0xFF) - highs
-        before = np.maximum(highs - 1, 0)
-        firsts = (self._select(before, self._zeros_before, 0xFF) - before) * (highs > 0)
-        is_equal = np.zeros(len(values), bool)
-        open_ = np.flatnonzero(firsts < ends)
-        while len(open_):
-            first, end, wanted = firsts[open_], ends[open_], lows[open_]
-            middle = (first + end) >> 1
-            found = self._lows(middle)
-            is_equal[open_[found == wanted]] = True
-            firsts[open_] = first = np.where(found < wanted, middle + 1, first)
-            ends[open_] = end = np.where(found < wanted, end, middle)
-            open_ = open_[first < end]
-        return firsts, is_equal
+        places = self._bucket_starts.take(highs).astype(np.int64)
+        ends = self._bucket_starts[1:].take(highs)
+
+        # The elements with equal high bits form a bucket; bisect their low bits.
+        searching = np.flatnonzero(places < ends)
+        first, wanted = places.take(searching), lows.take(searching)
+        length = ends.take(searching) - first
+        while len(searching):
+            half = length >> 1
+            is_beyond = self._lows(first + half) < wanted
+            first += (half + 1) * is_beyond
+            length = (length - is_beyond) >> 1
+            places[searching] = first
+            going = np.flatnonzero(length)
+            searching, first, length, wanted = (
+                column.take(going) for column in (searching, first, length, wanted)
+            )
+        return places, (places < ends) & (self._lows(places) == lows)
 
     def _lows(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._width
         return self._low_words[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
 
-    def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
-        """The place of the high bits' one, or with ``flip`` zero, of each rank."""
-        byte = before.searchsorted(ranks, "right") - 1
-        pattern = (self._high.take(byte) ^ flip).astype(np.int64)
-        return 8 * byte + _SET_BITS.take(8 * pattern + ranks - before.take(byte))
+
+def _gaps_before(bits: np.ndarray) -> np.ndarray:
+    """For each set bit, the number of clear bits before it."""
+    places = np.flatnonzero(bits)
+    return (places - np.arange(len(places))).astype(np.min_scalar_type(len(bits)))

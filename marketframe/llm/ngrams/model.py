@@ -1,7 +1,7 @@
 """Train the n-gram model on all learned texts, and score texts with it.
 
 No n-gram is pruned, so the model grows with the corpus and no machine holds it. It is cut into
-shards by a hash of each n-gram's first two words, which also spreads the n-grams of a frequent word.
+shards by a hash of each n-gram's first two words, which also spreads a frequent word's n-grams.
 A block of texts sends each shard one message with its distinct n-grams: with their counts to build
 the shard's trie, or to have them looked up in it.
 """
@@ -19,19 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.arrays import (
+    HASH_BASE,
     changes,
     from_lists,
     list_sums,
     mix,
     offsets_of,
     pack,
-    remaining,
     run_offsets,
     unpack,
 )
 from marketframe.llm.batches import Batches, Columns, map_cogroups, map_stream, texts_by_id
 from marketframe.llm.joins import hashed, store
 from marketframe.llm.mapped import map_arrays, model_folder, save_arrays
+from marketframe.llm.messages import bucket_of
 from marketframe.llm.ngrams.trie import PRIOR, PROBABILITIES, Trie, build_trie
 from marketframe.llm.ngrams.vocabulary import (
     Unigrams,
@@ -40,7 +41,6 @@ from marketframe.llm.ngrams.vocabulary import (
     id_blocks,
     word_blocks,
 )
-from marketframe.llm.text import HASH_BASE
 
 PART_TOKENS = 1 << 20
 
@@ -99,15 +99,17 @@ class _Windows(NamedTuple):
     @classmethod
     def of(cls, tokens: np.ndarray, offsets: np.ndarray, order: int, n_shards: int) -> "_Windows":
         """A window that passes its text's end repeats the end mark."""
-        last = remaining(offsets) - 1
-        steps = (np.arange(len(tokens)) + np.minimum(last, step) for step in range(order))
-        grams, gram_of = _distinct(np.stack([tokens[places] for places in steps]))
+        windows, last = np.tile(tokens, (order, 1)), offsets[1:] - 1
+        for before, words in zip(windows, windows[1:]):
+            words[:-1] = before[1:]
+            words[last] = tokens[last]
+        grams, gram_of = _distinct(windows)
         hashes = mix(grams[0].astype(np.uint64) * HASH_BASE + grams[1].astype(np.uint64))
-        shards = ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+        shards = bucket_of(hashes, n_shards).astype(np.min_scalar_type(n_shards))
         by_shard = np.argsort(shards, kind="stable")
         moved_to = np.empty_like(by_shard)
         moved_to[by_shard] = np.arange(len(by_shard))
-        return cls(grams.take(by_shard, axis=1), shards[by_shard], moved_to[gram_of])
+        return cls(grams.take(by_shard, axis=1), shards.take(by_shard), moved_to.take(gram_of))
 
     def messages(self, counted: bool) -> dict[str, list]:
         """Each shard's n-grams. First words ascend, so only their differences are sent."""
@@ -144,7 +146,7 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key *= base
         key += words.astype(np.int64)
     order = np.argsort(key)
-    is_new = changes(key[order])
+    is_new = changes(key.take(order))
     key[order] = np.cumsum(is_new) - 1
     return grams.take(order[is_new], axis=1), key
 
@@ -179,7 +181,8 @@ def _train(
             yield {"shard": [shard], "path": [save_arrays(folder, arrays)]}
 
     schema = "shard long, firsts binary, others binary, counts binary"
-    messages = map_stream(blocks.select("tokens", "lengths", "learned"), count, schema, batch_bytes=1)
+    needed = blocks.select("tokens", "lengths", "learned")
+    messages = map_stream(needed, count, schema, batch_bytes=1)
     by_shard = messages.repartition("shard").sortWithinPartitions("shard")
     tries = store(map_stream(by_shard, build, "shard long, path string"))
     return NgramModel(order, vocabulary, n_shards, tries), blocks

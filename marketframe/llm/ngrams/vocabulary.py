@@ -1,10 +1,11 @@
 """Count a corpus's words, number them by frequency, and rewrite texts as those numbers.
 
-Texts are held in blocks of about a million tokens, each with its own list of distinct words. Only
-those lists meet the vocabulary, which is a table of any size, so the commonest word is one row per
-block.
+Texts are held in blocks, each with its own list of distinct words. The vocabulary is cut into
+buckets by the words' hashes, and a block sends each bucket one message with its part of that list.
+So the vocabulary may have any size, and the commonest word travels once per block.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,24 +20,38 @@ from marketframe.llm.arrays import (
     list_sums,
     offsets_of,
     pack,
+    positions_in,
     ranges,
     to_lists,
     unpack,
 )
-from marketframe.llm.batches import Batches, Columns, map_cogroups, map_stream
+from marketframe.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_groups,
+    map_stream,
+)
 from marketframe.llm.joins import store
+from marketframe.llm.messages import MESSAGES, read_hashes, read_replies, sum_counts, to_messages
 from marketframe.llm.text import spaced_words
+from marketframe.storage import release
 
 # The hashes of the marks around every text. Only the end is a token.
 _START, _END = 0, 1
 
-# Words whose counts are within 2% of one another form a band and get neighbouring ids.
+# Words whose counts are within 2% of a common value form a band, and get neighbouring ids.
 _BANDS_PER_DECADE = 64
-_BUCKETS_PER_BAND = 256
+
+# A block's distinct words are a fraction of its tokens, so one bucket can serve several blocks.
+_BLOCKS_PER_BUCKET = 4
+
+_TEXTS = "doc_ids array<long>, learned array<boolean>, lengths array<long>"
 
 
 class Unigrams(NamedTuple):
-    """The first id and the count of each band, of which a 64-bit count allows some 1,200.
+    """The first id and the count of each band, of which 64-bit counts allow some 1,200.
 
     The last band is the unknown word.
     """
@@ -57,9 +72,14 @@ class Unigrams(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A stored table of each ``word``'s hash, ``id`` and exact ``count``, and its summary."""
+    """A stored table with a row per ``bucket``, and the summary of all rows.
 
-    words: DataFrame
+    A bucket has its words' sorted ``hashes`` and exact ``counts``, and for each of its bands, in
+    ascending order, the id of its first word in ``first_ids``.
+    """
+
+    buckets: DataFrame
+    n_buckets: int
     unigrams: Unigrams
 
 
@@ -71,101 +91,145 @@ def word_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
         for batch in batches:
             words = spaced_words(batch["text"])
             offsets = words.offsets + 2 * np.arange(len(words.offsets))
-            tokens = np.full(offsets[-1], _END, np.int64)
+            tokens = np.full(offsets[-1], _END, np.uint64)
             tokens[offsets[:-1]] = _START
-            tokens[ranges(offsets[:-1] + 1, np.diff(words.offsets))] = words.hashes().view(np.int64)
-            held.append(batch.drop_columns("text").append_column("tokens", to_lists(tokens, offsets)))
+            tokens[ranges(offsets[:-1] + 1, np.diff(words.offsets))] = words.hashes()
+            rows = batch.drop_columns("text")
+            held.append(rows.append_column("tokens", to_lists(tokens, offsets)))
             if sum(len(rows["tokens"].values) for rows in held) >= block_tokens:
                 yield _block(pa.concat_batches(held))
                 held = []
         if held:
             yield _block(pa.concat_batches(held))
 
-    schema = (
-        "doc_ids array<long>, learned array<boolean>, lengths array<long>, "
-        "words array<long>, counts array<long>, tokens binary"
-    )
-    return store(map_stream(texts, run, schema).withColumn("block", F.monotonically_increasing_id()))
+    blocks = map_stream(texts, run, f"{_TEXTS}, hashes binary, counts binary, tokens binary")
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def count_words(blocks: DataFrame) -> Vocabulary:
     """The vocabulary of the learned texts. Frequent words get small ids, which compress well."""
-    counted = store(
-        blocks.select(F.inline(F.arrays_zip("words", "counts")))
-        .where(F.col("counts") > 0)
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("count"))
-        .withColumn("band", F.round(F.log10("count") * _BANDS_PER_DECADE).cast("long"))
-        .withColumn("cell", F.col("band") * _BUCKETS_PER_BAND + F.pmod("word", _BUCKETS_PER_BAND))
-    )
-    is_token = F.col("word") != _START
-    summary = counted.groupBy("cell").agg(
-        F.count("*"), F.count_if(is_token), F.sum(F.col("count") * is_token.cast("long"))
-    )
-    by_frequency = summary.toArrow().sort_by([("cell", "descending")])
-    cells, sizes, distinct, tokens = (column.to_numpy() for column in by_frequency.columns)
-    first_ids = offsets_of(sizes)
-
-    starts = blocks.sparkSession.createDataFrame(pa.table({"cell": cells, "first": first_ids[:-1]}))
-    number = F.row_number().over(Window.partitionBy("cell").orderBy("word")) - 1
-    words = counted.join(F.broadcast(starts), "cell").select(
-        "word", (F.col("first") + number).alias("id"), "count"
+
+    def total(messages: pa.RecordBatch, buckets: np.ndarray) -> Columns:
+        rows = []
+        for start, end in zip(buckets, buckets[1:]):
+            hashes, counts, _ = sum_counts(messages[start:end])
+            hashes, counts = hashes[counts > 0], counts[counts > 0]
+            bands, band_of = np.unique(_bands(counts), return_inverse=True)
+            sizes = np.bincount(band_of)
+            tokens = np.bincount(band_of, counts * (hashes != _START)).astype(np.int64)
+            rows.append((hashes.tobytes(), pack(counts), list(zip(bands, sizes, tokens))))
+        columns = dict(zip(("hashes", "counts", "bands"), zip(*rows)))
+        return {"bucket": messages["bucket"].take(buckets[:-1]), **columns}
+
+    n_buckets = max(1, math.ceil(blocks.count() / _BLOCKS_PER_BUCKET))
+    schema = (
+        "bucket long, hashes binary, counts binary, "
+        "bands array<struct<band: long, size: long, tokens: long>>"
     )
-    bands, firsts = np.unique(-(cells // _BUCKETS_PER_BAND), return_index=True)
+    counted = store(map_groups(_messages(blocks, n_buckets), ["bucket"], [], total, schema))
+    cells = counted.select("bucket", F.inline("bands"))
+    summary = cells.groupBy("band").sum("size", "tokens").toArrow().sort_by("band")
+    bands, sizes, tokens = (column.to_numpy() for column in summary.columns)
     unigrams = Unigrams(
-        first_ids=np.append(first_ids[firsts], first_ids[-1]),
+        first_ids=offsets_of(sizes),
         band_counts=np.append(np.rint(10.0 ** (-bands / _BANDS_PER_DECADE)), 0),
         n_tokens=int(tokens.sum()),
-        n_distinct=int(distinct.sum()),
+        n_distinct=max(int(sizes.sum()) - 1, 0),
     )
-    return Vocabulary(store(words), unigrams)
+
+    starts = pa.table({"band": bands, "start": unigrams.first_ids[:-1]})
+    earlier = F.sum("size").over(Window.partitionBy("band").orderBy("bucket")) - F.col("size")
+    first_ids = (
+        cells.join(F.broadcast(blocks.sparkSession.createDataFrame(starts)), "band")
+        .withColumn("first_id", F.col("start") + earlier)
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("first_id")).alias("first_ids"))
+    )
+    buckets = store(counted.drop("bands").join(first_ids, "bucket"))
+    release(counted)
+    return Vocabulary(buckets, n_buckets, unigrams)
 
 
 def id_blocks(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store blocks with the vocabulary's ids as ``tokens``, and each text's exact unigram score."""
+    """Replace stored blocks by ones with ids as ``tokens`` and each text's exact unigram score."""
     unigrams = vocabulary.unigrams
 
-    def rewrite(block: pa.RecordBatch, known: pa.RecordBatch) -> Columns:
+    def answer(messages: pa.RecordBatch, bucket: pa.RecordBatch) -> Columns:
+        counts = unpack(bucket["counts"][0].as_py()).astype(np.int64)
+        bands = _bands(counts)
+        ids = np.full(len(counts) + 1, unigrams.first_ids[-1])
+        sizes = np.unique(bands, return_counts=True)[1]
+        ids[np.argsort(bands, kind="stable")] = ranges(from_lists(bucket["first_ids"])[0], sizes)
+        asked, cuts = read_hashes(messages)
+        places = np.split(positions_in(read_hashes(bucket)[0], asked), cuts)
+        counts = np.append(counts, 0)
+        return {
+            "block": messages["block"],
+            "bucket": messages["bucket"],
+            "ids": [pack(ids[own]) for own in places],
+            "totals": [pack(counts[own]) for own in places],
+        }
+
+    def rewrite(block: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
         tokens = unpack(block["tokens"][0].as_py()).astype(np.int64)
-        ids, counts = np.full(tokens.max() + 1, unigrams.first_ids[-1]), np.zeros(tokens.max() + 1)
-        places = known["place"].to_numpy()
-        ids[places], counts[places] = known["id"].to_numpy(), known["count"].to_numpy()
+        counts = read_replies(replies, "totals").astype(np.int64)
         offsets = offsets_of(from_lists(block["lengths"])[0])
 
-        def totals(by_word: np.ndarray) -> list[np.ndarray]:
-            values = by_word[tokens]
+        def by_text(by_word: np.ndarray) -> list[np.ndarray]:
+            values = by_word.take(tokens)
             values[offsets[:-1]] = 0
             return [list_sums(values, offsets)]
 
         return {
             **{name: block[name] for name in ("block", "doc_ids", "learned", "lengths")},
-            "n_known": totals(counts > 0),
-            "base_scores": totals(np.log10(unigrams.probabilities(counts))),
-            "tokens": [pack(ids[tokens])],
+            "n_known": by_text(counts > 0),
+            "base_scores": by_text(np.log10(unigrams.probabilities(counts))),
+            "tokens": [pack(read_replies(replies, "ids").take(tokens))],
         }
 
-    wanted = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = wanted.join(vocabulary.words, "word").drop("word")
-    schema = (
-        "block long, doc_ids array<long>, learned array<boolean>, lengths array<long>, "
-        "n_known array<long>, base_scores array<double>, tokens binary"
+    # A bucket that got no word in training must answer too.
+    every_bucket = (
+        blocks.sparkSession.range(vocabulary.n_buckets)
+        .toDF("bucket")
+        .join(vocabulary.buckets.hint("merge"), "bucket", "left")
+        .withColumn("counts", F.coalesce("counts", F.lit(pack(np.empty(0, np.int64)))))
     )
-    own = blocks.drop("words", "counts")
-    return store(map_cogroups(own, store(known), ["block"], rewrite, schema))
+    messages = _messages(blocks, vocabulary.n_buckets).drop("counts")
+    schema = "block long, bucket long, ids binary, totals binary"
+    replies = map_cogroups(messages, every_bucket, ["bucket"], answer, schema)
+    schema = f"block long, {_TEXTS}, n_known array<long>, base_scores array<double>, tokens binary"
+    texts = blocks.drop("hashes", "counts")
+    rewritten = store(map_cogroups(texts, replies, ["block"], rewrite, schema))
+    release(blocks)
+    return rewritten
+
+
+def _bands(counts: np.ndarray) -> np.ndarray:
+    """Each count's band, lowest for the most frequent words."""
+    return -np.rint(np.log10(counts) * _BANDS_PER_DECADE).astype(np.int16)
+
+
+def _messages(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    def send(block: pa.RecordBatch) -> Columns:
+        counts = unpack(block["counts"][0].as_py())
+        return to_messages(block["block"][0], read_hashes(block)[0], counts, n_buckets)
+
+    return map_batches(blocks.select("block", "hashes", "counts"), send, MESSAGES, batch_bytes=1)
 
 
 def _block(rows: pa.RecordBatch) -> Columns:
-    """One row for many texts, whose ``tokens`` are places in its list of ``words``."""
+    """One row for many texts, whose ``tokens`` are places among its sorted word ``hashes``."""
     coded = rows["tokens"].flatten().dictionary_encode()
-    tokens, lengths = coded.indices.to_numpy(), rows["tokens"].value_lengths().to_numpy()
+    hashes, place = np.unique(coded.dictionary.to_numpy().view(np.uint64), return_inverse=True)
+    tokens = place.astype(np.uint32).take(coded.indices.to_numpy())
+    lengths = rows["tokens"].value_lengths().to_numpy().astype(np.int64)
     learned = rows["learned"].to_numpy(zero_copy_only=False)
-    counts = np.bincount(tokens[np.repeat(learned, lengths)], minlength=len(coded.dictionary))
-    columns = {
-        "doc_ids": rows["doc_id"],
-        "learned": learned,
-        "lengths": lengths.astype(np.int64),
-        "words": coded.dictionary,
-        "counts": counts,
+    whole = offsets_of([len(rows)])
+    return {
+        "doc_ids": to_lists(rows["doc_id"], whole),
+        "learned": [learned],
+        "lengths": [lengths],
+        "hashes": [hashes.tobytes()],
+        "counts": [pack(np.bincount(tokens[np.repeat(learned, lengths)], minlength=len(hashes)))],
+        "tokens": [pack(tokens)],
     }
-    lists = {name: to_lists(values, offsets_of([len(values)])) for name, values in columns.items()}
-    return {**lists, "tokens": [pack(tokens)]}
