@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import owners, run_offsets
+from marketframe.llm.arrays import owners, run_offsets, to_lists
 from marketframe.llm.batches import Columns, map_groups, texts_by_id
 from marketframe.llm.components import connected_components
 from marketframe.llm.joins import hashed, lookup, store
@@ -30,6 +30,9 @@ from marketframe.llm.text import utf8
 # A cell's documents count as this many shingles at least, so that long ones fill it sooner.
 _USUAL_SHINGLES = 1000
 
+# How a document came to be in a cell. The cell with its strongest tie is its home.
+_AS_LEADER, _BY_SHORT_LISTS, _BY_LONG_LISTS = range(3)
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 512) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -47,14 +50,16 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 5
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     copies = store(_links_to_first_copy(signed.where(is_linkable)))
     prefixes = rare_prefixes(blocks, minhash).where(is_linkable)
-    posted = store(prefixes.join(copies, ["doc_id", "set_hash"], "anti").distinct().drop("set_hash"))
+    originals = prefixes.join(copies, ["doc_id", "set_hash"], "anti")
+    posted = store(originals.distinct().drop("set_hash"))
 
     cells = store(_cells(_leaders(posted, minhash, tile), tile))
-    texts = store(texts_by_id(docs).join(hashed(cells.select("doc_id")), "doc_id", "semi").distinct())
+    members = hashed(cells.select("doc_id"))
+    texts = store(texts_by_id(docs).join(members, "doc_id", "semi").distinct())
     unconnected = cells.select("doc_id", "cell", F.col("doc_id").alias("component"))
     links = store(_confirm(unconnected, texts, minhash))
 
-    homes = cells.groupBy("doc_id").agg(F.max_by("cell", F.struct("is_home", "cell")).alias("cell"))
+    homes = cells.groupBy("doc_id").agg(F.max_by("cell", F.struct("tie", "cell")).alias("cell"))
     placed = (
         posted.join(homes, "doc_id")
         .join(connected_components(links).toDF("doc_id", "component"), "doc_id", "left")
@@ -104,7 +109,7 @@ def _links_to_first_copy(signed: DataFrame) -> DataFrame:
 
 
 def _leaders(posted: DataFrame, minhash: MinHash, tile: int) -> DataFrame:
-    """The ``leader`` with most votes for each document that may have a link.
+    """For each document that may have a link, the ``leader`` of its short and of its long lists.
 
     In a short list a document votes for the smallest id it collides with. A list that may be long
     is not merged yet: its documents vote for the one with the commonest prefix, which in a group of
@@ -139,28 +144,30 @@ def _leaders(posted: DataFrame, minhash: MinHash, tile: int) -> DataFrame:
     head = F.max_by("doc_id", F.struct("commonness", "doc_id")).alias("leader")
     heads = long.groupBy("token").agg(head, F.count("*").alias("length"))
     heads = store(heads.where(F.col("length") > 1).drop("length"))
+    long_votes = lookup(long, heads, "token", "doc_id")
     return (
-        votes.union(lookup(long, heads, "token", "doc_id").select(*votes.columns))
-        .groupBy("doc_id")
+        votes.withColumn("tie", F.lit(_BY_SHORT_LISTS))
+        .union(long_votes.select(*votes.columns, F.lit(_BY_LONG_LISTS)))
+        .groupBy("doc_id", "tie")
         .agg(F.max("n_shingles").alias("n_shingles"), F.mode("leader", True).alias("leader"))
     )
 
 
 def _cells(followers: DataFrame, tile: int) -> DataFrame:
-    """Deal each leader's followers into bounded cells, their homes. The leader visits them all."""
+    """Deal each leader's followers into bounded cells. The leader is in all of them."""
     followers = store(followers)
     load = F.sum(F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))) / (tile * _USUAL_SHINGLES)
     leaders = store(followers.groupBy("leader").agg(F.ceil(load).alias("n_cells")))
-    homes = lookup(followers, leaders, "leader", "doc_id").select(
+    dealt = lookup(followers, leaders, "leader", "doc_id").select(
         "doc_id",
         F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "n_cells")).alias("cell"),
-        F.lit(True).alias("is_home"),
+        "tie",
     )
     visits = leaders.withColumn("number", F.explode(_below(F.col("n_cells"))))
     return (
-        homes.union(visits.select("leader", F.xxhash64("leader", "number"), F.lit(False)))
+        dealt.union(visits.select("leader", F.xxhash64("leader", "number"), F.lit(_AS_LEADER)))
         .groupBy("doc_id", "cell")
-        .agg(F.max("is_home").alias("is_home"))
+        .agg(F.max("tie").alias("tie"))
     )
 
 
@@ -170,7 +177,7 @@ def _open_cells(placed: DataFrame, minhash: MinHash, tile: int) -> DataFrame:
     A list is cut into chunks, those of its largest component last. Every two chunks form a tile,
     except two of that component, so a list that is already connected costs nothing.
     """
-    postings = placed.withColumn("token", F.explode("prefix.token")).drop("prefix")
+    postings = placed.select("doc_id", "component", F.explode("prefix.token").alias("token"))
     lists = store(
         postings.groupBy("token", "component")
         .count()
@@ -188,9 +195,10 @@ def _open_cells(placed: DataFrame, minhash: MinHash, tile: int) -> DataFrame:
     n_partners = F.when(is_inside, outside).otherwise(outside + inside)
     tiles = (
         lookup(postings, lists, "token", "doc_id")
-        .select(*postings.columns, chunk.alias("chunk"), F.explode(_below(n_partners)).alias("other"))
+        .join(placed.drop("component", "prefix"), "doc_id")
+        .withColumns({"chunk": chunk, "other": F.explode(_below(n_partners))})
         .select(
-            *postings.columns,
+            *("token", "doc_id", "component", "cell", "n_shingles", "sketch"),
             F.least("chunk", "other").alias("low"),
             F.greatest("chunk", "other").alias("high"),
             F.expr("if(chunk = other, component, chunk)").alias("side"),
@@ -208,14 +216,19 @@ def _open_cells(placed: DataFrame, minhash: MinHash, tile: int) -> DataFrame:
             a, b = a[is_open], b[is_open]
             wanted.append(np.unique([a * len(cells) + cell_of[b], b * len(cells) + cell_of[a]]))
         row, other = np.divmod(np.unique(np.concatenate(wanted)), len(cells))
+        cuts = run_offsets(row)
         return {
-            "doc_id": rows["doc_id"].take(row),
-            "cell": cell[row] ^ cells[other],
-            "component": component[row],
+            **{name: rows[name].take(row[cuts[:-1]]) for name in ("doc_id", "cell", "component")},
+            "others": to_lists(cells[other], cuts),
         }
 
-    schema = "doc_id long, cell long, component long"
-    return map_groups(tiles, ["token", "low", "high"], ["side"], unconnected, schema).distinct()
+    schema = "doc_id long, cell long, component long, others array<long>"
+    return (
+        map_groups(tiles, ["token", "low", "high"], ["side"], unconnected, schema)
+        .groupBy("doc_id", "cell", "component")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
+        .select("doc_id", F.expr("cell ^ other AS cell"), "component")
+    )
 
 
 def _confirm(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -122,7 +122,8 @@ class MinHash:
         self, shingles: np.ndarray, offsets: np.ndarray, row: int, others: np.ndarray
     ) -> np.ndarray:
         """Whether the full, non-empty set of ``row`` is similar to each of the others."""
-        own, sizes = shingles[offsets[row] : offsets[row + 1]], offsets[others + 1] - offsets[others]
+        own = shingles[offsets[row] : offsets[row + 1]]
+        sizes = offsets[others + 1] - offsets[others]
         theirs = shingles[ranges(offsets[others], sizes)]
         is_shared = own.take(own.searchsorted(theirs), mode="clip") == theirs
         shared = list_sums(is_shared, offsets_of(sizes))
