@@ -11,13 +11,16 @@ def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
     """The arrays of a sequence: each value's low bits packed, and its high bits in unary."""
     count, largest = len(values), int(values.max(initial=0))
     width = min(max((largest // max(count, 1)).bit_length() - 1, 0), _WIDEST_LOW)
-    low_bytes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : width // 8 + 1]
-    low_bits = np.unpackbits(low_bytes, axis=1, bitorder="little")[:, :width]
+    lows, starts = (values & ((1 << width) - 1)).view(np.uint64), np.arange(count) * width
+    words, shifts = starts >> 6, (starts & 63).view(np.uint64)
+    low_words = np.zeros(count * width // 64 + 2, "<u8")
+    np.add.at(low_words, words, lows << shifts)
+    np.add.at(low_words[1:], words, lows >> 1 >> (63 - shifts))
     high_bits = np.zeros(count + (largest >> width) + 1, bool)
     high_bits[(values >> width) + np.arange(count)] = True
     return {
         f"{name}.shape": np.array([count, largest, width]),
-        f"{name}.low": np.append(np.packbits(low_bits, bitorder="little"), np.zeros(8, np.uint8)),
+        f"{name}.low": low_words.view(np.uint8),
         f"{name}.high": np.packbits(high_bits, bitorder="little"),
     }
 

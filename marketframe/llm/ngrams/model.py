@@ -2,13 +2,13 @@
 
 No n-gram is pruned, so the model grows with the corpus and no machine holds it. It is cut into
 shards by a hash of each n-gram's first two words, which also spreads a frequent word's n-grams.
-A block of texts sends each shard one message with its distinct n-grams: with their counts to build
-the shard's trie, or to have them looked up in it.
+A block of texts sends each shard one message with its distinct n-grams and their counts. The same
+messages serve to build the shard's trie and to have them looked up in it.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -29,8 +29,15 @@ from marketframe.llm.arrays import (
     run_offsets,
     unpack,
 )
-from marketframe.llm.batches import Batches, Columns, map_cogroups, map_stream, texts_by_id
-from marketframe.llm.joins import hashed, store
+from marketframe.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_stream,
+    texts_by_id,
+)
+from marketframe.llm.joins import store
 from marketframe.llm.mapped import map_arrays, model_folder, save_arrays
 from marketframe.llm.messages import bucket_of
 from marketframe.llm.ngrams.trie import PRIOR, PROBABILITIES, Trie, build_trie
@@ -44,7 +51,7 @@ from marketframe.llm.ngrams.vocabulary import (
 
 PART_TOKENS = 1 << 20
 
-_LOOKUP_BYTES = 1 << 17
+_LOOKUPS_IN_CACHE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,8 @@ def train_model(
     Tokens are what ASCII white space parts, with A-Z in lower case, and then one end mark.
     ``part_tokens`` is the size of a task's work and changes no score.
     """
-    return _train(docs, F.lit(True), order, part_tokens, folder)[0]
+    model, *_ = _train(docs, F.lit(True), order, part_tokens, folder)
+    return replace(model, tries=store(model.tries))
 
 
 def score_texts(docs: DataFrame, model: NgramModel, part_tokens: int = PART_TOKENS) -> DataFrame:
@@ -77,16 +85,17 @@ def score_texts(docs: DataFrame, model: NgramModel, part_tokens: int = PART_TOKE
     A null text is empty and has one token, its end. Repeated rows and null ids come back as they
     are, and each repeat is learned from. No rows give no rows; a model of no rows scores zero.
     """
-    blocks = word_blocks(texts_by_id(docs, F.lit(False).alias("learned")), part_tokens)
-    return _score(id_blocks(blocks, model.vocabulary), model)
+    words = word_blocks(texts_by_id(docs, F.lit(False).alias("learned")), part_tokens)
+    blocks = id_blocks(words, model.vocabulary)
+    return _score(model, blocks, _messages(blocks, model.order, model.n_shards), part_tokens)
 
 
 def train_and_score(
     docs: DataFrame, learned: Column, order: int = 3, part_tokens: int = PART_TOKENS
 ) -> DataFrame:
     """``score_texts`` under the model of the rows where ``learned`` holds, reading texts once."""
-    model, blocks = _train(docs, F.coalesce(learned, F.lit(False)), order, part_tokens, None)
-    return _score(blocks, model)
+    trained = _train(docs, F.coalesce(learned, F.lit(False)), order, part_tokens, None)
+    return _score(*trained, part_tokens)
 
 
 class _Windows(NamedTuple):
@@ -111,24 +120,32 @@ class _Windows(NamedTuple):
         moved_to[by_shard] = np.arange(len(by_shard))
         return cls(grams.take(by_shard, axis=1), shards.take(by_shard), moved_to.take(gram_of))
 
-    def messages(self, counted: bool) -> dict[str, list]:
-        """Each shard's n-grams. First words ascend, so only their differences are sent."""
-        cuts = run_offsets(self.shards)
-        parts = np.split(self.grams.copy(), cuts[1:-1], axis=1)
-        for part in parts:
-            part[0, 1:] = np.diff(part[0])
-        columns = {
-            "shard": self.shards[cuts[:-1]].tolist(),
-            "firsts": [pack(part[0]) for part in parts],
+
+def _messages(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """Each block's n-grams for each shard, with their counts in learned texts, dealt by shard."""
+
+    def send(block: pa.RecordBatch) -> Columns:
+        (tokens, lengths), is_learned = _tokens_of(block), from_lists(block["learned"])[0]
+        grams, shards, gram_of = _Windows.of(tokens, offsets_of(lengths), order, n_shards)
+        counts = np.bincount(gram_of[np.repeat(is_learned, lengths)], minlength=len(shards))
+        cuts = run_offsets(shards)
+        parts = np.split(grams, cuts[1:-1], axis=1)
+        return {
+            "block": pa.repeat(block["block"][0], len(parts)),
+            "shard": shards[cuts[:-1]].astype(np.int64),
+            # First words ascend, so their differences are small.
+            "firsts": [pack(np.diff(part[0].astype(np.int64), prepend=0)) for part in parts],
             "others": [pack(part[1:]) for part in parts],
+            "counts": [pack(part) for part in np.split(counts, cuts[1:-1])],
         }
-        if counted:
-            columns["counts"] = [pack(c) for c in np.split(np.bincount(self.gram_of), cuts[1:-1])]
-        return columns
+
+    needed = blocks.select("block", "tokens", "lengths", "learned")
+    schema = "block long, shard long, firsts binary, others binary, counts binary"
+    return map_batches(needed, send, schema, batch_bytes=1).repartition("shard")
 
 
 def _received(message: dict) -> np.ndarray:
-    """The n-grams of one of the ``messages``."""
+    """The n-grams of one of the ``_messages``."""
     firsts = np.cumsum(unpack(message["firsts"]), dtype=np.int64)
     others = unpack(message["others"]).reshape(-1, len(firsts))
     return np.vstack([firsts.astype(np.min_scalar_type(firsts[-1])), others])
@@ -157,7 +174,8 @@ def _tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _train(
     docs: DataFrame, learned: Column, order: int, part_tokens: int, folder: str | None
-) -> tuple[NgramModel, DataFrame]:
+) -> tuple[NgramModel, DataFrame, DataFrame]:
+    """The model, whose tries are built when first read, and the texts' blocks and messages."""
     if order < 2:
         raise ValueError("the order must be 2 or more")
     words = word_blocks(texts_by_id(docs, learned.alias("learned")), part_tokens)
@@ -166,26 +184,17 @@ def _train(
     n_shards = max(1, math.ceil(unigrams.n_tokens / part_tokens))
     folder = model_folder(docs.sparkSession, folder)
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for block in batches:
-            (tokens, lengths), is_learned = _tokens_of(block), from_lists(block["learned"])[0]
-            if is_learned.any():
-                own = tokens[np.repeat(is_learned, lengths)], offsets_of(lengths[is_learned])
-                yield _Windows.of(*own, order, n_shards).messages(counted=True)
-
     def build(batches: Batches) -> Iterator[Columns]:
         messages = (message for batch in batches for message in batch.to_pylist())
         for shard, own in groupby(messages, itemgetter("shard")):
             grams, counts = _summed(own, part_tokens)
-            arrays = build_trie(grams.astype(np.int64), counts, unigrams.counts(grams[0]))
+            grams, counts = grams.compress(counts > 0, axis=1).astype(np.int64), counts[counts > 0]
+            arrays = build_trie(grams, counts, unigrams.counts(grams[0]))
             yield {"shard": [shard], "path": [save_arrays(folder, arrays)]}
 
-    schema = "shard long, firsts binary, others binary, counts binary"
-    needed = blocks.select("tokens", "lengths", "learned")
-    messages = map_stream(needed, count, schema, batch_bytes=1)
-    by_shard = messages.repartition("shard").sortWithinPartitions("shard")
-    tries = store(map_stream(by_shard, build, "shard long, path string"))
-    return NgramModel(order, vocabulary, n_shards, tries), blocks
+    sent = _messages(blocks, order, n_shards)
+    tries = map_stream(sent.sortWithinPartitions("shard"), build, "shard long, path string")
+    return NgramModel(order, vocabulary, n_shards, tries), blocks, sent
 
 
 def _summed(messages: Iterator[dict], enough: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,26 +215,22 @@ def _summed(messages: Iterator[dict], enough: int) -> tuple[np.ndarray, np.ndarr
     return merged(held)
 
 
-def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
+def _score(model: NgramModel, blocks: DataFrame, sent: DataFrame, part_tokens: int) -> DataFrame:
     order, n_shards, unigrams = model.order, model.n_shards, model.vocabulary.unigrams
 
-    def ask(batches: Batches) -> Iterator[Columns]:
-        for block in batches:
-            tokens, lengths = _tokens_of(block)
-            columns = _Windows.of(tokens, offsets_of(lengths), order, n_shards).messages(False)
-            yield {**columns, "block": block["block"].to_pylist() * len(columns["shard"])}
-
     def answer(batches: Batches) -> Iterator[Columns]:
         messages = (message for batch in batches for message in batch.to_pylist())
         for (shard, path), own in groupby(messages, itemgetter("shard", "path")):
             trie = Trie(map_arrays(path), order) if path else Trie.empty(order)
-            for some in _in_portions(own):
-                asked = [_received(message) for message in some]
-                codes = trie.look_up(np.hstack(asked).astype(np.int64))
-                cuts = offsets_of([grams.shape[1] for grams in asked])[1:-1]
+            for senders, asked in _in_portions(own, 2 * part_tokens):
+                grams, gram_of = _distinct(np.hstack(asked))
+                pieces = np.array_split(grams, 1 + grams.shape[1] // _LOOKUPS_IN_CACHE, axis=1)
+                found = np.hstack([trie.look_up(piece.astype(np.int64)) for piece in pieces])
+                codes = found.take(gram_of, axis=1)
+                cuts = offsets_of([part.shape[1] for part in asked])[1:-1]
                 yield {
-                    "block": [message["block"] for message in some],
-                    "shard": [shard] * len(some),
+                    "block": senders,
+                    "shard": [shard] * len(senders),
                     "codes": [pack(part) for part in np.split(codes, cuts, axis=1)],
                 }
 
@@ -244,9 +249,7 @@ def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
             "score": list_sums(_log_probabilities(tokens, offsets, codes, unigrams), offsets),
         }
 
-    schema = "block long, shard long, firsts binary, others binary"
-    questions = map_stream(blocks.select("block", "tokens", "lengths"), ask, schema, batch_bytes=1)
-    addressed = questions.repartition("shard").join(hashed(model.tries), "shard", "left")
+    addressed = sent.join(model.tries.hint("shuffle_hash"), "shard", "left")
     answers = map_stream(
         addressed.sortWithinPartitions("shard"), answer, "block long, shard long, codes binary"
     )
@@ -257,17 +260,18 @@ def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
     return map_cogroups(blocks, answers, ["block"], total, schema)
 
 
-def _in_portions(messages: Iterator[dict]) -> Iterator[list[dict]]:
-    """Consecutive messages, enough at a time to make an array search worthwhile."""
-    portion, size = [], 0
+def _in_portions(messages: Iterator[dict], enough: int) -> Iterator[tuple[list, list]]:
+    """The blocks and n-grams of consecutive messages, about ``enough`` n-grams at a time."""
+    senders, asked, size = [], [], 0
     for message in messages:
-        portion.append(message)
-        size += len(message["others"])
-        if size >= _LOOKUP_BYTES:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+        senders.append(message["block"])
+        asked.append(_received(message))
+        size += asked[-1].shape[1]
+        if size >= enough:
+            yield senders, asked
+            senders, asked, size = [], [], 0
+    if senders:
+        yield senders, asked
 
 
 def _log_probabilities(

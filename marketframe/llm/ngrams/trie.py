@@ -76,22 +76,25 @@ class Trie:
         """
         codes = np.full((2 * len(grams) - 3, grams.shape[1]), _ZERO, np.uint8)
         codes[1::2] = _ONE
-        runs = run_offsets(grams[0])
-        first_words = self._words[0].successors(grams[0, runs[:-1]])
-        nodes, is_found = (np.repeat(found, np.diff(runs)) for found in first_words)
-        walking, nodes = np.flatnonzero(is_found), nodes[is_found]
-        for level in range(1, len(grams)):
-            nodes, is_found = self._children(level, nodes, grams[level, walking])
+        walking, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
+        for level, words in enumerate(grams):
+            # Neighbours with the same start take each step together, so sorted input is cheapest.
+            words = words.take(walking)
+            runs = run_offsets(nodes, words)
+            steps = self._children(level, nodes.take(runs[:-1]), words.take(runs[:-1]))
+            nodes, is_found = (np.repeat(found, np.diff(runs)) for found in steps)
             walking, nodes = walking[is_found], nodes[is_found]
-            codes[2 * level - 2][walking] = self._arrays[f"shares{level}"][nodes]
-            if level < len(grams) - 1:
-                codes[2 * level - 1][walking] = self._arrays[f"backoffs{level}"][nodes]
+            for row, name in enumerate((f"shares{level}", f"backoffs{level}"), 2 * level - 2):
+                if name in self._arrays:
+                    codes[row][walking] = self._arrays[name].take(nodes)
         return codes
 
     def _children(
         self, level: int, parents: np.ndarray, words: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child for a word, and whether it has one."""
+        if not level:
+            return self._words[0].successors(words)
         pointers, values, runs = self._pointers[level - 1], self._words[level], run_offsets(parents)
         contexts, repeats = parents[runs[:-1]], np.diff(runs)
         firsts, ends = pointers.at(contexts), pointers.at(contexts + 1)
