@@ -80,18 +80,29 @@ class DailyTable:
         self, df: DataFrame, time: str = "date", *, on: Sequence[str] = (), how: str = "left"
     ) -> DataFrame:
         """Add this table's columns to the rows of the same day and the same ``on`` columns."""
-        return self._join(df, time, on, how, width=len(self.rows.columns))
+        width = len(self.rows.columns)
+        return self._trimmed(df, time, width)._join(df, time, on, how, width)
 
     def extend(self, matrix: FeatureMatrix, time: str = "date") -> FeatureMatrix:
         """Add this table's numeric columns to a matrix. They are packed only once per day."""
         names, block = numeric_columns(self.rows), f"_block{len(matrix.blocks)}"
-        packed = replace(self, rows=self.rows.select(DAY, packed_bytes(names).alias(block)))
+        table = self._trimmed(matrix.rows, time, len(names))
+        packed = replace(table, rows=table.rows.select(DAY, packed_bytes(names).alias(block)))
         joined = packed._join(matrix.rows, time, (), "left", width=len(names))
         rows = joined.withColumn(block, F.coalesce(block, missing_bytes(len(names))))
         return replace(
             matrix, rows=rows, names=(*matrix.names, *names), blocks=(*matrix.blocks, block)
         )
 
+    def _trimmed(self, df: DataFrame, time: str, width: int) -> DailyTable:
+        """Only the days that ``df`` spans, if the table is large, as one far date can make it."""
+        if self.span.max_rows * width <= MAX_BROADCAST_CELLS:
+            return self
+        span, used = self.span, DaySpan.measure(df, time)
+        first, last = (min(max(n, span.first), span.last) for n in (used.first, used.last))
+        rows = self.rows.where(F.col(DAY).between(_day(first), _day(last)))
+        return replace(self, rows=rows, span=replace(span, first=first, last=last))
+
     def _join(self, df: DataFrame, time: str, on: Sequence[str], how: str, width: int) -> DataFrame:
         added = [name for name in self.rows.columns if name not in (*on, DAY)]
         names = require_distinct([*df.columns, *added])

@@ -2,12 +2,13 @@
 
 There are two ways to keep a model from seeing the day it predicts. Either a row holds its own
 day's features and the next day's return, or its own day's return and the previous day's features.
-``return_splits`` takes the second way and all other datasets the first.
+The two ``_splits`` datasets take the second way and all others the first.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.functions.names import suffixed
 from marketframe.functions.numeric import growth
@@ -65,6 +66,16 @@ def return_splits(bars: DataFrame) -> DataFrame:
     return chronological_split(lag_features(simple_returns(bars), BAR_VALUES))
 
 
+def lagged_feature_splits(bars: DataFrame, context: MarketContext) -> DataFrame:
+    """``return_splits`` with the market context of the previous bar's day.
+
+    The date is lagged instead of the context, so no wide row passes through a window.
+    """
+    rows = return_splits(bars).withColumns({"_date": F.col("date"), "date": STOCKS.lag("date")})
+    wide = context.attach(rows)
+    return wide.withColumn("date", F.col("_date")).drop("_date")
+
+
 def pooled_features(
     closes: DataFrame, days: DataFrame, peer_bars: DataFrame, releases: DataFrame
 ) -> DataFrame:

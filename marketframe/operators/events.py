@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import suffixed
@@ -51,17 +51,22 @@ def event_distance(
     A coming event is seen only from the day it was announced. Which one is next changes only on
     the day of an event or an announcement, so it is worked out for those days and carried forward.
     """
+    day, event, step = F.col("day"), F.col("event"), F.col("step")
+    own_days = F.array("date", F.when(F.col("announced_on") < F.col("date"), F.col("announced_on")))
+    event_step = F.max(step).over(Window.partitionBy("symbol", "kind", "event"))
+    # Those days are numbered, and an announcement is repeated for each of them until its event.
     turning_days = (
-        events.where(F.col("kind").isin(*kinds))
-        .groupBy("symbol", "kind")
-        .agg(F.collect_list(F.struct("date", "announced_on")).alias("events"))
-        .withColumn("date", F.explode(F.array_union("events.date", "events.announced_on")))
-        .where("date IS NOT NULL")
-        .selectExpr(
-            *STOCKS.key,
-            "kind",
-            "if(array_contains(events.date, date), date, NULL) AS happened",
-            "array_min(filter(events, e -> e.announced_on <= date AND date < e.date).date) AS due",
+        STOCKS.colocate(events.where(F.col("kind").isin(*kinds)))
+        .select("symbol", "kind", F.col("date").alias("event"), F.explode(own_days).alias("day"))
+        .where(day.isNotNull())
+        .withColumn("step", F.dense_rank().over(Window.partitionBy("symbol", "kind").orderBy(day)))
+        .withColumn("last_step", F.greatest(step, event_step - 1))
+        .withColumn("at", F.explode(F.sequence(step, "last_step")))
+        .groupBy("symbol", "kind", "at")
+        .agg(
+            F.max(day).alias("date"),
+            F.max(F.when(day == event, day)).alias("happened"),
+            F.min(F.when(day < event, event)).alias("due"),
         )
     )
     marks, distances = {}, {}

@@ -9,6 +9,7 @@ from marketframe.functions.dates import midnight
 from marketframe.operators.columns import stack
 from marketframe.operators.datasets import (
     feature_table,
+    lagged_feature_splits,
     point_in_time_features,
     pooled_features,
     return_splits,
@@ -65,6 +66,24 @@ def save_return_splits(
     return save_splits(database or Database.scratch(spark), rows)
 
 
+def save_feature_splits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    start: date = START_DATE,
+) -> DataFrame:
+    """Store each day's return with the previous bar's row of the wide table, split three ways.
+
+    The tables are ``wide_train``, ``wide_val`` and ``wide_test``.
+    """
+    context = read_market_context(spark, data_dir, start=start)
+    rows = lagged_feature_splits(read_bars(spark, data_dir, start=start), context)
+    content = "Target: the day's return. Features: the previous bar with its economy and peers."
+    descriptions = {split: f"The {split} rows of each stock. {content}" for split in SPLITS}
+    return (database or Database.scratch(spark)).save_parts("wide", rows, "split", descriptions)
+
+
 def table_metadata(
     spark: SparkSession, data_dir: str, *, database: Database | None = None
 ) -> DataFrame:

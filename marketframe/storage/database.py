@@ -185,7 +185,8 @@ class Database:
         path, column = stored.versions.path(version.number), version.details["column"]
         schema = StructType([field for field in stored.schema() if field.name != column])
         paths = [f"{path}/{column}={value}" for value in version.details.get("values", ())]
-        for (table, description), own in zip(version.details["descriptions"].items(), paths or [path]):
+        described = version.details["descriptions"].items()
+        for (table, description), own in zip(described, paths or [path]):
             self._register(table, Location(self.spark, own), schema.toNullable(), description)
 
     def _register(self, table: str, folder: Location, schema: StructType, description: str) -> None:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from marketframe.cli import available_jobs
 from marketframe.operators.asof import asof_join
+from marketframe.operators.datasets import MarketContext, lagged_feature_splits
 from marketframe.operators.indicators import attach_recession
 from marketframe.operators.macro import attach_macro, attach_macro_exact, join_releases
 from marketframe.operators.peers import attach_peers
 from marketframe.operators.returns import return_target, simple_returns
 from marketframe.operators.windows import lag_features
+from marketframe.plans.sql import statement
 from marketframe.sources.frames import small_frame
-from marketframe.sources.schemas import RELEASES, TABLE_SCHEMAS
+from marketframe.sources.schemas import BAR_VALUES, RELEASES, TABLE_SCHEMAS
 from tests.support import assert_same_rows, values_of
 
 CLOSES = "symbol STRING, date DATE, close DOUBLE"
@@ -82,6 +84,36 @@ def test_a_recession_waits_for_late_periods_and_ignores_revisions(spark):
     assert values_of(flagged, "in_recession") == [None, True, True, False]
 
 
+def test_every_wide_feature_is_that_of_the_previous_bar(spark, awkward, database):
+    saved = available_jobs()["save_feature_splits"](spark, awkward.path, database=database)
+    expected = awkward.connection.sql(
+        f"""
+        SELECT symbol, date, splits.returns, split,
+            lag(COLUMNS(wide.* EXCLUDE (symbol, date, returns))) OVER in_order
+        FROM ({statement("curate_feature_table")}) wide
+        JOIN ({statement("save_return_splits")}) splits USING (symbol, date)
+        WINDOW in_order AS (PARTITION BY symbol ORDER BY date)
+        """
+    ).to_arrow_table()
+    assert sorted(saved.columns) == sorted(expected.column_names)
+    assert_same_rows(saved, expected.select(saved.columns))
+    assert database.table("wide_val").count() == saved.where("split = 'val'").count() > 0
+
+
+def test_a_days_own_peers_and_figures_reach_only_the_next_day(spark):
+    def features(value):
+        releases = [("M", datetime(2024, 1, 5), date(2024, 1, 1), value)]
+        peers = january_closes(spark, "P", {4: 1.0, 5: value})
+        context = MarketContext(small_frame(spark, releases, RELEASES), peers, ["M"], ["P"])
+        bars = january_closes(spark, "X", dict.fromkeys((4, 5, 8), 1.0))
+        bars = bars.withColumns(dict.fromkeys(BAR_VALUES, F.lit(1.0)))
+        rows = lagged_feature_splits(bars, context)
+        return rows.orderBy("date").select("value_m", "close_p").collect()
+
+    for value in (2, 3):
+        assert features(value) == [(None, None), (None, 1), (value, value)]
+
+
 KEYS = st.tuples(st.sampled_from("ABC"), st.integers(0, 12).map(lambda n: TODAY + timedelta(n)))
 
 

@@ -5,6 +5,7 @@ import shutil
 from datetime import date, datetime
 from itertools import pairwise
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -144,8 +145,8 @@ def test_a_correction_of_the_same_size_is_noticed(spark, awkward, tmp_path, data
     file.parent.mkdir()
 
     sizes, results = set(), []
-    for closes in (bars["close"], bars["close"][::-1]):
-        rows = bars.set_column(bars.schema.get_field_index("close"), "close", closes.fill_null(1))
+    for closes in (bars["close"], pc.add(bars["close"], 1)):
+        rows = bars.set_column(bars.schema.get_field_index("close"), "close", closes)
         pq.write_table(rows, file, compression="none", use_dictionary=False)
         sizes.add(file.stat().st_size)
         results.append(available_jobs()[job](spark, str(folder), database=database).toArrow())

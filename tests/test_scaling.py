@@ -1,7 +1,7 @@
 """Plans keep the shape that lets them scale, and the paths for large data give the same rows."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from marketframe.cli import available_jobs
 from marketframe.operators import daily
 from marketframe.operators.events import label_earnings_days
-from marketframe.operators.macro import attach_regional
+from marketframe.operators.macro import attach_macro, attach_regional
 from marketframe.operators.peers import competitor_returns
 from marketframe.operators.shards import assign_shards
 from marketframe.sources.frames import small_frame
 from marketframe.sources.prices import read_bars, read_closes, read_returns, read_trading_days
 from marketframe.sources.records import read_events
+from marketframe.sources.schemas import RELEASES
 from marketframe.sources.tables import read_table
 from marketframe.stats.pairs import screen_pairs
 from tests.awkward import DAYS
@@ -81,6 +82,14 @@ def test_large_daily_tables_are_not_broadcast(spark, awkward, plan_of, monkeypat
     assert_same_rows(result, awkward.expected(job))
 
 
+def test_one_far_future_release_does_not_inflate_a_daily_table(spark, plan_of):
+    rows = [("M", datetime(year, 1, 7), date(2020, 1, 1), year) for year in (2020, 9999)]
+    closes = series_frame(spark, "close", A=[1, 2, 3])
+    result = attach_macro(closes, small_frame(spark, rows, RELEASES), ["M"])
+    assert re.search(r"BroadcastHashJoin.*_day", plan_of(result))
+    assert values_of(result, "value_m") == [None, 2020, 2020]
+
+
 def test_only_large_groups_are_sharded(spark):
     group = F.when(F.col("id") < 1000, -1).otherwise(F.col("id") % 100)
     members = spark.range(3000).select(F.col("id").cast("string").alias("symbol"), group.alias("g"))
