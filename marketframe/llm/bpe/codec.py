@@ -54,7 +54,7 @@ class Codec:
     """Looks each distinct word of a batch up in the lexicon, and merges the others exactly."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Transducer | None = None) -> None:
-        byte_ids = {piece: token for token, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
+        byte_ids = {piece: n for n, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
         self._merger = Merger(vocabulary.merges, np.int32([byte_ids[b] for b in sorted(byte_ids)]))
         self._lexicon = lexicon or Transducer.compile({})
         self._specials = vocabulary.specials

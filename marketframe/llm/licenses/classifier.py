@@ -85,7 +85,8 @@ def fit_classifier(families: Mapping[str, Family], prose: Sequence[str], seed: i
     Paragraphs of ``prose`` that hold a template are not used. A fifth of all examples is held out
     to choose a temperature and the unknown class's prior.
     """
-    templates = [(n, t) for n, family in enumerate(families.values(), 1) for t in family.templates()]
+    numbered = list(enumerate(families.values(), 1))
+    templates = [(number, text) for number, family in numbered for text in family.templates()]
     names = [name for family in families.values() for name in family.names]
     near_misses = [
         *(form.format(name) for form, name in product(GRANTS, OTHER_LICENSES)),
@@ -100,7 +101,7 @@ def fit_classifier(families: Mapping[str, Family], prose: Sequence[str], seed: i
     plain = _without_templates(prose, known, grams) or [""]
     examples = [(UNKNOWN, text) for text in (*plain, *near_misses, *[""] * 50)]
     examples += [(UNKNOWN, _varied(text, plain, random)) for text in near_misses]
-    for number, family in enumerate(families.values(), 1):
+    for number, family in numbered:
         own = [*family.templates(), *family.passages * 5]
         rounds = -(-_EXAMPLES_PER_FAMILY // len(own))
         examples += [(number, _varied(text, plain, random)) for text in own * rounds]

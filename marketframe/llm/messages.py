@@ -1,6 +1,6 @@
 """Count or look up far more hashes than could travel as rows.
 
-A block of documents sorts its distinct hashes and sends each bucket, a range of hashes, one message.
+A block of texts sorts its distinct hashes and sends each bucket, a range of hashes, one message.
 Replies keep that order, so they need not name the hashes again. However frequent a hash is, its
 bucket sees it once per block.
 """
@@ -20,7 +20,9 @@ def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((hashes >> 32) * n_buckets >> 32).view(np.int64)
 
 
-def to_messages(block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_buckets: int) -> Columns:
+def to_messages(
+    block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_buckets: int
+) -> Columns:
     """A block's sorted, distinct hashes and their counts as ``MESSAGES``."""
     buckets = bucket_of(hashes, n_buckets)
     cuts = run_offsets(buckets)

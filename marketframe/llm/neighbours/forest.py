@@ -81,7 +81,8 @@ class Forest(NamedTuple):
                     if (far := cost + margin * margin) <= limit:
                         heapq.heappush(queue, (far, tree, node ^ 1))
                 leaf = node - (1 << depth)
-                leaves.append(self.orders[tree, leaf * n_rows >> depth : (leaf + 1) * n_rows >> depth])
+                start, end = leaf * n_rows >> depth, (leaf + 1) * n_rows >> depth
+                leaves.append(self.orders[tree, start:end])
 
             is_met = np.zeros(n_rows, bool)
             is_met[np.concatenate(leaves)] = True

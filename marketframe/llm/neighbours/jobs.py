@@ -1,7 +1,7 @@
 """Index a table of vectors in shards, and search it with blocks of queries.
 
 Rows are dealt to shards by their id, not by their place in space, so every shard has the same size
-however many vectors coincide, and the chance to find a neighbour does not depend on the table's size.
+however many vectors coincide, and recall does not depend on the table's size.
 """
 
 from dataclasses import dataclass
@@ -89,7 +89,8 @@ def nearest_neighbours(
 def recall(found: DataFrame, exact: DataFrame) -> float | None:
     """The share of the ``exact`` neighbours that were ``found``; None if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
-    return exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
+    marked = exact.join(hits, ["query_id", "vec_id"], "left")
+    return marked.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
 def _deal(vectors: DataFrame, rows_each: int, name: str) -> tuple[DataFrame, DataFrame]:

@@ -11,10 +11,11 @@ from marketframe.llm.pages.wrapper import REMEMBERED_TEXTS, Node, Slot
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header hidden masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies dialog footer header hidden "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply search share sharing sidebar signup social sponsor sponsored "
+    "subscribe widget".split()
 )
 
 # Elements that are parts of a running text, not containers of one.

@@ -1,8 +1,8 @@
 """Find credentials, and tell widely copied examples from those that belong to one owner.
 
 Patterns propose candidates. Each candidate's hash is then counted over the whole corpus by distinct
-repositories and owners: a key from a tutorial turns up everywhere, a leaked one does not. Everything
-here is built from Spark's own functions.
+repositories and owners: a key from a tutorial turns up everywhere, a leaked one does not.
+Everything here is built from Spark's own functions.
 """
 
 from dataclasses import dataclass

@@ -17,7 +17,8 @@ links AS (
 reachable AS (
     SELECT doc_id, doc_id AS other FROM sets
     UNION
-    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON reachable.other = links.doc_id)
+    SELECT reachable.doc_id, links.other
+    FROM reachable JOIN links ON reachable.other = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY 1) USING (doc_id)
 """

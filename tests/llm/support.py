@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketframe.sources.frames import small_frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-WORDS = ["".join(parts) for parts in product("ba de ki lo mu ne pi ro su tü ve zo".split(), repeat=3)]
+SYLLABLES = "ba de ki lo mu ne pi ro su tü ve zo".split()
+WORDS = ["".join(parts) for parts in product(SYLLABLES, repeat=3)]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = "key row score count cell component kept first block excerpt _salt host".split()

@@ -82,7 +82,7 @@ def test_words_share_their_suffixes():
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_tables_make_the_round_trip_through_a_partial_lexicon(spark, library, packed):
-    rows = [(0, prose(0, 50_000)), (1, "a<|endoftext|>"), (1, "a<|endoftext|>"), (2, ""), (None, None)]
+    rows = [(0, prose(0, 50_000)), *[(1, "a<|endoftext|>")] * 2, (2, ""), (None, None)]
     docs = with_clashing_columns(documents(spark, rows))
     tokenizer = compile_lexicon(docs, Tokenizer.of(spark), words=500)
     result = decode_ids(encode_texts(docs, tokenizer, packed), tokenizer, keep_ids=True).collect()

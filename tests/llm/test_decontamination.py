@@ -22,7 +22,7 @@ def naive_tiles(item, text, min_match):
         return next(length for length in range(len(item)) if item[i + length] != text[j + length])
 
     while True:
-        pairs = ((i, j) for i, j in product(range(len(item)), range(len(text))) if item[i] == text[j])
+        pairs = ((i, j) for i, a in enumerate(item) for j, b in enumerate(text) if a == b)
         i, j = max(pairs, key=lambda pair: run(*pair), default=(-1, -1))
         if (length := run(i, j)) < min_match:
             return tiles

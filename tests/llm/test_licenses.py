@@ -55,7 +55,8 @@ def test_notices_are_located_anywhere_in_a_long_text(spark, classifier):
 def test_a_prediction_without_its_template_stays_unconfirmed(spark, classifier):
     docs = documents(spark, ["Redistribution and use in source and binary forms, with or without"])
     row = scan_licenses(docs, classifier).first()
-    assert (row.license, row.notices[0].family, row.notices[0].confirmed) == ("unknown", "BSD", False)
+    assert row.license == "unknown"
+    assert [(notice.family, notice.confirmed) for notice in row.notices] == [("BSD", False)]
 
 
 def test_no_documents_give_no_rows(spark):

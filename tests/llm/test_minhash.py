@@ -27,9 +27,8 @@ def all_pairs_result(texts, width):
         {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + bool(words))}
         for words in split
     ]
-    links = (
-        (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and 5 * len(a & b) >= 4 * len(a | b)
-    )
+    pairs = combinations(enumerate(sets), 2)
+    links = ((i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b))
     component = smallest_reachable(range(len(texts)), links)
     return [(i, len(own), component[i], component[i] == i) for i, own in enumerate(sets)]
 
@@ -41,7 +40,8 @@ def tangled_texts():
     texts += accumulate(range(60), lambda text, seed: edited(text, seed, 2), initial=prose(3, 100))
     texts += [f"{prose(4, 60)} {prose(100 + seed, 5 + seed % 9)}" for seed in range(60)]
     texts += [prose(200 + seed, 1 + seed) for seed in range(60)]
-    texts += [None, None, "", " \n", "One", "one\t", "a b c d e", "A b c d e f", "x y " * 50, "y x y"]
+    texts += [None, None, "", " \n", "One", "one\t"]
+    texts += ["a b c d e", "A b c d e f", "x y " * 50, "y x y"]
     texts += [prose(5, 40_000), edited(prose(5, 40_000), 0, 300)]
     Random(0).shuffle(texts)
     return texts

@@ -37,13 +37,14 @@ def test_unlimited_reach_is_exact_over_shards_blocks_and_a_hot_vector(spark, no_
     points[::3] = 2
     vectors = small_frame(spark, list(enumerate(points)), VECTORS)
     index = build_index(vectors, trees=3, leaf_size=4, shard_rows=300)
-    found = nearest_neighbours(index, vectors.where("vec_id % 50 = 0"), reach=math.inf, block_rows=5)
+    queries = vectors.where("vec_id % 50 = 0")
+    found = nearest_neighbours(index, queries, reach=math.inf, block_rows=5)
     assert_same_rows(found, brute_force(points, range(0, 900, 50)))
 
 
 def test_clustered_vectors_need_few_exact_distances(monkeypatch):
     random = np.random.default_rng(0)
-    points = np.repeat(random.normal(size=(400, 32)), 20, axis=0) + random.normal(0, 0.05, (8000, 32))
+    points = random.normal(np.repeat(random.normal(size=(400, 32)), 20, axis=0), 0.05)
     forest, rerank, measured = Forest.grow(np.arange(8000), points, 8, 32, 0), Forest._rerank, []
 
     def counting(self, query, rows, *more):
@@ -60,7 +61,8 @@ def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 2]), (2, None), (3, [0, 0]), (4, [1, None])]
     rows += [(5, [math.nan, 1]), (6, [-math.inf, 1]), (7, []), (8, [1, 2, 3]), (None, [1, 0])]
     vectors = with_clashing_columns(small_frame(spark, rows, VECTORS))
-    assert_same_rows(nearest_neighbours(build_index(vectors), vectors), [(0, 1, 1, 2), (1, 1, 0, 2)])
+    found = nearest_neighbours(build_index(vectors), vectors)
+    assert_same_rows(found, [(0, 1, 1, 2), (1, 1, 0, 2)])
 
 
 def test_no_vectors_give_no_rows(spark):

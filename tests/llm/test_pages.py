@@ -22,10 +22,11 @@ LABELLED = """<html><head><title>{title}</title><style>p {{}}</style></head><bod
 
 UNLABELLED = """<div class=a>{menu}</div><div class=b>{stock}</div><div class=c><h1>{title}</h1>
 <div class=d>{body}<div class=e>{stock}</div></div></div><div class=f>{varying}</div>
-<div class=g><div class=h><h4>me</h4><p>{varying}</p></div><div class=h><h4>you</h4><p>{varying}</div>"""
+<div class=g><div class=h><h4>me</h4><p>{varying}</p></div>
+<div class=h><h4>you</h4><p>{varying}</div>"""
 
-TABULAR = """<form><table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{body}<td class=r>{stock}
-</table></form>"""
+TABULAR = """<form><table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{body}
+<td class=r>{stock}</table></form>"""
 
 
 def page(layout, seed):
@@ -74,10 +75,12 @@ def test_broken_and_bare_markup(html, blocks):
 
 
 def test_every_layout_yields_its_articles(spark, no_broadcasts):
-    made = [(host, *page(layout, n)) for host, layout in enumerate((LABELLED, UNLABELLED, TABULAR)) for n in range(40)]
+    hosts = enumerate((LABELLED, UNLABELLED, TABULAR))
+    made = [(host, *page(layout, n)) for host, layout in hosts for n in range(40)]
     made += [(8, *page(LABELLED, 1))] + [(9, *page(LABELLED, 2))] * 10
     rows = [(n, f"https://site{host}.example/{n}", html) for n, (host, html, _) in enumerate(made)]
-    result = by_id(extract_main_text(with_clashing_columns(small_frame(spark, rows, PAGES))), "page_id")
+    pages = with_clashing_columns(small_frame(spark, rows, PAGES))
+    result = by_id(extract_main_text(pages), "page_id")
     assert [result[n][2:] for n in range(len(made))] == [(text, len(text)) for *_, text in made]
 
 
@@ -86,15 +89,16 @@ def test_pages_that_no_wrapper_covers_are_still_extracted(spark):
     long = "".join(f"<p>{n}</p>" for n in range(30_000))
     rows = [(1, None, html), (2, "x", None), (None, "x", ""), (3, "//b", html), (3, "//b", html)]
     pages = small_frame(spark, [*rows, (4, "//c", long)], PAGES)
-    result = extract_main_text(pages, infer_wrappers(pages, max_nodes=2)).orderBy("page_id").collect()
+    result = extract_main_text(pages, infer_wrappers(pages, max_nodes=2)).orderBy("page_id")
     numbers = "\n".join(map(str, range(30_000)))
-    assert [row.text for row in result] == ["", text, "", text, text, numbers]
+    assert [row.text for row in result.collect()] == ["", text, "", text, text, numbers]
 
 
 def test_wrappers_do_not_depend_on_partitioning(spark):
     rows = [(n, "//a", page((LABELLED, UNLABELLED)[n % 2], n)[0]) for n in range(60)]
     pages = small_frame(spark, rows, PAGES)
-    assert infer_wrappers(pages.coalesce(1)).collect() == infer_wrappers(pages.repartition(5)).collect()
+    one, many = (infer_wrappers(pages.repartition(count)).collect() for count in (1, 5))
+    assert one == many
 
 
 def test_no_pages_give_no_rows(spark):

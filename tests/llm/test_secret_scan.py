@@ -6,8 +6,9 @@ from random import Random
 from marketframe.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 from tests.llm.support import by_id, documents, with_clashing_columns
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
