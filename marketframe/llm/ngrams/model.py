@@ -23,7 +23,6 @@ from marketframe.llm.arrays import (
     changes,
     from_lists,
     list_sums,
-    mix,
     offsets_of,
     pack,
     run_offsets,
@@ -112,8 +111,11 @@ class _Windows(NamedTuple):
         for before, words in zip(windows, windows[1:]):
             words[:-1] = before[1:]
             words[last] = tokens[last]
-        grams, gram_of = _distinct(windows)
-        hashes = mix(grams[0].astype(np.uint64) * HASH_BASE + grams[1].astype(np.uint64))
+        grams, gram_of = distinct_grams(windows)
+        hashes = np.zeros(grams.shape[1], np.uint64)
+        for words in grams[:2]:
+            hashes += words
+            hashes *= HASH_BASE
         shards = bucket_of(hashes, n_shards).astype(np.min_scalar_type(n_shards))
         by_shard = np.argsort(shards, kind="stable")
         moved_to = np.empty_like(by_shard)
@@ -151,19 +153,24 @@ def _received(message: dict) -> np.ndarray:
     return np.vstack([firsts.astype(np.min_scalar_type(firsts[-1])), others])
 
 
-def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns in order, and where each column stands among them.
 
-    Words are packed into one sort key, which is replaced by its rank when the next would not fit.
+    Words are packed into one sort key. If the next word does not fit, the columns are sorted with
+    its largest ids capped, which are rare, and the key is replaced by its rank. What then remains
+    to be sorted is nearly in order.
     """
-    base, key = int(grams.max()) + 1, grams[0].astype(np.int64)
+    base, key, order = int(grams.max()) + 1, grams[0].astype(np.int64), slice(None)
+    places = np.arange(len(key))
     for words in grams[1:]:
-        if (int(key.max()) + 1) * base >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
+        room = np.iinfo(np.int64).max // (int(key.max()) + 1)
+        if room < base:
+            rough = np.argsort(key * room + np.minimum(words[order].astype(np.int64), room - 1))
+            key, order = np.cumsum(changes(key.take(rough))), places[order].take(rough)
         key *= base
-        key += words.astype(np.int64)
-    order = np.argsort(key)
-    is_new = changes(key.take(order))
+        key += words[order].astype(np.int64)
+    exact = np.argsort(key, stable=isinstance(order, np.ndarray))
+    is_new, order = changes(key.take(exact)), places[order].take(exact)
     key[order] = np.cumsum(is_new) - 1
     return grams.take(order[is_new], axis=1), key
 
@@ -202,7 +209,7 @@ def _summed(messages: Iterator[dict], enough: int) -> tuple[np.ndarray, np.ndarr
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         grams, counts = map(np.hstack, zip(*parts))
-        distinct, gram_of = _distinct(grams)
+        distinct, gram_of = distinct_grams(grams)
         return distinct, np.bincount(gram_of, counts).astype(np.int64)
 
     held, n_held = [], 0
@@ -223,7 +230,7 @@ def _score(model: NgramModel, blocks: DataFrame, sent: DataFrame, part_tokens: i
         for (shard, path), own in groupby(messages, itemgetter("shard", "path")):
             trie = Trie(map_arrays(path), order) if path else Trie.empty(order)
             for senders, asked in _in_portions(own, 2 * part_tokens):
-                grams, gram_of = _distinct(np.hstack(asked))
+                grams, gram_of = distinct_grams(np.hstack(asked))
                 pieces = np.array_split(grams, 1 + grams.shape[1] // _LOOKUPS_IN_CACHE, axis=1)
                 found = np.hstack([trie.look_up(piece.astype(np.int64)) for piece in pieces])
                 codes = found.take(gram_of, axis=1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.ngrams import score_texts, train_and_score, train_model
 from marketframe.llm.ngrams.elias_fano import EliasFano, encode
+from marketframe.llm.ngrams.model import distinct_grams
 from marketframe.llm.ngrams.trie import DISCOUNT, PRIOR
 from tests.llm.support import WORDS, by_id, documents, with_clashing_columns
 from tests.support import assert_same_rows
@@ -82,6 +83,13 @@ def test_a_sequence_takes_two_bits_more_than_its_gaps():
     assert 8 * sum(array.nbytes for array in encode(values, "x").values()) < 10.1 * len(values)
 
 
+@pytest.mark.parametrize("largest", [3, 2**22, 2**40])
+def test_grams_are_sorted_however_large_the_vocabulary(largest):
+    grams = np.random.default_rng(0).choice([0, 1, largest - 1, largest], (4, 2000))
+    expected = np.unique(grams, axis=1, return_inverse=True)
+    assert all(map(np.array_equal, distinct_grams(grams), expected))
+
+
 @pytest.mark.parametrize(("order", "part_tokens"), [(2, 1 << 20), (3, 1000), (4, 40_000)])
 def test_scores_equal_the_plain_model_however_it_is_sharded(spark, order, part_tokens):
     rows = [(seed, chained(seed, 3 * seed)) for seed in range(100)]
