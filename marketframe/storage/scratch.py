@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -31,17 +32,17 @@ def scratch_name() -> str:
     return f"marketframe_{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, for plans that read it several times.
 
     Unlike a cache, the copy survives the loss of executors, and later passes read only the
-    columns they need. It is removed when the application ends.
+    columns they need. It is removed when the application ends. ``options`` go to Parquet's writer.
     """
     spark = df.sparkSession
     folder = Location(spark, f"{shared_folder(spark)}/{scratch_name()}")
     folder.make_temporary_folder()
     path = f"{folder.path}/rows"
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _FOLDERS[stored] = folder
     return stored
