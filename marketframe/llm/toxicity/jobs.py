@@ -5,12 +5,14 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.batches import small_batches, texts_by_id, valid_text
-from marketframe.llm.joins import hashed, store
+from marketframe.llm.joins import ID_BYTES, fits_broadcast, hashed, store
+from marketframe.llm.sampling import draw_documents
 from marketframe.llm.toxicity.network import Design, Network, fit_network, word_buckets
 
 DEFAULT_THRESHOLD = 0.5
@@ -22,7 +24,7 @@ _MIN_CALIBRATION_ROWS = 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, whose size its design fixes, and the thresholds of the calibrated languages."""
+    """A network, whose size its design bounds, and the thresholds of the calibrated languages."""
 
     shared: Broadcast
     thresholds: Mapping[str, float] = field(default_factory=dict)
@@ -33,10 +35,11 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = Network(*shared.value)
+            *fields, row_of = shared.value
             for texts in columns:
                 pieces = small_batches([pa.record_batch({"text": texts})])
-                yield pa.array(np.concatenate([network.scores(piece["text"]) for piece in pieces]))
+                scores = [Network(*fields).scores(piece["text"], row_of) for piece in pieces]
+                yield pa.array(np.concatenate(scores))
 
         return toxicity(valid_text())
 
@@ -69,20 +72,17 @@ def train_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
-    sample = store(_sample(docs, labels, sample_rows, sample_bytes))
-    rows = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = []
-    for batch in small_batches(rows.to_batches()):
-        words, offsets = word_buckets(batch["text"], design.buckets)
-        texts += np.split(words, offsets[1:-1])
-    network = fit_network(texts, rows["toxic"].to_numpy(), design)
-    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast((*network,)))
+    sample = _sample(docs, labels, sample_rows, sample_bytes)
+    network, row_of = _fit(sample, design).compacted()
+    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast((*network, row_of)))
 
-    languages = rows["lang"].drop_null().unique().to_pylist()
+    languages = [lang for (lang,) in sample.select("lang").dropna().distinct().collect()]
     unseen = store(labels.join(sample.select("doc_id"), "doc_id", "anti"))
-    scored = docs.where(F.col("lang").isin(languages)).select(
-        "doc_id", "lang", model.score().alias("score")
-    )
+    calibrating = docs.where(F.col("lang").isin(languages))
+    # Too many labels to broadcast are joined to the scores, as scoring is cheaper than a shuffle.
+    if fits_broadcast(unseen, ID_BYTES):
+        calibrating = calibrating.join(F.broadcast(unseen), "doc_id", "semi")
+    scored = calibrating.select("doc_id", "lang", model.score().alias("score"))
     return replace(model, thresholds=calibrate(scored.join(hashed(unseen), "doc_id")))
 
 
@@ -107,13 +107,14 @@ def calibrate(scored: DataFrame) -> dict[str, float]:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, ``score``, its language's ``threshold``, and whether it is ``rejected``.
+    """Each row's ``doc_id``, ``score`` and language's ``threshold``, and whether ``rejected``.
 
     The score depends on the whole text and nothing else; a null text is empty. A null or
     uncalibrated language has the default threshold. Rows are independent, so repeated rows and null
     ids come back as they are, and no rows give no rows.
     """
-    scored = docs.select("doc_id", model.score().alias("score"), model.threshold().alias("threshold"))
+    score, threshold = model.score().alias("score"), model.threshold().alias("threshold")
+    scored = docs.select("doc_id", score, threshold)
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
@@ -122,16 +123,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score() < model.threshold())
 
 
+def _fit(sample: DataFrame, design: Design) -> Network:
+    """Fit in a fixed order of the sample, keeping only its words' buckets in memory meanwhile."""
+    rows, texts = sample.select("doc_id", "text", "toxic").toArrow(), []
+    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    labels = rows["toxic"].to_numpy()[order]
+    for batch in small_batches(rows.to_batches()):
+        words, offsets = word_buckets(batch["text"], design.buckets)
+        texts += np.split(words, offsets[1:-1])
+    del rows
+    pa.default_memory_pool().release_unused()
+    return fit_network([texts[index] for index in order], labels, design)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
-    draw = F.xxhash64("doc_id")
-    eligible = labels.where(F.pmod(draw, F.lit(100)) >= 100 * _CALIBRATION_SHARE)
-    clean, toxic = (eligible.where(F.col("toxic") == y).orderBy(draw).limit(n_rows) for y in (0, 1))
-    size = F.octet_length("text")
-    so_far = Window.partitionBy("toxic").orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    """Per label, the first texts in a random order that fit both bounds."""
+    eligible = labels.where(F.pmod(F.xxhash64("doc_id"), 100) >= 100 * _CALIBRATION_SHARE)
+    clean, toxic = (draw_documents(eligible.where(F.col("toxic") == y), n_rows) for y in (0, 1))
+    drawn = store(
         texts_by_id(docs, F.col("lang").cast("string").alias("lang"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .where(size <= n_bytes)
-        .withColumn("bytes_so_far", F.sum(size).over(so_far))
-        .where(F.col("bytes_so_far") <= n_bytes)
+        .where(F.octet_length("text") <= n_bytes)
     )
+    sizes = drawn.groupBy("toxic", "draw").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    by_draw = sizes.toArrow().sort_by("draw").to_pandas()
+    fitting = by_draw[by_draw.groupby("toxic")["bytes"].cumsum() <= n_bytes]
+    last_draws = fitting.groupby("toxic")["draw"].max().items()
+    limits = (F.when(F.col("toxic") == label, last) for label, last in last_draws)
+    return drawn.where(F.col("draw") <= F.coalesce(*limits, F.lit(None)))

@@ -59,9 +59,17 @@ class Network(NamedTuple):
     weights: np.ndarray
     intercept: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each whole text is toxic."""
-        words, offsets = self._padded(*word_buckets(texts, len(self.embeddings)))
+    def compacted(self) -> tuple["Network", np.ndarray]:
+        """The network without the embeddings that stayed zero, and each bucket's row in it."""
+        is_used = self.embeddings.any(axis=1)
+        kept = self.embeddings[np.append(_PADDING, np.flatnonzero(is_used))]
+        return self._replace(embeddings=kept), np.cumsum(is_used, dtype=np.int32) * is_used
+
+    def scores(self, texts: pa.Array, row_of: np.ndarray | None = None) -> np.ndarray:
+        """The probability that each whole text is toxic. A compacted network needs ``row_of``."""
+        row_of = np.arange(len(self.embeddings)) if row_of is None else row_of
+        buckets, offsets = word_buckets(texts, len(row_of))
+        words, offsets = self._padded(row_of.take(buckets), offsets)
         pooled = np.full((len(texts), len(self.biases)), -np.inf, np.float32)
         for start in range(0, offsets[-1], _WINDOWS_AT_ONCE):
             end = min(start + _WINDOWS_AT_ONCE, offsets[-1])
@@ -167,4 +175,4 @@ def _telling_words(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int
     usual = (counts[1].sum() + 1) / (counts.sum() + 2)
     evidence = np.log([(1 - _MARKER_PURITY) / (1 - usual), _MARKER_PURITY / usual])
     log_odds = np.float32(evidence) @ counts + _MARKER_LOG_ODDS
-    return (0.5 + 0.5 * np.tanh(log_odds / 2)) * (counts[1] > 0)
+    return np.round(0.5 + 0.5 * np.tanh(log_odds / 2), 2) * (counts[1] > 0)
