@@ -14,12 +14,14 @@ from marketframe.llm.arrays import from_lists, to_lists
 from marketframe.llm.batches import Batches, Columns, map_stream, texts_by_id
 from marketframe.llm.bpe.codec import Codec, Vocabulary, load_vocabulary
 from marketframe.llm.bpe.transducer import Transducer
+from marketframe.llm.joins import store
 from marketframe.llm.mapped import map_arrays, model_folder, save_arrays
 from marketframe.llm.text import cut_bytes, utf8
 
 # Each distinct word of a batch is translated once, so larger batches than usual pay.
 _BATCH_BYTES = 3 << 20
 _COUNTS_PER_TASK = 1 << 21
+_BANDS_PER_DOUBLING = 16
 
 # Longer words rarely come twice, and are merged afresh instead of being compiled.
 _LONGEST_COMPILED_WORD = 64
@@ -40,7 +42,8 @@ class Tokenizer:
         lexicon_path: str | None = None,
     ) -> "Tokenizer":
         """Send a vocabulary, by default that of ``load_vocabulary``, to the executors."""
-        return cls(spark.sparkContext.broadcast((*(vocabulary or load_vocabulary()),)), lexicon_path)
+        fields = tuple(vocabulary or load_vocabulary())
+        return cls(spark.sparkContext.broadcast(fields), lexicon_path)
 
     def codec(self) -> Codec:
         """A codec for one task, with the lexicon mapped into memory."""
@@ -51,7 +54,7 @@ class Tokenizer:
 def compile_lexicon(
     docs: DataFrame, tokenizer: Tokenizer, words: int = 100_000, folder: str | None = None
 ) -> Tokenizer:
-    """Count the words of all texts and compile the most frequent into a file in ``folder``.
+    """Count all texts' words, and compile at most ``words`` frequent ones to a file in ``folder``.
 
     Words that occur once are left out. The lexicon decides only how fast texts are encoded, never
     their ids, so it can be reused for any corpus.
@@ -67,15 +70,18 @@ def compile_lexicon(
         if held:
             yield _summed(held)
 
-    frequent = (
+    counted = store(
         map_stream(texts_by_id(docs), count, "word binary, count long", _BATCH_BYTES)
         .where(F.length("word") <= _LONGEST_COMPILED_WORD)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
+        .select("word", F.floor(F.log2("count") * _BANDS_PER_DOUBLING).alias("band"))
     )
+    # Taking whole bands of counts needs no sort of all words, which would end in one task.
+    bands = counted.groupBy("band").count().toArrow().sort_by([("band", "descending")])
+    fitting = bands["band"].to_numpy()[np.cumsum(bands["count"].to_numpy()) <= words]
+    frequent = counted.where(F.col("band") >= float(fitting[-1] if len(fitting) else "inf"))
     chosen = frequent.toArrow()["word"].combine_chunks().cast(pa.large_binary())
     ids = tokenizer.codec().encode_words(chosen)
     lexicon = Transducer.compile(dict(zip(chosen.to_pylist(), ids.to_pylist())))
