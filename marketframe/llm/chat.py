@@ -18,6 +18,8 @@ from marketframe.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from marketframe.llm.batches import Batches, Columns, map_groups, map_stream, valid_text
 from marketframe.llm.bpe import Codec, Tokenizer, Vocabulary, load_vocabulary
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -66,7 +68,9 @@ class ChatFormat:
         return re.sub(r"(?s)\\(.)", r"\1", text)
 
 
-def format_chats(turns: DataFrame, chat: ChatFormat, turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, chat: ChatFormat, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """From ``conv_id, turn, role, text`` to ``conv_id, part, input_ids, loss_mask``.
 
     A conversation is one row, unless its turn numbers pass ``turns_per_part``: then it continues
@@ -77,15 +81,6 @@ def format_chats(turns: DataFrame, chat: ChatFormat, turns_per_part: int = 1024)
     without ``conv_id`` form one conversation. No turns give no rows.
     """
 
-    def encode(batches: Batches) -> Iterator[Columns]:
-        codec = chat.tokenizer.codec()
-        for batch in batches:
-            columns = dict(zip(batch.schema.names, batch.columns))
-            for name in ("role", "text"):
-                escaped = [chat.escape(text) for text in batch[name].to_pylist()]
-                columns[f"{name}_ids"] = codec.encode(pa.array(escaped, pa.large_string()))
-            yield columns
-
     def assemble(rows: pa.RecordBatch, groups: np.ndarray) -> Columns:
         ids, mask, turn_offsets = _splice(rows, chat)
         return {
@@ -96,13 +91,8 @@ def format_chats(turns: DataFrame, chat: ChatFormat, turns_per_part: int = 1024)
         }
 
     numbers = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
-    segments = map_stream(
-        turns.select(*numbers, valid_text("role"), valid_text("text")),
-        encode,
-        "conv_id long, turn long, role string, text string, "
-        "role_ids array<int>, text_ids array<int>",
-    )
-    placed = segments.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    placed = turns.select(*numbers, part, valid_text("role"), valid_text("text"))
     return map_groups(
         placed.withColumn("group", F.struct("conv_id", "part").cast("string")),
         ["group"],
@@ -134,16 +124,16 @@ def read_chats(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
 
 def _splice(turns: pa.RecordBatch, chat: ChatFormat) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids and the mask of consecutive turns, and the offsets between the turns."""
-    role_ids, role_offsets = from_lists(turns["role_ids"])
-    text_ids, text_offsets = from_lists(turns["text_ids"])
-    role_lengths, text_lengths = np.diff(role_offsets), np.diff(text_offsets)
+    segments = [*turns["role"].to_pylist(), *turns["text"].to_pylist()]
+    escaped = pa.array(map(chat.escape, segments), pa.large_string())
+    segment_ids, segment_offsets = from_lists(chat.tokenizer.codec().encode(escaped))
+    role_lengths, text_lengths = np.split(np.diff(segment_offsets), 2)
     offsets = offsets_of(role_lengths + text_lengths + 3)
     opens, says, closes = offsets[:-1], offsets[:-1] + 1 + role_lengths, offsets[1:] - 1
 
     ids = np.empty(offsets[-1], np.int32)
     ids[opens], ids[says], ids[closes] = chat.open_id, chat.say_id, chat.close_id
-    ids[ranges(opens + 1, role_lengths)] = role_ids
-    ids[ranges(says + 1, text_lengths)] = text_ids
+    ids[ranges(np.append(opens, says) + 1, np.diff(segment_offsets))] = segment_ids
 
     # The mask is the prefix sum of a step up where a learned text starts and down where it ends.
     roles = pa.array(chat.template.learned_roles, turns["role"].type)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import Batches, Columns, map_stream, rows_of
 from marketframe.llm.bpe import Tokenizer, compile_lexicon, decode_ids, encode_texts
-from marketframe.llm.chat import ChatFormat, format_chats, read_chats
+from marketframe.llm.chat import TURNS_PER_PART, ChatFormat, format_chats, read_chats
 from marketframe.llm.decontamination import contamination
+from marketframe.llm.joins import hashed, store
 from marketframe.llm.licenses import scan_licenses, train_license_classifier
 from marketframe.llm.minhash import MinHash, near_duplicates
 from marketframe.llm.neighbours import build_index, nearest_neighbours
@@ -45,37 +46,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest each one's turns and learned text."""
     chat = ChatFormat(turns.sparkSession)
+    in_first_part = F.col("turn").between(0, TURNS_PER_PART - 1).eqNullSafe(True)
+    continued = hashed(store(turns.where(~in_first_part).select("conv_id").distinct()))
+    is_continued = turns["conv_id"].eqNullSafe(continued["conv_id"])
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = read_chats(format_chats(turns, chat), chat).select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        "loss_text",
-        F.length("formatted").alias("formatted_chars"),
+    whole, parts = (
+        read_chats(format_chats(turns.join(continued, is_continued, how), chat), chat).select(
+            "conv_id",
+            "part",
+            F.size("turns").alias("n_turns"),
+            F.array_join(lines, "").alias("transcript"),
+            "loss_text",
+            F.length("formatted").alias("formatted_chars"),
+        )
+        for how in ("anti", "semi")
     )
-    names = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
-
-    def digest(conv_id: int, own_parts: Iterator[tuple]) -> tuple:
-        """A digest is sequential, so a conversation's parts stream through it one at a time."""
-        said, learned = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, _, count, transcript, loss_text, length in own_parts:
-            said.update(transcript.encode())
-            learned.update(loss_text.encode())
-            n_turns += count
-            loss_chars += len(loss_text)
-            formatted_chars += length
-        return conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
-
-    def run(batches: Batches) -> Iterator[Columns]:
-        digests = (digest(*group) for group in groupby(rows_of(batches), itemgetter(0)))
-        while rows := list(islice(digests, 10_000)):
-            yield dict(zip(names, zip(*rows)))
-
-    schema = ", ".join(f"{name} {'string' if 'sha256' in name else 'long'}" for name in names)
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return map_stream(ordered, run, schema)
+    digests = F.sha2("transcript", 256), F.length("loss_text"), F.sha2("loss_text", 256)
+    at_once = whole.select("conv_id", "n_turns", *digests, "formatted_chars")
+    return _digest_parts(parts).union(at_once)
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +112,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens and digests of its ids and of their decoded text."""
     docs = read_corpus(spark, data_dir, "documents")
     tokenizer = compile_lexicon(docs, Tokenizer.of(spark))
-    encoded = encode_texts(docs, tokenizer, packed=True).withColumn("ids_sha256", F.sha2("ids", 256))
-    decoded = decode_ids(encoded, tokenizer)
+    encoded = encode_texts(docs, tokenizer, packed=True)
+    decoded = decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
@@ -139,3 +127,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold(folds: int) -> Column:
     """A document's fold, which is the same in every run and on every engine."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _digest_parts(parts: DataFrame) -> DataFrame:
+    """A digest is sequential, so a long conversation's parts stream through it one at a time."""
+    names = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+    def digest(conv_id: int, own_parts: Iterator[tuple]) -> tuple:
+        said, learned = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for _, _, count, transcript, loss_text, length in own_parts:
+            said.update(transcript.encode())
+            learned.update(loss_text.encode())
+            n_turns += count
+            loss_chars += len(loss_text)
+            formatted_chars += length
+        return conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        digests = (digest(*group) for group in groupby(rows_of(batches), itemgetter(0)))
+        while rows := list(islice(digests, 10_000)):
+            yield dict(zip(names, zip(*rows)))
+
+    schema = ", ".join(f"{name} {'string' if 'sha256' in name else 'long'}" for name in names)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return map_stream(ordered, run, schema)
