@@ -10,14 +10,24 @@ ID_BYTES = 16 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_PACKED_OPTIONS = {
+    "compression": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
-def store(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and let Spark free the shuffles that led to it."""
+
+def store(df: DataFrame, packed: bool = False) -> DataFrame:
+    """Write ``df`` to the shared folder, and let Spark free the shuffles that led to it.
+
+    ``packed`` rows are few, large and already compressed, so they are written as they are.
+    """
     settings = df.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(df)
+        return materialize(df, _PACKED_OPTIONS if packed else None)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

@@ -103,7 +103,7 @@ def word_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
             yield _block(pa.concat_batches(held))
 
     blocks = map_stream(texts, run, f"{_TEXTS}, hashes binary, counts binary, tokens binary")
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()), packed=True)
 
 
 def count_words(blocks: DataFrame) -> Vocabulary:
@@ -199,7 +199,7 @@ def id_blocks(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     replies = map_cogroups(messages, every_bucket, ["bucket"], answer, schema)
     schema = f"block long, {_TEXTS}, n_known array<long>, base_scores array<double>, tokens binary"
     texts = blocks.drop("hashes", "counts")
-    rewritten = store(map_cogroups(texts, replies, ["block"], rewrite, schema))
+    rewritten = store(map_cogroups(texts, replies, ["block"], rewrite, schema), packed=True)
     release(blocks)
     return rewritten
 
