@@ -12,6 +12,7 @@ from marketframe.llm.arrays import offsets_of, owners, to_lists
 from marketframe.llm.batches import Columns, map_batches, texts_by_id, valid_text
 from marketframe.llm.licenses.classifier import UNKNOWN, Classifier, Features, fit_classifier
 from marketframe.llm.licenses.notices import FAMILIES, Family
+from marketframe.llm.sampling import draw_documents
 
 # A paragraph ends before a blank line, or with a line that ends a sentence. Other lines run on.
 _PARAGRAPH_END = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*+\n))")
@@ -30,16 +31,13 @@ def train_license_classifier(
     The sample is one line each, of at most 2,000 characters, from ``sample_lines`` documents drawn
     from the whole corpus. Without documents the unknown class is learned from near misses alone.
     """
-    draw, lines = F.col("draw"), F.col("lines")
+    lines = F.split(valid_text(), "\n")
     sample = (
-        docs.select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), valid_text())
-        .select(draw, F.split("text", "\n").alias("lines"))
-        .select(draw, lines[F.pmod(draw, F.size(lines)).cast("int")].alias("line"))
-        .select(draw, F.when(F.length("line") <= _SAMPLED_LINE_CHARS, F.col("line")).alias("line"))
-        .orderBy(draw, "line")
-        .limit(sample_lines)
+        draw_documents(docs.select("doc_id", "text"), sample_lines, seed)
+        .select(lines[F.pmod("draw", F.size(lines)).cast("int")].alias("line"))
+        .where(F.length("line") <= _SAMPLED_LINE_CHARS)
     )
-    return fit_classifier(families, sample.toArrow()["line"].drop_null().to_pylist(), seed)
+    return fit_classifier(families, sorted(sample.toArrow()["line"].to_pylist()), seed)
 
 
 def scan_licenses(
@@ -79,18 +77,19 @@ def scan_licenses(
             "similarity": similarity,
             "confirmed": similarity >= min_similarity,
         }
-        notices = pa.record_batch(fields).to_struct_array()
-        return {"doc_id": batch["doc_id"], "notices": to_lists(notices, found.searchsorted(offsets))}
+        notices = to_lists(pa.record_batch(fields).to_struct_array(), found.searchsorted(offsets))
+        return {"doc_id": batch["doc_id"], "notices": notices}
 
     schema = (
         "doc_id long, notices array<struct<family: string, start: long, end: long, "
         "probability: double, similarity: double, confirmed: boolean>>"
     )
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    ranked = F.transform(confirmed, lambda n: F.struct(-n.probability, n.start, n.family.alias("of")))
+    place = F.array_position(confirmed.probability, F.array_max(confirmed.probability))
+    surest = F.get(confirmed.family, place.cast("int") - 1)
     return map_batches(texts_by_id(docs), scan, schema).select(
         "doc_id",
-        F.coalesce(F.array_min(ranked)["of"], F.lit("unknown")).alias("license"),
+        F.coalesce(surest, F.lit("unknown")).alias("license"),
         F.array_sort(F.array_distinct(confirmed.family)).alias("licenses"),
         "notices",
     )
