@@ -22,7 +22,7 @@ from marketframe.models.linear import RidgeModel, fit_ridge
 from marketframe.operators.matrix import FeatureMatrix
 from marketframe.sources.frames import small_frame
 from marketframe.stats.moments import measure_moments
-from marketframe.storage import materialize
+from marketframe.storage import materialize, release
 
 TREE_FAMILIES = {
     "tree": DecisionTreeRegressor,
@@ -158,6 +158,7 @@ def _tree_trials(
     for name, model in zip(names, models):
         validation = model.transform(validation).withColumnRenamed("predictions", name)
     errors = validation.agg(*(rmse(name, target) for name in names)).first()
+    release(vectors)
 
     return [
         Trial(family, json.dumps(dict(settings)), error, PipelineModel([*preparation, model]))
