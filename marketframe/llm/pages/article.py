@@ -2,9 +2,10 @@
 
 Markup that declares itself as page furniture is set aside. Of the rest, the article is the region
 around the slot with most prose, without its lists of links and the phrases that the host repeats.
+A host may have many templates, so only the slots that the page at hand fills are candidates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from marketframe.llm.pages.wrapper import REMEMBERED_TEXTS, Node, Slot
 
@@ -30,13 +31,17 @@ _RECORD_WEIGHT = 0.25
 Path = tuple[Node, ...]
 
 
+def counted(page: Node) -> Node:
+    """A page's own wrapper, as it enters the statistics of its host."""
+    return page.with_slots(lambda slot: slot._replace(pages=1))
+
+
 def article_slots(wrapper: Node) -> list[Slot]:
-    """The slots that make up the main text."""
-    paths = list(_slot_paths((wrapper,), _prose(wrapper)))
+    """The slots that make up the main text of the page whose blocks the wrapper numbers."""
+    paths = _page_paths(wrapper)
     if not paths:
         return []
-    marked = [path for path in paths if any(map(_is_landmark, path))]
-    core = max(marked or paths, key=_weight)
+    core = max(_marked(paths), key=_weight)
     region = _region(core, paths)
 
     def belongs(path: Path) -> bool:
@@ -48,6 +53,42 @@ def article_slots(wrapper: Node) -> list[Slot]:
     return [path[-1].slot for path in region if belongs(path)]
 
 
+def _page_paths(wrapper: Node) -> list[Path]:
+    """The way down to the page's slots, each weighing for no more pages than its template has.
+
+    Otherwise a teaser that all templates share would outweigh the article of a rare one. A template
+    has the pages that share its headline's slot, and a page without the host's core stands alone.
+    """
+    paths = list(_slot_paths((wrapper,), _prose(wrapper)))
+    usual = max(_marked(paths), key=_weight)[-1].slot if paths else Slot(0, 0, 0, ())
+    peers = 1
+    if usual.blocks:
+        heads = (text.slot for node in wrapper.walk() if node.tag == "h1" for text in node.children)
+        peers = min((s.pages for s in heads if s and s.blocks), default=usual.pages) or 1
+
+    def scaled(slot: Slot) -> Slot:
+        share = peers / max(slot.pages, peers) if slot.blocks else 0
+        return slot._replace(chars=slot.chars * share, link_chars=slot.link_chars * share)
+
+    if usual.blocks and peers >= usual.pages:
+        return _filled(paths)
+    own = wrapper.with_slots(scaled)
+    paths = _filled(_slot_paths((own,), _prose(own)))
+    if any(_is_headline(path) or any(map(_is_landmark, path)) for path in paths):
+        return paths
+    # Nothing marks an article, so it may lie in a form that only a long footer outweighs.
+    return _filled(_slot_paths((own,), _open_prose((own,))))
+
+
+def _filled(paths: Iterable[Path]) -> list[Path]:
+    return [path for path in paths if path[-1].slot.blocks]
+
+
+def _marked(paths: list[Path]) -> list[Path]:
+    """The paths that lead through a landmark, or all if none does."""
+    return [path for path in paths if any(map(_is_landmark, path))] or paths
+
+
 def _slot_paths(path: Path, all_prose: int) -> Iterator[Path]:
     """The way down to every slot outside the furniture."""
     for node in path[-1].children:
@@ -110,6 +151,11 @@ def _prose(node: Node) -> int:
     return sum(inner.slot.chars - inner.slot.link_chars for inner in node.walk() if inner.slot)
 
 
+def _open_prose(root: Path) -> int:
+    """The prose outside the furniture that cannot hold an article."""
+    return sum(_prose(path[-1]) for path in _slot_paths(root, 0))
+
+
 def _is_stock(slot: Slot) -> bool:
     """Whether a slot keeps showing the same few texts."""
     return len(slot.hashes) < REMEMBERED_TEXTS and slot.count >= 3 * len(slot.hashes)

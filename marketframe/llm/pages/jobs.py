@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import Batches, Columns, map_batches, map_stream, rows_of, valid_text
 from marketframe.llm.joins import lookup, store
-from marketframe.llm.pages.article import article_slots
+from marketframe.llm.pages.article import article_slots, counted
 from marketframe.llm.pages.markup import ROOT, parse_page
 from marketframe.llm.pages.wrapper import Node, generalize
 
@@ -33,7 +33,7 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 1000) -> DataFrame:
     def merge_equal_layouts(batch: pa.RecordBatch) -> Columns:
         layouts: dict[tuple[str, str], Node] = {}
         for host, page in rows_of([batch]):
-            own = parse_page(page)[0]
+            own = counted(parse_page(page)[0])
             key = host, own.expression()
             layouts[key] = generalize(layouts[key], own) if key in layouts else own
         return _as_columns([(host, wrapper) for (host, _), wrapper in layouts.items()])

@@ -5,7 +5,7 @@ pages of both: differing texts become a slot, a run of like parts becomes a repe
 part that only one side has becomes optional. There are no alternatives.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
 from typing import NamedTuple
@@ -21,7 +21,8 @@ _LONGEST_GROUP = 4
 class Slot(NamedTuple):
     """What a text position held: how often, how much, and hashes of some of its texts.
 
-    ``blocks`` numbers the texts that the page being extracted has here.
+    ``blocks`` numbers the texts that the page being extracted has here. ``pages`` is how many of
+    the host's pages filled the slot when the wrapper was inferred.
     """
 
     count: int
@@ -29,14 +30,15 @@ class Slot(NamedTuple):
     link_chars: int
     hashes: Sequence[int]
     blocks: Sequence[int] = ()
+    pages: int = 0
 
     @classmethod
     def total(cls, slots: Sequence["Slot"]) -> "Slot":
         """The slot that held what all of these held."""
-        counts, chars, link_chars, hashes, blocks = zip(*slots)
+        counts, chars, link_chars, hashes, blocks, pages = zip(*slots)
         remembered = sorted(set().union(*hashes))[:REMEMBERED_TEXTS]
         numbers = [number for own in blocks for number in own]
-        return cls(sum(counts), sum(chars), sum(link_chars), remembered, numbers)
+        return cls(sum(counts), sum(chars), sum(link_chars), remembered, numbers, sum(pages))
 
 
 class Node(NamedTuple):
@@ -66,6 +68,12 @@ class Node(NamedTuple):
             yield (node := waiting.pop())
             waiting += reversed(node.children)
 
+    def with_slots(self, change: Callable[[Slot], Slot]) -> "Node":
+        """The same expression with every slot changed."""
+        children = [child.with_slots(change) for child in self.children]
+        slot = self.slot and change(self.slot)
+        return Node(self.label, children, slot, self.optional, self.repeated)
+
     def expression(self) -> str:
         """The regular expression, such as ``<ul><li>#text</>+</>?``."""
         inner = "".join(child.expression() for child in self.children)

@@ -48,6 +48,12 @@ def text_alone(html):
     return [blocks[n] for n in sorted(n for slot in article_slots(own) for n in slot.blocks)]
 
 
+def texts_on_one_host(spark, htmls, **options):
+    pages = small_frame(spark, [(n, "//a", html) for n, html in enumerate(htmls)], PAGES)
+    result = extract_main_text(pages, infer_wrappers(pages, **options) if options else None)
+    return [row.text for row in sorted(result.collect())]
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     pages = ["<h1>a</h1><dt>b<dd>c<dt>d<dd>e</dd>", "<h1>f</h1><h2>g</h2><dt>h<dd>i</dd><p>j<p>k"]
     wrapper = reduce(generalize, (parse_page(html)[0] for html in pages))
@@ -94,6 +100,28 @@ def test_pages_that_no_wrapper_covers_are_still_extracted(spark):
     assert [row.text for row in result.collect()] == ["", text, "", text, text, numbers]
 
 
+@pytest.mark.parametrize("max_nodes", [1000, 10])
+def test_every_template_of_a_host_yields_its_articles(spark, max_nodes):
+    usual = "<article><h1>{title}</h1>{body}</article>"
+    rare = [
+        "<div class=post><h1>{title}</h1>{body}</div>",
+        "<div><article class=long><h1>{title}</h1>{body}</article></div>",
+        "<form><div class=post><h1>{title}</h1>{body}</div></form>",
+    ]
+    shared = "<div class=f>{varying}</div><footer>{stock}</footer>"
+    made = [page(layout + shared, n) for n, layout in enumerate([usual] * 40 + rare * 2)]
+    htmls, texts = zip(*made)
+    # Ten nodes hold the usual template and no other.
+    assert texts_on_one_host(spark, htmls, max_nodes=max_nodes) == list(texts)
+
+
+def test_a_teaser_on_all_templates_does_not_outweigh_their_articles(spark):
+    ending = "><h1>{title}</h1>{body}</div><div class=f>{varying}</div>"
+    made = [page(f"<div class={name}{ending}", n) for n, name in enumerate("mnopqrstu" * 5)]
+    htmls, texts = zip(*made)
+    assert texts_on_one_host(spark, htmls) == list(texts)
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     rows = [(n, "//a", page((LABELLED, UNLABELLED)[n % 2], n)[0]) for n in range(60)]
     pages = small_frame(spark, rows, PAGES)
