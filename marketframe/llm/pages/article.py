@@ -3,11 +3,22 @@
 Markup that declares itself as page furniture is set aside. Of the rest, the article is the region
 around the slot with most prose, without its lists of links and the phrases that the host repeats.
 A host may have many templates, so only the slots that the page at hand fills are candidates.
+A phrase is repeated only if different articles show it: pages that share a body or a headline are
+copies of one article.
 """
 
-from collections.abc import Iterable, Iterator
-
-from marketframe.llm.pages.wrapper import REMEMBERED_TEXTS, Node, Slot
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+
+from marketframe.llm.pages.wrapper import (
+    REMEMBERED_TEXTS,
+    REMEMBERED_USES,
+    STOCK_ARTICLES,
+    Node,
+    Slot,
+    text_of_use,
+)
 
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
@@ -33,45 +44,52 @@ Path = tuple[Node, ...]
 
 def counted(page: Node) -> Node:
     """A page's own wrapper, as it enters the statistics of its host."""
-    return page.with_slots(lambda slot: slot._replace(pages=1))
+    paths = _marked(list(_slot_paths((page,), _prose(page))))
+    body = _digest(path[-1].slot for path in paths if not (_is_headline(path) or _is_links(path)))
+    headline = _digest(_headlines(page))
+    return page.with_slots(lambda slot: slot.in_article(body or headline, headline or body))
 
 
 def article_slots(wrapper: Node) -> list[Slot]:
-    """The slots that make up the main text of the page whose blocks the wrapper numbers."""
-    paths = _page_paths(wrapper)
+    """The slots and blocks that make up the main text of the page that the wrapper numbers."""
+    titled = _is_titled(wrapper)
+    paths = _page_paths(wrapper, titled)
     if not paths:
         return []
     core = max(_marked(paths), key=_weight)
-    region = _region(core, paths)
+    is_all_stock = _is_stock(core[-1].slot, titled)
 
-    def belongs(path: Path) -> bool:
+    slots = []
+    for path in _region(core, paths, titled):
         slot = path[-1].slot
-        is_links = 2 * slot.link_chars > slot.chars and path[-2].tag != "p"
-        is_template = _is_stock(slot) and not _is_stock(core[-1].slot)
-        return path is core or _is_headline(path) or not (is_links or is_template)
-
-    return [path[-1].slot for path in region if belongs(path)]
+        if path is core or _is_headline(path):
+            slots.append(slot)
+        elif not _is_links(path):
+            slots.append(slot if is_all_stock else _without_stock(slot, titled))
+    return slots
 
 
-def _page_paths(wrapper: Node) -> list[Path]:
-    """The way down to the page's slots, each weighing for no more pages than its template has.
+def _page_paths(wrapper: Node, titled: bool) -> list[Path]:
+    """The way down to the page's slots, each weighing for no more articles than its template has.
 
     Otherwise a teaser that all templates share would outweigh the article of a rare one. A template
     has the pages that share its headline's slot, and a page without the host's core stands alone.
     """
     paths = list(_slot_paths((wrapper,), _prose(wrapper)))
-    usual = max(_marked(paths), key=_weight)[-1].slot if paths else Slot(0, 0, 0, ())
+    usual = max(_marked(paths), key=_weight)[-1].slot if paths else None
     peers = 1
-    if usual.blocks:
-        heads = (text.slot for node in wrapper.walk() if node.tag == "h1" for text in node.children)
-        peers = min((s.pages for s in heads if s and s.blocks), default=usual.pages) or 1
+    if usual and usual.blocks:
+        own_slots = [usual, *(slot for slot in _headlines(wrapper) if slot.blocks)]
+        articles = [max(_without_copies(slot, titled).pages, 1) for slot in own_slots]
+        peers = min(articles)
+        if peers == articles[0]:
+            return _filled(paths)
 
     def scaled(slot: Slot) -> Slot:
+        slot = _without_copies(slot, titled)
         share = peers / max(slot.pages, peers) if slot.blocks else 0
         return slot._replace(chars=slot.chars * share, link_chars=slot.link_chars * share)
 
-    if usual.blocks and peers >= usual.pages:
-        return _filled(paths)
     own = wrapper.with_slots(scaled)
     paths = _filled(_slot_paths((own,), _prose(own)))
     if any(_is_headline(path) or any(map(_is_landmark, path)) for path in paths):
@@ -110,7 +128,7 @@ def _is_furniture(node: Node, above: Path, all_prose: int) -> bool:
     return not (has_article and 2 * _prose(node) > all_prose)
 
 
-def _region(core: Path, paths: list[Path]) -> list[Path]:
+def _region(core: Path, paths: list[Path], titled: bool) -> list[Path]:
     """The slots of the core's container and of like-named ones beside it, after their headline."""
     container = _container(core)
     depth = len(container) - 1
@@ -125,7 +143,8 @@ def _region(core: Path, paths: list[Path]) -> list[Path]:
     inside = [path for path in paths[first:] if is_inside(path)]
     if any(map(_is_headline, inside)):
         return inside
-    return [p for p in paths[:first] if _is_headline(p) and not _is_stock(p[-1].slot)][-1:] + inside
+    headlines = [p for p in paths[:first] if _is_headline(p) and not _is_stock(p[-1].slot, titled)]
+    return headlines[-1:] + inside
 
 
 def _container(core: Path) -> Path:
@@ -156,9 +175,61 @@ def _open_prose(root: Path) -> int:
     return sum(_prose(path[-1]) for path in _slot_paths(root, 0))
 
 
-def _is_stock(slot: Slot) -> bool:
-    """Whether a slot keeps showing the same few texts."""
-    return len(slot.hashes) < REMEMBERED_TEXTS and slot.count >= 3 * len(slot.hashes)
+def _is_titled(wrapper: Node) -> bool:
+    """Whether the page's headline names its article, and not the site.
+
+    It does if it varies, or if other templates' headlines do and this one has hardly any articles.
+    """
+    headlines = _headlines(wrapper)
+    varied = [slot for slot in headlines if len(slot.hashes) >= STOCK_ARTICLES]
+    if not varied or any(slot.blocks for slot in varied):
+        return bool(varied)
+    pages = min((slot.pages for slot in headlines if slot.blocks), default=0)
+    filled = (node.slot for node in wrapper.walk() if node.slot and node.slot.blocks)
+    own = (slot for slot in filled if slot.pages <= pages)
+    return all(len(slot.hashes) < STOCK_ARTICLES * len(slot.blocks) for slot in own)
+
+
+def _uses(slot: Slot, titled: bool) -> Sequence[int]:
+    """A slot's texts, once for each article that showed them."""
+    return min(slot.by_body, slot.by_headline, key=len) if titled else slot.by_body
+
+
+def _is_stock(slot: Slot, titled: bool) -> bool:
+    """Whether a slot keeps showing the same few texts in different articles."""
+    return len(_uses(slot, titled)) >= STOCK_ARTICLES * len(slot.hashes)
+
+
+def _without_stock(slot: Slot, titled: bool) -> Slot:
+    """Of a stock slot, only the blocks that no second article has there. Others stay whole."""
+    if not _is_stock(slot, titled):
+        return slot
+    articles = Counter(map(text_of_use, _uses(slot, titled)))
+    kept = {n: text for n, text in zip(slot.blocks, slot.shown) if articles[text] < 2}
+    return slot._replace(blocks=list(kept), shown=list(kept.values()))
+
+
+def _without_copies(slot: Slot, titled: bool) -> Slot:
+    """The slot's totals with each article counted once, if it remembers all its uses."""
+    uses = len(_uses(slot, titled))
+    if not 0 < uses < REMEMBERED_USES:
+        return slot
+    totals = {name: getattr(slot, name) for name in ("chars", "link_chars", "pages")}
+    return slot._replace(count=uses, **{name: n * uses / slot.count for name, n in totals.items()})
+
+
+def _headlines(wrapper: Node) -> list[Slot]:
+    return [text.slot for h in wrapper.walk() if h.tag == "h1" for text in h.children if text.slot]
+
+
+def _digest(slots: Iterable[Slot]) -> int:
+    """A hash of the slots' texts, which is 0 for none."""
+    return zlib.crc32(b"".join(text.to_bytes(4) for slot in slots for text in slot.hashes))
+
+
+def _is_links(path: Path) -> bool:
+    slot = path[-1].slot
+    return 2 * slot.link_chars > slot.chars and path[-2].tag != "p"
 
 
 def _is_landmark(node: Node) -> bool:

@@ -87,8 +87,9 @@ class _Builder:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            numbers = [len(self.blocks)] if self._numbered else []
-            slot = Slot(1, len(text), self._link_chars, [zlib.crc32(text.encode())], numbers)
+            hashes = [zlib.crc32(text.encode())]
+            own = ([len(self.blocks)], hashes) if self._numbered else ()
+            slot = Slot(1, len(text), self._link_chars, hashes, *own)
             self._open[-1].children.append(Node(TEXT, (), slot))
             self.blocks.append(text)
             self.in_link = False

@@ -8,6 +8,7 @@ part that only one side has becomes optional. There are no alternatives.
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -15,14 +16,22 @@ TEXT = "#text"
 # A slot remembers this many different texts, which is enough to tell stock phrases from content.
 REMEMBERED_TEXTS = 32
 
+# Stock phrases stand in this many different articles on average.
+STOCK_ARTICLES = 3
+REMEMBERED_USES = STOCK_ARTICLES * REMEMBERED_TEXTS
+
 _LONGEST_GROUP = 4
 
 
 class Slot(NamedTuple):
     """What a text position held: how often, how much, and hashes of some of its texts.
 
-    ``blocks`` numbers the texts that the page being extracted has here. ``pages`` is how many of
-    the host's pages filled the slot when the wrapper was inferred.
+    ``blocks`` numbers the texts that the page being extracted has here, and ``shown`` has their
+    hashes. ``pages`` is how many of the host's pages filled the slot when the wrapper was inferred.
+
+    A use is a text's hash joined with that of an article it stood in, so copies add no uses. The
+    article is known by its body in ``by_body`` and by its headline in ``by_headline``. A slot with
+    too many texts to be stock needs neither.
     """
 
     count: int
@@ -30,15 +39,30 @@ class Slot(NamedTuple):
     link_chars: int
     hashes: Sequence[int]
     blocks: Sequence[int] = ()
+    shown: Sequence[int] = ()
     pages: int = 0
+    by_body: Sequence[int] = ()
+    by_headline: Sequence[int] = ()
 
     @classmethod
     def total(cls, slots: Sequence["Slot"]) -> "Slot":
-        """The slot that held what all of these held."""
-        counts, chars, link_chars, hashes, blocks, pages = zip(*slots)
-        remembered = sorted(set().union(*hashes))[:REMEMBERED_TEXTS]
-        numbers = [number for own in blocks for number in own]
-        return cls(sum(counts), sum(chars), sum(link_chars), remembered, numbers, sum(pages))
+        """The slot that held what all of these held. An extracted page adds only its blocks."""
+        numbers = [number for slot in slots for number in slot.blocks]
+        shown = [text for slot in slots for text in slot.shown]
+        counted = [slot for slot in slots if slot.pages] or slots
+        if len(counted) == 1:
+            return counted[0]._replace(blocks=numbers, shown=shown)
+        counts, chars, link_chars, hashes, _, _, pages, *uses = zip(*counted)
+        texts = sorted(set().union(*hashes))[:REMEMBERED_TEXTS]
+        uses = map(_remembered_uses, uses) if pages[0] and len(texts) < REMEMBERED_TEXTS else ()
+        sizes = sum(counts), sum(chars), sum(link_chars)
+        return cls(*sizes, texts, numbers, shown, sum(pages), *uses)
+
+    def in_article(self, body: int, headline: int) -> "Slot":
+        """One page's slot, counted for the article with these 32-bit hashes."""
+        texts = self.hashes if len(self.hashes) < REMEMBERED_TEXTS else ()
+        by_body, by_headline = ([text << 32 | key for text in texts] for key in (body, headline))
+        return self._replace(pages=1, by_body=by_body, by_headline=by_headline)
 
 
 class Node(NamedTuple):
@@ -111,6 +135,18 @@ def fold_repeats(nodes: list[Node]) -> list[Node]:
     return nodes
 
 
+def text_of_use(use: int) -> int:
+    """The hash of the text that was used."""
+    return use >> 32
+
+
+def _remembered_uses(uses: Sequence[Sequence[int]]) -> list[int]:
+    """The distinct uses. Texts take turns, so that a frequent one crowds out no other."""
+    by_text = groupby(sorted(set().union(*uses)), text_of_use)
+    turns = sorted(turn for _, own in by_text for turn in enumerate(own))
+    return [use for _, use in turns[:REMEMBERED_USES]]
+
+
 def _generalize_all(nodes: Sequence[Node]) -> Node:
     """``generalize`` for many nodes, in one step where they are built alike."""
     first, labels = nodes[0], _labels(nodes[0].children)

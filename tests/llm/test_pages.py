@@ -122,6 +122,32 @@ def test_a_teaser_on_all_templates_does_not_outweigh_their_articles(spark):
     assert texts_on_one_host(spark, htmls) == list(texts)
 
 
+@pytest.mark.parametrize(("copies", "edit"), [(2, ""), (50, ""), (5, " {}")])
+def test_copied_articles_stay_whole_and_stock_phrases_go(spark, copies, edit):
+    layout = "<article><h1>{title}</h1>{body}<div class=e>{stock}</div></article><nav>{menu}</nav>"
+    made = [page(layout, n) for n in range(40)]
+    for copy in range(copies):
+        blocks = [prose(1000 + n, 12) for n in range(7)]
+        blocks[1] += edit.format(copy)
+        body = "<p>{}<h2>{}</h2><p>{}<ul><li>{}</ul><blockquote>{}</blockquote><table><tr><td>{}"
+        parts = {"title": blocks[0], "body": body.format(*blocks[1:]) + "</table>"}
+        made.append((layout.format(**parts, stock=prose(-1, 60), menu=copy), "\n".join(blocks)))
+    htmls, texts = zip(*made)
+    assert texts_on_one_host(spark, htmls) == list(texts)
+
+
+def test_copies_in_a_rare_template_and_own_words_in_a_stock_slot_stay(spark):
+    teaser = "<div class=f>{varying}</div>"
+    usual = "<article><h1>{title}</h1>{body}<h2>Thanks for reading</h2></article>" + teaser
+    made = [page(usual, n) for n in range(40)]
+    html, text = page(usual.replace("Thanks for reading", "The moral"), 40)
+    made.append((html, f"{text}\nThe moral"))
+    html, text = page("<div class=post><h1>{title}</h1>{body}</div>", 41)
+    made += [(html + teaser.format(varying=prose(2000 + n, 25)), text) for n in range(20)]
+    htmls, texts = zip(*made)
+    assert texts_on_one_host(spark, htmls) == list(texts)
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     rows = [(n, "//a", page((LABELLED, UNLABELLED)[n % 2], n)[0]) for n in range(60)]
     pages = small_frame(spark, rows, PAGES)
