@@ -60,7 +60,7 @@ def train_toxicity(
 
     The network is fitted on a sample of at most ``sample_rows`` whole texts and ``sample_bytes``
     per label. All other labelled documents, a tenth at least, calibrate the thresholds: each
-    language of the sample gets the one with the fewest errors, if it has twenty of both labels.
+    language among them gets the one with the fewest errors, if it has twenty of both labels.
 
     Null labels, and labels without a document, are ignored. Of conflicting labels the toxic wins.
     """
@@ -76,9 +76,8 @@ def train_toxicity(
     network, row_of = _fit(sample, design).compacted()
     model = ToxicityModel(docs.sparkSession.sparkContext.broadcast((*network, row_of)))
 
-    languages = [lang for (lang,) in sample.select("lang").dropna().distinct().collect()]
     unseen = store(labels.join(sample.select("doc_id"), "doc_id", "anti"))
-    calibrating = docs.where(F.col("lang").isin(languages))
+    calibrating = docs.where(F.col("lang").isin(_languages(docs, unseen)))
     # Too many labels to broadcast are joined to the scores, as scoring is cheaper than a shuffle.
     if fits_broadcast(unseen, ID_BYTES):
         calibrating = calibrating.join(F.broadcast(unseen), "doc_id", "semi")
@@ -123,6 +122,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score() < model.threshold())
 
 
+def _languages(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """The languages with enough documents of both labels to be calibrated."""
+    rarer_label = F.least(*(F.count_if(F.col("toxic") == label) for label in (0, 1)))
+    counts = (
+        docs.select("doc_id", F.col("lang").cast("string").alias("lang"))
+        .dropna()
+        .join(hashed(labels), "doc_id")
+        .groupBy("lang")
+        .agg(rarer_label.alias("rows"))
+    )
+    return [row.lang for row in counts.where(F.col("rows") >= _MIN_CALIBRATION_ROWS).collect()]
+
+
 def _fit(sample: DataFrame, design: Design) -> Network:
     """Fit in a fixed order of the sample, keeping only its words' buckets in memory meanwhile."""
     rows, texts = sample.select("doc_id", "text", "toxic").toArrow(), []

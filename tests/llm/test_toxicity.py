@@ -56,6 +56,15 @@ def test_each_language_gets_the_threshold_with_fewest_errors(spark, model):
     assert drop_toxic(documents(spark, ["ba"]), strict).isEmpty()
 
 
+def test_languages_outside_the_training_sample_are_calibrated(spark):
+    # Four sampled texts cannot cover six languages. A seventh has too few rows, and some have none.
+    languages = [*(f"l{n // 50}" for n in range(330)), *[None] * 50]
+    rows = [(n, prose(n, 10), lang, n % 2) for n, lang in enumerate(languages)]
+    docs = small_frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING, toxic INT")
+    trained = train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), sample_rows=2)
+    assert sorted(trained.thresholds) == [f"l{n}" for n in range(6)]
+
+
 def test_wide_filters_learn_word_order():
     texts = [f"{prose(n, 2)} {('dog you', 'you dog')[n % 2]} {prose(-n, 2)}" for n in range(1200)]
     design, labels = Design(buckets=1 << 14, embedding_rate=1.0), np.arange(1200) % 2
