@@ -32,7 +32,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, and mask each credential that is not a widely copied example."""
+    """Keep every document, and mask each credential that is not a widely copied example.
+
+    A URL password, private key or opaque token that reads as a placeholder stays too.
+    """
     return redact_secrets(docs)
 
 

@@ -20,7 +20,7 @@ class Detector:
     """A kind of secret: ``value`` is its pattern, and ``lead`` what must stand before it.
 
     ``hint`` is a quicker pattern that every text with a match holds. Matches of a ``certain``
-    detector are always reported; the others only where they look live.
+    detector are always reported; the others unless they are examples or placeholders.
     """
 
     kind: str
@@ -114,7 +114,8 @@ def redact_secrets(
     """Every row of ``docs``, with each secret but the widely copied examples replaced by ``mask``.
 
     Overlapping secrets become one mask. Where a text changes, a column ``n_chars`` follows it; all
-    else stays as it is. Only texts that hold a candidate are shuffled.
+    else stays as it is. Only texts that hold a candidate are shuffled. A placeholder counts as a
+    secret only where a ``certain`` detector finds it.
     """
     suspects = _suspects(docs, ownership, F.struct("*").alias("row"))
     cuts = store(_cuts(_findings(suspects, ownership).where(F.col("verdict") != "example")))
@@ -228,7 +229,7 @@ def _findings(suspects: DataFrame, ownership: Ownership) -> DataFrame:
     return (
         lookup(candidates.drop("owner", "repository"), spread, "fingerprint", spread_by="key")
         .withColumns({"kind": kind, "verdict": verdict})
-        .where(is_certain | (F.col("verdict") == "live"))
+        .where(is_certain | F.col("verdict").isin("live", "shared"))
         .repartition("key")
         .distinct()
     )

@@ -64,5 +64,16 @@ def test_redaction_masks_overlaps_once_and_keeps_all_else(spark):
     assert result.count() == len(rows)
 
 
+def test_secrets_of_a_few_owners_are_reported_and_masked(spark):
+    # The password, the key and the token are made up for this test.
+    layout = "db://me:{}@host -----BEGIN PRIVATE KEY-----\n{}-----END {} db://me:changeme@host"
+    text = layout.format("hunter2x", "madeupkey/" * 5, OPAQUE)
+    docs = documents(spark, [(0, text, "a"), (1, text, "b")])
+    found = [[(s.kind, s.verdict) for s in row.secrets] for row in scan_secrets(docs).collect()]
+    assert found == [[(kind, "shared") for kind in ("url_password", "private_key", "opaque")]] * 2
+    masked = [row.text for row in redact_secrets(docs, mask="#").collect()]
+    assert masked == [layout.format(*"###")] * 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
