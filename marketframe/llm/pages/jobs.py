@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.batches import Batches, Columns, map_batches, map_stream, rows_of, valid_text
-from marketframe.llm.joins import lookup, store
+from marketframe.llm.joins import hashed, lookup, store
 from marketframe.llm.pages.article import article_slots, counted
-from marketframe.llm.pages.markup import ROOT, parse_page
+from marketframe.llm.pages.markup import parse_page
 from marketframe.llm.pages.wrapper import Node, generalize
 
-_LAYOUTS = "host string, expression string, wrapper string"
+_WRAPPERS = "host string, expression string, wrapper string"
+_ALIGNED = f"{_WRAPPERS}, layouts array<long>, is_main boolean"
 _PARTS_PER_HOST = 256
 _BATCH_BYTES = 8 << 20
 
@@ -25,9 +26,11 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 1000) -> DataFrame:
     """Per ``host``, the regular ``expression`` of its pages and the ``wrapper`` with its slots.
 
     Pages of equal layout are merged before the shuffle. A host's layouts are then aligned in a
-    fixed order, first in many parts and then part by part, so no host overloads a task. A layout
-    that would take a wrapper beyond ``max_nodes`` is not stored in it; such pages are aligned when
-    they are extracted.
+    fixed order, first in many parts and then part by part, so no host overloads a task.
+
+    Every page is counted in exactly one wrapper. A layout that would take a wrapper ``max_nodes``
+    beyond the largest of its members starts a further one. Those list the hashes of their
+    ``layouts``; the host's main wrapper has null there, and stands for all other layouts.
     """
 
     def merge_equal_layouts(batch: pa.RecordBatch) -> Columns:
@@ -39,9 +42,12 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 1000) -> DataFrame:
         return _as_columns([(host, wrapper) for (host, _), wrapper in layouts.items()])
 
     rows = pages.select(_host(), valid_text("html")).where(F.col("host") != "")
-    layouts = map_batches(rows, merge_equal_layouts, _LAYOUTS, _BATCH_BYTES)
-    parts = _align(layouts, F.pmod(F.xxhash64("expression"), F.lit(_PARTS_PER_HOST)), max_nodes)
-    return _align(parts, F.lit(0), max_nodes)
+    layouts = map_batches(rows, merge_equal_layouts, _WRAPPERS, _BATCH_BYTES)
+    part = F.pmod(_layout(), F.lit(_PARTS_PER_HOST))
+    parts = _align(layouts.withColumn("layouts", F.array(_layout())), part, max_nodes)
+    # Only each part's main wrapper goes to the host's task. Further ones are finished.
+    whole = _align(parts, F.when(F.col("is_main"), 0), max_nodes)
+    return whole.withColumn("layouts", F.when(~F.col("is_main"), F.col("layouts"))).drop("is_main")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -56,50 +62,116 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:
-        load = lru_cache(256)(_load)
+        @lru_cache(256)
+        def load(wrapper: str, further: str | None) -> Node:
+            return generalize(_load(wrapper), _load(further)) if further else _load(wrapper)
 
-        def main_text(page: str, wrapper: str | None) -> str:
+        def main_text(page: str, wrapper: str | None, further: str | None) -> str:
             own, blocks = parse_page(page, numbered=True)
-            slots = article_slots(generalize(load(wrapper), own) if wrapper else own)
+            slots = article_slots(generalize(load(wrapper, further), own) if wrapper else own)
             return "\n".join(blocks[n] for n in sorted(n for slot in slots for n in slot.blocks))
 
         for batch in batches:
-            texts = [main_text(*row) for row in rows_of([batch.select(["html", "wrapper"])])]
+            inputs = batch.select(["html", "wrapper", "further"])
+            texts = [main_text(*row) for row in rows_of([inputs])]
             yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
     if wrappers is None:
         wrappers = store(infer_wrappers(pages))
     page_id = F.col("page_id").cast("long").alias("page_id")
     rows = pages.select(page_id, "url", _host(), valid_text("html"))
-    matched = lookup(rows, wrappers.select("host", "wrapper"), "host", "page_id", "left")
+    matched = _with_wrappers(rows, wrappers)
     extracted = map_stream(matched, extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the host's main ``wrapper``, and the ``further`` one if the page was counted there."""
+    if "layouts" not in wrappers.columns:
+        wrappers = wrappers.withColumn("layouts", F.lit(None).cast("array<long>"))
+    main = wrappers.where("layouts IS NULL").select("host", "wrapper")
+    further, nothing = wrappers.where("layouts IS NOT NULL"), F.lit(None).cast("string")
+    if further.isEmpty():
+        return lookup(rows, main, "host", "page_id", "left").withColumn("further", nothing)
+
+    def identify(batch: pa.RecordBatch) -> Columns:
+        expressions = [parse_page(page)[0].expression() for page in batch["html"].to_pylist()]
+        return {"page": batch["page"], "host": batch["host"], "expression": expressions}
+
+    name = F.concat_ws("/", "host", F.col("layouts")[0]).alias("name")
+    own = further.select("host", name, F.col("wrapper").alias("further"))
+    paired = lookup(own, main, "host", "name")
+    named = paired.select("name", "wrapper", "further").union(main.withColumn("further", nothing))
+    members = further.select("host", F.explode("layouts").alias("layout"), name)
+
+    rows = rows.withColumn("page", F.sha2(F.concat_ws("/", "host", "html"), 256))
+    in_doubt = rows.join(hashed(store(further.select("host").distinct())), "host", "semi")
+    layouts = map_batches(in_doubt, identify, "page string, host string, expression string")
+    distinct = layouts.select("page", "host", _layout().alias("layout")).distinct()
+    routes = store(distinct.join(members, ["host", "layout"]).select("page", "name"))
+    routed = lookup(rows, routes, "page", "page_id", "left")
+    routed = routed.withColumn("name", F.coalesce("name", "host"))
+    return lookup(routed, store(named), "name", "page_id", "left")
+
+
 def _align(layouts: DataFrame, part: Column, max_nodes: int) -> DataFrame:
-    """One wrapper per host and part. Layouts stream through it one at a time."""
+    """The wrappers of each host and part, of which the one with most texts ``is_main``.
+
+    Layouts stream through them one at a time. Rows without a part are passed on.
+    """
 
-    def aligned(rows: Iterator[tuple]) -> Node:
-        wrapper = None
+    def aligned(rows: Iterator[tuple]) -> Iterator[tuple[Node, set[int]]]:
+        wrapper, members, largest = None, set(), 0
         for _, equal in groupby(rows, itemgetter(2)):
-            layout = reduce(generalize, (_load(row[3]) for row in equal))
+            layout, own = None, set()
+            for *_, text, hashes in equal:
+                layout = generalize(layout, _load(text)) if layout else _load(text)
+                own.update(hashes)
             wider = generalize(wrapper, layout) if wrapper else layout
-            if sum(1 for _ in wider.walk()) <= max_nodes:
-                wrapper = wider
-        return wrapper or Node(ROOT)
+            largest = max(largest, _size(layout))
+            if wrapper and _size(wider) > largest + max_nodes:
+                yield wrapper, members
+                wider, members, largest = layout, set(), _size(layout)
+            wrapper = wider
+            members |= own
+        yield wrapper, members
+
+    def marked(host: str, part: int | None, rows: Iterator[tuple]) -> Iterator[tuple]:
+        if part is None:
+            yield from ((host, _load(text), hashes, False) for *_, text, hashes in rows)
+            return
+        wrappers = ((host, wrapper, sorted(members)) for wrapper, members in aligned(rows))
+        main = next(wrappers)
+        for later in wrappers:
+            lesser, main = sorted((later, main), key=lambda row: _texts(row[1]))
+            yield *lesser, False
+        yield *main, True
 
     def run(batches: Batches) -> Iterator[Columns]:
         parts = groupby(rows_of(batches), itemgetter(0, 1))
-        wrappers = ((host, aligned(rows)) for (host, _), rows in parts)
+        wrappers = (row for key, rows in parts for row in marked(*key, rows))
         while some := list(islice(wrappers, 100)):
-            yield _as_columns(some)
+            _, _, members, is_main = zip(*some)
+            yield {**_as_columns([row[:2] for row in some]), "layouts": members, "is_main": is_main}
 
     ordered = (
-        layouts.select("host", part.alias("part"), "expression", "wrapper")
-        .repartition("host", "part")
+        layouts.select("host", part.alias("part"), "expression", "wrapper", "layouts")
+        .repartition("host", F.coalesce("part", F.col("layouts")[0]))
         .sortWithinPartitions("host", "part", "expression")
     )
-    return map_stream(ordered, run, _LAYOUTS)
+    return map_stream(ordered, run, _ALIGNED)
+
+
+def _layout() -> Column:
+    return F.xxhash64("expression")
+
+
+def _size(wrapper: Node) -> int:
+    return sum(1 for _ in wrapper.walk())
+
+
+def _texts(wrapper: Node) -> int:
+    return sum(node.slot.count for node in wrapper.walk() if node.slot)
 
 
 def _host() -> Column:

@@ -1,6 +1,7 @@
 """Wrapper inference and main-text extraction on made-up sites."""
 
 from functools import reduce
+from itertools import product
 
 import pytest
 
@@ -111,7 +112,7 @@ def test_every_template_of_a_host_yields_its_articles(spark, max_nodes):
     shared = "<div class=f>{varying}</div><footer>{stock}</footer>"
     made = [page(layout + shared, n) for n, layout in enumerate([usual] * 40 + rare * 2)]
     htmls, texts = zip(*made)
-    # Ten nodes hold the usual template and no other.
+    # With ten nodes to spare, one wrapper cannot hold all four templates.
     assert texts_on_one_host(spark, htmls, max_nodes=max_nodes) == list(texts)
 
 
@@ -157,3 +158,12 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
 
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(small_frame(spark, [], PAGES)).isEmpty()
+
+
+@pytest.mark.parametrize("max_nodes", [1000, 2])
+def test_templates_beyond_one_wrapper_lose_their_stock_phrases(spark, no_broadcasts, max_nodes):
+    names = ["".join(letters) for letters in product("jkqwxz", repeat=3)]
+    ending = "><h1>{title}</h1>{body}<div class=e>{stock}</div></article>"
+    made = [page(f"<article class={name}{ending}", n) for n, name in enumerate(names * 4)]
+    htmls, texts = zip(*made)
+    assert texts_on_one_host(spark, htmls, max_nodes=max_nodes) == list(texts)
