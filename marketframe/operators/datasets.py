@@ -69,10 +69,13 @@ def return_splits(bars: DataFrame) -> DataFrame:
 def lagged_feature_splits(bars: DataFrame, context: MarketContext) -> DataFrame:
     """``return_splits`` with the market context of the previous bar's day.
 
-    The date is lagged instead of the context, so no wide row passes through a window.
+    The date is lagged instead of the context, so no wide row passes through a window. Each task's
+    rows come day by day, so Parquet stores a day's context as one run and not once for every stock.
     """
     rows = return_splits(bars).withColumns({"_date": F.col("date"), "date": STOCKS.lag("date")})
-    wide = context.attach(rows)
+    # Spark drops a sort below a join, unless a filter that it cannot move stands between them.
+    by_day = rows.sortWithinPartitions("date").where(F.spark_partition_id() >= 0)
+    wide = context.attach(by_day)
     return wide.withColumn("date", F.col("_date")).drop("_date")
 
 

@@ -21,6 +21,7 @@ from marketframe.storage.tables import VersionedTable
 from marketframe.storage.versions import VersionFolders
 
 _PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Database:
@@ -166,6 +167,10 @@ class Database:
         for table in entries["descriptions"]:
             self._require_ours(table)
         partitions = [entries["column"]] if entries["column"] else []
+        # A task that may keep a file open for every table need not sort its rows by table. The
+        # limit is never lowered again, as that would break a write planned in another thread.
+        if partitions and int(df.sparkSession.conf.get(_OPEN_FILES)) <= len(entries["values"]):
+            df.sparkSession.conf.set(_OPEN_FILES, len(entries["values"]) + 1)
         self.versioned(folder).save(df, partition_by=partitions, tag=tag, details=entries)
 
     def _published(self) -> dict[str, list[str]]:
