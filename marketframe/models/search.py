@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.aggregates import rmse
 from marketframe.functions.names import quoted
 from marketframe.models.linear import RidgeModel, fit_ridge
+from marketframe.models.trees import DEFAULT_SETTINGS, Settings, TreeEnsemble, filled, fit_trees
 from marketframe.operators.matrix import FeatureMatrix
 from marketframe.sources.frames import small_frame
 from marketframe.stats.moments import measure_moments
@@ -32,15 +33,14 @@ TREE_FAMILIES = {
 
 _FILLED = "_filled_"
 
-Settings = Mapping[str, object]
-
 
 @dataclass(frozen=True)
 class SearchSpace:
     """What to try. Daily returns are mostly noise, so the defaults are strongly regularised.
 
     Every trial sees every feature. The ``trees`` are families with settings under their MLlib
-    names. ``parallel_fits`` of them are fitted at once, each with its own cache of binned rows.
+    names, and grow together. Those with a setting beyond ``trees.DEFAULT_SETTINGS`` need MLlib's
+    estimators, ``parallel_fits`` at once, each with its own cache of binned rows.
     """
 
     penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
@@ -73,11 +73,13 @@ def search_models(
     space: SearchSpace = DEFAULT_SPACE,
     *,
     matrix: FeatureMatrix | None = None,
+    daily: DataFrame | None = None,
 ) -> list[Trial]:
     """Fit ``target`` to the other numeric columns of the training rows; best trial first.
 
     Missing features stand at their training mean, and test rows are never used. Without training
-    rows there are no trials. ``matrix`` may give the rows with a target in condensed form.
+    rows there are no trials. ``matrix`` may give the rows with a target in condensed form, and
+    ``daily`` one row for each ``date`` with the features that depend on it alone.
     """
     rows = df.where(F.isnotnull(target) & (F.col("split") != "test"))
     splits = measure_moments(matrix or rows, "split")
@@ -94,7 +96,7 @@ def search_models(
     means = dict(zip(splits["train"].names, splits["train"].mean.tolist()))
     del means[target]
     if space.trees:
-        trials += _tree_trials(rows, target, means, space)
+        trials += _tree_trials(rows, target, means, space, daily)
     return sorted(trials, key=lambda trial: (math.isnan(error := trial.val_rmse or 0.0), error))
 
 
@@ -107,6 +109,9 @@ def explain(spark: SparkSession, model: RidgeModel | PipelineModel | None) -> Da
     names, weights, sizes = [], [], []
     if isinstance(model, RidgeModel):
         names, weights, sizes = model.features, model.weights, list(map(abs, model.weights))
+    elif model and isinstance(model.stages[-1], TreeEnsemble):
+        gains = model.stages[-1].getOrDefault("importances")
+        names, weights, sizes = list(gains), [None] * len(gains), list(gains.values())
     elif model:
         _, assembler, trees = model.stages
         names = [name.removeprefix(_FILLED) for name in assembler.getInputCols()]
@@ -129,38 +134,57 @@ def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
 
 def _tree_trials(
-    rows: DataFrame, target: str, means: Mapping[str, float], space: SearchSpace
+    rows: DataFrame,
+    target: str,
+    means: Mapping[str, float],
+    space: SearchSpace,
+    daily: DataFrame | None,
 ) -> list[Trial]:
-    """Write the full-width vectors once, fit the tree models, then score them all in one pass."""
-    trees = space.trees
-    filled = {
-        f"{_FILLED}{name}": f"coalesce(double({quoted(name)}), {mean!r}D)"
-        for name, mean in means.items()
-    }
-    columns = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in filled.items())
+    """Fit the tree models, then score them all in one pass."""
+    train, validation = (rows.where(F.col("split") == split) for split in ("train", "val"))
+    usual, special, models = [], [], []
+    for family, settings in space.trees:
+        is_usual = settings.keys() <= DEFAULT_SETTINGS[family].keys()
+        (usual if is_usual else special).append((family, settings))
+    if usual:
+        models += [PipelineModel([own]) for own in fit_trees(train, target, means, usual, daily)]
+    if special:
+        models += _fit_on_vectors(train, target, means, special, space.parallel_fits)
+
+    names, columns = [f"_trial{index}" for index in range(len(models))], validation.columns
+    for name, model in zip(names, models):
+        columns = [*columns, name]
+        scored = model.transform(validation).withColumnRenamed("predictions", name)
+        validation = scored.select(*map(quoted, columns))
+    errors = validation.agg(*(rmse(name, target) for name in names)).first()
+    return [
+        Trial(family, json.dumps(dict(settings)), error, model)
+        for (family, settings), error, model in zip([*usual, *special], errors, models)
+    ]
+
+
+def _fit_on_vectors(
+    train: DataFrame,
+    target: str,
+    means: Mapping[str, float],
+    trees: Sequence[tuple[str, Settings]],
+    parallel_fits: int,
+) -> list[PipelineModel]:
+    """Write the full-width vectors once, and fit MLlib's estimators to them."""
+    inputs = {f"{_FILLED}{name}": filled(name, means) for name in means}
+    columns = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in inputs.items())
     preparation = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(filled), outputCol="_features"),
+        VectorAssembler(inputCols=list(inputs), outputCol="_features"),
     ]
     shared = {"featuresCol": "_features", "labelCol": target, "predictionCol": "predictions"}
     estimators = [
         TREE_FAMILIES[family](**{"seed": 0, **settings, **shared}) for family, settings in trees
     ]
 
-    prepared = PipelineModel(preparation).transform(rows)
-    vectors = materialize(prepared.select("_features", target, "split"))
-    train, validation = (vectors.where(F.col("split") == split) for split in ("train", "val"))
-    in_job_group = inheritable_thread_target(rows.sparkSession)
-    with ThreadPoolExecutor(space.parallel_fits) as pool:
-        fits = [pool.submit(in_job_group(estimator.fit), train) for estimator in estimators]
-    models = [fit.result() for fit in fits]
-    names = [f"_trial{index}" for index in range(len(models))]
-    for name, model in zip(names, models):
-        validation = model.transform(validation).withColumnRenamed("predictions", name)
-    errors = validation.agg(*(rmse(name, target) for name in names)).first()
+    vectors = materialize(PipelineModel(preparation).transform(train).select("_features", target))
+    in_job_group = inheritable_thread_target(train.sparkSession)
+    with ThreadPoolExecutor(parallel_fits) as pool:
+        fits = [pool.submit(in_job_group(estimator.fit), vectors) for estimator in estimators]
     release(vectors)
-
-    return [
-        Trial(family, json.dumps(dict(settings)), error, PipelineModel([*preparation, model]))
-        for (family, settings), error, model in zip(trees, errors, models)
-    ]
+    return [PipelineModel([*preparation, fit.result()]) for fit in fits]

@@ -107,7 +107,9 @@ def tuned_model_search(
     rows = materialize(_split_targets(spark, data_dir, start))
     context = read_market_context(spark, data_dir, start=start)
     wide = context.attach(rows)
-    trials = search_models(wide, "returns", matrix=context.matrix(_learning_days(rows)))
+    matrix = context.matrix(_learning_days(rows))
+    daily = context.attach(rows.select("date").distinct())
+    trials = search_models(wide, "returns", matrix=matrix, daily=daily)
 
     database = database or Database.scratch(spark)
     test = wide.where("split = 'test'")
