@@ -173,18 +173,10 @@ class TrendForecaster:
         week that the history never shows gets no weekly effect, so weekends do not become peaks.
         """
         holidays = self._holidays
-        schema = pa.schema(dict.fromkeys(_OUTPUTS, pa.list_(pa.float64())))
 
         @F.arrow_udf(", ".join(f"{name} ARRAY<DOUBLE>" for name in _OUTPUTS))
         def predict(last_days: pa.Array, fitted: pa.Array) -> pa.Array:
-            paths = [
-                TrendModel(**model).predict(day + np.arange(1, horizon + 1), holidays)
-                if model
-                else dict.fromkeys(_OUTPUTS, np.full(horizon, np.nan))
-                for day, model in zip(last_days.to_pylist(), fitted.to_pylist())
-            ]
-            columns = {name: [path[name] for path in paths] for name in _OUTPUTS}
-            return to_batch(columns, schema).to_struct_array()
+            return _paths(last_days, fitted, holidays, horizon)
 
         step, parts = F.col("index") + 1, [finite(f"day.{part}").alias(part) for part in PARTS]
         total = finite(F.expr(" + ".join(f"day.{part}" for part in PARTS)))
@@ -256,6 +248,17 @@ def changepoint_forecast(
     return forecaster.forecast(models, horizon)
 
 
+def _paths(last_days: pa.Array, fitted: pa.Array, holidays: np.ndarray, horizon: int) -> pa.Array:
+    """Each model's next days. A model has thousands of numbers, so only one is unpacked at once."""
+    paths = np.full((len(_OUTPUTS), len(fitted), horizon), np.nan)
+    for row, (day, model) in enumerate(zip(last_days.to_pylist(), fitted)):
+        if model.is_valid:
+            path = TrendModel(**model.as_py()).predict(day + np.arange(1, horizon + 1), holidays)
+            paths[:, row] = [path[name] for name in _OUTPUTS]
+    schema = pa.schema(dict.fromkeys(_OUTPUTS, pa.list_(pa.float64())))
+    return to_batch(dict(zip(_OUTPUTS, map(list, paths))), schema).to_struct_array()
+
+
 def _ridge(
     design: np.ndarray, target: np.ndarray, effect: np.ndarray, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
