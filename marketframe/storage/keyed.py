@@ -1,6 +1,7 @@
 """Versioned tables that are updated by key, at a cost that follows the size of the update."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,11 +57,19 @@ class UpsertTable(VersionedTable):
         """Replace all rows by ``df``, which is unique by key, and return the new version."""
         return self._write(df, {})
 
-    def upsert(self, df: DataFrame) -> DataFrame:
-        """Merge in rows that are unique by key. Returns them as stored, for cheap further use."""
+    def upsert(self, df: DataFrame, *, whole_from: date | None = None) -> DataFrame:
+        """Merge in rows that are unique by key. Returns them as stored, for cheap further use.
+
+        If ``df`` has every row from the day ``whole_from`` on, it replaces the months that lie
+        wholly in that time, and no later read has to merge them with their earlier rows.
+        """
         if self.exists() and df.schema.simpleString() != self.schema().simpleString():
             raise ValueError(f"rows do not match the schema of {self.versions.root.path}")
-        added = self._write(df, self._layers() if self.exists() else {})
+        below = self._layers() if self.exists() else {}
+        if whole_from:
+            month = whole_from.year * 12 + whole_from.month + (whole_from.day > 1)
+            below = {part: own for part, own in below.items() if part < month * self.buckets}
+        added = self._write(df, below)
         if crowded := [part for part, own in self._layers().items() if own[self.compact_after :]]:
             self.compact(crowded)
         return super().read(added)

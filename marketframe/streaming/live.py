@@ -221,7 +221,8 @@ class LiveFeatures:
         first_published = new_releases.agg(day_as_written(F.min("realtime_start"))).first()[0]
         affected = self.bars.update_targets(downloads, "returns", first_published)
         rows = attach_macro(affected, self.releases.candidates(), self.series)
-        self.table.upsert(rows if self.with_target else rows.drop("returns"))
+        rows = rows if self.with_target else rows.drop("returns")
+        self.table.upsert(rows, whole_from=first_published)
 
     def read(self) -> DataFrame:
         """One row per bar."""
