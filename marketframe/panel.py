@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Beyond this many partitions, tracking a shuffle costs more than larger tasks do.
+_MOST_TASKS = 50_000
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -72,12 +75,15 @@ class Panel:
         """The number of rows in the row's series."""
         return F.count("*").over(self.whole)
 
-    def colocate(self, df: DataFrame) -> DataFrame:
+    def colocate(self, df: DataFrame, tasks: int = 0) -> DataFrame:
         """Bring each series into one partition before a step that multiplies its rows.
 
         Later windows and groupings that include the series key reuse this partitioning, so the
-        multiplied rows are never shuffled.
+        multiplied rows are never shuffled. Spark sizes partitions by their compressed bytes,
+        whatever the work needs, so a caller may ask for more ``tasks`` than there are cores.
         """
+        if tasks > df.sparkSession.sparkContext.defaultParallelism:
+            return df.repartition(min(tasks, _MOST_TASKS), *self.by)
         return df.repartition(*self.by)
 
 

@@ -11,11 +11,14 @@ from marketframe.operators.latest import latest_rows
 from marketframe.operators.returns import simple_returns
 from marketframe.panel import STOCKS, Panel
 from marketframe.sources.schemas import BAR_VALUES
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import file_bytes, read_table
 
 # Of two rows for one day the later download wins, and within a download the later time.
 DOWNLOAD_RANK = ("fetch_id", "ts")
 
+# Downloads of this size hold some 200,000 bars, which a task can sort many times over in memory.
+BYTES_PER_TASK = 4 << 20
+
 # IANA names that Spark understands although Java does not list them.
 _UNLISTED_ZONES = ("EST", "MST", "HST")
 
@@ -79,9 +82,18 @@ def read_closes(spark: SparkSession, data_dir: str, *, start: date | None = None
     return read_bars(spark, data_dir, start=start).select(*STOCKS.key, "close")
 
 
+def read_close_series(
+    spark: SparkSession, data_dir: str, *, start: date | None = None
+) -> DataFrame:
+    """``read_closes`` for work on whole stocks. More stocks make more tasks, not larger ones."""
+    downloads = read_table(spark, data_dir, "price_bars")
+    closes = daily_bars(downloads, start=start).select(*STOCKS.key, "close")
+    return STOCKS.colocate(closes, file_bytes(downloads) // BYTES_PER_TASK)
+
+
 def read_returns(spark: SparkSession, data_dir: str, *, start: date | None = None) -> DataFrame:
     """Every stock's closes, with the ``returns`` since the previous bar."""
-    return simple_returns(read_closes(spark, data_dir, start=start))
+    return simple_returns(read_close_series(spark, data_dir, start=start))
 
 
 def read_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

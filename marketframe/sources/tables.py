@@ -44,6 +44,11 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Da
     )
 
 
+def file_bytes(table: DataFrame) -> int:
+    """The size of the files behind a result of ``read_table``, from Spark's listing of them."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def input_fingerprint(
     spark: SparkSession, data_dir: str, tables: Sequence[str], *arguments: object
 ) -> str:
