@@ -52,7 +52,8 @@ def downsample(
 ) -> DataFrame:
     """One bar per series, ``grain`` and ``period_start``. Missing values are skipped."""
     starts = {grain: period_start(panel.time, grain) for grain in grains}
-    periods = melt(panel.colocate(bars), bars.columns, starts, "grain", "period_start")
+    days = panel.colocate(bars) if len(starts) > 1 else bars
+    periods = melt(days, bars.columns, starts, "grain", "period_start")
 
     def time_if_known(value: str) -> Column:
         return F.when(F.isnotnull(value), F.col(panel.time))

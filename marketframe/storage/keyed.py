@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.latest import latest_rows
+from marketframe.panel import Panel
 from marketframe.storage.tables import VersionedTable
 from marketframe.storage.versions import VERSION_COLUMN
 
@@ -16,6 +17,12 @@ PART_COLUMN = "table_part"
 # More changed keys than this are matched by a shuffle of their parts instead of a broadcast.
 MAX_BROADCAST_KEYS = 200_000
 
+# The most 64-bit words in the sieve that is broadcast in place of so many keys.
+_SIEVE_WORDS = 1 << 20
+
+# The stored rows that one task of an update reads, resolves and recomputes.
+ROWS_PER_TASK = 500_000
+
 # For each part, the versions that hold its rows, oldest first, each with its number of rows.
 Layers = dict[int, list[tuple[int, int]]]
 
@@ -81,16 +88,26 @@ class UpsertTable(VersionedTable):
     def read_cells(self, cells: DataFrame) -> DataFrame:
         """The current rows of some distinct series, or of some ``MONTH``s of them if there is time.
 
-        Only their parts are scanned. Further columns of ``cells`` are added to the rows.
+        Only their parts are scanned. Further columns of ``cells`` are added to the rows. A table
+        of daily series is shuffled once, by series, which later work on each series can reuse.
         """
         counts = dict(cells.groupBy(self._part(MONTH)).count().collect())
-        stored = self._scan({part: own for part, own in self._layers().items() if part in counts})
-        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
+        layers = {part: own for part, own in self._layers().items() if part in counts}
+        stored, are_few = self._scan(layers), sum(counts.values()) <= MAX_BROADCAST_KEYS
+        if are_few:
             cells = F.broadcast(cells)
         if not self.time:
             return self._resolve(stored.join(cells, self.series))
         dated = stored.withColumn(MONTH, F.trunc(self.time, "month"))
-        return self._resolve(dated.join(cells, [self.series, MONTH]))
+        if len(self.key) > 2:
+            return self._resolve(dated.join(cells, [self.series, MONTH]))
+
+        panel = Panel((self.series,), self.time)
+        if are_few:
+            return self._resolve(panel.colocate(dated.join(cells, [self.series, MONTH])))
+        likely = _sift(dated, cells, [self.series, MONTH], sum(counts.values()))
+        tasks = sum(rows for own in layers.values() for _, rows in own) // ROWS_PER_TASK
+        return self._resolve(self._join_by_series(panel.colocate(likely, tasks), cells))
 
     def read_with_outcome(self, since: int, compared: Sequence[str] | None = None) -> DataFrame:
         """The current rows, each with its ``outcome``: inserted, updated or unchanged.
@@ -154,6 +171,15 @@ class UpsertTable(VersionedTable):
         settled, contested = self.divide(layers, version)
         return settled.drop(VERSION_COLUMN).unionByName(self._resolve(contested))
 
+    def _join_by_series(self, dated: DataFrame, cells: DataFrame) -> DataFrame:
+        """Join on series and month. The month is looked up, or Spark would shuffle by it too."""
+        by_month = F.map_from_entries(F.collect_list(F.struct(MONTH, F.struct(*cells.columns))))
+        months = cells.groupBy(self.series).agg(by_month.alias("_cells"))
+        matched = dated.join(months, self.series).withColumn("_cell", F.col("_cells")[F.col(MONTH)])
+        on = (self.series, MONTH)
+        added = (F.col("_cell")[name].alias(name) for name in cells.drop(*on).columns)
+        return matched.where("_cell IS NOT NULL").select(*on, *dated.drop(*on).columns, *added)
+
     def _resolve(self, candidates: DataFrame) -> DataFrame:
         return latest_rows(candidates, self.key, self.rank).drop(VERSION_COLUMN)
 
@@ -195,5 +221,15 @@ class UpsertTable(VersionedTable):
         return {part: [(number, rows) for number, rows in own] for part, own in listed}
 
 
+def _sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str], n_wanted: int) -> DataFrame:
+    """All rows with a wanted key and a few others, found by a bitmap of the keys' hashes."""
+    code = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(code, 6), F.lit(min(n_wanted // 8 + 1, _SIEVE_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    matched = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word")
+    return matched.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def _among(parts: Collection[int]) -> str:
     return f"{PART_COLUMN} IN ({', '.join(map(str, sorted(parts)))})"

@@ -5,7 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.storage import UpsertTable
+from marketframe.operators.resample import downsample
+from marketframe.sources.frames import small_frame
+from marketframe.sources.schemas import BAR_VALUES
+from marketframe.storage import UpsertTable, keyed
 from tests.support import series_frame, values_of
 
 
@@ -24,3 +27,22 @@ def test_months_that_were_written_whole_are_not_merged_again(spark, table, day,
     assert values_of(table.read(), "close") == [1] * kept + [2] * (100 - kept)
     outcomes = values_of(table.read_with_outcome(since=1), "outcome")
     assert outcomes == ["unchanged"] * kept + ["updated"] * (100 - kept)
+
+
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_stored_bars_become_weeks_in_one_shuffle(spark, table, monkeypatch, capsys, broadcast_keys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 50)
+    names = [f"S{number}" for number in range(40)]
+    for closes in ([1] * 40, [2] * 5):
+        bars = series_frame(spark, "close", **dict.fromkeys(names, closes))
+        table.upsert(bars.withColumns(dict.fromkeys(BAR_VALUES, F.col("close"))))
+    cells = [(name, date(2020, 1 + number % 2, 1), number) for number, name in enumerate(names)]
+    days = table.read_cells(small_frame(spark, cells, "symbol STRING, month DATE, mark INT"))
+    assert sorted(days.select("symbol", "month", "mark").collect()) == sorted(cells * 20)
+
+    weeks = downsample(days, ("week",)).withColumnRenamed("period_start", "date")
+    assert values_of(weeks.where("symbol = 'S0'"), "close") == [2, 1, 1, 1]
+    weeks.explain()
+    above_the_bars = capsys.readouterr().out.split("FileScan")[0]
+    assert above_the_bars.count("Exchange hashpartitioning") == 1
