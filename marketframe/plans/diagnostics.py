@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe.operators.columns import melt
 from marketframe.operators.resample import weekday_series
 from marketframe.panel import STOCKS
-from marketframe.sources.prices import read_closes, read_peer_bars, read_returns
+from marketframe.sources.prices import read_close_series, read_closes, read_peer_bars, read_returns
 from marketframe.sources.tables import read_table
 from marketframe.stats import cointegration, decomposition, stationarity
 from marketframe.stats.autocorrelation import acf, autoregression, pacf
@@ -62,7 +62,7 @@ def variance_change_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's closes on a weekday grid, as trend, weekly season and residual."""
-    grid = weekday_series(read_closes(spark, data_dir)).withColumnRenamed("close", "value")
+    grid = weekday_series(read_close_series(spark, data_dir)).withColumnRenamed("close", "value")
     return decomposition.seasonal_decompose(grid, "value")
 
 
