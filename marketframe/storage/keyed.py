@@ -36,7 +36,8 @@ class UpsertTable(VersionedTable):
 
     Rows are laid out in parts: by the month of the key column ``time``, and by one of ``buckets``
     hashes of the first other key column. Only parts with pending updates are merged on reading,
-    and a part is saved whole again, on its own, after ``compact_after`` updates.
+    and a part is saved whole again, on its own, after ``compact_after`` updates. An update is only
+    sorted by part where it lies; saving and compacting also gather each part into few files.
     """
 
     def __init__(
@@ -62,7 +63,7 @@ class UpsertTable(VersionedTable):
 
     def save(self, df: DataFrame) -> int:
         """Replace all rows by ``df``, which is unique by key, and return the new version."""
-        return self._write(df, {})
+        return self._write(df, {}, gather=True)
 
     def upsert(self, df: DataFrame, *, whole_from: date | None = None) -> DataFrame:
         """Merge in rows that are unique by key. Returns them as stored, for cheap further use.
@@ -148,7 +149,7 @@ class UpsertTable(VersionedTable):
         layers = self._layers()
         parts = [part for part, own in layers.items() if own[1:]] if parts is None else parts
         rewritten = {part: layers.pop(part) for part in parts}
-        return self._write(self._merged(rewritten), layers)
+        return self._write(self._merged(rewritten), layers, gather=True)
 
     def divide(
         self, layers: Layers | None = None, version: int | None = None
@@ -187,7 +188,7 @@ class UpsertTable(VersionedTable):
         month = F.year(time) * 12 + F.month(time) if self.time else F.lit(0)
         return (month * self.buckets + F.pmod(F.xxhash64(self.series), self.buckets)).cast("int")
 
-    def _write(self, df: DataFrame, below: Layers) -> int:
+    def _write(self, df: DataFrame, below: Layers, *, gather: bool = False) -> int:
         """Add a version whose rows lie on top of the layers ``below``, sorted by part."""
         placed = df.withColumn(PART_COLUMN, self._part(self.time))
 
@@ -197,7 +198,8 @@ class UpsertTable(VersionedTable):
             added = {part: [*below.get(part, ()), (number, rows)] for part, rows in counts}
             return {"buckets": self.buckets, "layers": list((below | added).items())}
 
-        writer = placed.hint("rebalance", PART_COLUMN).sortWithinPartitions(PART_COLUMN).write
+        dealt = placed.hint("rebalance", PART_COLUMN) if gather else placed
+        writer = dealt.sortWithinPartitions(PART_COLUMN).write
         return self.versions.add(writer.parquet, schema=df.schema.json(), describe=describe).number
 
     def _scan(self, layers: Layers, version: int | None = None) -> DataFrame:

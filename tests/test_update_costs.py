@@ -46,3 +46,11 @@ def test_stored_bars_become_weeks_in_one_shuffle(spark, table, monkeypatch, caps
     weeks.explain()
     above_the_bars = capsys.readouterr().out.split("FileScan")[0]
     assert above_the_bars.count("Exchange hashpartitioning") == 1
+
+
+def test_an_update_is_written_where_it_lies(spark, table):
+    rows = series_frame(spark, "close", A=[1] * 20).repartition(4)
+    assert len(table.upsert(rows).inputFiles()) == 4
+    table.upsert(rows)
+    table.compact()
+    assert len(table.candidates().inputFiles()) == 1
