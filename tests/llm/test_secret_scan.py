@@ -77,3 +77,12 @@ def test_secrets_of_a_few_owners_are_reported_and_masked(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_only_ascii_letters_fold_and_places_count_code_points(spark):
+    marks = "\0\r\x85\u0130\u0131\u017f\u0301\u2028\u212a\ufeff\uffff\U000e0001\U0010ffff"
+    layout = "{0}ecret=abcdef to{0}en=abcdef ap{0}key=abcdef{0}token={1}{0}AKIA{2}{0}"
+    texts = [layout.format(mark, "0a9f" * 6, "Q7" * 8) for mark in marks]
+    rows = by_id(scan_secrets(documents(spark, texts)))
+    expected = [("assign", 47, 71), ("hex", 47, 71), ("access", 72, 92)]
+    assert [[secret[:3] for secret in row.secrets] for row in rows.values()] == [expected] * 13
