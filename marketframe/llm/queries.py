@@ -24,15 +24,22 @@ from marketframe.llm.toxicity import score_toxicity, train_toxicity
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number and the places of its secrets, and how many look live."""
+    """Per document, the number and the places of its secrets, and how many look live.
+
+    A span is a whole match, so that of an assignment starts at its keyword.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
     certain = [detector.kind for detector in DETECTORS if detector.certain]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def ranked(secret: Column) -> Column:
+        span = F.concat_ws(":", secret.kind, secret.match_start, secret.end).alias("span")
+        return F.struct(secret.match_start, F.array_position(kinds, secret.kind), span)
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, ranked)).span, ",")
 
     return scan_secrets(read_corpus(spark, data_dir, "documents")).select(
         "doc_id",

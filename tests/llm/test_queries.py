@@ -18,7 +18,7 @@ import tokenizers
 from marketframe.llm import queries
 from marketframe.llm.bpe.codec import DEFAULT_FILE
 from marketframe.llm.statements import DUPLICATE_COMPONENTS
-from tests.llm.support import by_id
+from tests.llm.support import by_id, documents
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_secret_scan import PATTERNS, plain_scan
 from tests.support import assert_same_rows
@@ -40,13 +40,24 @@ def texts(market):
 
 def test_secret_spans(spark, market, texts):
     rows = by_id(queries.secret_spans(spark, market.path))
-    for doc_id, spans in zip(texts, map(plain_scan, texts.values())):
+    for doc_id, spans in zip(texts, (plain_scan(text, group=0) for text in texts.values())):
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERNS)
         listed = [":".join(map(str, span)) for span in spans]
         assert rows[doc_id][1:5] == (*counts, sha256(",".join(listed).encode()))
         assert set(listed) <= set(rows[doc_id].spans.split(","))
 
 
+def test_secret_spans_are_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [f"😀 Token = '{'0a9f' * 6}' AKIA{'Q7' * 8}", f"{'0' * 23}api_key:abcdef token=abc", None]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,access:37:57", "hex:0:24,assign:23:37", ""
+    counts = (1, 1, 1), (1, 0, 1), (0, 0, 0)
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    expected = [(*own, sha256(listed.encode()), listed) for own, listed in zip(counts, spans)]
+    assert [found[doc_id][1:6] for doc_id in range(len(rows))] == expected
+
+
 def test_duplicate_components(spark, market):
     connection = duckdb.connect()
     connection.read_parquet(f"{market.path}/documents.parquet").create_view("documents")

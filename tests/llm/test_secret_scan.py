@@ -15,9 +15,9 @@ PATTERNS = {
 OPAQUE = "made_Up7fQ2xLm9ZrT4vBn8KpW3sYd"
 
 
-def plain_scan(text):
+def plain_scan(text, group=1):
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(group), order, kind, match.end(group))
         for order, (kind, (pattern, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
