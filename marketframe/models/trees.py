@@ -2,7 +2,8 @@
 
 The rules and defaults are MLlib's. The cost is not: a feature that is the same for all rows of a
 day never enters a row. A node's sums per day give the histograms of all such features at once, and
-one pass over the rows adds a level to the trees of every model.
+one pass over the rows adds a level to the trees of every model. The rows are binned once and stored
+in blocks, so that a pass converts no single row on its way to NumPy.
 """
 
 import math
@@ -36,6 +37,15 @@ _EDGE_ROWS = 10_000
 # Features that divide a node alike differ only by rounding. The first of them is taken.
 _TIE = 1e-9
 
+# Blocks are large values that hardly compress. Small row groups bound how many are read at once.
+_BLOCK_OPTIONS = {
+    "compression": "uncompressed",
+    "parquet.block.size": str(8 << 20),
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class TreeEnsemble(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Fitted trees as a pipeline stage that adds ``predictions`` by one SQL expression."""
@@ -76,11 +86,14 @@ def fit_trees(
     chosen = [(family, {**DEFAULT_SETTINGS[family], **settings}) for family, settings in trials]
     sizes = {settings["maxBins"] for _, settings in chosen}
     bins = {size: _Bins.measure(rows, calendar, size) for size in sizes}
+    blocks = materialize(_pack(rows, calendar, list(bins.values())), _BLOCK_OPTIONS)
+    release(stored)
+
     models = [_Model(family, settings, bins[settings["maxBins"]]) for family, settings in chosen]
     while growing := [(model, tree) for model in models for tree in model.growing()]:
-        for (model, tree), sums in zip(growing, _sum_cells(rows, calendar, growing)):
+        for (model, tree), sums in zip(growing, _sum_cells(blocks, growing)):
             model.deepen(tree, sums)
-    release(stored)
+    release(blocks)
     return [model.to_stage([*own, *shared], means) for model in models]
 
 
@@ -116,6 +129,7 @@ class _Bins:
 
     def __init__(self, edges: list[np.ndarray], calendar: _Calendar, size: int) -> None:
         self.edges, self.size = edges, size
+        self.column, self.dtype = f"bins{size}", np.min_scalar_type(size)
         self.n_own = len(edges) - len(calendar.columns)
         self.n_cells = self.n_own * size + len(calendar.days)
         self.of_days = list(map(np.searchsorted, edges[self.n_own :], calendar.columns))
@@ -126,9 +140,9 @@ class _Bins:
         features = map(drawn.feature, range(len(drawn.own) + len(drawn.shared)))
         return cls([_edges(values, size) for values in features], calendar, size)
 
-    def cells(self, rows: _Rows) -> list[np.ndarray]:
-        places = [*map(np.searchsorted, self.edges, rows.own), rows.day]
-        return [place + number * self.size for number, place in enumerate(places)]
+    def of_own(self, rows: _Rows) -> np.ndarray:
+        """For each own feature, the bin of every row."""
+        return np.array(list(map(np.searchsorted, self.edges, rows.own)), self.dtype)
 
     def histograms(self, cells: np.ndarray) -> np.ndarray:
         """One node's cells as a row of bins for every feature."""
@@ -137,11 +151,26 @@ class _Bins:
         return np.vstack([own.reshape(-1, self.size), *shared])
 
 
+class _Block:
+    """The rows of one block from ``_pack``, with their features in ``bins``."""
+
+    def __init__(self, packed: Mapping[str, bytes], bins: _Bins) -> None:
+        self.draw, self.y = np.frombuffer(packed["draw"], np.uint64), np.frombuffer(packed["y"])
+        self.day = np.frombuffer(packed["day"], np.int32)
+        self.own = np.frombuffer(packed[bins.column], bins.dtype).reshape(bins.n_own, len(self.y))
+        self.shared = bins.of_days
+        self.cells = np.vstack([self.own, self.day]) + bins.size * np.c_[: bins.n_own + 1]
+
+    def feature(self, number: int) -> np.ndarray:
+        is_own = number < len(self.own)
+        return self.own[number] if is_own else self.shared[number - len(self.own)].take(self.day)
+
+
 @dataclass
 class _Tree:
     """Each node's prediction, the ``open`` nodes that may yet split, and the splits so far.
 
-    A split is a node's feature, threshold, gain and left child. The right child follows the left.
+    A split is a node's feature, edge number, gain and left child. The right child follows the left.
     """
 
     weight: float
@@ -149,19 +178,20 @@ class _Tree:
     depth: int = 0
     values: list[float] = field(default_factory=lambda: [0.0])
     open: list[int] = field(default_factory=lambda: [0])
-    splits: dict[int, tuple[int, float, float, int]] = field(default_factory=dict)
+    splits: dict[int, tuple[int, int, float, int]] = field(default_factory=dict)
 
-    def leaves(self, rows: _Rows) -> np.ndarray:
+    def leaves(self, rows: _Block) -> np.ndarray:
         at = np.zeros(len(rows.y), np.int32)
-        for node, (feature, threshold, _, left) in self.splits.items():
-            at += (at == node) * (np.int32(left - node) + (rows.feature(feature) > threshold))
+        for node, (feature, edge, _, left) in self.splits.items():
+            at += (at == node) * (np.int32(left - node) + (rows.feature(feature) > edge))
         return at
 
-    def sql(self, features: Sequence[str], node: int = 0) -> str:
+    def sql(self, features: Sequence[str], bins: _Bins, node: int = 0) -> str:
         if node not in self.splits:
             return f"{self.weight * self.values[node]!r}D"
-        feature, threshold, _, left = self.splits[node]
-        sides = self.sql(features, left), self.sql(features, left + 1)
+        feature, edge, _, left = self.splits[node]
+        threshold = float(bins.edges[feature][edge])
+        sides = self.sql(features, bins, left), self.sql(features, bins, left + 1)
         return f"if({features[feature]} <= {threshold!r}D, {', '.join(sides)})"
 
 
@@ -183,7 +213,7 @@ class _Model:
             self.trees.append(self._new_tree(self.settings["stepSize"]))
         return [tree for tree in self.trees if tree.open]
 
-    def amounts(self, tree: _Tree, rows: _Rows) -> np.ndarray:
+    def amounts(self, tree: _Tree, rows: _Block) -> np.ndarray:
         """What rows add to a cell. Complex numbers carry count and target through one addition."""
         if self.is_forest:
             return self.times_drawn[(rows.draw * tree.salt) >> np.uint64(48)] * (1 + 1j * rows.y)
@@ -211,7 +241,8 @@ class _Model:
             for feature, _, gain, _ in tree.splits.values():
                 importances[feature] += gain / scale
         features, stage = [filled(name, means) for name in names], TreeEnsemble()
-        stage.set(stage.expression, " + ".join(tree.sql(features) for tree in self.trees))
+        terms = (tree.sql(features, self.bins) for tree in self.trees)
+        stage.set(stage.expression, " + ".join(terms))
         stage.set(stage.importances, dict(zip(names, importances.tolist())))
         return stage
 
@@ -227,32 +258,43 @@ class _Model:
             gains[self.random.permutation(len(gains))[math.ceil(len(gains) / 3) :]] = 0
         feature, edge = np.unravel_index(np.argmax(gains >= gains.max() * (1 - _TIE)), gains.shape)
         if (gain := float(gains[feature, edge])) > 0:
-            threshold = float(self.bins.edges[feature][edge])
-            tree.splits[node] = int(feature), threshold, gain, len(tree.values)
+            tree.splits[node] = int(feature), int(edge), gain, len(tree.values)
             tree.values += means[:, feature, edge].tolist()
 
 
-def _sum_cells(
-    rows: DataFrame, calendar: _Calendar, growing: Sequence[tuple[_Model, _Tree]]
-) -> list[np.ndarray]:
+def _pack(rows: DataFrame, calendar: _Calendar, binnings: Sequence[_Bins]) -> DataFrame:
+    """One block for each batch of rows, with every column as the raw bytes of an array."""
+    names = ["draw", "y", "day", *(bins.column for bins in binnings)]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = _Rows(batch, calendar)
+            binned = (bins.of_own(some) for bins in binnings)
+            arrays = some.draw, some.y, some.day.astype(np.int32), *binned
+            yield pa.record_batch([[array.tobytes()] for array in arrays], names)
+
+    return rows.mapInArrow(pack, ", ".join(f"{name} BINARY" for name in names))
+
+
+def _sum_cells(blocks: DataFrame, growing: Sequence[tuple[_Model, _Tree]]) -> list[np.ndarray]:
     """For each tree the cells of its open nodes. Their number does not grow with the rows."""
     sizes = [len(tree.open) * model.bins.n_cells for model, tree in growing]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((len(tree.values), own.bins.n_cells), complex) for own, tree in growing]
-        for batch in batches:
-            some = _Rows(batch, calendar)
-            cells = {bins: bins.cells(some) for bins in {model.bins for model, _ in growing}}
+        for packed in (packed for batch in batches for packed in batch.to_pylist()):
+            binned = {bins: _Block(packed, bins) for bins in {model.bins for model, _ in growing}}
             for (model, tree), own in zip(growing, sums):
+                some = binned[model.bins]
                 starts = tree.leaves(some).astype(np.intp) * model.bins.n_cells
                 amounts = model.amounts(tree, some)
-                for cell in cells[model.bins]:
+                for cell in some.cells:
                     np.add.at(own.ravel(), starts + cell, amounts)
         flat = np.concatenate([own[tree.open].ravel() for (_, tree), own in zip(growing, sums)])
         used = np.flatnonzero(flat)
         yield pa.record_batch({"cell": used, "n": flat.real[used], "total": flat.imag[used]})
 
-    parts = rows.mapInArrow(add_up, "cell BIGINT, n DOUBLE, total DOUBLE")
+    parts = blocks.mapInArrow(add_up, "cell BIGINT, n DOUBLE, total DOUBLE")
     cell, n, total = map(to_numpy, parts.groupBy("cell").sum("n", "total").toArrow())
     flat = np.zeros(sum(sizes), complex)
     flat[cell] = n + 1j * total
