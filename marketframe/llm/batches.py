@@ -26,7 +26,7 @@ _TEXT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
-# Kernels allocate the same few megabytes for every batch. With these, a worker keeps and reuses
+# Kernels allocate the same few megabytes for every batch. With these, a task keeps and reuses
 # them in one heap, instead of having the system map and clear fresh pages each time.
 _WORKER_ENVIRONMENT = {
     "ARROW_DEFAULT_MEMORY_POOL": "system",
@@ -48,6 +48,16 @@ def tune_for_texts(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def release_memory() -> None:
+    """Give a worker's freed memory, NumPy's included, back to the system as a task ends.
+
+    Spark keeps idle workers and uses them in turn, so each would hold on to the most that any
+    kernel ever needed, for the rest of the session.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column as kernels take it: null is empty and a broken byte is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
@@ -76,8 +86,9 @@ def map_stream(
     arrow_schema = to_arrow_schema(returned)
 
     def run(batches: Batches) -> Batches:
-        for columns in kernel(small_batches(batches, batch_bytes)):
-            yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        results = kernel(small_batches(batches, batch_bytes))
+        yield from (pa.RecordBatch.from_pydict(dict(columns), arrow_schema) for columns in results)
+        release_memory()
 
     return df.mapInArrow(run, returned)
 

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import small_batches, texts_by_id, valid_text
+from marketframe.llm.batches import release_memory, small_batches, texts_by_id, valid_text
 from marketframe.llm.joins import ID_BYTES, fits_broadcast, hashed, store
 from marketframe.llm.sampling import draw_documents
 from marketframe.llm.toxicity.network import Design, Network, fit_network, word_buckets
@@ -40,6 +40,7 @@ class ToxicityModel:
                 pieces = small_batches([pa.record_batch({"text": texts})])
                 scores = [Network(*fields).scores(piece["text"], row_of) for piece in pieces]
                 yield pa.array(np.concatenate(scores))
+            release_memory()
 
         return toxicity(valid_text())
 
